@@ -47,6 +47,11 @@ class Features(ABC):
         """Add ``features``, the vector that MLlib models read."""
         return self._assemble(self.transform(df)).selectExpr(*map(quote, df.columns), "features")
 
+    @property
+    @abstractmethod
+    def width(self) -> int:
+        """The length of the vector."""
+
     @abstractmethod
     def _assemble(self, encoded: DataFrame) -> DataFrame: ...
 
@@ -177,12 +182,16 @@ class TargetMeanFeatures(Features):
         """The columns of :meth:`transform` that make up the vector, in its order."""
         return self.scalers.outputs + [code_column(name) for name in self.categories]
 
+    @property
+    def width(self) -> int:
+        return len(self.names)
+
     def transform(self, df: DataFrame) -> DataFrame:
         return fill_constant(super().transform(df), dict.fromkeys(map(code_column, self.categories), self.overall_mean))
 
     def _assemble(self, encoded: DataFrame) -> DataFrame:
         vector = array_to_vector(F.expr(f"array({', '.join(map(quote, self.names))})"))
-        return encoded.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(self.names)}}))
+        return encoded.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}}))
 
 
 def scale_indicators(vocabulary: Vocabulary, train_rows: int) -> Vocabulary:

@@ -6,12 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
 from tabloom.functions.hashing import DEFAULT_SEED
@@ -39,7 +34,7 @@ class Learner:
 def logistic_regression(
     c: float = 1.0,
     max_iter: int = 100,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-4,
     one_against_rest: bool = False,
     balanced: bool = False,
 ) -> Learner:

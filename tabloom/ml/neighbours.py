@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -141,7 +141,7 @@ def nearest_neighbours(
 class _Grid:
     """Cells of space. Once the bounded sample cannot make them small enough, each is split into shards."""
 
-    tree: Broadcast
+    tree: space.BoxTree
     shards: int
 
     @classmethod
@@ -157,11 +157,11 @@ class _Grid:
             sample = space.matrix(drawn.select("point").limit(2 * size).toArrow()["point"], len(caps))
         tree = space.BoxTree(sample, caps, SAMPLE_POINTS_PER_CELL, k)
         shards = math.ceil(cells * SAMPLE_POINTS_PER_CELL / MAX_SAMPLE_POINTS)
-        return cls(points.sparkSession.sparkContext.broadcast(tree), shards)
+        return cls(tree, shards)
 
     @property
     def is_single_block(self) -> bool:
-        return self.tree.value.leaf_count * self.shards == 1
+        return self.tree.leaf_count * self.shards == 1
 
     def place(self, df: DataFrame, shard) -> DataFrame:
         """Add ``_block``, which numbers the given shard of the cell that holds ``point``."""
@@ -171,7 +171,7 @@ class _Grid:
 
         @F.arrow_udf("bigint")
         def home(point: pa.Array) -> pa.Array:
-            return pa.array(tree.value.home(space.matrix(point, len(tree.value.caps))))
+            return pa.array(tree.home(space.matrix(point, len(tree.caps))))
 
         return df.withColumn("_block", home("point") * self.shards + shard)
 
@@ -181,8 +181,8 @@ class _Grid:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                located = space.matrix(batch["point"], len(tree.value.caps))
-                index, cells = tree.value.within(located, batch["_limit"].to_numpy() * reach**2)
+                located = space.matrix(batch["point"], len(tree.caps))
+                index, cells = tree.within(located, batch["_limit"].to_numpy() * reach**2)
                 for shard in range(shards):
                     blocks = cells * shards + shard
                     new = blocks != batch["_block"].to_numpy()[index]

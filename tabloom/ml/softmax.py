@@ -1,0 +1,154 @@
+"""Many multinomial logistic models from the same few scans, for problems with few features.
+
+MLlib fits one model at a time and scans the rows once per step, so choosing among ten penalties on five
+folds costs about a thousand scans. With few features, one scan can instead sum the gradient and the
+curvature of every model at once, and Newton's method then needs about a dozen scans in all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabloom.functions.sql import literal
+from tabloom.ml.trees import sum_sql
+from tabloom.workspace import cached
+
+# The sums of one model grow with the square of its weights. Wider problems are left to MLlib.
+MAX_WEIGHTS = 160
+ALL_FOLDS = -1
+_MAX_SCANS = 100
+# A fit has converged once a full step would lower its summed loss by less than this.
+_LOSS_TOLERANCE = 1e-4
+_RELATIVE_TOLERANCE = 1e-13
+_SUMS_PER_TASK = 16
+_CHUNK_ROWS = 1_024
+
+
+class SoftmaxStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the ``probability`` vector. ``weights`` has one row per class, ending in its intercept."""
+
+    weights = Param(Params._dummy(), "weights", "one row per class", TypeConverters.toListListFloat)
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> SoftmaxStage:
+        stage = cls()
+        stage.set(stage.weights, weights.tolist())
+        return stage
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        logits = [
+            sum_sql([literal(intercept), *(f"{literal(weight)} * _x[{slot}]" for slot, weight in enumerate(row))])
+            for *row, intercept in self.getOrDefault(self.weights)
+        ]
+        odds = ", ".join(f"exp(_logits[{index}] - array_max(_logits))" for index in range(len(logits)))
+        total = sum_sql([f"_odds[{index}]" for index in range(len(logits))])
+        return (
+            dataset.withColumn("_x", vector_to_array("features"))
+            .selectExpr("* EXCEPT (_x)", f"array({', '.join(logits)}) AS _logits")
+            .selectExpr("* EXCEPT (_logits)", f"array({odds}) AS _odds")
+            .withColumn("probability", array_to_vector(F.expr(f"transform(_odds, odds -> odds / {total})")))
+            .drop("_odds")
+        )
+
+
+@dataclass(frozen=True)
+class SoftmaxFit:
+    stage: SoftmaxStage
+    held_out_hits: int
+
+
+def is_narrow(classes: int, width: int) -> bool:
+    return classes > 1 and classes * (width + 1) <= MAX_WEIGHTS
+
+
+def fit_softmax(rows: DataFrame, classes: int, width: int, trials: Sequence[tuple[float, int]]) -> list[SoftmaxFit]:
+    """Fit one model per (``c``, fold to hold out) and count its right answers on that fold.
+
+    Each minimises the summed log loss plus the squared weights over ``2 * c``, intercepts excepted.
+    """
+    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
+    arrays = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("int"), fold.alias("fold"))
+    held_out = np.array([fold for _, fold in trials])
+    ridge = np.outer([1 / c for c, _ in trials], np.tile([*[1.0] * width, 0.0], classes))
+    # Shifting all intercepts alike changes nothing, so a trace of curvature keeps the system solvable.
+    penalty_curvature = (ridge + 1e-6)[:, :, None] * np.eye(ridge.shape[1])
+
+    best, step = np.zeros_like(ridge), np.zeros_like(ridge)
+    best_loss, best_hits = np.full(len(trials), np.inf), np.zeros(len(trials))
+    active = np.arange(len(trials))
+    with cached(arrays):
+        for _ in range(_MAX_SCANS):
+            tried = best[active] - step[active]
+            loss, hits, gradient, curvature = _scan(arrays, tried.reshape(len(active), classes, -1), held_out[active])
+            loss += (ridge[active] * tried**2).sum(axis=1) / 2
+            gradient += ridge[active] * tried
+            newton = np.linalg.solve(curvature + penalty_curvature[active], gradient[:, :, None])[:, :, 0]
+
+            tolerance = _LOSS_TOLERANCE + _RELATIVE_TOLERANCE * loss
+            improved = loss <= best_loss[active] + tolerance
+            taken = active[improved]
+            best[taken], best_loss[taken], best_hits[taken] = tried[improved], loss[improved], hits[improved]
+            step[active] = np.where(improved[:, None], newton, step[active] / 4)
+            active = active[~improved | ((gradient * newton).sum(axis=1) / 2 > tolerance)]
+            if not active.size:
+                fitted = zip(best.reshape(len(trials), classes, -1), best_hits)
+                return [SoftmaxFit(SoftmaxStage.of(weights), int(hits)) for weights, hits in fitted]
+    raise RuntimeError(f"The logistic fit did not converge in {_MAX_SCANS} scans")
+
+
+def _scan(arrays: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each model's loss, held-out hits, gradient and curvature, summed over all rows."""
+    models, classes, slots = weights.shape
+    size = classes * slots
+
+    def chunk_sums(x: np.ndarray, label: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        trains = (fold != held_out[:, None])[:, None, :]
+        is_label = label == np.arange(classes)[:, None]
+        logits = weights @ x.T
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits)
+        total = odds.sum(axis=1, keepdims=True)
+        p = odds / total * trains
+        loss = ((np.log(total) - logits) * (is_label & trains)).sum(axis=(1, 2))
+        hits = ((logits.argmax(axis=1) == label) & ~trains[:, 0]).sum(axis=1)
+        gradient = (p - (is_label & trains)) @ x
+        covariance = p[:, :, None] * (np.eye(classes)[:, :, None] - p[:, None])
+        curvature = covariance.reshape(-1, len(x)) @ (x[:, :, None] * x[:, None]).reshape(len(x), -1)
+        return np.column_stack([loss, hits, gradient.reshape(models, -1), curvature.reshape(models, -1)]).ravel()
+
+    def as_batch(sums: Iterator[np.ndarray]) -> pa.RecordBatch:
+        total = sum(sums, np.zeros(models * (2 + size + size * size)))
+        return pa.record_batch({"sums": [total.tobytes()]})
+
+    def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch.slice(start, _CHUNK_ROWS) for batch in batches for start in range(0, len(batch), _CHUNK_ROWS))
+        yield as_batch(
+            chunk_sums(
+                np.column_stack([chunk["x"].flatten().to_numpy().reshape(len(chunk), -1), np.ones(len(chunk))]),
+                chunk["label"].to_numpy(),
+                chunk["fold"].to_numpy(),
+            )
+            for chunk in chunks
+        )
+
+    def sum_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield as_batch(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+
+    # Partial sums are merged level by level, so that only a few are ever fetched.
+    partial, partitions = arrays.mapInArrow(sum_rows, "sums binary"), arrays.rdd.getNumPartitions()
+    while partitions > _SUMS_PER_TASK:
+        partitions = -(-partitions // _SUMS_PER_TASK)
+        partial = partial.repartition(partitions, F.spark_partition_id()).mapInArrow(sum_sums, "sums binary")
+    sums = sum(np.frombuffer(row.sums) for row in partial.collect()).reshape(models, -1)
+    curvature = sums[:, 2 + size :].reshape(models, classes, classes, slots, slots).transpose(0, 1, 3, 2, 4)
+    return sums[:, 0], sums[:, 1], sums[:, 2 : 2 + size], curvature.reshape(models, size, size)

@@ -34,11 +34,19 @@ class TrainingSet:
     features: Features
     class_counts: Mapping[Scalar, int]
 
-    def where(self, condition: Column, size: int) -> TrainingSet:
-        return replace(self, rows=self.rows.filter(condition), size=size)
+    @property
+    def classes(self) -> list[Scalar]:
+        return list(self.class_counts)
+
+    def folds(self) -> list[Fold]:
+        """The folds that the ``fold`` column puts rows in."""
+        sizes = sorted(self.rows.groupBy("fold").count().collect())
+        if len(sizes) < 2:
+            raise ValueError("Cross-validation needs rows in at least two folds")
+        return [Fold(self, number, size) for number, size in sizes]
 
     def fit(self, learner: Learner) -> Model:
-        classes = list(self.class_counts)
+        classes = self.classes
         if len(classes) == 1:
             return Model(self.features, [], classes)
         rows = self.rows
@@ -60,6 +68,24 @@ class TrainingSet:
         return dict(zip(learners, map_concurrently(self.rows.sparkSession, self.fit, learners.values())))
 
 
+@dataclass(frozen=True)
+class Fold:
+    """``size`` rows of a training set that are held out, while the rest train."""
+
+    whole: TrainingSet
+    number: int
+    size: int
+
+    @property
+    def held_out(self) -> DataFrame:
+        return self.whole.rows.filter(f"fold = {self.number}")
+
+    @property
+    def rest(self) -> TrainingSet:
+        rows = self.whole.rows.filter(f"fold != {self.number}")
+        return replace(self.whole, rows=rows, size=self.whole.size - self.size)
+
+
 def count_classes(df: DataFrame, label: str) -> dict[Scalar, int]:
     """The rows of each class, in class order."""
     counts = df.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()

@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import Scalar, quote
-from tabloom.ml.learners import Learner, logistic_regression
+from tabloom.ml.forests import subforest_accuracies
+from tabloom.ml.learners import Learner, forest_classifier, logistic_regression
 from tabloom.ml.models import Model, predict_each
-from tabloom.ml.training import TrainingSet
+from tabloom.ml.softmax import ALL_FOLDS, fit_softmax, is_narrow
+from tabloom.ml.training import Fold, TrainingSet
 from tabloom.operators.evaluation import classification_metrics
 from tabloom.session import map_concurrently
 from tabloom.sources.tables import union_all
 
 Name = TypeVar("Name")
 
-FOLDS = 5
 # Ten penalties, evenly spaced on a log scale from 1e-4 to 1e4.
 PENALTY_GRID = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 
@@ -47,25 +48,52 @@ def accuracy(scored: DataFrame, label: str = "actual") -> float:
 
 def grid_search_cv(training: TrainingSet, learners: Sequence[Learner]) -> Search:
     """Score every learner on the same folds, taken from the training set's ``fold`` column."""
-    spark = training.rows.sparkSession
-    fold_rows = dict(training.rows.groupBy("fold").count().collect())
-    if len(fold_rows) < 2:
-        raise ValueError("Cross-validation needs rows in at least two folds")
-
-    def try_out(trial: tuple[Learner, int]) -> float:
-        learner, fold = trial
-        model = training.where(F.expr(f"fold != {fold}"), training.size - fold_rows[fold]).fit(learner)
-        return accuracy(model.predict_vectors(training.rows.filter(f"fold = {fold}")))
-
-    accuracies = map_concurrently(spark, try_out, product(learners, sorted(fold_rows)))
-    scores = [fmean(accuracies[start : start + len(fold_rows)]) for start in range(0, len(accuracies), len(fold_rows))]
-    best = first_best(dict(enumerate(scores)))
+
+    def try_fold(fold: Fold) -> list[float]:
+        return [accuracy(fold.rest.fit(learner).predict_vectors(fold.held_out)) for learner in learners]
+
+    scores, best = _average(map_concurrently(training.rows.sparkSession, try_fold, training.folds()))
     return Search(scores, best, training.fit(learners[best]))
 
 
+def forest_search_cv(training: TrainingSet, sizes: Sequence[tuple[int, int]]) -> Search:
+    """:func:`grid_search_cv` over random forests of the given (trees, depth), with one fit per fold.
+
+    Trees are independent and grow from the top, so the largest forest contains all the smaller ones.
+    """
+    largest = forest_classifier(*map(max, zip(*sizes)))
+
+    def try_fold(fold: Fold) -> list[float]:
+        stages = fold.rest.fit(largest).stages
+        return subforest_accuracies(fold.held_out, stages[0], sizes) if stages else [1.0] * len(sizes)
+
+    scores, best = _average(map_concurrently(training.rows.sparkSession, try_fold, training.folds()))
+    return Search(scores, best, training.fit(forest_classifier(*sizes[best])))
+
+
+def fit_multinomial(training: TrainingSet, c: float = 1.0) -> Model:
+    """Fit a multinomial logistic model to convergence."""
+    if not is_narrow(len(training.classes), training.features.width):
+        return training.fit(logistic_regression(c, max_iter=2_000, tolerance=1e-11))
+    (fit,) = fit_softmax(training.rows, len(training.classes), training.features.width, [(c, ALL_FOLDS)])
+    return Model(training.features, [fit.stage], training.classes)
+
+
 def logistic_regression_cv(training: TrainingSet, penalties: Sequence[float] = PENALTY_GRID) -> Search:
     """Choose the multinomial logistic model's ``c`` by cross-validation."""
-    return grid_search_cv(training, [logistic_regression(c) for c in penalties])
+    if not is_narrow(len(training.classes), training.features.width):
+        return grid_search_cv(training, [logistic_regression(c) for c in penalties])
+    folds = training.folds()
+    trials = list(product(penalties, [ALL_FOLDS, *(fold.number for fold in folds)]))
+    fits = dict(zip(trials, fit_softmax(training.rows, len(training.classes), training.features.width, trials)))
+    scores, best = _average([[fits[c, fold.number].held_out_hits / fold.size for c in penalties] for fold in folds])
+    return Search(scores, best, Model(training.features, [fits[penalties[best], ALL_FOLDS].stage], training.classes))
+
+
+def _average(fold_accuracies: Sequence[Sequence[float]]) -> tuple[list[float], int]:
+    """Each setting's mean accuracy over the folds, and the position of the highest."""
+    scores = [fmean(accuracies) for accuracies in zip(*fold_accuracies)]
+    return scores, first_best(dict(enumerate(scores)))
 
 
 def score_holdout(holdout: DataFrame, models: Mapping[Scalar, Model], key: str, label: str) -> DataFrame:

@@ -8,9 +8,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, quote
+from tabloom.functions.numbers import is_finite
+from tabloom.functions.sql import literals
 from tabloom.operators.quantiles import describe_numeric
-from tabloom.operators.statistics import columns_of_kind, moments, value_counts
+from tabloom.operators.statistics import cells, columns_of_kind, moments, name_columns, value_counts
 from tabloom.schemas import ddl
 from tabloom.sources.tables import small_frame, union_all
 
@@ -107,33 +108,32 @@ def histograms(df: DataFrame, columns: Sequence[str], buckets: int = 10) -> Data
     """
     fractions = [Fraction(step, buckets) for step in range(buckets + 1)]
     summaries = describe_numeric(df, columns, fractions=fractions, interpolate=False).collect()
-    bounds, bucket_of = [], {}
-    for summary in summaries:
-        for kind, (edges, reached) in _edges(summary, buckets).items():
-            histogram = f"histogram_{len(bucket_of)}"
-            bucket_of[histogram] = F.expr(" + ".join(f"int({test})" for test in reached[:buckets]))
-            bounds += [
-                (histogram, summary.column_name, kind, bucket, edges[bucket - 1], edges[bucket])
-                for bucket in range(1, buckets + 1)
-            ]
-    schema = "column_name string, feature string, kind string, bucket int, low double, high double"
+    bounds = [
+        (summary.column_name, kind, bucket, edges[bucket - 1], edges[bucket], edges[1:-1])
+        for summary in summaries
+        for kind, edges in (("equal_width", _equal_edges(summary, buckets)), ("quantile", summary.quantiles))
+        for bucket in range(1, buckets + 1)
+    ]
+    schema = "feature string, kind string, bucket int, low double, high double, inner_edges array<double>"
     grid = small_frame(df.sparkSession, bounds, schema)
-    if not bounds:
-        return grid.drop("column_name").withColumn("row_count", F.lit(0).cast("bigint"))
-    counts = value_counts(df.withColumns(bucket_of), list(bucket_of)).withColumnRenamed("value", "bucket")
-    return grid.join(counts, ["column_name", "bucket"], "left").selectExpr(
-        "feature", "kind", "bucket", "low", "high", "coalesce(row_count, 0) AS row_count"
+    two_rows_per_column = grid.filter("bucket = 1").selectExpr(
+        f"int(array_position(array({literals(columns)}), feature)) - 1 AS column_index", "kind", "inner_edges"
+    )
+    bucket = " + ".join(["1", *(f"int(value >= inner_edges[{edge}])" for edge in range(buckets - 1))])
+    counts = (
+        cells(df, columns, as_type="double")
+        .join(F.broadcast(two_rows_per_column), "column_index")
+        .filter(is_finite(F.col("value")))
+        .groupBy("column_index", "kind", F.expr(f"{bucket} AS bucket"))
+        .count()
+    )
+    counts = name_columns(counts, columns).withColumnRenamed("column_name", "feature")
+    return grid.join(counts, ["feature", "kind", "bucket"], "left").selectExpr(
+        "feature", "kind", "bucket", "low", "high", "coalesce(count, 0) AS row_count"
     )
 
 
-def _edges(summary: Row, buckets: int) -> dict[str, tuple[list[float], list[str]]]:
-    """For each kind of histogram, its edges and the SQL test that a value has reached each of them."""
-    value = f"double({quote(summary.column_name)})"
-    low, width = summary.min_value, summary.max_value - summary.min_value
-    steps = range(buckets + 1)
-    # Multiplying instead of dividing keeps the comparison exact for integer columns.
-    reached_step = [f"({value} - {literal(low)}) * {buckets} >= {literal(step * width)}" for step in steps]
-    return {
-        "equal_width": ([low + step * width / buckets for step in steps], reached_step),
-        "quantile": (summary.quantiles, [f"{value} >= {literal(edge)}" for edge in summary.quantiles]),
-    }
+def _equal_edges(summary: Row, buckets: int) -> list[float]:
+    """Worked out in fractions, so that a value lying exactly on an edge is never counted below it."""
+    low, high = Fraction(summary.min_value), Fraction(summary.max_value)
+    return [float(low + step * (high - low) / buckets) for step in range(buckets + 1)]

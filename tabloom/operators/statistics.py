@@ -99,20 +99,21 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
 def null_counts(df: DataFrame, tokens: Sequence[str] = (), nonzero_only: bool = False) -> DataFrame:
     """Per column, the nulls and the cells that are missing once ``tokens`` count as missing text too."""
     text = columns_of_kind(df, "text")
+    others = [name for name in df.columns if name not in text]
+
+    def count(rows: DataFrame, columns: list[str], kind: str, missing: str) -> DataFrame:
+        figures = (
+            f"'{kind}' AS column_kind",
+            "count_if(value IS NULL) AS null_count",
+            f"count_if({missing}) AS missing_count",
+            f"count_if({missing}) / count(*) AS missing_share",
+        )
+        return per_column(rows, columns, *map(F.expr, figures))
 
-    def is_token(name: str) -> str:
-        test = f"{quote(name)} IN ({literals(tokens)})" if tokens and name in text else "false"
-        return f"if({quote(name)} IS NULL, NULL, {test}) AS {quote(name)}"
-
-    counts = per_column(
-        df.selectExpr(*map(is_token, df.columns)),
-        df.columns,
-        F.expr("count_if(value IS NULL) AS null_count"),
-        F.expr("count_if(value IS NOT FALSE) AS missing_count"),
-        F.expr("count_if(value IS NOT FALSE) / count(*) AS missing_share"),
+    presence = df.selectExpr(*(f"nvl2({quote(name)}, true, NULL) AS {quote(name)}" for name in others))
+    counts = count(presence, others, "numeric", "value IS NULL").union(
+        count(df, text, "text", f"value IS NULL OR value IN ({literals([None, *tokens])})")
     )
-    kind = F.expr(f"if(column_name IN ({literals([None, *text])}), 'text', 'numeric') AS column_kind")
-    counts = counts.select("column_name", kind, "null_count", "missing_count", "missing_share")
     return counts.filter("missing_count > 0") if nonzero_only else counts
 
 

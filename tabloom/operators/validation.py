@@ -15,6 +15,13 @@ from tabloom.operators.drift import category_distances
 from tabloom.operators.statistics import columns_of_kind, per_column, value_counts
 from tabloom.sources.tables import small_frame, union_all
 
+# What is wrong with the text in `value`, given the contract columns joined to it.
+_VALUE_ANOMALY = """
+    CASE WHEN value IS NULL THEN if(required, 'missing_values', NULL)
+         WHEN NOT array_contains(domain, value) THEN 'unexpected_values'
+         WHEN try_cast(value AS double) NOT BETWEEN min_value AND max_value THEN 'out_of_range' END
+"""
+
 
 def validate(df: DataFrame, contract: Contract, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, ``feature`` and ``anomaly``, with the ``bad_rows`` and any unexpected ``bad_values``.
@@ -51,7 +58,7 @@ def validate_each(df: DataFrame, contracts: Mapping[str, Contract], by: Sequence
     present = F.sum("present").over(Window.partitionBy(*by, "contract", "feature"))
     return (
         counts.join(F.broadcast(one_row_per_rule), "feature")
-        .withColumn("anomaly", F.coalesce("fault", _value_anomaly()))
+        .withColumn("anomaly", F.coalesce("fault", F.expr(_VALUE_ANOMALY)))
         .groupBy(*by, "contract", "feature", "anomaly", "min_domain_mass")
         .agg(
             F.expr("sum(row_count) AS bad_rows"),
@@ -72,7 +79,11 @@ def validate_records(df: DataFrame, contract: Contract, key: str, entries: str =
     required = f"cast(array({literals(feature.name for feature in contract if feature.required)}) AS array<string>)"
     gaps = f"transform(array_except({required}, sent.key), name -> struct(name AS key, string(NULL) AS value))"
     sent = F.filter(entries, lambda entry: entry["value"].isNotNull())
-    anomaly = F.when(F.col("feature_type").isNull(), "new_column").otherwise(_value_anomaly())
+    anomaly = (
+        F.when(F.col("feature_type").isNull(), "new_column")
+        .when(_is_mistyped(), "wrong_type")
+        .otherwise(F.expr(_VALUE_ANOMALY))
+    )
     return (
         df.select(key, sent.alias("sent"))
         .selectExpr(key, f"inline(concat(sent, {gaps})) AS (feature, value)")
@@ -149,13 +160,6 @@ def _match_schema(df: DataFrame, contract: Contract) -> Iterator[tuple[str | Non
         yield "new_column", Feature(name, kind)
 
 
-def _value_anomaly() -> Column:
-    """What is wrong with the text in ``value``, given the contract columns joined to it."""
+def _is_mistyped() -> Column:
     value, kind = F.col("value"), F.col("feature_type")
-    return (
-        F.when(value.isNull(), F.when(F.col("required"), "missing_values"))
-        .when((kind == "INT") & ~value.rlike(WHOLE_NUMBER), "wrong_type")
-        .when((kind == "FLOAT") & ~is_numeral(value), "wrong_type")
-        .when(~F.array_contains("domain", value), "unexpected_values")
-        .when(F.expr("try_cast(value AS double) NOT BETWEEN min_value AND max_value"), "out_of_range")
-    )
+    return ((kind == "INT") & ~value.rlike(WHOLE_NUMBER)) | ((kind == "FLOAT") & ~is_numeral(value))

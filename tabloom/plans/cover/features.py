@@ -11,6 +11,7 @@ from tabloom.operators.contracts import SERVING, Contract, Feature, infer_contra
 from tabloom.operators.profiling import histograms, profile
 from tabloom.operators.splits import hash_split, sample_fraction, slice_sample, stratified_folds, train_test_split
 from tabloom.operators.validation import range_report, validate, validate_environments
+from tabloom.plans.jobs import job
 from tabloom.schemas import PLOT_CATEGORIES, PLOT_NUMBERS, TABLES
 from tabloom.session import run_concurrently
 from tabloom.sources.csv import scan_csv, sink_csv
@@ -45,6 +46,7 @@ def serving_contract() -> Contract:
     return curate(Contract(tuple(Feature(name, "INT", required=True) for name in (*SERVED_FEATURES, LABEL))))
 
 
+@job
 def cover_select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the numeric features by how well they separate cover types, and export the best eight."""
     out = output_folder(spark, out_dir, "cover_select_features")
@@ -55,6 +57,7 @@ def cover_select_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ranking
 
 
+@job
 def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn plots into train and eval examples: profile them, validate them and scale them by training statistics."""
     out = f"{output_folder(spark, out_dir, 'cover_transform_examples')}/plot_examples"
@@ -81,6 +84,7 @@ def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str |
     return run_concurrently(spark, describe, check, transform)[-1]
 
 
+@job
 def cover_serving_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a repeatable fifth of the plots without the label, and validate the files as serving data."""
     out = output_folder(spark, out_dir, "cover_serving_export")
@@ -92,16 +96,19 @@ def cover_serving_export(spark: SparkSession, data_dir: str, out_dir: str | None
     return exported
 
 
+@job
 def cover_range_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the plots outside each curated range."""
     return range_report(read_table(spark, data_dir, "forest_cover"), serving_contract())
 
 
+@job
 def cover_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an equal-width and a quantile histogram of every numeric feature."""
     return histograms(read_table(spark, data_dir, "forest_cover"), PLOT_NUMBERS)
 
 
+@job
 def cover_scale_uncentred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale numbers and one-hot indicators to unit deviation without centring, so that zeros stay zero."""
     split = train_test_split(read_table(spark, data_dir, "forest_cover"), "id")
@@ -115,11 +122,13 @@ def cover_scale_uncentred(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def cover_stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign plots to five cross-validation folds that keep each cover type's share."""
     return stratified_folds(read_table(spark, data_dir, "forest_cover").select("id", LABEL), "id", LABEL)
 
 
+@job
 def cover_slice_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the plots into ten consecutive slices and draw a random tenth of each."""
     return slice_sample(read_table(spark, data_dir, "forest_cover").select("id"), "id")

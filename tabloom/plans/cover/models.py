@@ -15,9 +15,10 @@ from tabloom.ml.neighbours import NeighbourClassifier
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import classification_set
-from tabloom.ml.tuning import accuracy, grid_search_cv
+from tabloom.ml.tuning import accuracy, forest_search_cv
 from tabloom.operators.splits import stratified_folds, train_test_split
 from tabloom.plans.cover.features import LABEL
+from tabloom.plans.jobs import job
 from tabloom.schemas import PLOT_CATEGORIES, PLOT_NUMBERS
 from tabloom.sources.requests import RequestSchema, parse_records, read_requests, resolve_model, with_typed_fields
 from tabloom.sources.tables import read_table, small_frame
@@ -25,7 +26,7 @@ from tabloom.workspace import materialize, output_folder
 
 SEARCH_EXPERIMENT = "cover_search"
 SERVING_EXPERIMENT = "cover_serving"
-GRID = [forest_classifier(n_trees, max_depth) for max_depth in (1, 2, 3, 10) for n_trees in (10, 11)]
+GRID = [(n_trees, max_depth) for max_depth in (1, 2, 3, 10) for n_trees in (10, 11)]
 DEFAULT_MODEL = "cover_forest"
 SERVED_MODELS = {DEFAULT_MODEL: forest_classifier(10, max_depth=10), "cover_small": forest_classifier(10, max_depth=3)}
 # The tree species behind each class code.
@@ -53,18 +54,19 @@ def forest_features(plots: DataFrame) -> OneHotFeatures:
     return OneHotFeatures.fit(plots, dict.fromkeys(PLOT_NUMBERS, Scaling.NONE), PLOT_CATEGORIES)
 
 
+@job
 def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune a random forest by cross-validated grid search, then refit, test and register the best setting."""
     out = output_folder(spark, out_dir, "cover_grid_search")
     split = train_test_split(read_table(spark, data_dir, "forest_cover"), "id")
     folded = stratified_folds(split.train, "id", LABEL)
     with classification_set(folded, forest_features(folded), "id", LABEL, keep=["fold"]) as training:
-        search = grid_search_cv(training, GRID)
+        search = forest_search_cv(training, GRID)
     test_accuracy = accuracy(search.model.predict(split.test), LABEL)
 
     runs, rows = [], []
-    for index, (learner, score) in enumerate(zip(GRID, search.scores)):
-        best = index == search.best
+    for index, (size, score) in enumerate(zip(GRID, search.scores)):
+        learner, best = forest_classifier(*size), index == search.best
         tested = {"test_accuracy": test_accuracy} if best else {}
         runs.append(Run("forest", learner.params, {"cv_accuracy": score, **tested}, search.model if best else None))
         rows.append((*learner.params.values(), split.train_rows, split.test_rows, score, best, tested.get("test_accuracy")))
@@ -93,6 +95,7 @@ def answer_requests(requests: DataFrame, models: Mapping[str, Predictor]) -> Dat
     )
 
 
+@job
 def cover_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer cover-type requests with the stored forests; a store without them first gets them trained."""
     store = ModelStore(spark, f"{output_folder(spark, out_dir, 'cover_score_requests')}/model_store")
@@ -101,6 +104,7 @@ def cover_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None
     return answer_requests(read_requests(spark, data_dir, "cover"), store.load(SERVING_EXPERIMENT, list(SERVED_MODELS)))
 
 
+@job
 def cover_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify held-out plots by their approximate five nearest training plots, one row per neighbour."""
     split = train_test_split(read_table(spark, data_dir, "forest_cover").select("id", *PLOT_NUMBERS, LABEL), "id")

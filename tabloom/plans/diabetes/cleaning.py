@@ -17,6 +17,7 @@ from tabloom.operators.cleaning import (
     normalize_nulls,
 )
 from tabloom.operators.statistics import columns_of_kind, duplicate_count, null_counts, value_counts, with_share
+from tabloom.plans.jobs import job
 from tabloom.schemas import DIAGNOSES, ENCOUNTER_COUNTS, MEDICATIONS
 from tabloom.session import run_concurrently
 from tabloom.sources.files import write_report
@@ -57,6 +58,7 @@ def clean_encounters(encounters: DataFrame) -> DataFrame:
     return enforce_domain(fill_constant(rounded, DEFAULTS), MEDICATIONS, DOSAGE_CODES, default="No")
 
 
+@job
 def diabetes_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned encounters and report the repeats dropped and the nulls left."""
     out = output_folder(spark, out_dir, "diabetes_clean")
@@ -70,22 +72,26 @@ def diabetes_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return stored
 
 
+@job
 def diabetes_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns that have missing values, however these are spelled."""
     return null_counts(read_table(spark, data_dir, "encounters"), MISSING_TOKENS, nonzero_only=True)
 
 
+@job
 def diabetes_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw rows that repeat an encounter id, before cleaning drops them."""
     return duplicate_count(raw_encounters(read_table(spark, data_dir, "encounters")), ["encounter_id"])
 
 
+@job
 def diabetes_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report diagnosis codes that hold anything other than digits, points and hyphens."""
     kept = unique_encounters(read_table(spark, data_dir, "encounters"))
     return audit_pattern(kept, DIAGNOSES, FOREIGN_CHARACTER).withColumnRenamed("value", "code")
 
 
+@job
 def diabetes_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct value of each text column, with its frequency and share."""
     encounters = read_table(spark, data_dir, "encounters")

@@ -10,6 +10,7 @@ from tabloom.ml.models import Predictor
 from tabloom.ml.store import ModelStore
 from tabloom.plans.diabetes.cleaning import LABEL, MISSING_TOKENS, NOT_READMITTED
 from tabloom.plans.diabetes.training import CANDIDATES, EXPERIMENT, train_and_promote
+from tabloom.plans.jobs import job
 from tabloom.schemas import COMBINED_DRUGS, ENCOUNTER_COUNTS, ENCOUNTER_FIELDS, ENCOUNTER_SPELLINGS
 from tabloom.sources.requests import RequestSchema, conform_schema, parse_bodies, parse_records, read_requests
 from tabloom.sources.tables import read_table, replace_table
@@ -50,6 +51,7 @@ def answer_requests(requests: DataFrame, model: Predictor) -> DataFrame:
     )
 
 
+@job
 def diabetes_request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check requests against their required fields, storing the valid ones apart from the rejects."""
     out = output_folder(spark, out_dir, "diabetes_request_validation")
@@ -60,11 +62,13 @@ def diabetes_request_validation(spark: SparkSession, data_dir: str, out_dir: str
     return stored.drop("fields", "rejected_body")
 
 
+@job
 def diabetes_request_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit request bodies to the training schema: resolve spellings, coerce numbers, fill gaps, drop extras."""
     return conform_requests(parse_bodies(read_requests(spark, data_dir, "diabetes")).filter("fields IS NOT NULL"))
 
 
+@job
 def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer readmission requests with the production model; a store without one first gets a tree."""
     store = ModelStore(spark, f"{output_folder(spark, out_dir, 'diabetes_score_requests')}/model_store")

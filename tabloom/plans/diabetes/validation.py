@@ -14,7 +14,8 @@ from tabloom.operators.profiling import compare_profiles, profile
 from tabloom.operators.splits import split_cohort, train_test_split
 from tabloom.operators.validation import compare_shares, validate_each, validate_environments, validate_records
 from tabloom.plans.diabetes.cleaning import LABEL
-from tabloom.sources.requests import parse_bodies
+from tabloom.plans.jobs import job
+from tabloom.sources.requests import parse_bodies, read_requests
 from tabloom.sources.tables import read_table, replace_table
 from tabloom.workspace import output_folder
 
@@ -51,6 +52,7 @@ def curate_for_serving(contract: Contract) -> Contract:
     return contract.allow("race", SERVING_COHORT).amend(COHORT_LABEL, not_in_environments=(SERVING,))
 
 
+@job
 def diabetes_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile every encounter column and store the statistics for reuse."""
     out = output_folder(spark, out_dir, "diabetes_profile")
@@ -58,12 +60,14 @@ def diabetes_profile(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return replace_table(profile(features), f"{out}/encounter_profile")
 
 
+@job
 def diabetes_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the statistics of the training and the evaluation encounters side by side."""
     cohorts = Cohorts.read(spark, data_dir)
     return compare_profiles({"train": cohorts.train, "eval": cohorts.evaluation})
 
 
+@job
 def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer each column's type, presence and allowed values from the training encounters, and store them."""
     path = f"{output_folder(spark, out_dir, 'diabetes_infer_contract')}/contracts/encounters.json"
@@ -71,6 +75,7 @@ def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | N
     return Contract.load(spark, path).to_frame(spark).select("feature", "feature_type", "required", "domain")
 
 
+@job
 def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the evaluation set's anomalies under the inferred contract, and again after curating it."""
     out = output_folder(spark, out_dir, "diabetes_validate_eval")
@@ -82,6 +87,7 @@ def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | No
     return replace_table(anomalies, f"{out}/encounter_anomalies")
 
 
+@job
 def diabetes_validate_serving(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the serving cohort, which lacks its label, under the training and the serving environment."""
     out = output_folder(spark, out_dir, "diabetes_validate_serving")
@@ -91,6 +97,7 @@ def diabetes_validate_serving(spark: SparkSession, data_dir: str, out_dir: str |
     return validate_environments(cohorts.serving.drop(COHORT_LABEL), contract, TRAINING, SERVING).drop("bad_values")
 
 
+@job
 def diabetes_skew_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the training set's category shares lie from those of serving and evaluation data."""
     cohorts = Cohorts.read(spark, data_dir)
@@ -101,12 +108,12 @@ def diabetes_skew_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_shares(cohorts.train, others)
 
 
+@job
 def diabetes_request_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check request traffic against the training contract for new fields, gaps, wrong types and unseen values."""
     contract = infer_contract(Cohorts.read(spark, data_dir).train.drop(LABEL))
-    requests = parse_bodies(read_table(spark, data_dir, "score_requests").filter("service = 'diabetes'"))
-    entries = F.transform(
-        F.map_entries("fields"), lambda entry: entry.withField("key", F.translate(lowercase(entry["key"]), "-", "_"))
-    )
+    requests = parse_bodies(read_requests(spark, data_dir, "diabetes"))
+    names = F.transform(F.map_keys("fields"), lambda name: F.replace(lowercase(name), F.lit("-"), F.lit("_")))
+    entries = F.arrays_zip(names.alias("key"), F.map_values("fields").alias("value"))
     records = requests.filter("fields IS NOT NULL").select("request_id", entries.alias("entries"))
     return validate_records(records, contract, "request_id").withColumnRenamed("bad_records", "bad_requests")

@@ -20,6 +20,7 @@ from tabloom.operators.drift import (
 )
 from tabloom.operators.statistics import value_counts
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, read_clean_listings
+from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES
 from tabloom.sources.requests import parse_bodies
 from tabloom.sources.tables import small_frame, stream_table
@@ -33,6 +34,7 @@ SKEW_THRESHOLD = 0.01
 DEFAULT_CUTOFF = datetime(2025, 3, 8, tzinfo=UTC)
 
 
+@job
 def house_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the drift of each day's listings against the last earlier day that had any."""
     listings = read_clean_listings(spark, data_dir).withColumn("day", utc_date(F.col("loaded_at")))
@@ -55,6 +57,7 @@ def house_numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_drift(counts, keys)
 
 
+@job
 def house_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far the categories of fed-back listings lie from those of the trusted feed."""
     trusted = F.col("data_origin") == TRUSTED_ORIGIN
@@ -67,6 +70,7 @@ def house_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def house_drift_by_state(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Give each state's drift verdict for the listings loaded from the cutoff on against those before it."""
     earlier = F.col("loaded_at") < F.lit(cutoff)
@@ -87,6 +91,7 @@ def watch_request_skew(requests: DataFrame, listings: DataFrame, folder: str) ->
     return daily.withColumnRenamed("observations", "requests").withColumn("exceeded", exceeded)
 
 
+@job
 def house_request_skew_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch each day's price requests for category shares that stray from the training listings."""
     out = output_folder(spark, out_dir, "house_request_skew_stream")

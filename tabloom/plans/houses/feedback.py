@@ -14,6 +14,7 @@ from tabloom.operators.cleaning import tag_origin
 from tabloom.plans.houses.ingestion import load_backlog, raw_listings
 from tabloom.plans.houses.listings import FEEDBACK_ORIGIN
 from tabloom.plans.houses.pricing import price_requests, production_models
+from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_FIELDS, LISTING_NUMBERS
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import read_table, replace_table, stream_table
@@ -44,6 +45,7 @@ def append_feedback(raw: LoadedTable, feedback: DataFrame) -> None:
     raw.append_with_ids(fresh.selectExpr("*", "'request' AS source", "request_id AS source_id", "int(NULL) AS position"))
 
 
+@job
 def house_feedback_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add each scored price request to the raw listings table, once, and return the whole table."""
     out = output_folder(spark, out_dir, "house_feedback_append")
@@ -71,6 +73,7 @@ def stream_feedback(requests: DataFrame, models: Mapping[str, TreeEnsemble], fol
     return listings.read()
 
 
+@job
 def house_feedback_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price requests as they arrive and store each answer as a feedback listing."""
     out = output_folder(spark, out_dir, "house_feedback_stream")

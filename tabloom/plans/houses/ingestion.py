@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators.cleaning import tag_origin
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
+from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_FIELDS, TABLES
 from tabloom.sources.envelopes import Feed, read_lenient_records
 from tabloom.sources.files import write_report
@@ -38,6 +39,7 @@ def listing_feed(raw: LoadedTable) -> Feed:
     return Feed("houses", read_listings, raw)
 
 
+@job
 def house_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append landed listing envelopes to the raw table as typed rows, setting bad records aside."""
     out = output_folder(spark, out_dir, "house_feed_ingest")
@@ -62,6 +64,7 @@ def stream_listings(envelopes: DataFrame, folder: str) -> DataFrame:
     return clean.read()
 
 
+@job
 def house_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the raw and clean listings tables current as envelopes land."""
     out = output_folder(spark, out_dir, "house_feed_stream")

@@ -16,6 +16,7 @@ from tabloom.operators.ordering import head
 from tabloom.operators.quantiles import describe_numeric
 from tabloom.operators.sketches import approx_distinct, approx_quantiles
 from tabloom.operators.statistics import top_values
+from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS
 from tabloom.sources.files import write_report
 from tabloom.sources.tables import read_table, replace_table
@@ -38,6 +39,7 @@ def read_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_listings(read_table(spark, data_dir, "houses"))
 
 
+@job
 def house_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the clean listings table from the raw one."""
     out = output_folder(spark, out_dir, "house_clean")
@@ -46,6 +48,7 @@ def house_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return stored
 
 
+@job
 def house_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise price, unit price and size for each status, with exact quartiles."""
     return describe_numeric(read_clean_listings(spark, data_dir), MEASURES, by=["status"]).selectExpr(
@@ -62,6 +65,7 @@ def house_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def house_first_rows(spark: SparkSession, data_dir: str, rows: int = 5_000) -> DataFrame:
     """Fetch the earliest loaded usable listings, as stored and numbered in load order."""
     usable = filter_positive(read_table(spark, data_dir, "houses"), ["price", "house_size"])
@@ -69,6 +73,7 @@ def house_first_rows(spark: SparkSession, data_dir: str, rows: int = 5_000) -> D
     return head(usable.select("id", *shown), rows, LOAD_ORDER).select("id", "position", *shown)
 
 
+@job
 def house_batch_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean listings in consecutive batches, in load order, and return their manifest."""
     out = output_folder(spark, out_dir, "house_batch_manifest")
@@ -77,17 +82,20 @@ def house_batch_manifest(spark: SparkSession, data_dir: str, out_dir: str | None
     return replace_table(batch_manifest(batched, datetime.now(UTC), *ends), f"{out}/listing_manifest")
 
 
+@job
 def house_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 commonest values of each listing category."""
     return top_values(read_table(spark, data_dir, "houses"), LISTING_CATEGORIES)
 
 
+@job
 def house_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each category's distinct values per load day and overall, to size its encoding."""
     houses = read_table(spark, data_dir, "houses").withColumn("period", utc_date(F.col("loaded_at")))
     return approx_distinct(houses, LISTING_CATEGORIES, "period")
 
 
+@job
 def house_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the deciles of each numeric column, as boundaries for quantile histograms."""
     deciles = approx_quantiles(read_clean_listings(spark, data_dir), MEASURES, parts=10)

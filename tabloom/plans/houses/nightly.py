@@ -13,6 +13,7 @@ from tabloom.plans.houses.ingestion import BACKLOG_LOAD, listing_feed, load_back
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
 from tabloom.plans.houses.retraining import RetrainGate, RetrainPolicy
 from tabloom.plans.houses.training import EXPERIMENT, PROMOTION_COLUMNS, log_promotion, train_and_promote
+from tabloom.plans.jobs import job
 from tabloom.plans.reset import CLEAN_ZONE, LISTING_ZONES, LOG_ZONE, RAW_ZONE
 from tabloom.session import run_concurrently
 from tabloom.sources import files
@@ -96,6 +97,7 @@ class ListingsNight:
         return self.gate.log.read().first().decision
 
 
+@job
 def house_nightly_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, night: date | None = None
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.dates import year_category
 from tabloom.functions.numbers import format_currency, safe_ratio
-from tabloom.functions.sql import literal
+from tabloom.functions.sql import literal, literals
 from tabloom.ml.shapley import feature_importance, readable_name, tree_shap
 from tabloom.ml.trees import TreeEnsemble, load_ensembles
 from tabloom.operators.selection import PRODUCTION
+from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS
 from tabloom.sources.requests import RequestSchema, parse_records, resolve_model, with_typed_fields
 from tabloom.sources.tables import read_table, replace_table
@@ -44,6 +45,7 @@ def price_requests(requests: DataFrame, models: Mapping[str, TreeEnsemble]) -> D
     return routed.withColumn("prediction", F.expr(f"CASE WHEN model_used IS NULL THEN double(NULL){by_model} END"))
 
 
+@job
 def house_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate price requests and answer each with the production model it names, or the default one."""
     priced = price_requests(read_table(spark, data_dir, "score_requests"), production_models(spark, data_dir))
@@ -58,19 +60,24 @@ def house_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def house_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price every listing with every stored model, in one scan and without a shuffle."""
     out = output_folder(spark, out_dir, "house_batch_score")
     models = load_ensembles(read_table(spark, data_dir, "price_models"))
-    answers = ", ".join(f"struct({literal(name)}, {model.sql})" for name, model in models.items())
+    prices = f"cast(array({', '.join(model.sql for model in models.values())}) AS array<double>) AS prices"
     predictions = (
         _model_inputs(spark, data_dir)
-        .selectExpr("*", f"inline(cast(array({answers}) AS array<struct<model_name:string, prediction:double>>))")
-        .selectExpr("model_name", "id", "prediction", "price - prediction AS residual")
+        .selectExpr("id", "price", prices)
+        .selectExpr("id", "price", "posexplode(prices) AS (model, prediction)")
+        .selectExpr(
+            f"string(array({literals(models)})[model]) AS model_name", "id", "prediction", "price - prediction AS residual"
+        )
     )
     return replace_table(predictions, f"{out}/listing_predictions")
 
 
+@job
 def house_shap_values(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Split each listing's predicted price into the exact contributions of its columns."""
     columns = (*LISTING_NUMBERS, *LISTING_CATEGORIES)
@@ -78,6 +85,7 @@ def house_shap_values(spark: SparkSession, data_dir: str, model_name: str = DEFA
     return explained.drop("price", *columns).withColumnRenamed("expected_value", "expected_price")
 
 
+@job
 def house_feature_importance(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Rank the 15 features that move predicted prices most, with readable names."""
     return feature_importance(

@@ -14,6 +14,7 @@ from tabloom.operators.drift import dataset_drift, numeric_distances
 from tabloom.operators.statistics import origin_share, value_counts
 from tabloom.plans.houses.drift import DRIFT_COLUMNS, TARGET
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
+from tabloom.plans.jobs import job
 from tabloom.schemas import ddl
 from tabloom.session import run_concurrently
 from tabloom.sources.loads import LoadedTable
@@ -152,6 +153,7 @@ def _night(day: date, arrivals: Sequence[Row]) -> Night:
     return Night(day, sum(row.row_count for row in so_far), sum(row.origin_rows for row in so_far))
 
 
+@job
 def house_retrain_decision(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RetrainPolicy = RetrainPolicy()
 ) -> DataFrame:

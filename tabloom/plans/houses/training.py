@@ -18,6 +18,7 @@ from tabloom.ml.tuning import first_best, score_holdout
 from tabloom.operators.evaluation import regression_metrics
 from tabloom.operators.splits import train_test_split
 from tabloom.plans.houses.listings import read_clean_listings
+from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS, ddl
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import small_frame
@@ -30,6 +31,7 @@ PROMOTION_COLUMNS = {"run_at": "timestamp", "model_name": "string", "version": "
 _UNSCALED = dict.fromkeys(LISTING_NUMBERS, Scaling.NONE)
 
 
+@job
 def house_encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the clean listings as standardised numbers and sparse one-hot slots, fitted on the training rows."""
     path = f"{output_folder(spark, out_dir, 'house_encode_features')}/listing_features"
@@ -73,6 +75,7 @@ def log_promotion(store: ModelStore, log: LoadedTable) -> None:
     log.write(small_frame(store.spark, [entry], ddl(PROMOTION_COLUMNS)), run.run_id)
 
 
+@job
 def house_train_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train two price regressors, compare them on held-out listings and put the better one in production."""
     out = output_folder(spark, out_dir, "house_train_promote")
@@ -88,6 +91,7 @@ def draw_forest(seed: int = DEFAULT_SEED) -> Learner:
     return forest_regressor(draw.randint(50, 200), draw.randint(3, 10), draw.randint(2, 4))
 
 
+@job
 def house_forest_regress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from tabloom.ml.features import Features, OneHotFeatures
 from tabloom.ml.scaling import Scaling
 from tabloom.operators.cleaning import normalize_nulls
 from tabloom.operators.splits import Split, train_test_split
+from tabloom.plans.jobs import job
 from tabloom.plans.penguins.loading import MISSING_TOKENS
 from tabloom.schemas import PENGUIN_CATEGORIES, PENGUIN_MEASUREMENTS
 from tabloom.session import map_concurrently
@@ -37,6 +38,7 @@ def fit_features(train: DataFrame, scaling: Scaling) -> OneHotFeatures:
     return OneHotFeatures.fit(train, scalings, PENGUIN_CATEGORIES, fill_with_mode=True)
 
 
+@job
 def penguin_impute_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps with the training mean or mode, scale measurements to the training range and encode categories."""
     split = split_penguins(spark, data_dir)
@@ -44,6 +46,7 @@ def penguin_impute_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode(split.rows, features).select("id", "split", LABEL, *features.scalers.outputs, "indicators")
 
 
+@job
 def penguin_prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardise and encode the penguins, save the fitted features, and export each split as CSV."""
     out = f"{output_folder(spark, out_dir, 'penguin_prepare_features')}/penguin_features"

@@ -11,6 +11,7 @@ from tabloom.functions.sql import literals
 from tabloom.ml.models import Predictor, batch_score
 from tabloom.ml.store import ModelStore
 from tabloom.operators.joins import join_lookup
+from tabloom.plans.jobs import job
 from tabloom.plans.penguins.features import split_penguins
 from tabloom.plans.penguins.models import EXPERIMENT, MODEL_NAMES, train_and_compare
 from tabloom.schemas import PENGUIN_CATEGORIES, PENGUIN_MEASUREMENTS
@@ -52,7 +53,7 @@ def register_items(requests: DataFrame, models: Mapping[str, Predictor], items:
         .agg(F.expr("min(is_new) AS is_new"), F.expr("coalesce(min(if(is_new, NULL, owner)), min(owner)) AS owner"))
     )
     outcome = (
-        "CASE WHEN owner = request_id THEN 'stored' WHEN owner < request_id OR NOT is_new THEN 'item_exists'"
+        "CASE WHEN owner = request_id THEN 'stored' WHEN owner < request_id OR acceptable THEN 'item_exists'"
         " ELSE 'unknown_model' END AS outcome"
     )
     judged = join_lookup(parsed.filter("valid"), claims, ["item_id"]).selectExpr(
@@ -64,6 +65,7 @@ def register_items(requests: DataFrame, models: Mapping[str, Predictor], items:
     return answered.select("request_id", "item_id", "outcome", "species").union(invalid)
 
 
+@job
 def penguin_score_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register penguins with their predicted species; a store without the models first gets them trained."""
     out = output_folder(spark, out_dir, "penguin_score_items")
@@ -80,6 +82,7 @@ def stream_items(requests: DataFrame, folder: str) -> DataFrame:
     return maintain_table(first_write(acceptable, "item_id", "request_id"), folder, ["item_id"])
 
 
+@job
 def penguin_first_write_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep only the first record submitted under each item id, as requests stream in."""
     out = output_folder(spark, out_dir, "penguin_first_write_stream")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import coerce_numeric
 from tabloom.operators.cleaning import normalize_nulls
+from tabloom.plans.jobs import job
 from tabloom.schemas import PENGUIN_CELLS, PENGUIN_MEASUREMENTS, TABLES
 from tabloom.sources.csv import infer_types, scan_csv
 from tabloom.sources.files import write_report
@@ -32,6 +33,7 @@ STORED_COLUMNS = {
 }
 
 
+@job
 def penguin_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Append penguin CSV files to the typed table, with serial ids and the time of the load."""
     out = output_folder(spark, out_dir, "penguin_csv_load")
@@ -44,6 +46,7 @@ def penguin_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = N
     return stored
 
 
+@job
 def penguin_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type and whether it has gaps, so that features can be chosen automatically."""
     return infer_types(normalize_nulls(read_table(spark, data_dir, "penguins").select(*PENGUIN_CELLS), MISSING_TOKENS))

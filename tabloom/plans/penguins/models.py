@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, literals, map_literal
-from tabloom.ml.learners import logistic_regression
 from tabloom.ml.models import Predictor
 from tabloom.ml.neighbours import NeighbourClassifier
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import classification_set, count_classes
-from tabloom.ml.tuning import PENALTY_GRID, accuracy, first_best, logistic_regression_cv
+from tabloom.ml.tuning import PENALTY_GRID, accuracy, first_best, fit_multinomial, logistic_regression_cv
 from tabloom.operators.selection import ReleaseGate, accuracy_history
 from tabloom.operators.splits import Split, stratified_folds
+from tabloom.plans.jobs import job
 from tabloom.plans.penguins.features import LABEL, fit_features, split_penguins
 from tabloom.schemas import PENGUIN_CATEGORIES, PENGUIN_MEASUREMENTS
 from tabloom.session import map_concurrently, run_concurrently
@@ -27,6 +27,7 @@ EXPERIMENT = "penguin_species"
 RELEASE_EXPERIMENT = "penguins_main"
 LOGISTIC_EXPERIMENT = "penguin_logistic"
 MODEL_NAMES = ("KNN", "LogReg", "LogRegCV")
+DEFAULT_C = 1.0
 FEATURE_NAMES = (*PENGUIN_MEASUREMENTS, *PENGUIN_CATEGORIES)
 
 
@@ -34,6 +35,7 @@ def fit_neighbours(train: DataFrame) -> NeighbourClassifier:
     return NeighbourClassifier.fit(train, fit_features(train, Scaling.MIN_MAX), "id", LABEL)
 
 
+@job
 def penguin_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify held-out penguins by the vote of exactly their five nearest training rows."""
     split = split_penguins(spark, data_dir)
@@ -41,6 +43,7 @@ def penguin_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.selectExpr("id", f"{LABEL} AS actual", "prediction", "probability")
 
 
+@job
 def penguin_release_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retrain the neighbour classifier and release it only if it is accurate and clearly beats the previous one."""
     out = output_folder(spark, out_dir, "penguin_release_gate")
@@ -69,15 +72,15 @@ def penguin_release_gate(spark: SparkSession, data_dir: str, out_dir: str | None
     return outcome
 
 
+@job
 def penguin_logistic_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a multinomial logistic model to convergence and give class probabilities for held-out penguins."""
     out = output_folder(spark, out_dir, "penguin_logistic_fit")
     split = split_penguins(spark, data_dir)
     features = fit_features(split.train, Scaling.STANDARD)
-    learner = logistic_regression(max_iter=2_000, tolerance=1e-11)
     with classification_set(split.train, features, "id", LABEL) as training:
-        model = training.fit(learner)
-    ModelStore(spark, f"{out}/model_store").record(LOGISTIC_EXPERIMENT, [Run("LogReg", learner.params, model=model)])
+        model = fit_multinomial(training, DEFAULT_C)
+    ModelStore(spark, f"{out}/model_store").record(LOGISTIC_EXPERIMENT, [Run("LogReg", {"C": DEFAULT_C}, model=model)])
     return (
         model.class_probabilities(features.vectorize(split.test))
         .selectExpr("id", f"{LABEL} AS actual", "posexplode(probabilities) AS (class_index, probability)")
@@ -85,6 +88,7 @@ def penguin_logistic_fit(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@job
 def penguin_logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose the logistic model's penalty by stratified cross-validation, then refit and test it."""
     out = output_folder(spark, out_dir, "penguin_logistic_cv")
@@ -110,16 +114,15 @@ def train_and_compare(split: Split, store: ModelStore) -> DataFrame:
     """Fit and register the three classifiers with their accuracies, and return their held-out answers."""
     folded = stratified_folds(split.train, "id", LABEL)
     features = fit_features(folded, Scaling.STANDARD)
-    plain = logistic_regression()
     with classification_set(folded, features, "id", LABEL, keep=["fold"]) as training:
         neighbours, logistic, search = run_concurrently(
             store.spark,
             lambda: NeighbourClassifier.fit(folded, features, "id", LABEL),
-            lambda: training.fit(plain),
+            lambda: fit_multinomial(training, DEFAULT_C),
             lambda: logistic_regression_cv(training),
         )
     models = dict(zip(MODEL_NAMES, (neighbours, logistic, search.model)))
-    params = dict(zip(MODEL_NAMES, ({"k": neighbours.k}, plain.params, {"C": PENALTY_GRID[search.best]})))
+    params = dict(zip(MODEL_NAMES, ({"k": neighbours.k}, {"C": DEFAULT_C}, {"C": PENALTY_GRID[search.best]})))
 
     answers = materialize(
         union_all(
@@ -137,6 +140,7 @@ def train_and_compare(split: Split, store: ModelStore) -> DataFrame:
     )
 
 
+@job
 def penguin_train_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train three species classifiers, pick the most accurate, and check that each still answers once reloaded."""
     store = ModelStore(spark, f"{output_folder(spark, out_dir, 'penguin_train_compare')}/model_store")

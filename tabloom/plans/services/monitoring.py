@@ -12,16 +12,19 @@ from tabloom.operators.telemetry import (
     latency_histogram,
     service_counters,
 )
+from tabloom.plans.jobs import job
 from tabloom.sources.tables import read_table, stream_table
 from tabloom.streaming.runner import maintain_table
 from tabloom.workspace import output_folder
 
 
+@job
 def service_levels_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report request rate, exact latency percentiles, error ratio and alerts for each service and minute."""
     return exact_service_levels(read_table(spark, data_dir, "service_events"), MINUTE)
 
 
+@job
 def service_counters_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep running totals of requests, predictions per class, errors, model loads and refreshes."""
     out = output_folder(spark, out_dir, "service_counters_stream")
@@ -29,6 +32,7 @@ def service_counters_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     return maintain_table(totals, f"{out}/service_counters", ["service", "counter", "label"])
 
 
+@job
 def latency_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a running cumulative latency histogram for each service."""
     out = output_folder(spark, out_dir, "latency_histogram_stream")
@@ -36,6 +40,7 @@ def latency_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return maintain_table(histogram, f"{out}/latency_histogram", ["service", "bucket"])
 
 
+@job
 def service_levels_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Track hourly request counts, approximate latency percentiles and alerts; late events update their hour."""
     out = output_folder(spark, out_dir, "service_levels_stream")

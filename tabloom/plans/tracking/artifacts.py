@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.operators import lineage
+from tabloom.plans.jobs import job
 from tabloom.sources.tables import read_table
 
 ARTIFACT_ROOT = "/srv/mlstore/"
 
 
+@job
 def artifacts_by_type(
     spark: SparkSession, data_dir: str, type_name: str = "Schema", base_dir: str = ARTIFACT_ROOT
 ) -> DataFrame:
@@ -17,17 +19,20 @@ def artifacts_by_type(
     return lineage.artifacts_by_type(read_table(spark, data_dir, "artifacts"), type_name, base_dir)
 
 
+@job
 def artifact_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the declared and custom properties of all artifacts into rows."""
     return lineage.artifact_properties(read_table(spark, data_dir, "artifacts"))
 
 
+@job
 def lineage_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the direct inputs from which each artifact was produced."""
     events = read_table(spark, data_dir, "lineage_events")
     return lineage.lineage_parents(events, read_table(spark, data_dir, "artifacts"))
 
 
+@job
 def lineage_source_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every model, through any number of steps, to the data sets it came from."""
     artifacts = read_table(spark, data_dir, "artifacts")

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tabloom.functions.numbers import finite
 from tabloom.operators import evaluation
 from tabloom.operators.joins import attach_columns
+from tabloom.plans.jobs import job
 from tabloom.sources.tables import read_table
 
 RUN_AND_SPLIT = ("run_id", "split")
 _TRUTH = {"forest_cover": "cover_type", "houses": "double(price)"}
 
 
+@job
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reattach logged cover predictions to their labels, keeping what is unmatched on either side."""
     predictions, labels = _predictions_and_labels(spark, data_dir, "forest_cover")
@@ -21,17 +23,20 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.select("row_id", *RUN_AND_SPLIT, "actual", "prediction", "matched")
 
 
+@job
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute accuracy and support-weighted precision, recall and F1 for each classifier run and split."""
     return evaluation.classification_metrics(_scored(spark, data_dir, "forest_cover"), RUN_AND_SPLIT)
 
 
+@job
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count actual against predicted classes for each classifier run and split."""
     class_codes = _scored(spark, data_dir, "forest_cover").filter("try_cast(prediction AS int) = prediction")
     return evaluation.confusion_matrix(class_codes.withColumn("prediction", F.col("prediction").try_cast("int")), RUN_AND_SPLIT)
 
 
+@job
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute RMSE and R² for each price run and split."""
     return evaluation.regression_metrics(_scored(spark, data_dir, "houses"), RUN_AND_SPLIT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabloom.operators import selection
 from tabloom.operators.ordering import latest_n
 from tabloom.operators.selection import MODEL, PRODUCTION, Criterion, metric
+from tabloom.plans.jobs import job
 from tabloom.schemas import TABLES
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import read_table
@@ -17,6 +18,7 @@ REGISTRY_COLUMNS = TABLES["model_runs"] | {"old_stage": "string"}
 PROMOTION_COLUMNS = {name: REGISTRY_COLUMNS[name] for name in ("run_id", *MODEL, "version", "old_stage")}
 
 
+@job
 def latest_runs(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """Show the newest entries of the training log."""
     shown = ("started_at", *MODEL, "status", "rmse")
@@ -24,6 +26,7 @@ def latest_runs(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFram
     return latest_n(runs.select("run_id", *shown), "run_id", rows).select("run_id", "position", *shown)
 
 
+@job
 def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the best of the models that were trained together, under each selection rule."""
     criteria = {
@@ -35,21 +38,25 @@ def best_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.best_candidates(read_table(spark, data_dir, "model_runs"), criteria)
 
 
+@job
 def challenger_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every classifier run against the accuracy floor and against the run before it."""
     return selection.challenger_gate(selection.accuracy_history(read_table(spark, data_dir, "model_runs")))
 
 
+@job
 def champion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the release gate over each model's runs, where only an accepted run becomes the one to beat."""
     return selection.champion_history(selection.accuracy_history(read_table(spark, data_dir, "model_runs")))
 
 
+@job
 def production_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each model's production versions and resolve the one to serve."""
     return selection.production_versions(read_table(spark, data_dir, "model_runs"))
 
 
+@job
 def registry_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly registered runs into the stored registry, promoting each experiment's latest winner.
 

@@ -53,9 +53,9 @@ def parse_records(requests: DataFrame, schema: RequestSchema) -> DataFrame:
         else:
             well_typed = _is_numeral(value) if name in schema.numerals else "true"
         missing, mistyped = literal(f"missing:{name}"), literal(f"type:{name}")
-        return f"CASE WHEN {value} IS NULL THEN {missing} WHEN {well_typed} THEN '' ELSE {mistyped} END"
+        return f"CASE WHEN {value} IS NULL THEN {missing} WHEN {well_typed} THEN NULL ELSE {mistyped} END"
 
-    errors = f"sort_array(array_remove(array({', '.join(map(error, schema.names))}), ''))"
+    errors = f"sort_array(array_compact(array({', '.join(map(error, schema.names))})))"
     extra = f"array_size(array_except(map_keys(fields), array({literals(schema.names)})))"
     return (
         parse_bodies(requests)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tabloom.session import scoped_settings
+from tabloom.session import default_settings
 from tabloom.sources.loads import LoadedTable
 
 # State that never expires, such as every id seen, belongs on disk rather than on the heap.
@@ -30,8 +30,7 @@ def run_stream(
     """Pass every delivery that has landed, with its number, to ``handle``."""
     spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
-    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with scoped_settings(spark, unset):
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
