@@ -55,7 +55,7 @@ def _bind(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def parsed_once(value: Column) -> Column:
+def evaluated_once(value: Column) -> Column:
     """Select a costly value so that later filters read it instead of being pushed below it.
 
     Catalyst would otherwise repeat the parse for every field that a filter mentions.

@@ -51,11 +51,6 @@ def coerce_numeric(
     return parsed if default is None else parsed.otherwise(F.lit(default).cast(to))
 
 
-def whole_number(text: Column, to: str = "int") -> Column:
-    """Read an optional sign and digits; null for anything else and for overflow."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(to))
-
-
 def round_to_int(number: Column, to: str = "int") -> Column:
     """Round half to even."""
     return F.rint(number).cast(to)

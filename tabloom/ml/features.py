@@ -141,7 +141,8 @@ class OneHotFeatures(Features):
         if indexes:
             indexed = encoded.select("*", *indexes.values())
             encoded = OneHotEncoder(inputCols=list(indexes), outputCols=indicators).fit(indexed).transform(indexed)
-        assembled = VectorAssembler(inputCols=self.scalers.outputs + indicators, outputCol="features").transform(encoded)
+        assembler = VectorAssembler(inputCols=self.scalers.outputs + indicators, outputCol="features")
+        assembled = assembler.transform(encoded)
         return assembled.withMetadata("features", {"ml_attr": {"num_attrs": self.width}})
 
 

@@ -6,18 +6,32 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Transformer, classification, regression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import Scalar, literal, literals, quote
 from tabloom.ml.features import Features
-from tabloom.session import run_concurrently
+from tabloom.ml.softmax import SoftmaxStage
+from tabloom.session import map_concurrently
 from tabloom.sources import files
 from tabloom.sources.tables import union_all
 
 _MLLIB_OUTPUTS = ("rawPrediction", "probability", "prediction")
+_STAGE_KINDS = {
+    kind.__name__: kind
+    for kind in (
+        classification.DecisionTreeClassificationModel,
+        classification.GBTClassificationModel,
+        classification.LogisticRegressionModel,
+        classification.RandomForestClassificationModel,
+        regression.DecisionTreeRegressionModel,
+        regression.GBTRegressionModel,
+        regression.RandomForestRegressionModel,
+        SoftmaxStage,
+    )
+}
 
 
 class Predictor(Protocol):
@@ -35,7 +49,7 @@ class Model:
     """
 
     features: Features
-    stages: Sequence[Transformer]
+    stages: Sequence[Transformer | SoftmaxStage]
     classes: Sequence[Scalar] = ()
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -68,17 +82,18 @@ class Model:
 
     def save(self, path: str) -> None:
         spark = self.features.vocabulary.table.sparkSession
-        run_concurrently(
-            spark,
-            lambda: self.features.save(f"{path}/features"),
-            lambda: PipelineModel(list(self.stages)).save(f"{path}/stages"),
-        )
-        files.write_document(spark, f"{path}/model.json", {"kind": type(self).__name__, "classes": self.classes})
+        parts = {"features": self.features} | {f"stage_{index}": stage for index, stage in enumerate(self.stages)}
+        map_concurrently(spark, lambda name: parts[name].save(f"{path}/{name}"), parts)
+        stages = [type(stage).__name__ for stage in self.stages]
+        described = {"kind": type(self).__name__, "classes": self.classes, "stages": stages}
+        files.write_document(spark, f"{path}/model.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Model:
-        classes = files.read_document(spark, f"{path}/model.json")["classes"]
-        return cls(Features.load(spark, f"{path}/features"), PipelineModel.load(f"{path}/stages").stages, classes)
+        saved = files.read_document(spark, f"{path}/model.json")
+        kinds = {f"{path}/stage_{index}": _STAGE_KINDS[name] for index, name in enumerate(saved["stages"])}
+        stages = map_concurrently(spark, lambda folder: kinds[folder].load(folder), kinds)
+        return cls(Features.load(spark, f"{path}/features"), stages, saved["classes"])
 
 
 def predict_each(vectors: DataFrame, models: Mapping[Scalar, Model], keep: Sequence[str]) -> DataFrame:

@@ -13,32 +13,34 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tabloom.functions.hashing import DEFAULT_SEED
 from tabloom.functions.sql import quote
 from tabloom.ml import space
 from tabloom.ml.features import Features
 from tabloom.ml.vocabulary import code_column
-from tabloom.operators.joins import join_lookup
 from tabloom.operators.ordering import top_per_group
 from tabloom.sources import files
-from tabloom.sources.tables import replace_table
+from tabloom.sources.tables import replace_table, small_frame
 from tabloom.workspace import materialize
 
 # Tasks receive the geometry code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(space)
 
-POINTS_PER_CELL = 100_000
-QUERIES_PER_TASK = 4_000
+POINTS_PER_CELL = 50_000
+MAX_POINTS_PER_TASK = 2_000_000
 SAMPLE_POINTS_PER_CELL = 50
 MAX_SAMPLE_POINTS = 1_000_000
+# Every task indexes its cell's points first, so it should have enough queries to make that worthwhile.
+MIN_QUERIES_PER_TASK = 1_000
+MAX_QUERIES_PER_TASK = 200_000
 # Two one-hot encoded values differ in two slots. Codes are spaced widely enough to always reach that.
 CATEGORY_DISTANCE = 2.0
 CODE_SPACING = 4
@@ -63,7 +65,9 @@ class NeighbourClassifier:
         cls, train: DataFrame, features: Features, key: str, label: str, k: int = 5, reach: float = 1.0
     ) -> NeighbourClassifier:
         located = _locate(train, features).selectExpr(f"{quote(key)} AS id", f"{quote(label)} AS label", "point")
-        return cls(features, materialize(top_per_group(located, ["point"], ["id"], k)), k, reach)
+        # Sorting by a hash first spares nearly all comparisons of whole points.
+        kept = top_per_group(located.withColumn("_hash", F.xxhash64("point")), ["_hash", "point"], ["id"], k)
+        return cls(features, materialize(kept.drop("_hash")), k, reach)
 
     def predict(self, df: DataFrame) -> DataFrame:
         return self.predict_with_neighbours(df).drop("neighbours")
@@ -111,9 +115,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Add to each query ``neighbours``, the (id, label, squared distance) of its ``k`` nearest points."""
     grid = _Grid.cover(points, np.array(caps), k)
-    points = grid.place(points, F.pmod(F.xxhash64("id"), F.lit(grid.shards)))
-    at_home = grid.place(queries.withColumn("_limit", F.lit(math.inf)), F.lit(0))
-    first = _search(points, materialize(at_home.withColumn("_query", F.monotonically_increasing_id())), caps, k, reach)
+    points = grid.place(points, "id")
+    numbered = queries.withColumns({"_query": F.monotonically_increasing_id(), "_limit": F.lit(math.inf)})
+    first = _search(points, materialize(grid.place(numbered, "_query")), caps, k, reach)
     if grid.is_single_block:
         return first.select(*map(quote, queries.columns), "neighbours")
 
@@ -156,15 +160,15 @@ class _Grid:
             drawn = points.filter(F.pmod(F.xxhash64(F.lit(DEFAULT_SEED), "id"), F.lit(total)) < size)
             sample = space.matrix(drawn.select("point").limit(2 * size).toArrow()["point"], len(caps))
         tree = space.BoxTree(sample, caps, SAMPLE_POINTS_PER_CELL, k)
-        shards = math.ceil(cells * SAMPLE_POINTS_PER_CELL / MAX_SAMPLE_POINTS)
+        shards = math.ceil(total / (tree.leaf_count * MAX_POINTS_PER_TASK))
         return cls(tree, shards)
 
     @property
     def is_single_block(self) -> bool:
         return self.tree.leaf_count * self.shards == 1
 
-    def place(self, df: DataFrame, shard) -> DataFrame:
-        """Add ``_block``, which numbers the given shard of the cell that holds ``point``."""
+    def place(self, df: DataFrame, key: str) -> DataFrame:
+        """Add ``_block``, which numbers the key's shard of the cell that holds ``point``."""
         if self.is_single_block:
             return df.withColumn("_block", F.lit(0).cast("bigint"))
         tree = self.tree
@@ -173,7 +177,7 @@ class _Grid:
         def home(point: pa.Array) -> pa.Array:
             return pa.array(tree.home(space.matrix(point, len(tree.caps))))
 
-        return df.withColumn("_block", home("point") * self.shards + shard)
+        return df.withColumn("_block", home("point") * self.shards + F.pmod(F.xxhash64(key), self.shards))
 
     def further_blocks(self, queries: DataFrame, reach: float) -> DataFrame:
         """Repeat each query for every block within its ``_limit``, other than the one already searched."""
@@ -193,30 +197,33 @@ class _Grid:
 
 def _search(points: DataFrame, queries: DataFrame, caps: Sequence[float], k: int, reach: float) -> DataFrame:
     """Search each query in its ``_block``. A block with many queries is copied to several tasks."""
-    tasks = queries.groupBy("_block").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("_tasks"))
-    tasks = materialize(tasks)
-    queries = join_lookup(queries, tasks, ["_block"], "inner").selectExpr(
-        "* EXCEPT (_tasks)", "pmod(xxhash64(_query), _tasks) AS _task"
-    )
-    points = join_lookup(points, tasks, ["_block"], "inner").selectExpr(
-        "* EXCEPT (_tasks)", "explode(sequence(0L, _tasks - 1)) AS _task"
+    spark = queries.sparkSession
+    demand = dict(queries.groupBy("_block").count().collect())
+    fair_share = sum(demand.values()) / spark.sparkContext.defaultParallelism
+    per_task = min(max(fair_share, MIN_QUERIES_PER_TASK), MAX_QUERIES_PER_TASK)
+    copies = [math.ceil(count / per_task) for count in demand.values()]
+    one_row_per_block = F.broadcast(
+        small_frame(spark, zip(demand, accumulate(copies, initial=0), copies), "_block bigint, _first int, _copies int")
     )
 
+    def by_task(df: DataFrame, task: str) -> GroupedData:
+        assigned = df.join(one_row_per_block, "_block").selectExpr(*map(quote, df.columns), f"{task} AS _task")
+        # The work is in the comparisons, not the bytes, so tasks are laid out here and not merged by size.
+        return assigned.repartitionById(max(sum(copies), 1), "_task").groupBy("_task")
+
     def search_block(asking: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by("id")
         index = space.PointIndex(space.matrix(stored["point"], len(caps)), np.array(caps), k)
         located = space.matrix(asking["point"], len(caps))
         query, point, squared = index.nearest(located, asking["_limit"].to_numpy(), reach)
-        entries = stored.select(["id", "label"]).take(point).append_column("squared", pa.array(squared))
+        entries = [stored[name].combine_chunks().take(point) for name in ("id", "label")] + [pa.array(squared)]
         offsets = np.searchsorted(query, np.arange(len(located) + 1)).astype(np.int32)
-        structs = pa.StructArray.from_arrays([column.combine_chunks() for column in entries.columns], entries.schema.names)
-        return asking.append_column("neighbours", pa.ListArray.from_arrays(offsets, structs))
+        found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(entries, ["id", "label", "squared"]))
+        return asking.drop_columns("_task").append_column("neighbours", found)
 
     types = dict(points.dtypes)
     entry = f"struct<id:{types['id']}, label:{types['label']}, squared:double>"
-    schema = StructType.fromDDL(f"{queries.schema.toNullable().toDDL()}, neighbours array<{entry}>")
-    # The work is in the comparisons, not the bytes, so the task count is fixed instead of coalesced by size.
-    keys = ("_block", "_task")
-    partitions = max(tasks.agg(F.sum("_tasks")).first()[0] or 0, 1)
-    asking, stored = (side.repartition(partitions, *keys).groupBy(*keys) for side in (queries, points))
+    asking = by_task(queries, "_first + pmod(hash(_query), _copies)")
+    stored = by_task(points, "explode(sequence(_first, _first + _copies - 1))")
+    schema = f"{queries.schema.toNullable().toDDL()}, neighbours array<{entry}>"
     return asking.cogroup(stored).applyInArrow(search_block, schema)

@@ -57,14 +57,14 @@ def tree_shap(df: DataFrame, model: TreeEnsemble, columns: Sequence[str]) -> Dat
 
 
 def feature_importance(
-    df: DataFrame, model: TreeEnsemble, k: int = 15, display_name: Callable[[Player], str] = lambda player: player.name
+    df: DataFrame, model: TreeEnsemble, k: int = 15, labels: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The ``k`` players with the largest mean absolute Shapley value."""
+    """The ``k`` players with the largest mean absolute Shapley value, named by :func:`readable_name`."""
     values = _shapley_sql(model, lambda player: player)
     if values:
         entries = ", ".join(
-            f"struct({literal(player.name)} AS feature, {literal(display_name(player))} AS display_name,"
-            f" avg(abs({value})) AS importance)"
+            f"struct({literal(player.name)} AS feature, avg(abs({value})) AS importance,"
+            f" {literal(readable_name(player, labels or {}))} AS display_name)"
             for player, value in values.items()
         )
         players = df.selectExpr(f"array({entries}) AS players").selectExpr("inline(players)")

@@ -12,15 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal
 from tabloom.ml.trees import sum_sql
+from tabloom.sources import files
 from tabloom.workspace import cached
 
 # The sums of one model grow with the square of its weights. Wider problems are left to MLlib.
@@ -34,21 +32,23 @@ _SUMS_PER_TASK = 16
 _CHUNK_ROWS = 1_024
 
 
-class SoftmaxStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the ``probability`` vector. ``weights`` has one row per class, ending in its intercept."""
+@dataclass(frozen=True)
+class SoftmaxStage:
+    """Adds ``probability`` like an MLlib classifier. ``weights`` has one row per class, ending in its intercept."""
+
+    weights: list[list[float]]
 
-    weights = Param(Params._dummy(), "weights", "one row per class", TypeConverters.toListListFloat)
+    def save(self, path: str) -> None:
+        files.write_document(SparkSession.active(), f"{path}/weights.json", self.weights)
 
     @classmethod
-    def of(cls, weights: np.ndarray) -> SoftmaxStage:
-        stage = cls()
-        stage.set(stage.weights, weights.tolist())
-        return stage
+    def load(cls, path: str) -> SoftmaxStage:
+        return cls(files.read_document(SparkSession.active(), f"{path}/weights.json"))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def transform(self, dataset: DataFrame) -> DataFrame:
         logits = [
             sum_sql([literal(intercept), *(f"{literal(weight)} * _x[{slot}]" for slot, weight in enumerate(row))])
-            for *row, intercept in self.getOrDefault(self.weights)
+            for *row, intercept in self.weights
         ]
         odds = ", ".join(f"exp(_logits[{index}] - array_max(_logits))" for index in range(len(logits)))
         total = sum_sql([f"_odds[{index}]" for index in range(len(logits))])
@@ -102,7 +102,7 @@ def fit_softmax(rows: DataFrame, classes: int, width: int, trials: Sequence[tupl
             active = active[~improved | ((gradient * newton).sum(axis=1) / 2 > tolerance)]
             if not active.size:
                 fitted = zip(best.reshape(len(trials), classes, -1), best_hits)
-                return [SoftmaxFit(SoftmaxStage.of(weights), int(hits)) for weights, hits in fitted]
+                return [SoftmaxFit(SoftmaxStage(weights.tolist()), int(hits)) for weights, hits in fitted]
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_SCANS} scans")
 
 

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 DISTANCE_DECIMALS = 9
 _LEAF_POINTS = 256
+_QUERIES_AT_ONCE = 16_384
 
 
 def matrix(points: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -78,7 +79,14 @@ class PointIndex:
 
     def nearest(self, queries: np.ndarray, limits: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
         """Up to ``k`` (query index, point index, squared distance) per query within its limit, nearest first."""
-        limits = limits.copy()
+        found = [(np.arange(0), np.arange(0), np.zeros(0))]
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            chunk = slice(start, start + _QUERIES_AT_ONCE)
+            query, point, distance = self._nearest(queries[chunk], limits[chunk].copy(), reach)
+            found.append((start + query, point, distance))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _nearest(self, queries: np.ndarray, limits: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
         home = self.tree.home(queries)
         found = [self._visit(leaf, queries, asking, limits) for leaf, asking in _group(home)]
         index, leaves = self.tree.within(queries, limits * reach**2)

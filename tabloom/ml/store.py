@@ -107,7 +107,8 @@ class ModelStore:
         """Load models by name: each one's highest production version or, without one, its newest."""
         registered = self.runs(experiment).filter(F.col("model_name").isin(*names) & F.col("version").isNotNull())
         preference = [F.desc(F.col("stage") == PRODUCTION), F.desc("version")]
-        served = dict(top_per_group(registered, ["model_name"], preference, 1).select("model_name", "location").collect())
+        chosen = top_per_group(registered, ["model_name"], preference, 1)
+        served = dict(chosen.select("model_name", "location").collect())
         if unknown := sorted(set(names) - set(served)):
             raise LookupError(f"{experiment} has no model named {', '.join(unknown)}")
         return dict(zip(names, map_concurrently(self.spark, lambda name: load_model(self.spark, served[name]), names)))
@@ -127,7 +128,8 @@ class ModelStore:
             F.max(F.when((F.col("experiment") == experiment) & (F.col("model_name") == name), F.col("version")))
             for name in names
         )
-        marks = [mark or 0 for mark in self._table.read_last().agg(F.max("run_id"), F.max("round_id"), *versions).first()]
+        highest = self._table.read_last().agg(F.max("run_id"), F.max("round_id"), *versions).first()
+        marks = [mark or 0 for mark in highest]
         return marks[0], marks[1], dict(zip(names, marks[2:]))
 
 

@@ -17,7 +17,7 @@ from tabloom.ml.learners import Learner
 from tabloom.ml.models import Model
 from tabloom.operators.joins import join_lookup
 from tabloom.session import map_concurrently
-from tabloom.workspace import cached, materialize
+from tabloom.workspace import cached, materialize, spread
 
 MAX_CLASSES = 1_000
 # Solvers run a job per step, so a partition should be worth a task and still fit in memory.
@@ -130,7 +130,9 @@ def _vectors(
         raise ValueError("No rows to train on")
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, math.ceil(size / MIN_PARTITION_ROWS)), math.ceil(size / MAX_PARTITION_ROWS))
-    vectors = features.vectorize(train).selectExpr(quote(key), *keep, f"{quote(label)} AS actual", "features")
+    vectors = features.vectorize(spread(train, key)).selectExpr(
+        quote(key), *keep, f"{quote(label)} AS actual", "features"
+    )
     # Bootstrap samples follow row positions, so a fixed layout makes a fit repeatable, also after a retry.
     return vectors.repartition(partitions, key).sortWithinPartitions(key)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import Scalar, literal, literals, quote
 from tabloom.operators.ordering import Order, top_per_group
 from tabloom.operators.quantiles import describe_numeric
-from tabloom.operators.statistics import columns_of_kind, null_counts, value_counts
+from tabloom.operators.statistics import columns_of_kind, moments, null_counts, top_values, value_counts
 
 _FLOATING = ("float", "double")
 
@@ -81,6 +81,16 @@ def fill_constant(df: DataFrame, values: Mapping[str, Scalar]) -> DataFrame:
     return _rewrite(df, {name: f"coalesce({quote(name)}, {literal(value)})" for name, value in values.items()})
 
 
+def column_means(df: DataFrame) -> dict[str, float]:
+    """The mean of each column that has a value, ready for :func:`fill_constant`."""
+    return dict(moments(df, df.columns).filter("row_count > 0").select("column_name", "mean").collect())
+
+
+def column_modes(df: DataFrame) -> dict[str, str]:
+    """The commonest value of each text column that has one, ties going to the smallest."""
+    return dict(top_values(df, df.columns, n=1).select("column_name", "value").collect())
+
+
 def measure_spread(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     """The ``mean``, sample ``stddev`` and exact ``median`` of each column that has a value."""
     figures = describe_numeric(df, columns, fractions=[0.5]).selectExpr(

@@ -31,8 +31,9 @@ def cells(
     Grouping by a column's index is markedly faster than by its name; see :func:`name_columns`.
     """
     values = [f"cast({quote(name)} AS {as_type})" if as_type else quote(name) for name in columns]
-    row = f"array({', '.join(values)})" if values else f"cast(array() AS array<{as_type or 'string'}>)"
-    return df.selectExpr(*map(quote, by), f"posexplode({row}) AS (column_index, value)")
+    if not values:
+        df, values = df.limit(0), [f"cast(NULL AS {as_type or 'string'})"]
+    return df.selectExpr(*map(quote, by), f"posexplode(array({', '.join(values)})) AS (column_index, value)")
 
 
 def name_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

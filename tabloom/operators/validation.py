@@ -104,7 +104,7 @@ def compare_shares(train: DataFrame, others: Mapping[str, tuple[DataFrame, float
     features = columns_of_kind(train, "text")
     one_row_per_check = small_frame(
         train.sparkSession,
-        [(name, feature, limit) for name, (df, limit) in others.items() for feature in features if feature in df.columns],
+        [(name, column, limit) for name, (df, limit) in others.items() for column in features if column in df.columns],
         "comparison string, column_name string, threshold double",
     )
     stacked = union_all([train, *(df.withColumn("side", F.lit(name)) for name, (df, _) in others.items())])

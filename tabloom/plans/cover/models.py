@@ -47,7 +47,9 @@ def _as_sent(name: str) -> str:
     return "_".join(word.capitalize() for word in name.split("_"))
 
 
-COVER_REQUEST = RequestSchema(text=tuple(map(_as_sent, PLOT_CATEGORIES)), whole_numbers=tuple(map(_as_sent, PLOT_NUMBERS)))
+COVER_REQUEST = RequestSchema(
+    text=tuple(map(_as_sent, PLOT_CATEGORIES)), whole_numbers=tuple(map(_as_sent, PLOT_NUMBERS))
+)
 
 
 def forest_features(plots: DataFrame) -> OneHotFeatures:
@@ -69,7 +71,8 @@ def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None =
         learner, best = forest_classifier(*size), index == search.best
         tested = {"test_accuracy": test_accuracy} if best else {}
         runs.append(Run("forest", learner.params, {"cv_accuracy": score, **tested}, search.model if best else None))
-        rows.append((*learner.params.values(), split.train_rows, split.test_rows, score, best, tested.get("test_accuracy")))
+        outcome = (score, best, test_accuracy if best else None)
+        rows.append((*learner.params.values(), split.train_rows, split.test_rows, *outcome))
     ModelStore(spark, f"{out}/model_store").record(SEARCH_EXPERIMENT, runs)
     return small_frame(
         spark,
@@ -82,7 +85,8 @@ def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None =
 def train_served_models(plots: DataFrame, store: ModelStore) -> None:
     with classification_set(plots, forest_features(plots), "id", LABEL) as training:
         models = training.fit_all(SERVED_MODELS)
-    store.record(SERVING_EXPERIMENT, [Run(name, SERVED_MODELS[name].params, model=model) for name, model in models.items()])
+    runs = [Run(name, SERVED_MODELS[name].params, model=model) for name, model in models.items()]
+    store.record(SERVING_EXPERIMENT, runs)
 
 
 def answer_requests(requests: DataFrame, models: Mapping[str, Predictor]) -> DataFrame:
@@ -112,7 +116,7 @@ def cover_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     model = NeighbourClassifier.fit(split.train, features, "id", LABEL, reach=NEIGHBOUR_REACH)
     return (
         model.predict_with_neighbours(split.test)
-        .selectExpr("id", f"{LABEL} AS actual", "prediction", "posexplode(neighbours) AS (place, neighbour)")
+        .selectExpr("id", f"{LABEL} AS actual", "prediction", "posexplode_outer(neighbours) AS (place, neighbour)")
         .selectExpr(
             "id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance", "actual", "prediction"
         )

@@ -9,7 +9,9 @@ WITH cells AS (
               10 * xs[1] + step * (xs[-1] - xs[1])) AS tenfold
     FROM sorted, range(11) AS steps(step), (VALUES ('equal_width'), ('quantile')) AS kinds(kind)
 ), buckets AS (
-    SELECT *, lag(tenfold) OVER (PARTITION BY feature, kind ORDER BY bucket) AS tenfold_low FROM edges QUALIFY bucket > 0
+    SELECT *, lag(tenfold) OVER (PARTITION BY feature, kind ORDER BY bucket) AS tenfold_low
+    FROM edges
+    QUALIFY bucket > 0
 )
 SELECT feature, kind, bucket, tenfold_low / 10 AS low, tenfold / 10 AS high,
        count(*) FILTER (10 * x >= tenfold_low AND (10 * x < tenfold OR bucket = 10)) AS row_count

@@ -9,13 +9,17 @@ from tabloom.functions.numbers import round_to_int
 from tabloom.operators.cleaning import (
     audit_pattern,
     clip_sigma,
+    column_means,
+    column_modes,
     dedup_by_key,
     enforce_domain,
     fill_constant,
     impute_median,
     measure_spread,
     normalize_nulls,
+    select_with_missing,
 )
+from tabloom.operators.splits import train_test_split
 from tabloom.operators.statistics import columns_of_kind, duplicate_count, null_counts, value_counts, with_share
 from tabloom.plans.jobs import job
 from tabloom.schemas import DIAGNOSES, ENCOUNTER_COUNTS, MEDICATIONS
@@ -23,10 +27,11 @@ from tabloom.session import run_concurrently
 from tabloom.sources.files import write_report
 from tabloom.sources.requests import UNKNOWN
 from tabloom.sources.tables import read_table, replace_table
-from tabloom.workspace import output_folder
+from tabloom.workspace import materialize, output_folder
 
 LABEL = "readmitted"
 NOT_READMITTED = "NO"
+IDENTIFIERS = ("encounter_id", "patient_nbr")
 # The ways in which the source spells a missing value.
 MISSING_TOKENS = ("?", "", "None", "NULL")
 # The dosage changes that a medication column may hold.
@@ -96,3 +101,18 @@ def diabetes_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct value of each text column, with its frequency and share."""
     encounters = read_table(spark, data_dir, "encounters")
     return with_share(value_counts(encounters, columns_of_kind(encounters, "text")))
+
+
+@job
+def diabetes_fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the feature columns that have gaps in the training rows, and fill them with the training mean or mode."""
+    kept = materialize(unique_encounters(read_table(spark, data_dir, "encounters")).drop(*IDENTIFIERS, LABEL))
+    split = train_test_split(kept, "id")
+    train = split.train.drop("id", "split")
+    means, modes = run_concurrently(
+        spark,
+        lambda: column_means(select_with_missing(train, "numeric")),
+        lambda: column_modes(select_with_missing(train, "text")),
+    )
+    as_doubles = {name: F.col(name).cast("double") for name in columns_of_kind(train, "numeric")}
+    return fill_constant(split.rows.withColumns(as_doubles), means | modes)

@@ -9,7 +9,8 @@ from tabloom.functions.text import decode_labels
 from tabloom.ml.models import Predictor
 from tabloom.ml.store import ModelStore
 from tabloom.plans.diabetes.cleaning import LABEL, MISSING_TOKENS, NOT_READMITTED
-from tabloom.plans.diabetes.training import CANDIDATES, EXPERIMENT, train_and_promote
+from tabloom.plans.diabetes.splitting import split_encounters
+from tabloom.plans.diabetes.training import CANDIDATES, EXPERIMENT, model_inputs, train_and_promote
 from tabloom.plans.jobs import job
 from tabloom.schemas import COMBINED_DRUGS, ENCOUNTER_COUNTS, ENCOUNTER_FIELDS, ENCOUNTER_SPELLINGS
 from tabloom.sources.requests import RequestSchema, conform_schema, parse_bodies, parse_records, read_requests
@@ -28,6 +29,8 @@ CLASS_DESCRIPTIONS = {
     "<30": "Readmitido en menos de 30 días",
     ">30": "Readmitido después de 30 días",
 }
+# What a store without a production model is started with.
+FIRST_MODEL = {"tree": CANDIDATES["tree"]}
 
 
 def conform_requests(records: DataFrame, *keep: str) -> DataFrame:
@@ -40,15 +43,8 @@ def conform_requests(records: DataFrame, *keep: str) -> DataFrame:
 def answer_requests(requests: DataFrame, model: Predictor) -> DataFrame:
     """Validate, conform and score requests in one pass. An invalid request gets a row of nulls."""
     scored = model.predict(conform_requests(parse_records(requests, READMISSION_REQUEST), "valid"))
-    answers = scored.selectExpr(
-        "request_id", "valid", "if(valid, prediction, NULL) AS prediction", "if(valid, probability, NULL) AS probability"
-    )
-    return answers.withColumns(
-        {
-            "readmit_flag": (F.col("prediction") != NOT_READMITTED).cast("int"),
-            "description": decode_labels(F.col("prediction"), CLASS_DESCRIPTIONS),
-        }
-    )
+    masked = (f"if(valid, {name}, NULL) AS {name}" for name in ("prediction", "probability"))
+    return _with_description(scored.selectExpr("request_id", "valid", *masked))
 
 
 @job
@@ -73,5 +69,27 @@ def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     """Answer readmission requests with the production model; a store without one first gets a tree."""
     store = ModelStore(spark, f"{output_folder(spark, out_dir, 'diabetes_score_requests')}/model_store")
     if not store.has_runs(EXPERIMENT):
-        train_and_promote(read_table(spark, data_dir, "encounters"), store, {"tree": CANDIDATES["tree"]})
+        train_and_promote(split_encounters(read_table(spark, data_dir, "encounters")), store, FIRST_MODEL)
     return answer_requests(read_requests(spark, data_dir, "diabetes"), store.load_production(EXPERIMENT))
+
+
+@job
+def diabetes_batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the test set, which no model was fitted or chosen on, and store the predictions beside the labels."""
+    out = output_folder(spark, out_dir, "diabetes_batch_predict")
+    sets = split_encounters(read_table(spark, data_dir, "encounters"))
+    store = ModelStore(spark, f"{out}/model_store")
+    if not store.has_runs(EXPERIMENT):
+        train_and_promote(sets, store, FIRST_MODEL)
+    scored = store.load_production(EXPERIMENT).predict(model_inputs(sets, "test"))
+    answers = scored.selectExpr("id", "encounter_id", f"{LABEL} AS actual", "prediction", "probability")
+    return replace_table(_with_description(answers), f"{out}/encounter_predictions")
+
+
+def _with_description(answers: DataFrame) -> DataFrame:
+    return answers.withColumns(
+        {
+            "readmit_flag": (F.col("prediction") != NOT_READMITTED).cast("int"),
+            "description": decode_labels(F.col("prediction"), CLASS_DESCRIPTIONS),
+        }
+    )

@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT contract, feature, value, count(value) OVER (PARTITION BY contract, feature) AS present,
            CASE WHEN value IS NULL THEN if(required, 'missing_values', NULL)
-                WHEN contract = 'curated' AND feature || '=' || value IN ('glimepiride_pioglitazone=Steady', 'payer_code=FR')
+                WHEN contract = 'curated'
+                 AND feature || '=' || value IN ('glimepiride_pioglitazone=Steady', 'payer_code=FR')
                 THEN NULL
                 WHEN NOT list_contains(domain, value) THEN 'unexpected_values' END AS anomaly
     FROM {{encounter_cells}} JOIN {{diabetes_infer_contract}} USING (feature),

@@ -16,10 +16,12 @@ from tabloom.plans.houses.listings import FEEDBACK_ORIGIN
 from tabloom.plans.houses.pricing import price_requests, production_models
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_FIELDS, LISTING_NUMBERS
+from tabloom.session import run_concurrently
 from tabloom.sources.loads import LoadedTable
+from tabloom.sources.requests import read_requests
 from tabloom.sources.tables import read_table, replace_table, stream_table
 from tabloom.streaming.runner import run_stream
-from tabloom.workspace import cached, materialize, output_folder
+from tabloom.workspace import cached, materialize, output_folder, spread
 
 FEEDBACK_COLUMNS = {"request_id": "bigint", "model_used": "string", **LISTING_FIELDS, "data_origin": "string"}
 SET_ASIDE_COLUMNS = {"request_id": "bigint", "reason": "string", "errors": "array<string>"}
@@ -42,7 +44,8 @@ def append_feedback(raw: LoadedTable, feedback: DataFrame) -> None:
     """Append the feedback listings whose request is not in the raw table yet."""
     stored = raw.read().filter("source = 'request'").selectExpr("source_id AS request_id")
     fresh = feedback.filter("reason IS NULL").join(stored, "request_id", "left_anti")
-    raw.append_with_ids(fresh.selectExpr("*", "'request' AS source", "request_id AS source_id", "int(NULL) AS position"))
+    provenance = ("'request' AS source", "request_id AS source_id", "int(NULL) AS position")
+    raw.append_with_ids(fresh.selectExpr("*", *provenance))
 
 
 @job
@@ -50,10 +53,15 @@ def house_feedback_append(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Add each scored price request to the raw listings table, once, and return the whole table."""
     out = output_folder(spark, out_dir, "house_feedback_append")
     raw = raw_listings(spark, out)
-    load_backlog(raw, read_table(spark, data_dir, "houses"))
-    requests = read_table(spark, data_dir, "score_requests")
-    feedback = materialize(feedback_listings(requests, production_models(spark, data_dir)))
-    replace_table(feedback.filter("reason IS NOT NULL").select(*SET_ASIDE_COLUMNS), f"{out}/requests_set_aside")
+
+    def answer_requests() -> DataFrame:
+        requests = read_requests(spark, data_dir, "houses")
+        answered = materialize(feedback_listings(requests, production_models(spark, data_dir)))
+        replace_table(answered.filter("reason IS NOT NULL").select(*SET_ASIDE_COLUMNS), f"{out}/requests_set_aside")
+        return answered
+
+    houses = read_table(spark, data_dir, "houses")
+    feedback, _ = run_concurrently(spark, answer_requests, lambda: load_backlog(raw, houses))
     append_feedback(raw, feedback)
     return raw.read().drop("position")
 
@@ -65,11 +73,11 @@ def stream_feedback(requests: DataFrame, models: Mapping[str, TreeEnsemble], fol
     set_aside = LoadedTable(spark, f"{folder}/requests_set_aside", SET_ASIDE_COLUMNS)
 
     def store(delivery: DataFrame, number: int) -> None:
-        with cached(delivery):
-            set_aside.write(delivery.filter("reason IS NOT NULL"), number)
-            listings.write(delivery.filter("reason IS NULL"), number)
+        with cached(feedback_listings(spread(delivery, "request_id"), models)) as answered:
+            set_aside.write(answered.filter("reason IS NOT NULL"), number)
+            listings.write(answered.filter("reason IS NULL"), number)
 
-    run_stream(feedback_listings(requests, models), f"{folder}/checkpoint", store)
+    run_stream(requests.filter("service = 'houses'"), f"{folder}/checkpoint", store)
     return listings.read()
 
 

@@ -43,7 +43,7 @@ class ListingsNight:
         self.zones = Zones(spark, f"{out_dir}/nights/{night}")
         self.raw = raw_listings(spark, self.zones.folder(RAW_ZONE))
         self.clean_path = f"{self.zones.folder(CLEAN_ZONE)}/clean_listings"
-        self.gate = RetrainGate(spark, f"{out_dir}/nights/snapshots", f"{self.zones.folder(LOG_ZONE)}/decisions", policy)
+        self.gate = RetrainGate(spark, f"{out_dir}/snapshots", f"{self.zones.folder(LOG_ZONE)}/decisions", policy)
         self.promotions = LoadedTable(spark, f"{self.zones.folder(LOG_ZONE)}/promotions", PROMOTION_COLUMNS)
         self.store = ModelStore(spark, f"{out_dir}/model_store")
 

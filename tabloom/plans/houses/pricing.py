@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tabloom.functions.dates import year_category
 from tabloom.functions.numbers import format_currency, safe_ratio
 from tabloom.functions.sql import literal, literals
-from tabloom.ml.shapley import feature_importance, readable_name, tree_shap
+from tabloom.ml.shapley import feature_importance, tree_shap
 from tabloom.ml.trees import TreeEnsemble, load_ensembles
 from tabloom.operators.selection import PRODUCTION
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS
-from tabloom.sources.requests import RequestSchema, parse_records, resolve_model, with_typed_fields
+from tabloom.sources.requests import RequestSchema, parse_records, read_requests, resolve_model, with_typed_fields
 from tabloom.sources.tables import read_table, replace_table
 from tabloom.workspace import output_folder
 
@@ -39,7 +39,7 @@ def production_models(spark: SparkSession, data_dir: str) -> dict[str, TreeEnsem
 
 def price_requests(requests: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
     """Add the typed fields, ``outcome``, ``model_used`` and ``prediction`` to a batch or stream of requests."""
-    records = parse_records(requests.filter("service = 'houses'"), PRICE_REQUEST)
+    records = parse_records(requests, PRICE_REQUEST)
     routed = resolve_model(with_typed_fields(records, PRICE_REQUEST), models, DEFAULT_MODEL)
     by_model = "".join(f" WHEN model_used = {literal(name)} THEN {model.sql}" for name, model in models.items())
     return routed.withColumn("prediction", F.expr(f"CASE WHEN model_used IS NULL THEN double(NULL){by_model} END"))
@@ -48,7 +48,7 @@ def price_requests(requests: DataFrame, models: Mapping[str, TreeEnsemble]) -> D
 @job
 def house_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate price requests and answer each with the production model it names, or the default one."""
-    priced = price_requests(read_table(spark, data_dir, "score_requests"), production_models(spark, data_dir))
+    priced = price_requests(read_requests(spark, data_dir, "houses"), production_models(spark, data_dir))
     return priced.select(
         "request_id",
         "outcome",
@@ -66,12 +66,17 @@ def house_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = output_folder(spark, out_dir, "house_batch_score")
     models = load_ensembles(read_table(spark, data_dir, "price_models"))
     prices = f"cast(array({', '.join(model.sql for model in models.values())}) AS array<double>) AS prices"
+    # A plain posexplode would add a filter on the array, and that filter would walk all trees again.
     predictions = (
         _model_inputs(spark, data_dir)
         .selectExpr("id", "price", prices)
-        .selectExpr("id", "price", "posexplode(prices) AS (model, prediction)")
+        .selectExpr("id", "price", "posexplode_outer(prices) AS (model, prediction)")
+        .filter("model IS NOT NULL")
         .selectExpr(
-            f"string(array({literals(models)})[model]) AS model_name", "id", "prediction", "price - prediction AS residual"
+            f"string(array({literals(models)})[model]) AS model_name",
+            "id",
+            "prediction",
+            "price - prediction AS residual",
         )
     )
     return replace_table(predictions, f"{out}/listing_predictions")
@@ -88,11 +93,8 @@ def house_shap_values(spark: SparkSession, data_dir: str, model_name: str = DEFA
 @job
 def house_feature_importance(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Rank the 15 features that move predicted prices most, with readable names."""
-    return feature_importance(
-        _model_inputs(spark, data_dir),
-        _stored_model(spark, data_dir, model_name),
-        display_name=lambda player: readable_name(player, FEATURE_LABELS),
-    )
+    model = _stored_model(spark, data_dir, model_name)
+    return feature_importance(_model_inputs(spark, data_dir), model, labels=FEATURE_LABELS)
 
 
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

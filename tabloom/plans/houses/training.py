@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from tabloom.functions.hashing import DEFAULT_SEED
 from tabloom.functions.sql import literal, map_literal
 from tabloom.ml.features import Features, OneHotFeatures, TargetMeanFeatures
+from tabloom.ml.forests import to_ensemble
 from tabloom.ml.learners import Learner, boosted_regressor, forest_regressor, tree_regressor
 from tabloom.ml.scaling import Scaling
+from tabloom.ml.shapley import feature_importance
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import regression_set
 from tabloom.ml.tuning import first_best, score_holdout
 from tabloom.operators.evaluation import regression_metrics
 from tabloom.operators.splits import train_test_split
 from tabloom.plans.houses.listings import read_clean_listings
+from tabloom.plans.houses.pricing import FEATURE_LABELS
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS, ddl
 from tabloom.sources.loads import LoadedTable
@@ -85,6 +88,20 @@ def house_train_promote(spark: SparkSession, data_dir: str, out_dir: str | None
     return answers
 
 
+@job
+def house_trained_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the listing columns by how much they move the promoted model's prices, training one if there is none."""
+    store = ModelStore(spark, f"{output_folder(spark, out_dir, 'house_trained_importance')}/model_store")
+    listings = read_clean_listings(spark, data_dir)
+    if not store.has_runs(EXPERIMENT):
+        train_and_promote(listings, store)
+    model = store.load_production(EXPERIMENT)
+    columns = (*LISTING_NUMBERS, *LISTING_CATEGORIES)
+    encoded = model.features.transform(listings).select(model.features.names).toDF(*columns)
+    ranking = feature_importance(encoded, to_ensemble(spark, model.stages[0], columns), labels=FEATURE_LABELS)
+    return ranking.selectExpr("substring_index(feature, '__', -1) AS column_name", "* EXCEPT (feature)")
+
+
 def draw_forest(seed: int = DEFAULT_SEED) -> Learner:
     """One repeatable random draw of a forest's parameters."""
     draw = random.Random(seed)

@@ -61,7 +61,9 @@ def penguin_prepare_features(spark: SparkSession, data_dir: str, out_dir: str |
         "labels": [LABEL],
     }
     map_concurrently(
-        spark, lambda name: sink_csv(encoded.selectExpr("id", "split", *exports[name]), f"{out}/{name}", ["split"]), exports
+        spark,
+        lambda name: sink_csv(encoded.selectExpr("id", "split", *exports[name]), f"{out}/{name}", ["split"]),
+        exports,
     )
     return encoded.select("id", "split", LABEL, *features.scalers.outputs, "indicators")
 

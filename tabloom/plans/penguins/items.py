@@ -37,7 +37,9 @@ def parse_items(requests: DataFrame) -> DataFrame:
     """Type a batch or stream of requests, and say which are ``valid`` and which also ``acceptable``."""
     valid = "valid AND item_id IS NOT NULL"
     return with_typed_fields(parse_records(requests, ITEM_REQUEST), ITEM_REQUEST).selectExpr(
-        *ITEM_FIELDS, f"{valid} AS valid", f"({valid} AND model_name IN ({literals(MODEL_NAMES)})) IS TRUE AS acceptable"
+        *ITEM_FIELDS,
+        f"{valid} AS valid",
+        f"({valid} AND model_name IN ({literals(MODEL_NAMES)})) IS TRUE AS acceptable",
     )
 
 
@@ -59,7 +61,8 @@ def register_items(requests: DataFrame, models: Mapping[str, Predictor], items:
     judged = join_lookup(parsed.filter("valid"), claims, ["item_id"]).selectExpr(
         "*", outcome, "if(owner = request_id, model_name, NULL) AS model_used"
     )
-    answered = materialize(batch_score(materialize(judged), models, "model_used").withColumnRenamed("prediction", "species"))
+    scored = batch_score(materialize(judged), models, "model_used")
+    answered = materialize(scored.withColumnRenamed("prediction", "species"))
     items.append(answered.filter("outcome = 'stored' AND is_new"))
     invalid = parsed.filter("NOT valid").selectExpr("request_id", "item_id", "'invalid'", "NULL")
     return answered.select("request_id", "item_id", "outcome", "species").union(invalid)

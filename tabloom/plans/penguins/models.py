@@ -83,7 +83,7 @@ def penguin_logistic_fit(spark: SparkSession, data_dir: str, out_dir: str | None
     ModelStore(spark, f"{out}/model_store").record(LOGISTIC_EXPERIMENT, [Run("LogReg", {"C": DEFAULT_C}, model=model)])
     return (
         model.class_probabilities(features.vectorize(split.test))
-        .selectExpr("id", f"{LABEL} AS actual", "posexplode(probabilities) AS (class_index, probability)")
+        .selectExpr("id", f"{LABEL} AS actual", "posexplode_outer(probabilities) AS (class_index, probability)")
         .selectExpr("id", f"array({literals(model.classes)})[class_index] AS class_name", "actual", "probability")
     )
 
@@ -126,17 +126,23 @@ def train_and_compare(split: Split, store: ModelStore) -> DataFrame:
 
     answers = materialize(
         union_all(
-            model.predict(split.rows).selectExpr(f"{literal(name)} AS model", "id", f"{LABEL} AS actual", "prediction", "split")
+            model.predict(split.rows).selectExpr(
+                f"{literal(name)} AS model", "id", f"{LABEL} AS actual", "prediction", "split"
+            )
             for name, model in models.items()
         )
     )
     accuracies = answers.groupBy("model", "split").agg(F.expr("avg(int(actual = prediction))")).collect()
-    metrics = {name: {f"{side}_accuracy": share for model, side, share in accuracies if model == name} for name in models}
+    metrics = {name: {} for name in models}
+    for name, side, share in accuracies:
+        metrics[name][f"{side}_accuracy"] = share
     store.record(EXPERIMENT, [Run(name, params[name], metrics[name], model) for name, model in models.items()])
 
     tested = {name: figures["test_accuracy"] for name, figures in metrics.items()}
     return answers.filter("split = 'test'").selectExpr(
-        "* EXCEPT (split)", f"{map_literal(tested)}[model] AS test_accuracy", f"model = {literal(first_best(tested))} AS best"
+        "* EXCEPT (split)",
+        f"{map_literal(tested)}[model] AS test_accuracy",
+        f"model = {literal(first_best(tested))} AS best",
     )
 
 

@@ -27,6 +27,7 @@ WITH labelled AS (
     GROUP BY id
 )
 SELECT id, split, species, coalesce(any_value(names), []) AS indicators,
-       map_from_entries(list((column_name, standard))) AS standard, map_from_entries(list((column_name, ranged))) AS ranged
+       map_from_entries(list((column_name, standard))) AS standard,
+       map_from_entries(list((column_name, ranged))) AS ranged
 FROM labelled JOIN numbers USING (id) LEFT JOIN active USING (id)
 GROUP BY id, split, species

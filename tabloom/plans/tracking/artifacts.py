@@ -36,7 +36,8 @@ def lineage_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_source_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every model, through any number of steps, to the data sets it came from."""
     artifacts = read_table(spark, data_dir, "artifacts")
-    derived = lineage.descendants(read_table(spark, data_dir, "lineage_events"), artifacts.filter("type_name = 'DataSet'"))
+    datasets = artifacts.filter("type_name = 'DataSet'")
+    derived = lineage.descendants(read_table(spark, data_dir, "lineage_events"), datasets)
     models = artifacts.filter("type_name = 'Model'").selectExpr("id AS artifact_id")
     return derived.join(models, "artifact_id", "left_semi").selectExpr(
         "artifact_id AS model_id", "source_id AS dataset_id", "hops"

@@ -33,7 +33,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count actual against predicted classes for each classifier run and split."""
     class_codes = _scored(spark, data_dir, "forest_cover").filter("try_cast(prediction AS int) = prediction")
-    return evaluation.confusion_matrix(class_codes.withColumn("prediction", F.col("prediction").try_cast("int")), RUN_AND_SPLIT)
+    as_classes = class_codes.withColumn("prediction", F.col("prediction").try_cast("int"))
+    return evaluation.confusion_matrix(as_classes, RUN_AND_SPLIT)
 
 
 @job

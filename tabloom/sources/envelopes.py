@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.dates import coerce_date
-from tabloom.functions.json import parse_strictly, parsed_once
+from tabloom.functions.json import evaluated_once, parse_strictly
 from tabloom.functions.numbers import WHOLE_NUMBER, coerce_numeric
 from tabloom.functions.sql import literal, quote
 from tabloom.operators.ordering import number_rows
@@ -66,7 +66,7 @@ def read_strict_records(envelopes: DataFrame, fields: Mapping[str, str]) -> Data
         for index, (name, data_type) in enumerate(fields.items())
     )
     return (
-        envelopes.select(*_ENVELOPE, "body", parsed_once(_data(F.col("body"), "array<string>")).alias("data"))
+        envelopes.select(*_ENVELOPE, "body", evaluated_once(_data(F.col("body"), "array<string>")).alias("data"))
         .withColumn("reason", F.expr(f"coalesce({_BAD_ENVELOPE}, {bad_record})"))
         .selectExpr(*_ENVELOPE, "reason", "nvl2(reason, body, NULL) AS payload", "nvl2(reason, NULL, data) AS data")
         .selectExpr(*_ENVELOPE, "reason", "payload", "posexplode_outer(data) AS (position, record)")
@@ -119,7 +119,7 @@ def _elements(envelopes: DataFrame) -> DataFrame:
         F.col("body").rlike(_STRING_LIKE_CONTAINER), F.transform(marked, lambda element: element.substr(1, 1))
     )
     return (
-        envelopes.select(*_ENVELOPE, "body", parsed_once(_data(F.col("body"), "string")).alias("data"))
+        envelopes.select(*_ENVELOPE, "body", evaluated_once(_data(F.col("body"), "string")).alias("data"))
         .select(
             *_ENVELOPE,
             F.expr(f"{_BAD_ENVELOPE} AS reason"),

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.json import parse_object, parsed_once
+from tabloom.functions.json import evaluated_once, parse_object
 from tabloom.functions.numbers import DECIMAL_NUMERAL, WHOLE_NUMBER
 from tabloom.functions.sql import literal, literals, quote
 from tabloom.sources.tables import read_table
@@ -37,7 +37,7 @@ def read_requests(spark: SparkSession, data_dir: str, service: str) -> DataFrame
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``fields``, the body as a map of text; null where it is no well-formed JSON object."""
-    return requests.withColumn("fields", parsed_once(parse_object(F.col("body"))))
+    return requests.withColumn("fields", evaluated_once(parse_object(F.col("body"))))
 
 
 def parse_records(requests: DataFrame, schema: RequestSchema) -> DataFrame:
@@ -47,20 +47,18 @@ def parse_records(requests: DataFrame, schema: RequestSchema) -> DataFrame:
     """
 
     def error(name: str) -> str:
-        value = _field(name)
-        if name in schema.whole_numbers:
-            well_typed = f"{value} RLIKE {literal(WHOLE_NUMBER)}"
-        else:
-            well_typed = _is_numeral(value) if name in schema.numerals else "true"
-        missing, mistyped = literal(f"missing:{name}"), literal(f"type:{name}")
-        return f"CASE WHEN {value} IS NULL THEN {missing} WHEN {well_typed} THEN NULL ELSE {mistyped} END"
-
-    errors = f"sort_array(array_compact(array({', '.join(map(error, schema.names))})))"
+        value, missing = _field(name), literal(f"missing:{name}")
+        if name in schema.text:
+            return f"nvl2({value}, '', {missing})"
+        well_typed = f"{value} RLIKE {literal(WHOLE_NUMBER)}" if name in schema.whole_numbers else _is_numeral(value)
+        return f"coalesce(map(true, '', false, {literal(f'type:{name}')})[{well_typed}], {missing})"
+
+    listed = f"sort_array(array_remove(array({', '.join(map(error, schema.names))}), ''))"
     extra = f"array_size(array_except(map_keys(fields), array({literals(schema.names)})))"
     return (
         parse_bodies(requests)
-        .selectExpr("*", f"nvl2(fields, {errors}, array('malformed')) AS errors", f"{extra} AS extra_fields")
-        .withColumn("valid", F.expr("size(errors) = 0"))
+        .withColumn("errors", evaluated_once(F.expr(f"nvl2(fields, {listed}, array('malformed'))")))
+        .selectExpr("*", "size(errors) = 0 AS valid", f"{extra} AS extra_fields")
     )
 
 

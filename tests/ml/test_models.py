@@ -22,7 +22,8 @@ def labelled(spark):
         (id_, float(draw.normal(2.5 * y)), float(draw.normal()), str(draw.choice(["u", "v"])), "abc"[y])
         for id_, y in enumerate(draw.choice(3, 600, p=[0.5, 0.3, 0.2]).tolist())
     ]
-    return stratified_folds(small_frame(spark, rows, "id bigint, x double, noise double, c string, y string"), "id", "y")
+    schema = "id bigint, x double, noise double, c string, y string"
+    return stratified_folds(small_frame(spark, rows, schema), "id", "y")
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,7 @@ def test_batched_cross_validation_agrees_with_separate_mllib_fits(training, monk
 def test_partial_sums_merge_to_the_same_fit(training, monkeypatch):
     def weights(rows):
         (fit,) = softmax.fit_softmax(rows, 3, training.features.width, [(0.01, softmax.ALL_FOLDS)])
-        return np.array(fit.stage.getOrDefault("weights"))
+        return np.array(fit.stage.weights)
 
     monkeypatch.setattr(softmax, "_SUMS_PER_TASK", 2)
     assert weights(training.rows.repartition(5)) == pytest.approx(weights(training.rows), abs=1e-5)

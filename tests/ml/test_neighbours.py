@@ -35,7 +35,7 @@ def fit(train, k=5):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"POINTS_PER_CELL": 100, "QUERIES_PER_TASK": 20}, {"POINTS_PER_CELL": 100, "MAX_SAMPLE_POINTS": 200}],
+    [{}, {"POINTS_PER_CELL": 100, "MAX_QUERIES_PER_TASK": 2}, {"POINTS_PER_CELL": 300, "MAX_POINTS_PER_TASK": 80}],
     ids=["one cell", "many cells", "sharded cells"],
 )
 def test_neighbours_equal_a_comparison_of_all_pairs(frame, monkeypatch, limits):

@@ -22,7 +22,10 @@ def random_nodes(draw, tree, depth, number=1, row_count=10_000):
     if depth == 0 or (number > 3 and draw.random() < 0.3):
         return [node | {"leaf_value": draw.uniform(-9, 9)}]
     node["feature"] = draw.choice("xyc")
-    node |= {"category": draw.choice(["a", "it's"])} if node["feature"] == "c" else {"threshold": draw.randint(0, 3) + 0.0}
+    if node["feature"] == "c":
+        node["category"] = draw.choice(["a", "it's"])
+    else:
+        node["threshold"] = float(draw.randint(0, 3))
     left = int(row_count * draw.uniform(0.2, 0.8))
     return [
         node,
@@ -35,7 +38,8 @@ def random_nodes(draw, tree, depth, number=1, row_count=10_000):
 def test_values_equal_the_definition(frame, monkeypatch, tabulated_depth):
     monkeypatch.setattr(shapley, "MAX_TABULATED_DEPTH", tabulated_depth)
     draw = random.Random(2)
-    stored = {"base_value": 3.0, "nodes": [n for tree, depth in enumerate([0, 2, 4]) for n in random_nodes(draw, tree, depth)]}
+    nodes = [node for tree, depth in enumerate([0, 2, 4]) for node in random_nodes(draw, tree, depth)]
+    stored = {"base_value": 3.0, "nodes": nodes}
     model = TreeEnsemble.from_nodes(3.0, [Row(**node) for node in stored["nodes"]])
     rows = frame("x int, y int, c string", [(x, y, c) for x in range(5) for y in range(5) for c in ("a", "it's", "A")])
     for row in rows_of(tree_shap(rows, model, ["x", "y", "c"])):

@@ -9,7 +9,7 @@ from tabloom.plans.jobs import all_jobs
 from tests.support import assert_same_rows, plan_of, run_sql
 
 SUBJECTS = {name: job.__module__.split(".")[-2] for name, job in all_jobs().items()}
-STATED = [name for name, subject in SUBJECTS.items() if (files("tabloom.plans") / subject / "sql" / f"{name}.sql").is_file()]
+STATED = [name for name in SUBJECTS if files("tabloom.plans").joinpath(SUBJECTS[name], "sql", f"{name}.sql").is_file()]
 
 
 @pytest.mark.parametrize("name", STATED)

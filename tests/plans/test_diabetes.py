@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, column, rows_of, run_sql, table_rows
 @pytest.fixture(scope="module")
 def bodies(data_dir):
     requests = table_rows(data_dir, "score_requests")
-    return {row["request_id"]: brute_force.parse_object(row["body"]) for row in requests if row["service"] == "diabetes"}
+    own = [request for request in requests if request["service"] == "diabetes"]
+    return {request["request_id"]: brute_force.parse_object(request["body"]) for request in own}
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +107,8 @@ def test_request_anomalies(spark, data_dir, bodies):
         yield from ((name, "missing_values") for name in contract.keys() - dict(sent) if contract[name]["required"])
 
     counts = Counter(found for fields in bodies.values() if fields is not None for found in set(anomalies(fields)))
-    assert {row[:2]: row.bad_requests for row in validation.diabetes_request_anomalies(spark, data_dir).collect()} == counts
+    reported = validation.diabetes_request_anomalies(spark, data_dir).collect()
+    assert {(row.feature, row.anomaly): row.bad_requests for row in reported} == counts
 
 
 def test_three_classifiers_beat_guessing_and_the_best_is_promoted(spark, data_dir, out, validation_labels):
@@ -124,6 +126,11 @@ def test_three_classifiers_beat_guessing_and_the_best_is_promoted(spark, data_di
     assert {row["model"] for row in answers if row["promoted"]} == {winner}
     assert store.production_run(training.EXPERIMENT).model_name == winner
 
+    placed = run_sql(data_dir, expected_sql("diabetes", "diabetes_split_load"))
+    predicted = rows_of(serving.diabetes_batch_predict(spark, data_dir, out))
+    assert sorted(row["id"] for row in predicted) == sorted(row["id"] for row in placed if row["dataset"] == "test")
+    assert fmean(row["actual"] == row["prediction"] for row in predicted) >= guessing + 0.05
+
 
 def test_tuning_continues_with_the_better_family(spark, data_dir, out, validation_labels):
     labels, guessing = validation_labels

@@ -95,7 +95,7 @@ def test_price_requests(spark, data_dir):
             size, sold = float(fields["house_size"]), brute_force.to_date(fields["prev_sold_date"])
             answer = dict(zip(answer, [price / size if size else None, f"{price:,.2f}", str(sold.year if sold else 0)]))
         expected.append(
-            {"request_id": request["request_id"], "outcome": outcome, "model_used": model, "prediction": price, **answer}
+            {"request_id": request["request_id"], "outcome": outcome, "model_used": model, "prediction": price} | answer
         )
     assert_same_rows(pricing.house_score_requests(spark, data_dir), expected)
 
@@ -175,10 +175,12 @@ def test_the_better_regressor_is_promoted_and_reloads(spark, data_dir, out):
     store = ModelStore(spark, f"{out}/model_store")
     assert sorted(column(store.runs(training.EXPERIMENT), "stage", "run_id")) == ["Archived", "Production"]
     rescored = store.load_production(training.EXPERIMENT).predict(listings.read_clean_listings(spark, data_dir))
-    assert_same_rows(rescored.join(promoted, "id", "semi").select("id", "prediction"), promoted.select("id", "prediction"))
+    same_listings = rescored.join(promoted, "id", "left_semi")
+    assert_same_rows(same_listings.select("id", "prediction"), promoted.select("id", "prediction"))
     (entry,) = rows_of(spark.read.parquet(f"{out}/promotions"))
     assert entry["rmse"] == pytest.approx(min(errors.values()))
     assert abs(entry["run_at"] - datetime.now(UTC)).total_seconds() < 600
+    assert column(training.house_trained_importance(spark, data_dir, out), "column_name", "rank")[0] == "house_size"
 
 
 def test_the_drawn_forest_explains_held_out_prices(spark, data_dir):

@@ -73,7 +73,9 @@ def test_logistic_probabilities_are_those_of_the_minimum(spark, data_dir, encode
     classes = sorted({row["species"] for row in encoded if row["split"] == "train"})
     x = np.array(
         [
-            [*(row[f"num__{name}"] for name in PENGUIN_MEASUREMENTS), *(name in row["indicators"] for name in indicators), 1]
+            [row[f"num__{name}"] for name in PENGUIN_MEASUREMENTS]
+            + [name in row["indicators"] for name in indicators]
+            + [1]
             for row in encoded
         ]
     )

@@ -107,7 +107,8 @@ def test_a_night_stopped_after_every_stage_does_nothing_twice(spark, small_dir,
 
     raw = table_rows(small_dir, "houses") + brute_force.listings_in(table_rows(small_dir, "feed_batches"))
     origins = [row["data_origin"] for row in raw if row["price"] > 0 and row["house_size"] > 0]
-    assert summary[:4] == (len(raw), len(origins), pytest.approx(100 * origins.count("teacher") / len(origins)), "train")
+    assert (summary.raw_rows, summary.clean_rows, summary.decision) == (len(raw), len(origins), "train")
+    assert summary.teacher_percent == pytest.approx(100 * origins.count("teacher") / len(origins))
     assert summary.promoted_model in ("boosted", "tree") and summary.rmse > 0
     assert night.raw.read().select("id").distinct().count() == len(raw)
     assert column(night.store.runs(EXPERIMENT), "version", "run_id") == [1, 1]

@@ -61,7 +61,8 @@ def test_listings_with_a_stop_between_the_raw_and_the_clean_table(interrupted, s
 
 @pytest.mark.parametrize("job", [monitoring.service_counters_stream, monitoring.latency_histogram_stream])
 def test_running_totals(interrupted, data_dir, job):
-    assert_same_rows(interrupted(job, "service_events", "/table"), run_sql(data_dir, expected_sql("services", job.__name__)))
+    expected = run_sql(data_dir, expected_sql("services", job.__name__))
+    assert_same_rows(interrupted(job, "service_events", "/table"), expected)
 
 
 def test_hourly_service_levels(interrupted, data_dir):
@@ -101,7 +102,8 @@ def test_request_skew(interrupted, data_dir, tmp_path):
                 seen[request["received_at"].date(), name][value.lower() if name == "status" else value] += 1
     expected = []
     for (day, name), counts in seen.items():
-        gaps = (counts[value] / counts.total() - baseline[name][value] / len(listings) for value in counts + baseline[name])
+        known = baseline[name]
+        gaps = (counts[value] / counts.total() - known[value] / known.total() for value in counts + known)
         distance = max(map(abs, gaps))
         expected.append(
             {"request_date": day, "column_name": name, "requests": counts.total()}
@@ -114,5 +116,6 @@ def test_a_value_that_a_period_lacks_can_decide_its_distance(frame):
     shares = rank_shares(frame("c string", zip("aaaaabbbcd")), ["c"])
     periods = {1: "bcdz", 2: "aaaaaaccdd", 3: "aaaaabbbcd"}
     rows = [(period, "c", value, 1) for period, values in periods.items() for value in values]
-    distances = distance_from_shares(frame("day int, column_name string, value string, row_count int", rows), shares, "day")
+    counts = frame("day int, column_name string, value string, row_count int", rows)
+    distances = distance_from_shares(counts, shares, "day")
     assert column(distances, "distance", "day") == pytest.approx([0.5, 0.3, 0])

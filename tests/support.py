@@ -72,7 +72,7 @@ def assert_same_rows(
     names = sorted(sides[0][0], key=lambda name: (name in inexact, name))
     ordered = (sorted(side, key=lambda row: [_sortable(row[name]) for name in names]) for side in sides)
     for ours, theirs in zip(*ordered):
-        differing = {name: (ours[name], theirs[name]) for name in names if not _close(ours[name], theirs[name], tolerance)}
+        differing = {key: (ours[key], theirs[key]) for key in names if not _close(ours[key], theirs[key], tolerance)}
         assert not differing, f"{differing} in {ours}"
 
 
