@@ -150,9 +150,7 @@ class _Grid:
 
     @classmethod
     def cover(cls, points: DataFrame, caps: np.ndarray, k: int) -> _Grid:
-        total = points.count()
-        if total == 0:
-            raise ValueError("No rows to train on")
+        total = max(points.count(), 1)
         cells = math.ceil(total / POINTS_PER_CELL)
         sample = np.empty((0, len(caps)))
         if cells > 1:

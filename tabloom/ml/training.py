@@ -89,6 +89,8 @@ class Fold:
 def count_classes(df: DataFrame, label: str) -> dict[Scalar, int]:
     """The rows of each class, in class order."""
     counts = df.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
+    if not counts:
+        raise ValueError("No rows to train on")
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values and cannot be a class label")
     return dict(counts)

@@ -116,4 +116,7 @@ def score_holdout(holdout: DataFrame, models: Mapping[Scalar, Model], key: str,
 
 def metrics_by_model(scored: DataFrame) -> dict[Scalar, Row]:
     """The classification metrics of each model in :func:`score_holdout`."""
-    return {row.model: row for row in classification_metrics(scored, ["model"]).collect()}
+    metrics = {row.model: row for row in classification_metrics(scored, ["model"]).collect()}
+    if not metrics:
+        raise ValueError("No held-out rows to compare the models on")
+    return metrics

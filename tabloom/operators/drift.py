@@ -47,13 +47,14 @@ def side_counts(
 def category_distances(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: its ``categories`` and the ``jensen_shannon`` and ``l_infinity`` distances of their shares.
 
-    Both distances are null where a side is empty. Group keys must not be null.
+    Both distances are null where a side is empty. Groups are the columns under comparison, so ``keys`` must
+    not come from the data; :func:`numeric_distances` takes any number of groups.
     """
-    totals = counts.groupBy(*keys).agg(
+    one_row_per_column = counts.groupBy(*keys).agg(
         F.sum("baseline").alias("baseline_total"), F.sum("current").alias("current_total")
     )
     return (
-        counts.join(totals, list(keys))
+        counts.join(F.broadcast(one_row_per_column), list(keys))
         .selectExpr(*keys, *_SHARES)
         .groupBy(*keys)
         .agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
@@ -81,10 +81,9 @@ def _numeric_figures(df: DataFrame, columns: Sequence[str], by: Sequence[str], w
     return moments(df, columns, by).filter("row_count > 0").selectExpr(*common)
 
 
-def compare_profiles(sides: Mapping[str, DataFrame]) -> DataFrame:
-    """Set the profiles of named tables side by side, each statistic prefixed with its table's name."""
-    stacked = union_all(df.withColumn("_side", F.lit(side)) for side, df in sides.items())
-    profiles = profile(stacked, by=["_side"], with_median=False)
+def compare_profiles(df: DataFrame, by: str, sides: Sequence[str]) -> DataFrame:
+    """Set the profiles of some groups of a table side by side, each statistic prefixed with its group."""
+    profiles = profile(df, by=[by], with_median=False)
     statistics = {
         "missing_share": F.expr("missing / (present + missing)"),
         "distinct": F.col("distinct_values"),
@@ -93,7 +92,7 @@ def compare_profiles(sides: Mapping[str, DataFrame]) -> DataFrame:
     }
     compared = profiles.groupBy("feature").agg(
         *(
-            F.max(F.when(F.col("_side") == side, statistic)).alias(f"{side}_{name}")
+            F.max(F.when(F.col(by) == side, statistic)).alias(f"{side}_{name}")
             for name, statistic in statistics.items()
             for side in sides
         )

@@ -78,9 +78,14 @@ def draw_first(df: DataFrame, key: str, size_of: Callable[[int], int], seed: int
         counts = count_prefixes(prefix, length)
 
 
+def hold_out(df: DataFrame, key: str, share: float, seed: int = DEFAULT_SEED) -> Draw:
+    """Draw exactly ``ceil(n * share)`` rows."""
+    return draw_first(df, key, lambda total: math.ceil(total * _exact(share)), seed)
+
+
 def train_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = DEFAULT_SEED) -> Split:
-    """Hold out exactly ``ceil(n * test_size)`` rows."""
-    draw = draw_first(df, key, lambda total: math.ceil(total * _exact(test_size)), seed)
+    """Label the rows of :func:`hold_out` as the test set and the others as the training set."""
+    draw = hold_out(df, key, test_size, seed)
     rows = df.withColumn("split", F.when(draw.condition, "test").otherwise("train"))
     return Split(rows, draw.total - draw.size, draw.size)
 
@@ -118,10 +123,9 @@ def hash_split(df: DataFrame, key: str, weights: Mapping[str, int], seed: int =
     return df.withColumn("split", F.array(*buckets)[(key_hash(key, seed) % len(buckets)).cast("int")])
 
 
-def split_cohort(df: DataFrame, column: str, value: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of one category and all the others, nulls included."""
-    in_cohort = F.col(column).eqNullSafe(value)
-    return df.filter(in_cohort), df.filter(~in_cohort)
+def in_cohort(column: str, value: str) -> Column:
+    """Whether a row is of one category. It is never null, so its negation keeps the rows without a category."""
+    return F.col(column).eqNullSafe(value)
 
 
 def stratified_folds(

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import astuple
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import WHOLE_NUMBER, comparable, is_numeral
-from tabloom.functions.sql import literals
+from tabloom.functions.sql import literal, literals, quote
 from tabloom.operators.contracts import FEATURE_SCHEMA, Contract, Feature, feature_type_of, observe_values
 from tabloom.operators.drift import category_distances
-from tabloom.operators.statistics import columns_of_kind, per_column, value_counts
-from tabloom.sources.tables import small_frame, union_all
+from tabloom.operators.statistics import per_column, value_counts
+from tabloom.sources.tables import small_frame
 
 # What is wrong with the text in `value`, given the contract columns joined to it.
 _VALUE_ANOMALY = """
@@ -23,6 +23,15 @@ _VALUE_ANOMALY = """
 """
 
 
+@dataclass(frozen=True)
+class ShareCheck:
+    """How far the value shares of some features may lie from the baseline's in one group of rows."""
+
+    group: str
+    features: Sequence[str]
+    threshold: float
+
+
 def validate(df: DataFrame, contract: Contract, by: Sequence[str] = ()) -> DataFrame:
     """One row per group, ``feature`` and ``anomaly``, with the ``bad_rows`` and any unexpected ``bad_values``.
 
@@ -95,28 +104,23 @@ def validate_records(df: DataFrame, contract: Contract, key: str, entries: str =
     )
 
 
-def compare_shares(train: DataFrame, others: Mapping[str, tuple[DataFrame, float]]) -> DataFrame:
-    """The L-infinity ``distance`` between each text feature's value shares in ``train`` and in other tables.
-
-    ``others`` names each ``comparison`` and gives its table and threshold. Features that a table lacks are
-    left out of its comparison.
-    """
-    features = columns_of_kind(train, "text")
+def compare_shares(df: DataFrame, by: str, baseline: str, checks: Mapping[str, ShareCheck]) -> DataFrame:
+    """For each named ``comparison`` and feature, the L-infinity ``distance`` between two groups' value shares."""
+    features = list(dict.fromkeys(feature for check in checks.values() for feature in check.features))
     one_row_per_check = small_frame(
-        train.sparkSession,
-        [(name, column, limit) for name, (df, limit) in others.items() for column in features if column in df.columns],
-        "comparison string, column_name string, threshold double",
+        df.sparkSession,
+        [(name, feature, check.threshold, check.group) for name, check in checks.items() for feature in check.features],
+        "comparison string, column_name string, threshold double, compared string",
     )
-    stacked = union_all([train, *(df.withColumn("side", F.lit(name)) for name, (df, _) in others.items())])
-    keys = ["comparison", "column_name", "threshold"]
+    keys = ["comparison", "column_name"]
     counts = (
-        value_counts(stacked, features, by=["side"])
+        value_counts(df, features, by=[by])
         .filter("value IS NOT NULL")
         .join(F.broadcast(one_row_per_check), "column_name")
         .groupBy(*keys, "value")
         .agg(
-            F.expr("sum(if(side IS NULL, row_count, 0)) AS baseline"),
-            F.expr("sum(if(side = comparison, row_count, 0)) AS current"),
+            F.expr(f"sum(if({quote(by)} = {literal(baseline)}, row_count, 0)) AS baseline"),
+            F.expr(f"sum(if({quote(by)} = compared, row_count, 0)) AS current"),
         )
     )
     exceeded = F.coalesce(comparable(F.col("distance")) > F.col("threshold"), F.lit(False))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import decode_labels
-from tabloom.ml.features import OneHotFeatures
+from tabloom.ml.features import OneHotFeatures, TargetMeanFeatures
 from tabloom.ml.learners import forest_classifier
 from tabloom.ml.models import Predictor, batch_score
 from tabloom.ml.neighbours import NeighbourClassifier
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run
-from tabloom.ml.training import classification_set
-from tabloom.ml.tuning import accuracy, forest_search_cv
+from tabloom.ml.training import classification_set, count_classes
+from tabloom.ml.tuning import accuracy, first_best, forest_search_cv
 from tabloom.operators.splits import stratified_folds, train_test_split
 from tabloom.plans.cover.features import LABEL
 from tabloom.plans.jobs import job
@@ -52,8 +52,14 @@ COVER_REQUEST = RequestSchema(
 )
 
 
-def forest_features(plots: DataFrame) -> OneHotFeatures:
-    return OneHotFeatures.fit(plots, dict.fromkeys(PLOT_NUMBERS, Scaling.NONE), PLOT_CATEGORIES)
+def forest_features(plots: DataFrame) -> TargetMeanFeatures:
+    """Order each category's values by their share of the commonest cover type.
+
+    One feature per category, where one-hot slots would crowd the numbers out of each split's random draw.
+    """
+    commonest = first_best(count_classes(plots, LABEL))
+    unscaled = dict.fromkeys(PLOT_NUMBERS, Scaling.NONE)
+    return TargetMeanFeatures.fit(plots, unscaled, PLOT_CATEGORIES, F.col(LABEL) == commonest)
 
 
 @job

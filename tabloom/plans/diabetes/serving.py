@@ -67,10 +67,12 @@ def diabetes_request_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer readmission requests with the production model; a store without one first gets a tree."""
-    store = ModelStore(spark, f"{output_folder(spark, out_dir, 'diabetes_score_requests')}/model_store")
+    out = output_folder(spark, out_dir, "diabetes_score_requests")
+    store = ModelStore(spark, f"{out}/model_store")
     if not store.has_runs(EXPERIMENT):
         train_and_promote(split_encounters(read_table(spark, data_dir, "encounters")), store, FIRST_MODEL)
-    return answer_requests(read_requests(spark, data_dir, "diabetes"), store.load_production(EXPERIMENT))
+    answers = answer_requests(read_requests(spark, data_dir, "diabetes"), store.load_production(EXPERIMENT))
+    return replace_table(answers, f"{out}/readmission_answers")
 
 
 @job

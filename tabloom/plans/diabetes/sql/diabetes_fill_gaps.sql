@@ -16,7 +16,8 @@ WITH kept AS (
     FROM (SELECT COLUMNS(lambda name: NOT regexp_matches(name, '^(num|time_in)|_id$')) FROM kept)
 ), words AS (
     SELECT id, coalesce(COLUMNS(* EXCLUDE (id, trains))['word'], if(
-               bool_or(trains AND COLUMNS(* EXCLUDE (id, trains))['word'] IS NULL) OVER (),
+               bool_or(trains AND COLUMNS(* EXCLUDE (id, trains))['word'] IS NULL) OVER ()
+               AND min(COLUMNS(* EXCLUDE (id, trains))['rarity']) OVER () < 0,
                (min(COLUMNS(* EXCLUDE (id, trains))) OVER ())['word'], NULL)) AS '\0'
     FROM counted
 )

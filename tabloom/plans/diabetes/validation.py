@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,15 @@ from tabloom.functions.text import lowercase
 from tabloom.operators.cleaning import project
 from tabloom.operators.contracts import SERVING, TRAINING, Contract, infer_contract
 from tabloom.operators.profiling import compare_profiles, profile
-from tabloom.operators.splits import split_cohort, train_test_split
-from tabloom.operators.validation import compare_shares, validate_each, validate_environments, validate_records
+from tabloom.operators.splits import hold_out, in_cohort
+from tabloom.operators.statistics import columns_of_kind
+from tabloom.operators.validation import (
+    ShareCheck,
+    compare_shares,
+    validate_each,
+    validate_environments,
+    validate_records,
+)
 from tabloom.plans.diabetes.cleaning import LABEL
 from tabloom.plans.jobs import job
 from tabloom.sources.requests import parse_bodies, read_requests
@@ -24,22 +29,20 @@ SERVING_COHORT = "Asian"
 COHORT_LABEL = "diabetesmed"
 SKEW_THRESHOLD = 0.01
 DRIFT_THRESHOLD = 0.001
-_BOOKKEEPING = ("id", "dataset", "split")
+_BOOKKEEPING = ("id", "dataset")
 
 
-@dataclass(frozen=True)
-class Cohorts:
-    """The feature columns of one cohort held out as serving data, and of the rest split 75/25."""
+def read_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature columns and a ``cohort``: one race is held out as serving data, and the rest is split 75/25."""
+    encounters = read_table(spark, data_dir, "encounters")
+    serving = in_cohort("race", SERVING_COHORT)
+    evaluation = hold_out(encounters.filter(~serving), "id", share=0.25).condition
+    cohort = F.when(serving, "serving").when(evaluation, "eval").otherwise("train")
+    return project(encounters.withColumn("cohort", cohort), drop=_BOOKKEEPING)
 
-    train: DataFrame
-    evaluation: DataFrame
-    serving: DataFrame
 
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Cohorts:
-        serving, others = split_cohort(read_table(spark, data_dir, "encounters"), "race", SERVING_COHORT)
-        split = train_test_split(others, "id", test_size=0.25)
-        return cls(*(project(rows, drop=_BOOKKEEPING) for rows in (split.train, split.test, serving)))
+def only(cohorts: DataFrame, cohort: str) -> DataFrame:
+    return cohorts.filter(F.col("cohort") == cohort).drop("cohort")
 
 
 def curate_for_evaluation(contract: Contract) -> Contract:
@@ -63,15 +66,14 @@ def diabetes_profile(spark: SparkSession, data_dir: str, out_dir: str | None = N
 @job
 def diabetes_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the statistics of the training and the evaluation encounters side by side."""
-    cohorts = Cohorts.read(spark, data_dir)
-    return compare_profiles({"train": cohorts.train, "eval": cohorts.evaluation})
+    return compare_profiles(read_cohorts(spark, data_dir), "cohort", ["train", "eval"])
 
 
 @job
 def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer each column's type, presence and allowed values from the training encounters, and store them."""
     path = f"{output_folder(spark, out_dir, 'diabetes_infer_contract')}/contracts/encounters.json"
-    infer_contract(Cohorts.read(spark, data_dir).train).save(spark, path)
+    infer_contract(only(read_cohorts(spark, data_dir), "train")).save(spark, path)
     return Contract.load(spark, path).to_frame(spark).select("feature", "feature_type", "required", "domain")
 
 
@@ -79,11 +81,11 @@ def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | N
 def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the evaluation set's anomalies under the inferred contract, and again after curating it."""
     out = output_folder(spark, out_dir, "diabetes_validate_eval")
-    cohorts = Cohorts.read(spark, data_dir)
-    inferred = infer_contract(cohorts.train)
+    cohorts = read_cohorts(spark, data_dir)
+    inferred = infer_contract(only(cohorts, "train"))
     curated = curate_for_evaluation(inferred)
     curated.save(spark, f"{out}/contracts/encounters_curated.json")
-    anomalies = validate_each(cohorts.evaluation, {"inferred": inferred, "curated": curated})
+    anomalies = validate_each(only(cohorts, "eval"), {"inferred": inferred, "curated": curated})
     return replace_table(anomalies, f"{out}/encounter_anomalies")
 
 
@@ -91,27 +93,29 @@ def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | No
 def diabetes_validate_serving(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the serving cohort, which lacks its label, under the training and the serving environment."""
     out = output_folder(spark, out_dir, "diabetes_validate_serving")
-    cohorts = Cohorts.read(spark, data_dir)
-    contract = curate_for_serving(infer_contract(cohorts.train))
+    cohorts = read_cohorts(spark, data_dir)
+    contract = curate_for_serving(infer_contract(only(cohorts, "train")))
     contract.save(spark, f"{out}/contracts/encounters_serving.json")
-    return validate_environments(cohorts.serving.drop(COHORT_LABEL), contract, TRAINING, SERVING).drop("bad_values")
+    serving = only(cohorts, "serving").drop(COHORT_LABEL)
+    return validate_environments(serving, contract, TRAINING, SERVING).drop("bad_values")
 
 
 @job
 def diabetes_skew_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the training set's category shares lie from those of serving and evaluation data."""
-    cohorts = Cohorts.read(spark, data_dir)
-    others = {
-        "skew": (cohorts.serving.drop(COHORT_LABEL), SKEW_THRESHOLD),
-        "drift": (cohorts.evaluation, DRIFT_THRESHOLD),
+    cohorts = read_cohorts(spark, data_dir)
+    features = columns_of_kind(cohorts.drop("cohort"), "text")
+    checks = {
+        "skew": ShareCheck("serving", [name for name in features if name != COHORT_LABEL], SKEW_THRESHOLD),
+        "drift": ShareCheck("eval", features, DRIFT_THRESHOLD),
     }
-    return compare_shares(cohorts.train, others)
+    return compare_shares(cohorts, "cohort", "train", checks)
 
 
 @job
 def diabetes_request_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check request traffic against the training contract for new fields, gaps, wrong types and unseen values."""
-    contract = infer_contract(Cohorts.read(spark, data_dir).train.drop(LABEL))
+    contract = infer_contract(only(read_cohorts(spark, data_dir), "train").drop(LABEL))
     requests = parse_bodies(read_requests(spark, data_dir, "diabetes"))
     names = F.transform(F.map_keys("fields"), lambda name: F.replace(lowercase(name), F.lit("-"), F.lit("_")))
     entries = F.arrays_zip(names.alias("key"), F.map_values("fields").alias("value"))

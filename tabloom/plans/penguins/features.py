@@ -26,10 +26,7 @@ def split_penguins(spark: SparkSession, data_dir: str) -> Split:
     """Type the measurements of the penguins whose species is known, and hold out a fifth of them."""
     labelled = normalize_nulls(read_table(spark, data_dir, "penguins"), MISSING_TOKENS).filter(f"{LABEL} IS NOT NULL")
     typed = labelled.withColumns({name: coerce_numeric(F.col(name)) for name in PENGUIN_MEASUREMENTS})
-    split = train_test_split(typed, "id", seed=SPLIT_SEED)
-    if split.train_rows == 0:
-        raise ValueError("No labelled penguins to fit features on")
-    return split
+    return train_test_split(typed, "id", seed=SPLIT_SEED)
 
 
 def fit_features(train: DataFrame, scaling: Scaling) -> OneHotFeatures:
@@ -51,6 +48,8 @@ def penguin_prepare_features(spark: SparkSession, data_dir: str, out_dir: str |
     """Standardise and encode the penguins, save the fitted features, and export each split as CSV."""
     out = f"{output_folder(spark, out_dir, 'penguin_prepare_features')}/penguin_features"
     split = split_penguins(spark, data_dir)
+    if split.train_rows == 0:
+        raise ValueError("No labelled penguins to fit features on")
     fit_features(split.train, Scaling.STANDARD).save(f"{out}/fitted")
     features = Features.load(spark, f"{out}/fitted")
     encoded = materialize(_encode(split.rows, features))

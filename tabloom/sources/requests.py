@@ -51,7 +51,7 @@ def parse_records(requests: DataFrame, schema: RequestSchema) -> DataFrame:
         if name in schema.text:
             return f"nvl2({value}, '', {missing})"
         well_typed = f"{value} RLIKE {literal(WHOLE_NUMBER)}" if name in schema.whole_numbers else _is_numeral(value)
-        return f"coalesce(map(true, '', false, {literal(f'type:{name}')})[{well_typed}], {missing})"
+        return f"coalesce(map(true, '', false, {literal(f'type:{name}')})[({well_typed})], {missing})"
 
     listed = f"sort_array(array_remove(array({', '.join(map(error, schema.names))}), ''))"
     extra = f"array_size(array_except(map_keys(fields), array({literals(schema.names)})))"
@@ -88,8 +88,8 @@ def conform_schema(
         sent = [_field(spelling) for spelling in (spellings.get(name), name) if spelling]
         if data_type == "string":
             return f"coalesce({', '.join(sent)}, {literal(absent_defaults.get(name, UNKNOWN))})"
-        value = f"coalesce({', '.join(sent)})"
-        return f"if({_is_numeral(value)}, double({value}), 0D)"
+        # The lambda looks the field up once, and keeps this wide projection out of one oversized method.
+        return f"transform(array(coalesce({', '.join(sent)})), text -> if({_is_numeral('text')}, double(text), 0D))[0]"
 
     unknown = f"value IS NULL OR value IN ({literals([None, *sentinels])})"
     return records.selectExpr(

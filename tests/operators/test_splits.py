@@ -42,8 +42,8 @@ def test_a_hash_split_is_stable_as_the_table_grows(spark):
 
 
 def test_null_categories_stay_outside_the_cohort(frame):
-    cohort, rest = splits.split_cohort(frame("id int, c string", [(1, "x"), (2, None), (3, "X")]), "c", "x")
-    assert (column(cohort, "id"), column(rest, "id")) == ([1], [2, 3])
+    rows, cohort = frame("id int, c string", [(1, "x"), (2, None), (3, "X")]), splits.in_cohort("c", "x")
+    assert (column(rows.filter(cohort), "id"), column(rows.filter(~cohort), "id")) == ([1], [2, 3])
 
 
 def test_folds_are_even_within_every_class(spark, many_partitions):

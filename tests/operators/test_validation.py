@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators import drift
 from tabloom.operators.contracts import SERVING, TRAINING, Contract, Feature, infer_contract
-from tabloom.operators.validation import compare_shares, validate, validate_environments, validate_records
+from tabloom.operators.validation import ShareCheck, compare_shares, validate, validate_environments, validate_records
 from tests.brute_force import wasserstein_score
 from tests.support import rows_of
 
@@ -74,8 +74,10 @@ def test_a_record_counts_once_per_anomaly(frame, train):
 
 
 def test_share_distance_counts_absent_values_and_is_null_without_data(frame):
-    train, other = frame("c string", zip("ab")), frame("c string", zip("aaac"))
-    compared = compare_shares(train, {"moved": (other, 0.4), "at limit": (other, 0.5), "empty": (other.limit(0), 0.0)})
+    rows = frame("side string, c string", zip(["old"] * 2 + ["new"] * 4, "abaaac"))
+    limits = {"moved": ("new", 0.4), "at limit": ("new", 0.5), "empty": ("absent", 0.0)}
+    checks = {name: ShareCheck(side, ["c"], limit) for name, (side, limit) in limits.items()}
+    compared = compare_shares(rows, "side", "old", checks)
     expected = {("moved", 0.5, True), ("at limit", 0.5, False), ("empty", None, False)}
     assert found(compared, "comparison", "distance", "exceeded") == expected
 
