@@ -18,17 +18,17 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.hashing import DEFAULT_SEED
-from tabloom.functions.sql import quote
+from tabloom.functions.sql import integer_array, quote
 from tabloom.ml import space
 from tabloom.ml.features import Features
 from tabloom.ml.vocabulary import code_column
 from tabloom.operators.ordering import top_per_group
 from tabloom.sources import files
-from tabloom.sources.tables import replace_table, small_frame
+from tabloom.sources.tables import replace_table
 from tabloom.workspace import materialize
 
 # Tasks receive the geometry code with their closure, so executors need not have this package installed.
@@ -199,15 +199,15 @@ def _search(points: DataFrame, queries: DataFrame, caps: Sequence[float], k: int
     demand = dict(queries.groupBy("_block").count().collect())
     fair_share = sum(demand.values()) / spark.sparkContext.defaultParallelism
     per_task = min(max(fair_share, MIN_QUERIES_PER_TASK), MAX_QUERIES_PER_TASK)
-    copies = [math.ceil(count / per_task) for count in demand.values()]
-    one_row_per_block = F.broadcast(
-        small_frame(spark, zip(demand, accumulate(copies, initial=0), copies), "_block bigint, _first int, _copies int")
-    )
+    # The tasks of block b are numbered from starts[b] up to, but not including, starts[b + 1].
+    copies = (math.ceil(demand.get(block, 0) / per_task) for block in range(max(demand, default=0) + 1))
+    starts = list(accumulate(copies, initial=0))
+    first, end = (F.get(integer_array(starts), (F.col("_block") + offset).cast("int")) for offset in (0, 1))
 
-    def by_task(df: DataFrame, task: str) -> GroupedData:
-        assigned = df.join(one_row_per_block, "_block").selectExpr(*map(quote, df.columns), f"{task} AS _task")
+    def by_task(df: DataFrame, task: Column) -> GroupedData:
         # The work is in the comparisons, not the bytes, so tasks are laid out here and not merged by size.
-        return assigned.repartitionById(max(sum(copies), 1), "_task").groupBy("_task")
+        assigned = df.withColumn("_task", task).withColumn("_task", F.col("_task").cast("int"))
+        return assigned.repartitionById(max(starts[-1], 1), "_task").groupBy("_task")
 
     def search_block(asking: pa.Table, stored: pa.Table) -> pa.Table:
         stored = stored.sort_by("id")
@@ -221,7 +221,7 @@ def _search(points: DataFrame, queries: DataFrame, caps: Sequence[float], k: int
 
     types = dict(points.dtypes)
     entry = f"struct<id:{types['id']}, label:{types['label']}, squared:double>"
-    asking = by_task(queries, "_first + pmod(hash(_query), _copies)")
-    stored = by_task(points, "explode(sequence(_first, _first + _copies - 1))")
+    asking = by_task(queries, first + F.pmod(F.hash("_query"), end - first))
+    stored = by_task(points, F.explode(F.when(first < end, F.sequence(first, end - 1))))
     schema = f"{queries.schema.toNullable().toDDL()}, neighbours array<{entry}>"
     return asking.cogroup(stored).applyInArrow(search_block, schema)

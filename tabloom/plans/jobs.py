@@ -9,7 +9,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.session import JOB_SETTINGS, default_settings
+from tabloom.session import default_settings, job_settings
 
 Job = Callable[..., DataFrame]
 
@@ -21,7 +21,7 @@ def job(function: Job) -> Job:
 
     @wraps(function)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        with default_settings(spark, JOB_SETTINGS):
+        with default_settings(spark, job_settings(spark)):
             return function(spark, *args, **kwargs)
 
     _JOBS[function.__name__] = run

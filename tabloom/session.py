@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+PARTITIONS_PER_CORE = 4
+MIN_CLUSTER_PARTITIONS = 200
 CONCURRENT_JOBS = 8
 
 
@@ -36,6 +38,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def job_settings(spark: SparkSession) -> dict[str, str]:
+    """``JOB_SETTINGS``, with a number of shuffle partitions that follows the cores rather than a fixed 200."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(PARTITIONS_PER_CORE * cores, MIN_CLUSTER_PARTITIONS)
+    return JOB_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

@@ -33,7 +33,7 @@ def stream_table(
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a table's contents and schema, and return the table as stored."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+    df.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(
         path, partitionBy=list(partition_by)
     )
     stored = df.sparkSession.read.schema(df.schema).parquet(path)

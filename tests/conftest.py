@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tabloom.session import build_session, scoped_settings
 from tabloom.sources.tables import small_frame
@@ -14,12 +15,15 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    if running := SparkSession.getActiveSession():
+        return running
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.crossJoin.enabled": "false",
         # A zone far from UTC exposes any date logic that leans on the session's own.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
