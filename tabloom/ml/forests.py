@@ -14,13 +14,13 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.ml.trees import Node, Question, TreeEnsemble
+from tabloom.ml.trees import Condition, Node, TreeEnsemble
 from tabloom.workspace import output_folder
 
 
 def saved_nodes(spark: SparkSession, model: Transformer) -> list[list[dict]]:
     """The nodes of each tree, indexed by their ids. They are as many as the fitted model already holds."""
-    path = output_folder(spark, None, "tree_nodes")
+    path = output_folder(spark)
     model.save(path)
     table = spark.read.parquet(f"{path}/data")
     nodes = table.selectExpr(*(("treeID", "nodeData.*") if "treeID" in table.columns else ("0 AS treeID", "*")))
@@ -39,9 +39,9 @@ def to_ensemble(spark: SparkSession, regressor: Transformer, feature_names: Sequ
         node, split = nodes[index], nodes[index]["split"]
         if node["leftChild"] < 0:
             return Node(node["rawCount"], weight * node["prediction"])
-        test = Question(feature_names[split["featureIndex"]], split["leftCategoriesOrThreshold"][0])
+        condition = Condition(feature_names[split["featureIndex"]], split["leftCategoriesOrThreshold"][0])
         children = tuple(link(nodes, node[side], weight) for side in ("leftChild", "rightChild"))
-        return Node(sum(child.row_count for child in children), test=test, children=children)
+        return Node(sum(child.row_count for child in children), condition=condition, children=children)
 
     return TreeEnsemble(0.0, tuple(link(nodes, 0, weight) for nodes, weight in zip(trees, weights)))
 

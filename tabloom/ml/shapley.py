@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, literals, quote
-from tabloom.ml.trees import Question, Step, TreeEnsemble, sum_sql
+from tabloom.ml.trees import Condition, Step, TreeEnsemble, sum_sql
 from tabloom.operators.ordering import head
 from tabloom.sources.tables import small_frame
 
@@ -32,8 +32,8 @@ class Player(NamedTuple):
     category: str | None = None
 
     @classmethod
-    def of(cls, test: Question) -> Player:
-        return cls(test.feature, test.category)
+    def of(cls, condition: Condition) -> Player:
+        return cls(condition.feature, condition.category)
 
     @property
     def name(self) -> str:
@@ -91,12 +91,12 @@ def _shapley_sql(model: TreeEnsemble, group: Callable[[Player], object]) -> dict
     for value, path in model.leaves():
         if len(path) <= MAX_TABULATED_DEPTH:
             for player, shares in _tabulate(path).items():
-                tables[group(player), tuple(step.test for step in path)] += value * shares
+                tables[group(player), tuple(step.condition for step in path)] += value * shares
         else:
             for player, share in _formulate(path).items():
                 terms[group(player)].append(f"{literal(value)} * {share}")
-    for (name, tests), table in tables.items():
-        pattern = " | ".join(f"if({test.sql}, {1 << bit}, 0)" for bit, test in enumerate(tests))
+    for (name, conditions), table in tables.items():
+        pattern = " | ".join(f"if({condition.sql}, {1 << bit}, 0)" for bit, condition in enumerate(conditions))
         terms[name].append(f"get(array({literals(table.tolist())}), {pattern})")
     return {name: sum_sql(parts) for name, parts in terms.items()}
 
@@ -112,7 +112,7 @@ def _tabulate(path: Sequence[Step]) -> dict[Player, np.ndarray]:
     patterns = np.arange(1 << len(path))
     follows = defaultdict(lambda: np.ones(len(patterns)))
     for bit, step in enumerate(path):
-        follows[Player.of(step.test)] *= (patterns >> bit & 1) == step.passed
+        follows[Player.of(step.condition)] *= (patterns >> bit & 1) == step.passed
     shares = _shares(path)
     return {
         player: (follows[player] - shares[player])
@@ -128,7 +128,7 @@ def _formulate(path: Sequence[Step]) -> dict[Player, str]:
     """Each player's part of a leaf, as an expression."""
     turns = defaultdict(list)
     for step in path:
-        turns[Player.of(step.test)].append(f"({step.test.sql}) IS {'' if step.passed else 'NOT '}TRUE")
+        turns[Player.of(step.condition)].append(f"({step.condition.sql}) IS {'' if step.passed else 'NOT '}TRUE")
     shares = _shares(path)
 
     def choose(player: Player, following: float, otherwise: float) -> str:
@@ -148,7 +148,7 @@ def _formulate(path: Sequence[Step]) -> dict[Player, str]:
 def _shares(path: Sequence[Step]) -> dict[Player, float]:
     shares = defaultdict(lambda: 1.0)
     for step in path:
-        shares[Player.of(step.test)] *= step.share
+        shares[Player.of(step.condition)] *= step.share
     return dict(shares)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -36,16 +37,16 @@ class Run:
 
 
 class ModelStore:
-    """A folder of saved models with a table of runs, for one writer at a time.
+    """The saved models and the table of runs in an output folder, for one writer at a time.
 
     Models are saved first, each in a new folder. Runs, versions and stage changes then appear together as
     one new version of the table, so a stop leaves either all of them or none.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.spark = spark
-        self.root = root
-        self._table = LoadedTable(spark, f"{root}/runs", RUN_COLUMNS)
+        self.root = f"{out_dir}/model_store"
+        self._table = LoadedTable(spark, f"{self.root}/runs", RUN_COLUMNS)
 
     def runs(self, experiment: str) -> DataFrame:
         return self._table.read_last().filter(F.col("experiment") == experiment)
@@ -62,33 +63,12 @@ class ModelStore:
         round_id: int | None = None,
     ) -> None:
         """Log runs that were trained together, register their models and optionally promote one by name."""
-        locations = map_concurrently(self.spark, lambda run: self._save(experiment, run), runs)
-        last_run, last_round, versions = self._high_marks(experiment, {run.model_name for run in runs})
-        shared = {
-            "round_id": last_round + 1 if round_id is None else round_id,
-            "experiment": experiment,
-            "started_at": datetime.now(UTC),
-            "status": "FINISHED",
-        }
-        rows = []
-        for run_id, (run, location) in enumerate(zip(runs, locations), start=last_run + 1):
-            versions[run.model_name] += location is not None
-            rows.append(
-                shared
-                | {
-                    "run_id": run_id,
-                    "model_name": run.model_name,
-                    "params": {name: str(value) for name, value in run.params.items()},
-                    "metrics": dict(run.metrics),
-                    "version": location and versions[run.model_name],
-                    "stage": location and (PRODUCTION if run.model_name == promote else UNSTAGED),
-                    "location": location,
-                }
-            )
-        table = small_frame(self.spark, ([row[name] for name in RUN_COLUMNS] for row in rows), ddl(RUN_COLUMNS))
-        table = self._table.read_last().union(table)
+        entries = self._new_entries(experiment, runs, round_id)
+        rows = ([entry.get(name) for name in RUN_COLUMNS] for entry in entries)
+        table = self._table.read_last().union(small_frame(self.spark, rows, ddl(RUN_COLUMNS)))
         if promote is not None:
-            winner = [(experiment, promote, row["run_id"]) for row in rows if row["stage"] == PRODUCTION][-1]
+            newest = {entry["model_name"]: entry["run_id"] for entry in entries if "version" in entry}
+            winner = (experiment, promote, newest[promote])
             winners = small_frame(self.spark, [winner], "experiment string, model_name string, run_id bigint")
             table = assign_stages(table, winners, archive_rivals).withColumn("stage", F.col("new_stage"))
         self._table.append(table.hint("rebalance"))
@@ -113,6 +93,33 @@ class ModelStore:
             raise LookupError(f"{experiment} has no model named {', '.join(unknown)}")
         return dict(zip(names, map_concurrently(self.spark, lambda name: load_model(self.spark, served[name]), names)))
 
+    def _new_entries(self, experiment: str, runs: Sequence[Run], round_id: int | None) -> list[dict]:
+        """Save the runs' models, and number the runs and versions after those already stored."""
+        locations = map_concurrently(self.spark, lambda run: self._save(experiment, run), runs)
+        last_run, last_round, versions = 0, 0, Counter()
+        if self._table.loads():
+            last_run, last_round = self._table.read_last().agg(F.max("run_id"), F.max("round_id")).first()
+            same_models = self.runs(experiment).filter(F.col("model_name").isin([run.model_name for run in runs]))
+            versions.update(dict(same_models.groupBy("model_name").max("version").fillna(0).collect()))
+
+        entries = []
+        for run_id, (run, location) in enumerate(zip(runs, locations), start=last_run + 1):
+            entry = {
+                "run_id": run_id,
+                "round_id": last_round + 1 if round_id is None else round_id,
+                "experiment": experiment,
+                "model_name": run.model_name,
+                "started_at": datetime.now(UTC),
+                "status": "FINISHED",
+                "params": {name: str(value) for name, value in run.params.items()},
+                "metrics": dict(run.metrics),
+            }
+            if location is not None:
+                versions[run.model_name] += 1
+                entry |= {"version": versions[run.model_name], "stage": UNSTAGED, "location": location}
+            entries.append(entry)
+        return entries
+
     def _save(self, experiment: str, run: Run) -> str | None:
         if run.model is None:
             return None
@@ -120,18 +127,6 @@ class ModelStore:
         run.model.save(location)
         return location
 
-    def _high_marks(self, experiment: str, names: set[str]) -> tuple[int, int, dict[str, int]]:
-        """The highest run id, the highest training round and each model's highest version so far."""
-        if not self._table.loads():
-            return 0, 0, dict.fromkeys(names, 0)
-        versions = (
-            F.max(F.when((F.col("experiment") == experiment) & (F.col("model_name") == name), F.col("version")))
-            for name in names
-        )
-        highest = self._table.read_last().agg(F.max("run_id"), F.max("round_id"), *versions).first()
-        marks = [mark or 0 for mark in highest]
-        return marks[0], marks[1], dict(zip(names, marks[2:]))
-
 
 def load_model(spark: SparkSession, path: str) -> Predictor:
     """Load any saved model with its fitted features."""

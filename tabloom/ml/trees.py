@@ -16,7 +16,7 @@ MAX_NODES = 100_000
 
 
 @dataclass(frozen=True)
-class Question:
+class Condition:
     """What an inner node asks: is the feature above the threshold, or equal to the category?"""
 
     feature: str
@@ -32,25 +32,25 @@ class Question:
 
 @dataclass(frozen=True)
 class Node:
-    """A leaf with its ``value``, or a ``test`` with the subtrees for failing and for passing it."""
+    """A leaf with its ``value``, or a ``condition`` with the subtrees for failing and for passing it."""
 
     row_count: float
     value: float | None = None
-    test: Question | None = None
+    condition: Condition | None = None
     children: tuple[Node, ...] = ()
 
     @property
     def sql(self) -> str:
-        if self.test is None:
+        if self.condition is None:
             return literal(self.value)
-        return f"if({self.test.sql}, {self.children[1].sql}, {self.children[0].sql})"
+        return f"if({self.condition.sql}, {self.children[1].sql}, {self.children[0].sql})"
 
 
 @dataclass(frozen=True)
 class Step:
     """One turn on the way to a leaf, and the share of training rows that took it."""
 
-    test: Question
+    condition: Condition
     passed: bool
     share: float
 
@@ -74,7 +74,7 @@ class TreeEnsemble:
             if node.feature is None:
                 return Node(node.row_count, node.leaf_value)
             children = (link(tree, 2 * number), link(tree, 2 * number + 1))
-            return Node(node.row_count, test=Question(node.feature, node.threshold, node.category), children=children)
+            return Node(node.row_count, condition=Condition(node.feature, node.threshold, node.category), children=children)
 
         return cls(base_value, tuple(link(trees[number], 1) for number in sorted(trees)))
 
@@ -87,10 +87,10 @@ class TreeEnsemble:
         """Every leaf's value with the steps that lead to it."""
         pending = [(tree, ()) for tree in self.trees]
         for node, path in pending:
-            if node.test is None:
+            if node.condition is None:
                 yield node.value, path
             for passed, child in enumerate(node.children):
-                pending.append((child, (*path, Step(node.test, bool(passed), child.row_count / node.row_count))))
+                pending.append((child, (*path, Step(node.condition, bool(passed), child.row_count / node.row_count))))
 
 
 def load_ensembles(models: DataFrame) -> dict[str, TreeEnsemble]:

@@ -53,17 +53,20 @@ class Vocabulary:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add ``code__<column>`` for every column; null where the value is null or not in the vocabulary."""
-        inline = {
-            code_column(name): F.expr(f"{map_literal(column.codes)}[{quote(name)}]" if column.codes else "double(NULL)")
-            for name, column in self.columns.items()
-            if column.codes is not None
-        }
-        for name, column in self.columns.items():
-            if column.codes is None:
+        inline = {name: column.codes for name, column in self.columns.items() if column.codes is not None}
+        df = df.withColumns(
+            {
+                code_column(name): F.expr(f"{map_literal(codes)}[{quote(name)}]" if codes else "double(NULL)")
+                for name, codes in inline.items()
+            }
+        )
+        # The largest vocabulary comes last: if it needs a shuffle, rows by then carry codes instead of text.
+        for name, column in sorted(self.columns.items(), key=lambda entry: entry[1].size_bytes):
+            if name not in inline:
                 entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", name)
                 lookup = entries.select(quote(name), F.col("code").alias(code_column(name)))
                 df = join_lookup(df, lookup, [name], lookup_bytes=column.size_bytes, key_counts=entries)
-        return df.withColumns(inline)
+        return df
 
     def save(self, path: str) -> None:
         replace_table(self.table, f"{path}/values")

@@ -34,6 +34,7 @@ WINDOW = ("service", "window_start")
 # A window with more requests than this is never gathered in one task.
 BUSY_WINDOW_ROWS = 100_000
 _PERCENTILE_ACCURACY = 1_000
+_REQUEST = (*WINDOW, "failed", "latency")
 _REQUEST_COUNTS = ("count(*) AS requests", "count_if(failed) AS errors")
 
 
@@ -50,7 +51,7 @@ def service_counters(events: DataFrame) -> DataFrame:
     """The ``total`` of each counter per service, with predictions counted per label."""
     counters = ", ".join(f"{literal(kind)}, array({literals(names)})" for kind, names in COUNTERS.items())
     return (
-        _once(events.filter(F.col("kind").isin(*COUNTERS)).select("event_id", "service", "kind", "label"))
+        _once(events.filter(F.col("kind").isin(*COUNTERS)), "service", "kind", "label")
         .selectExpr("service", "label", f"explode(map({counters})[kind]) AS counter")
         .selectExpr("service", "counter", "if(counter = 'predictions', coalesce(label, ''), '') AS label")
         .groupBy("service", "counter", "label")
@@ -67,7 +68,7 @@ def latency_histogram(events: DataFrame, bounds: Sequence[float] = LATENCY_BOUND
         for number, (bound, count) in enumerate(buckets, start=1)
     )
     return (
-        _once(_requests(events).filter("latency IS NOT NULL").select("event_id", "service", "latency"))
+        _once(_requests(events).filter("latency IS NOT NULL"), "service", "latency")
         .groupBy("service")
         .agg(*map(F.expr, (f"array({rows}) AS buckets", "count(*) AS observations", "sum(latency) AS latency_sum")))
         .selectExpr("service", "inline(buckets)", "observations", "latency_sum")
@@ -80,7 +81,7 @@ def approximate_service_levels(
     """Service levels per tumbling window, with percentiles from a sketch that fits in streaming state."""
     sketch = f"percentile_approx(latency, array({literals(PERCENTILES.values())}), {_PERCENTILE_ACCURACY})"
     windows = (
-        _once(_windowed_requests(events, seconds))
+        _once(_windowed_requests(events, seconds), *_REQUEST)
         .groupBy(*WINDOW)
         .agg(*map(F.expr, _REQUEST_COUNTS), F.expr(f"{sketch} AS quantiles"))
     )
@@ -108,7 +109,7 @@ def exact_service_levels(events: DataFrame, seconds: int, limits: ServiceLimits
 def _ordinary_windows(requests: DataFrame) -> DataFrame:
     # Copies of an event share its window, so one partitioning serves both to drop them and to aggregate.
     return (
-        _once(requests.repartition(*WINDOW))
+        _once(requests.repartition(*WINDOW), *_REQUEST)
         .groupBy(*WINDOW)
         .agg(*map(F.expr, _REQUEST_COUNTS), F.expr("sort_array(collect_list(latency)) AS latencies"))
         .withColumn("quantiles", sorted_array_quantiles("latencies", list(PERCENTILES.values())))
@@ -117,15 +118,20 @@ def _ordinary_windows(requests: DataFrame) -> DataFrame:
 
 
 def _busy_windows(requests: DataFrame) -> DataFrame:
-    unique = materialize(_once(requests))
+    unique = materialize(_once(requests, *_REQUEST))
     latencies = summarize(unique.withColumnRenamed("latency", "value"), WINDOW, list(PERCENTILES.values()))
     counts = unique.groupBy(*WINDOW).agg(*map(F.expr, _REQUEST_COUNTS))
     return counts.join(latencies.select(*WINDOW, "quantiles"), list(WINDOW), "left")
 
 
-def _once(events: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. A stream remembers every id, since a copy may come any time later."""
-    return events.dropDuplicates(["event_id"]) if events.isStreaming else events.distinct()
+def _once(events: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each event, without its repeated deliveries.
+
+    A stream remembers every event, unless the caller has put a watermark on ``ts`` to let old ones go.
+    """
+    if events.isStreaming:
+        return events.select("event_id", "ts", *columns).dropDuplicates(["event_id", "ts"]).select(*columns)
+    return events.select("event_id", *columns).distinct().select(*columns)
 
 
 def _requests(events: DataFrame) -> DataFrame:
@@ -134,8 +140,7 @@ def _requests(events: DataFrame) -> DataFrame:
 
 
 def _windowed_requests(events: DataFrame, seconds: int) -> DataFrame:
-    start = window_start(F.col("ts"), seconds).alias("window_start")
-    return _requests(events).select("service", start, "event_id", "failed", "latency")
+    return _requests(events).withColumn("window_start", window_start(F.col("ts"), seconds))
 
 
 def _with_alerts(windows: DataFrame, seconds: int, limits: ServiceLimits) -> DataFrame:

@@ -49,7 +49,7 @@ def serving_contract() -> Contract:
 @job
 def cover_select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the numeric features by how well they separate cover types, and export the best eight."""
-    out = output_folder(spark, out_dir, "cover_select_features")
+    out = output_folder(spark, out_dir)
     plots = read_table(spark, data_dir, "forest_cover")
     ranking = materialize(select_k_best(plots, PLOT_NUMBERS, LABEL))
     selected = {row.feature for row in ranking.filter("selected").collect()}
@@ -60,7 +60,7 @@ def cover_select_features(spark: SparkSession, data_dir: str, out_dir: str | Non
 @job
 def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn plots into train and eval examples: profile them, validate them and scale them by training statistics."""
-    out = f"{output_folder(spark, out_dir, 'cover_transform_examples')}/plot_examples"
+    out = f"{output_folder(spark, out_dir)}/plot_examples"
     plots = read_table(spark, data_dir, "forest_cover").select("id", *SERVED_FEATURES, LABEL)
     examples = replace_table(hash_split(plots, "id", {"train": 2, "eval": 1}), f"{out}/examples", ["split"])
     features = examples.drop("id")
@@ -87,7 +87,7 @@ def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str |
 @job
 def cover_serving_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a repeatable fifth of the plots without the label, and validate the files as serving data."""
-    out = output_folder(spark, out_dir, "cover_serving_export")
+    out = output_folder(spark, out_dir)
     columns = {name: TABLES["forest_cover"][name] for name in ("id", *SERVED_FEATURES)}
     sample = sample_fraction(read_table(spark, data_dir, "forest_cover"), "id", 0.2)
     sink_csv(sample.select(*columns), f"{out}/serving_plots")

@@ -65,7 +65,7 @@ def forest_features(plots: DataFrame) -> TargetMeanFeatures:
 @job
 def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune a random forest by cross-validated grid search, then refit, test and register the best setting."""
-    out = output_folder(spark, out_dir, "cover_grid_search")
+    out = output_folder(spark, out_dir)
     split = train_test_split(read_table(spark, data_dir, "forest_cover"), "id")
     folded = stratified_folds(split.train, "id", LABEL)
     with classification_set(folded, forest_features(folded), "id", LABEL, keep=["fold"]) as training:
@@ -79,7 +79,7 @@ def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None =
         runs.append(Run("forest", learner.params, {"cv_accuracy": score, **tested}, search.model if best else None))
         outcome = (score, best, test_accuracy if best else None)
         rows.append((*learner.params.values(), split.train_rows, split.test_rows, *outcome))
-    ModelStore(spark, f"{out}/model_store").record(SEARCH_EXPERIMENT, runs)
+    ModelStore(spark, out).record(SEARCH_EXPERIMENT, runs)
     return small_frame(
         spark,
         rows,
@@ -108,7 +108,7 @@ def answer_requests(requests: DataFrame, models: Mapping[str, Predictor]) -> Dat
 @job
 def cover_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer cover-type requests with the stored forests; a store without them first gets them trained."""
-    store = ModelStore(spark, f"{output_folder(spark, out_dir, 'cover_score_requests')}/model_store")
+    store = ModelStore(spark, output_folder(spark, out_dir))
     if not store.has_runs(SERVING_EXPERIMENT):
         train_served_models(read_table(spark, data_dir, "forest_cover"), store)
     return answer_requests(read_requests(spark, data_dir, "cover"), store.load(SERVING_EXPERIMENT, list(SERVED_MODELS)))

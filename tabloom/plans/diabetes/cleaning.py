@@ -66,7 +66,7 @@ def clean_encounters(encounters: DataFrame) -> DataFrame:
 @job
 def diabetes_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned encounters and report the repeats dropped and the nulls left."""
-    out = output_folder(spark, out_dir, "diabetes_clean")
+    out = output_folder(spark, out_dir)
     encounters = read_table(spark, data_dir, "encounters")
     stored = replace_table(clean_encounters(encounters), f"{out}/clean_encounters")
     raw_rows, kept_rows, gaps = run_concurrently(

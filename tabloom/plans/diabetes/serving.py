@@ -50,7 +50,7 @@ def answer_requests(requests: DataFrame, model: Predictor) -> DataFrame:
 @job
 def diabetes_request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check requests against their required fields, storing the valid ones apart from the rejects."""
-    out = output_folder(spark, out_dir, "diabetes_request_validation")
+    out = output_folder(spark, out_dir)
     records = parse_records(read_requests(spark, data_dir, "diabetes"), READMISSION_REQUEST).selectExpr(
         "request_id", "valid", "errors", "extra_fields", "fields", "if(valid, NULL, body) AS rejected_body"
     )
@@ -67,8 +67,8 @@ def diabetes_request_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer readmission requests with the production model; a store without one first gets a tree."""
-    out = output_folder(spark, out_dir, "diabetes_score_requests")
-    store = ModelStore(spark, f"{out}/model_store")
+    out = output_folder(spark, out_dir)
+    store = ModelStore(spark, out)
     if not store.has_runs(EXPERIMENT):
         train_and_promote(split_encounters(read_table(spark, data_dir, "encounters")), store, FIRST_MODEL)
     answers = answer_requests(read_requests(spark, data_dir, "diabetes"), store.load_production(EXPERIMENT))
@@ -78,9 +78,9 @@ def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 @job
 def diabetes_batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the test set, which no model was fitted or chosen on, and store the predictions beside the labels."""
-    out = output_folder(spark, out_dir, "diabetes_batch_predict")
+    out = output_folder(spark, out_dir)
     sets = split_encounters(read_table(spark, data_dir, "encounters"))
-    store = ModelStore(spark, f"{out}/model_store")
+    store = ModelStore(spark, out)
     if not store.has_runs(EXPERIMENT):
         train_and_promote(sets, store, FIRST_MODEL)
     scored = store.load_production(EXPERIMENT).predict(model_inputs(sets, "test"))

@@ -58,7 +58,7 @@ def curate_for_serving(contract: Contract) -> Contract:
 @job
 def diabetes_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profile every encounter column and store the statistics for reuse."""
-    out = output_folder(spark, out_dir, "diabetes_profile")
+    out = output_folder(spark, out_dir)
     features = project(read_table(spark, data_dir, "encounters"), drop=_BOOKKEEPING)
     return replace_table(profile(features), f"{out}/encounter_profile")
 
@@ -72,7 +72,7 @@ def diabetes_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer each column's type, presence and allowed values from the training encounters, and store them."""
-    path = f"{output_folder(spark, out_dir, 'diabetes_infer_contract')}/contracts/encounters.json"
+    path = f"{output_folder(spark, out_dir)}/contracts/encounters.json"
     infer_contract(only(read_cohorts(spark, data_dir), "train")).save(spark, path)
     return Contract.load(spark, path).to_frame(spark).select("feature", "feature_type", "required", "domain")
 
@@ -80,7 +80,7 @@ def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | N
 @job
 def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the evaluation set's anomalies under the inferred contract, and again after curating it."""
-    out = output_folder(spark, out_dir, "diabetes_validate_eval")
+    out = output_folder(spark, out_dir)
     cohorts = read_cohorts(spark, data_dir)
     inferred = infer_contract(only(cohorts, "train"))
     curated = curate_for_evaluation(inferred)
@@ -92,7 +92,7 @@ def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | No
 @job
 def diabetes_validate_serving(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate the serving cohort, which lacks its label, under the training and the serving environment."""
-    out = output_folder(spark, out_dir, "diabetes_validate_serving")
+    out = output_folder(spark, out_dir)
     cohorts = read_cohorts(spark, data_dir)
     contract = curate_for_serving(infer_contract(only(cohorts, "train")))
     contract.save(spark, f"{out}/contracts/encounters_serving.json")

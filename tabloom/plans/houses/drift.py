@@ -94,6 +94,6 @@ def watch_request_skew(requests: DataFrame, listings: DataFrame, folder: str) ->
 @job
 def house_request_skew_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch each day's price requests for category shares that stray from the training listings."""
-    out = output_folder(spark, out_dir, "house_request_skew_stream")
+    out = output_folder(spark, out_dir)
     requests = stream_table(spark, data_dir, "score_requests")
     return watch_request_skew(requests, read_clean_listings(spark, data_dir), f"{out}/request_skew")

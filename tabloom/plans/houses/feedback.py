@@ -51,7 +51,7 @@ def append_feedback(raw: LoadedTable, feedback: DataFrame) -> None:
 @job
 def house_feedback_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add each scored price request to the raw listings table, once, and return the whole table."""
-    out = output_folder(spark, out_dir, "house_feedback_append")
+    out = output_folder(spark, out_dir)
     raw = raw_listings(spark, out)
 
     def answer_requests() -> DataFrame:
@@ -84,6 +84,6 @@ def stream_feedback(requests: DataFrame, models: Mapping[str, TreeEnsemble], fol
 @job
 def house_feedback_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price requests as they arrive and store each answer as a feedback listing."""
-    out = output_folder(spark, out_dir, "house_feedback_stream")
+    out = output_folder(spark, out_dir)
     requests = stream_table(spark, data_dir, "score_requests")
     return stream_feedback(requests, production_models(spark, data_dir), f"{out}/feedback_stream")

@@ -42,7 +42,7 @@ def listing_feed(raw: LoadedTable) -> Feed:
 @job
 def house_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append landed listing envelopes to the raw table as typed rows, setting bad records aside."""
-    out = output_folder(spark, out_dir, "house_feed_ingest")
+    out = output_folder(spark, out_dir)
     raw = raw_listings(spark, out)
     stored = listing_feed(raw).ingest(read_table(spark, data_dir, "feed_batches"))
     write_report(spark, out, "house_feed_ingest", table_rows=raw.read().count())
@@ -67,5 +67,5 @@ def stream_listings(envelopes: DataFrame, folder: str) -> DataFrame:
 @job
 def house_feed_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the raw and clean listings tables current as envelopes land."""
-    out = output_folder(spark, out_dir, "house_feed_stream")
+    out = output_folder(spark, out_dir)
     return stream_listings(stream_table(spark, data_dir, "feed_batches"), f"{out}/listing_stream")

@@ -42,7 +42,7 @@ def read_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def house_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the clean listings table from the raw one."""
-    out = output_folder(spark, out_dir, "house_clean")
+    out = output_folder(spark, out_dir)
     stored = replace_table(read_clean_listings(spark, data_dir), f"{out}/clean_listings")
     write_report(spark, out, "house_clean", rows_written=stored.count())
     return stored
@@ -76,7 +76,7 @@ def house_first_rows(spark: SparkSession, data_dir: str, rows: int = 5_000) -> D
 @job
 def house_batch_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clean listings in consecutive batches, in load order, and return their manifest."""
-    out = output_folder(spark, out_dir, "house_batch_manifest")
+    out = output_folder(spark, out_dir)
     batched = replace_table(assign_batches(read_clean_listings(spark, data_dir), LOAD_ORDER), f"{out}/listing_batches")
     ends = (F.min_by("id", "position").alias("first_id"), F.max_by("id", "position").alias("last_id"))
     return replace_table(batch_manifest(batched, datetime.now(UTC), *ends), f"{out}/listing_manifest")

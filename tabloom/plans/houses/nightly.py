@@ -102,5 +102,5 @@ def house_nightly_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, night: date | None = None
 ) -> DataFrame:
     """Run the listings night, by default today's, or finish it if an earlier attempt was stopped."""
-    out = output_folder(spark, out_dir, "house_nightly_run")
+    out = output_folder(spark, out_dir)
     return ListingsNight(spark, data_dir, out, night or datetime.now(UTC).date()).run()

@@ -63,7 +63,7 @@ def house_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def house_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price every listing with every stored model, in one scan and without a shuffle."""
-    out = output_folder(spark, out_dir, "house_batch_score")
+    out = output_folder(spark, out_dir)
     models = load_ensembles(read_table(spark, data_dir, "price_models"))
     prices = f"cast(array({', '.join(model.sql for model in models.values())}) AS array<double>) AS prices"
     # A plain posexplode would add a filter on the array, and that filter would walk all trees again.

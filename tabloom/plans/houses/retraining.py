@@ -158,7 +158,7 @@ def house_retrain_decision(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: RetrainPolicy = RetrainPolicy()
 ) -> DataFrame:
     """Decide for each load date whether to retrain, from data volume, drift and the share of trusted rows."""
-    out = output_folder(spark, out_dir, "house_retrain_decision")
+    out = output_folder(spark, out_dir)
     houses = read_table(spark, data_dir, "houses").withColumn("run_date", utc_date(F.col("loaded_at")))
     dates = [row.run_date for row in houses.select("run_date").distinct().collect()]
     gate = RetrainGate(spark, f"{out}/retraining/snapshots", f"{out}/retraining/decisions", policy)

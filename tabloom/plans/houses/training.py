@@ -37,7 +37,7 @@ _UNSCALED = dict.fromkeys(LISTING_NUMBERS, Scaling.NONE)
 @job
 def house_encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode the clean listings as standardised numbers and sparse one-hot slots, fitted on the training rows."""
-    path = f"{output_folder(spark, out_dir, 'house_encode_features')}/listing_features"
+    path = f"{output_folder(spark, out_dir)}/listing_features"
     split = train_test_split(read_clean_listings(spark, data_dir), "id")
     OneHotFeatures.fit(split.train, dict.fromkeys(LISTING_NUMBERS, Scaling.STANDARD), LISTING_CATEGORIES).save(path)
     features = Features.load(spark, path)
@@ -81,8 +81,8 @@ def log_promotion(store: ModelStore, log: LoadedTable) -> None:
 @job
 def house_train_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train two price regressors, compare them on held-out listings and put the better one in production."""
-    out = output_folder(spark, out_dir, "house_train_promote")
-    store = ModelStore(spark, f"{out}/model_store")
+    out = output_folder(spark, out_dir)
+    store = ModelStore(spark, out)
     answers = train_and_promote(read_clean_listings(spark, data_dir), store)
     log_promotion(store, LoadedTable(spark, f"{out}/promotions", PROMOTION_COLUMNS))
     return answers
@@ -91,7 +91,7 @@ def house_train_promote(spark: SparkSession, data_dir: str, out_dir: str | None
 @job
 def house_trained_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rank the listing columns by how much they move the promoted model's prices, training one if there is none."""
-    store = ModelStore(spark, f"{output_folder(spark, out_dir, 'house_trained_importance')}/model_store")
+    store = ModelStore(spark, output_folder(spark, out_dir))
     listings = read_clean_listings(spark, data_dir)
     if not store.has_runs(EXPERIMENT):
         train_and_promote(listings, store)
@@ -113,7 +113,7 @@ def house_forest_regress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a random-forest price regressor with randomly drawn parameters, test it and register it."""
-    out = output_folder(spark, out_dir, "house_forest_regress")
+    out = output_folder(spark, out_dir)
     listings = read_clean_listings(spark, data_dir).withColumn("price", F.col("price").cast("double"))
     split = train_test_split(listings, "id", test_size=0.25)
     forest = draw_forest(seed)
@@ -123,6 +123,6 @@ def house_forest_regress(
     scored = materialize(score_holdout(split.test, {"forest": model}, "id", "price"))
     quality = regression_metrics(scored).first()
     run = Run("forest", forest.params, {"r2": quality.r2, "rmse": quality.rmse}, model)
-    ModelStore(spark, f"{out}/model_store").record(FOREST_EXPERIMENT, [run])
+    ModelStore(spark, out).record(FOREST_EXPERIMENT, [run])
     drawn = (f"{value} AS {name}" for name, value in forest.params.items())
     return scored.selectExpr("id", "actual AS price", "prediction", f"double({literal(quality.r2)}) AS r2", *drawn)

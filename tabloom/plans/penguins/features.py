@@ -46,7 +46,7 @@ def penguin_impute_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def penguin_prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardise and encode the penguins, save the fitted features, and export each split as CSV."""
-    out = f"{output_folder(spark, out_dir, 'penguin_prepare_features')}/penguin_features"
+    out = f"{output_folder(spark, out_dir)}/penguin_features"
     split = split_penguins(spark, data_dir)
     if split.train_rows == 0:
         raise ValueError("No labelled penguins to fit features on")

@@ -71,8 +71,8 @@ def register_items(requests: DataFrame, models: Mapping[str, Predictor], items:
 @job
 def penguin_score_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register penguins with their predicted species; a store without the models first gets them trained."""
-    out = output_folder(spark, out_dir, "penguin_score_items")
-    store = ModelStore(spark, f"{out}/model_store")
+    out = output_folder(spark, out_dir)
+    store = ModelStore(spark, out)
     if not store.has_runs(EXPERIMENT):
         train_and_compare(split_penguins(spark, data_dir), store)
     items = LoadedTable(spark, f"{out}/penguin_items", ITEM_FIELDS | {"species": "string"})
@@ -88,5 +88,5 @@ def stream_items(requests: DataFrame, folder: str) -> DataFrame:
 @job
 def penguin_first_write_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep only the first record submitted under each item id, as requests stream in."""
-    out = output_folder(spark, out_dir, "penguin_first_write_stream")
+    out = output_folder(spark, out_dir)
     return stream_items(stream_table(spark, data_dir, "score_requests"), f"{out}/first_writes")

@@ -36,7 +36,7 @@ STORED_COLUMNS = {
 @job
 def penguin_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
     """Append penguin CSV files to the typed table, with serial ids and the time of the load."""
-    out = output_folder(spark, out_dir, "penguin_csv_load")
+    out = output_folder(spark, out_dir)
     cells = scan_csv(spark, csv_path, TABLES["penguins"], MISSING_TOKENS).withColumnRenamed("id", "source_id")
     typed = {name: coerce_numeric(F.col(name), STORED_COLUMNS[name]) for name in PENGUIN_MEASUREMENTS}
     table = LoadedTable(spark, f"{out}/typed_penguins", STORED_COLUMNS, required=("source_id", "id", "loaded_at"))

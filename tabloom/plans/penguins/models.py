@@ -46,7 +46,7 @@ def penguin_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def penguin_release_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retrain the neighbour classifier and release it only if it is accurate and clearly beats the previous one."""
-    out = output_folder(spark, out_dir, "penguin_release_gate")
+    out = output_folder(spark, out_dir)
     split = split_penguins(spark, data_dir)
     model = fit_neighbours(split.train)
     earlier = accuracy_history(read_table(spark, data_dir, "model_runs")).filter(
@@ -68,19 +68,19 @@ def penguin_release_gate(spark: SparkSession, data_dir: str, out_dir: str | None
     params = {"k": model.k, "feature_names": json.dumps(FEATURE_NAMES), "class_names": json.dumps(classes)}
     released = "KNN" if outcome.first().verdict == "accepted" else None
     run = Run("KNN", params, {"test_accuracy": test_accuracy}, model)
-    ModelStore(spark, f"{out}/model_store").record(RELEASE_EXPERIMENT, [run], promote=released)
+    ModelStore(spark, out).record(RELEASE_EXPERIMENT, [run], promote=released)
     return outcome
 
 
 @job
 def penguin_logistic_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a multinomial logistic model to convergence and give class probabilities for held-out penguins."""
-    out = output_folder(spark, out_dir, "penguin_logistic_fit")
+    out = output_folder(spark, out_dir)
     split = split_penguins(spark, data_dir)
     features = fit_features(split.train, Scaling.STANDARD)
     with classification_set(split.train, features, "id", LABEL) as training:
         model = fit_multinomial(training, DEFAULT_C)
-    ModelStore(spark, f"{out}/model_store").record(LOGISTIC_EXPERIMENT, [Run("LogReg", {"C": DEFAULT_C}, model=model)])
+    ModelStore(spark, out).record(LOGISTIC_EXPERIMENT, [Run("LogReg", {"C": DEFAULT_C}, model=model)])
     return (
         model.class_probabilities(features.vectorize(split.test))
         .selectExpr("id", f"{LABEL} AS actual", "posexplode_outer(probabilities) AS (class_index, probability)")
@@ -91,7 +91,7 @@ def penguin_logistic_fit(spark: SparkSession, data_dir: str, out_dir: str | None
 @job
 def penguin_logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose the logistic model's penalty by stratified cross-validation, then refit and test it."""
-    out = output_folder(spark, out_dir, "penguin_logistic_cv")
+    out = output_folder(spark, out_dir)
     split = split_penguins(spark, data_dir)
     folded = stratified_folds(split.train, "id", LABEL)
     with classification_set(folded, fit_features(folded, Scaling.STANDARD), "id", LABEL, keep=["fold"]) as training:
@@ -99,7 +99,7 @@ def penguin_logistic_cv(spark: SparkSession, data_dir: str, out_dir: str | None
     test_accuracy = accuracy(search.model.predict(split.test), LABEL)
     metrics = {"cv_accuracy": search.scores[search.best], "test_accuracy": test_accuracy}
     run = Run("LogRegCV", {"C": PENALTY_GRID[search.best]}, metrics, search.model)
-    ModelStore(spark, f"{out}/model_store").record(LOGISTIC_EXPERIMENT, [run])
+    ModelStore(spark, out).record(LOGISTIC_EXPERIMENT, [run])
     return small_frame(
         spark,
         [
@@ -149,7 +149,7 @@ def train_and_compare(split: Split, store: ModelStore) -> DataFrame:
 @job
 def penguin_train_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train three species classifiers, pick the most accurate, and check that each still answers once reloaded."""
-    store = ModelStore(spark, f"{output_folder(spark, out_dir, 'penguin_train_compare')}/model_store")
+    store = ModelStore(spark, output_folder(spark, out_dir))
     split = split_penguins(spark, data_dir)
     answers = train_and_compare(split, store)
     request = split.test.select(*FEATURE_NAMES)

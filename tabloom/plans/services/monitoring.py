@@ -18,6 +18,15 @@ from tabloom.streaming.runner import maintain_table
 from tabloom.workspace import output_folder
 
 
+def arriving_events(spark: SparkSession, data_dir: str, max_delay: str | None) -> DataFrame:
+    """The stream of events. By default each counts however late it comes, so every id stays in state.
+
+    A ``max_delay`` such as ``"7 days"`` bounds that state, at the price of ignoring events that come later.
+    """
+    events = stream_table(spark, data_dir, "service_events")
+    return events.withWatermark("ts", max_delay) if max_delay else events
+
+
 @job
 def service_levels_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report request rate, exact latency percentiles, error ratio and alerts for each service and minute."""
@@ -25,24 +34,30 @@ def service_levels_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def service_counters_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def service_counters_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Keep running totals of requests, predictions per class, errors, model loads and refreshes."""
-    out = output_folder(spark, out_dir, "service_counters_stream")
-    totals = service_counters(stream_table(spark, data_dir, "service_events"))
+    out = output_folder(spark, out_dir)
+    totals = service_counters(arriving_events(spark, data_dir, max_delay))
     return maintain_table(totals, f"{out}/service_counters", ["service", "counter", "label"])
 
 
 @job
-def latency_histogram_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def latency_histogram_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Keep a running cumulative latency histogram for each service."""
-    out = output_folder(spark, out_dir, "latency_histogram_stream")
-    histogram = latency_histogram(stream_table(spark, data_dir, "service_events"))
+    out = output_folder(spark, out_dir)
+    histogram = latency_histogram(arriving_events(spark, data_dir, max_delay))
     return maintain_table(histogram, f"{out}/latency_histogram", ["service", "bucket"])
 
 
 @job
-def service_levels_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def service_levels_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_delay: str | None = None
+) -> DataFrame:
     """Track hourly request counts, approximate latency percentiles and alerts; late events update their hour."""
-    out = output_folder(spark, out_dir, "service_levels_stream")
-    hours = approximate_service_levels(stream_table(spark, data_dir, "service_events"), HOUR).drop("rate_per_s")
+    out = output_folder(spark, out_dir)
+    hours = approximate_service_levels(arriving_events(spark, data_dir, max_delay), HOUR).drop("rate_per_s")
     return maintain_table(hours, f"{out}/service_levels", WINDOW)

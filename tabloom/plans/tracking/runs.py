@@ -63,7 +63,7 @@ def registry_promote(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The registry is written as a whole new version, after the log of its promotions and under the same
     number. A stop therefore leaves the old registry in force, and the rerun replaces that log entry.
     """
-    out = output_folder(spark, out_dir, "registry_promote")
+    out = output_folder(spark, out_dir)
     registry = LoadedTable(spark, f"{out}/registry", REGISTRY_COLUMNS)
     log = LoadedTable(spark, f"{out}/registry_promotions", PROMOTION_COLUMNS | {"promoted_at": "timestamp"})
 

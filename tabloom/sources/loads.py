@@ -15,6 +15,7 @@ from tabloom.schemas import ddl
 from tabloom.sources import files
 from tabloom.sources.tables import small_frame
 
+LOADS_PER_FULL_COPY = 32
 _FINISHED_LOAD = re.compile(r"load=(\d+)/_SUCCESS$")
 
 
@@ -58,12 +59,22 @@ class LoadedTable:
         """The newest load alone, for tables where each load is a whole new version."""
         return self.read(self.loads()[-1:])
 
+    def merge(self, changes: DataFrame, keys: Sequence[str], load: int) -> None:
+        """Store rows that replace those with the same key.
+
+        Most loads hold the changes alone. Every so often one holds the whole table, which bounds what a
+        reader has to merge.
+        """
+        earlier = [number for number in self.loads() if number < load]
+        if earlier and load % LOADS_PER_FULL_COPY == 0:
+            newest = changes.withColumn("load", F.lit(load))
+            changes = _newest_per_key(self._scan(_since_full_copy(earlier)).unionByName(newest), keys)
+        self.write(changes, load)
+
     def read_merged(self, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key, for tables where each load holds the rows that changed."""
-        loads = self.loads()
-        if len(loads) <= 1:
-            return self.read(loads)
-        return top_per_group(self._scan(loads), keys, [F.desc("load")], 1).drop("load")
+        """The current row of each key, for tables written by :meth:`merge`."""
+        loads = _since_full_copy(self.loads())
+        return self.read(loads) if len(loads) <= 1 else _newest_per_key(self._scan(loads), keys)
 
     def append_with_ids(self, df: DataFrame, order_by: Order = ()) -> None:
         """Append rows under a serial ``id`` that continues after the table's highest."""
@@ -93,3 +104,12 @@ class LoadedTable:
         if name in self.required:
             value = f"coalesce({value}, raise_error({literal(f'Required column {name} is null')}))"
         return f"{value} AS {quote(name)}"
+
+
+def _since_full_copy(loads: Sequence[int]) -> list[int]:
+    full_copy = max((load for load in loads if load % LOADS_PER_FULL_COPY == 0), default=0)
+    return [load for load in loads if load >= full_copy]
+
+
+def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return top_per_group(rows, keys, [F.desc("load")], 1).drop("load")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.functions.sql import literal, quote
+from tabloom.sources import files
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,12 @@ class Zones:
         return f"{self.root}/{_checked(zone)}"
 
     def create(self, zone: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(zone)} LOCATION {literal(self.folder(zone))}")
+        """Create a zone if it is absent. It never adopts existing files, which dropping it would remove."""
+        if zone in self.names():
+            return
+        if files.matching(self.spark, self.folder(zone), "*"):
+            raise FileExistsError(f"{self.folder(zone)} holds files that belong to no zone")
+        self.spark.sql(f"CREATE DATABASE {self._database(zone)} LOCATION {literal(self.folder(zone))}")
 
     def store(self, df: DataFrame, zone: str, table: str) -> None:
         """Replace a table, creating its zone if need be."""

@@ -41,5 +41,5 @@ def run_stream(
 def maintain_table(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Merge the rows that each delivery changes in a streaming aggregate into a stored table, and read it."""
     table = LoadedTable(aggregate.sparkSession, f"{folder}/table", dict(aggregate.dtypes))
-    run_stream(aggregate, f"{folder}/checkpoint", table.write, output_mode="update")
+    run_stream(aggregate, f"{folder}/checkpoint", lambda changes, number: table.merge(changes, keys, number), "update")
     return table.read_merged(keys)

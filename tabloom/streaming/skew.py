@@ -28,7 +28,7 @@ def watch_skew(stream: DataFrame, baseline: DataFrame, columns: Sequence[str], p
     def update(delivery: DataFrame, number: int) -> None:
         counts.write(value_counts(delivery, columns, by=[period]).filter("value IS NOT NULL"), number)
         touched = counts.read().join(counts.read([number]).select(period).distinct(), period, "left_semi")
-        results.write(distance_from_shares(touched, shares, period), number)
+        results.merge(distance_from_shares(touched, shares, period), list(keys), number)
 
     run_stream(stream, f"{folder}/checkpoint", update)
     return results.read_merged(list(keys))

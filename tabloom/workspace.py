@@ -30,11 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """The caller's output folder or, without one, a fresh folder in shared storage."""
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/tabloom-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def test_grid_search_refits_its_best_setting(spark, data_dir, out, held_out_and_
     assert len(grid) == 8 and [row for row in grid if row["best"] or row["test_accuracy"]] == [best]
     assert (best["train_rows"], best["test_rows"]) == (len(train), len(test))
     assert best["test_accuracy"] >= commonest_share(test) + 0.15
-    runs = ModelStore(spark, f"{out}/model_store").runs(models.SEARCH_EXPERIMENT)
+    runs = ModelStore(spark, out).runs(models.SEARCH_EXPERIMENT)
     assert Counter(column(runs, "version", "run_id")) == {None: 7, 1: 1}
 
 
@@ -95,7 +95,7 @@ def test_requests_are_answered_by_the_named_forest(spark, data_dir, out):
             assert answer["cover_name"] == models.COVER_NAMES.get(answer["prediction"], "Tipo 0")
         else:
             assert list(answer.values())[1:] == ["unknown_model" if valid else "invalid", None, None, None, None]
-    stored = ModelStore(spark, f"{out}/model_store").load(models.SERVING_EXPERIMENT, list(models.SERVED_MODELS))
+    stored = ModelStore(spark, out).load(models.SERVING_EXPERIMENT, list(models.SERVED_MODELS))
     guessing = commonest_share(table_rows(data_dir, "forest_cover"))
     for model in stored.values():
         assert accuracy(model.predict(read_table(spark, data_dir, "forest_cover")), "cover_type") > guessing

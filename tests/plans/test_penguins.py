@@ -121,7 +121,7 @@ def test_compared_models_are_stored_and_then_register_items_once(spark, data_dir
         assert len(handled) == len(outcomes) and {row["request_id"]: row["outcome"] for row in handled} == outcomes
         assert all((row["species"] is not None) == (row["outcome"] == "stored") for row in handled)
     assert spark.read.parquet(f"{out}/penguin_items").count() == len(table)
-    runs = ModelStore(spark, f"{out}/model_store").runs(models.EXPERIMENT).collect()
+    runs = ModelStore(spark, out).runs(models.EXPERIMENT).collect()
     assert [set(run.metrics) for run in runs] == [{"train_accuracy", "test_accuracy"}] * 3
 
 
@@ -134,7 +134,7 @@ def test_only_an_accepted_model_is_released(spark, data_dir, tmp_path, out, prev
     outcome = models.penguin_release_gate(spark, landing, out).first()
     assert outcome.test_accuracy == pytest.approx(fmean(row["actual"] == row["prediction"] for row in votes))
     assert (outcome.test_rows, outcome.previous_run_id, outcome.verdict) == (len(votes), 1, verdict)
-    assert ModelStore(spark, f"{out}/model_store").runs("penguins_main").first().stage == stage
+    assert ModelStore(spark, out).runs("penguins_main").first().stage == stage
 
 
 def test_the_first_write_wins_even_when_it_is_delivered_last(spark, data_dir, tmp_path, out):

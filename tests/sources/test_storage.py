@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tabloom.plans.reset import MAIN_ZONE, RAW_ZONE, reset_before_reload
+from tabloom.sources import loads
 from tabloom.sources.csv import scan_csv, sink_csv
 from tabloom.sources.jdbc import open_database
 from tabloom.sources.loads import LoadedTable
@@ -66,15 +67,23 @@ def test_a_failed_load_leaves_no_trace(spark, frame, out):
     assert (column(table.read(), "word"), table.loads()) == (["a", "b"], [0, 1])
 
 
-def test_loads_serve_as_versions_and_as_changes(spark, frame, out):
+def test_writing_a_load_again_replaces_it(spark, frame, out):
     table = LoadedTable(spark, out, COLUMNS)
     assert table.read().isEmpty()
-    table.write(frame(SCHEMA, [(1, "old"), (2, "kept")]), 9)
+    table.write(frame(SCHEMA, [(1, "old")]), 9)
     for _ in range(2):
-        table.write(frame(SCHEMA, [(1, "new")]), 10)
-    assert table.read().count() == 3
-    assert column(table.read_last(), "word") == ["new"]
-    assert column(table.read_merged(["id"]), "word") == ["new", "kept"]
+        table.write(frame(SCHEMA, [(2, "new")]), 10)
+    assert (column(table.read(), "word"), column(table.read_last(), "word")) == (["old", "new"], ["new"])
+
+
+def test_merged_changes_are_folded_into_a_full_copy_now_and_then(spark, frame, out, monkeypatch):
+    monkeypatch.setattr(loads, "LOADS_PER_FULL_COPY", 2)
+    table = LoadedTable(spark, out, COLUMNS)
+    deliveries = [[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")], [(2, "e")]]
+    for number in (0, 1, 2, 2, 3):
+        table.merge(frame(SCHEMA, deliveries[number]), ["id"], number)
+    assert column(table.read([2]), "word") == ["c", "b", "d"]
+    assert column(table.read_merged(["id"]), "word") == ["c", "e", "d"]
 
 
 def test_database_round_trip_with_uneven_ids(spark, frame, out):
@@ -104,3 +113,10 @@ def test_a_reset_touches_only_what_it_names(spark, frame, tmp_path):
 def test_a_zone_name_cannot_lead_outside_the_root(spark, out):
     with pytest.raises(ValueError, match="identifiers"):
         Zones(spark, out).create("../elsewhere")
+
+
+def test_a_zone_does_not_take_over_existing_files(spark, tmp_path):
+    (tmp_path / RAW_ZONE).mkdir()
+    (tmp_path / RAW_ZONE / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        Zones(spark, str(tmp_path)).create(RAW_ZONE)

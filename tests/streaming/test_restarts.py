@@ -1,6 +1,7 @@
 """Streams give their batch answer however they are cut into deliveries, and when a delivery is replayed."""
 
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -65,6 +66,21 @@ def test_running_totals(interrupted, data_dir, job):
     assert_same_rows(interrupted(job, "service_events", "/table"), expected)
 
 
+def test_the_counters_and_the_histogram_also_run_on_a_batch(spark, data_dir):
+    events = read_table(spark, data_dir, "service_events")
+    for operator in (telemetry.service_counters, telemetry.latency_histogram):
+        assert_same_rows(operator(events), run_sql(data_dir, expected_sql("services", f"{operator.__name__}_stream")))
+
+
+@pytest.mark.parametrize(("max_delay", "counted"), [(None, 3), ("2 days", 2)])
+def test_late_events_count_unless_a_maximum_delay_is_set(spark, tmp_path, out, max_delay, counted):
+    for days in ([10], [10, 9, 1]):
+        events = [{"event_id": day, "ts": datetime(2025, 3, day, tzinfo=UTC)} for day in days]
+        landing = land(tmp_path, "service_events", [event | {"service": "s", "kind": "refresh"} for event in events])
+        totals = monitoring.service_counters_stream(spark, landing, out, max_delay)
+    assert totals.first().total == counted
+
+
 def test_hourly_service_levels(interrupted, data_dir):
     hours = defaultdict(list)
     for event in run_sql(data_dir, expected_sql("services", "unique_requests")):

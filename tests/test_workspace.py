@@ -8,8 +8,8 @@ from tabloom.workspace import materialize, output_folder, shared_folder
 
 def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert output_folder(spark, None, "job").startswith(configured)
-    assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
+    assert output_folder(spark).startswith(configured)
+    assert output_folder(spark) != output_folder(spark)
     assert materialize(spark.range(3)).count() == 3
     assert configured in spark.sparkContext.getCheckpointDir()
 
