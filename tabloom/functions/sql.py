@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,6 +45,14 @@ def map_literal(mapping: Mapping[Scalar, Scalar]) -> str:
     return f"map({literals(part for entry in mapping.items() for part in entry)})"
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """Add terms pairwise, so that the expression stays shallow however many there are."""
+    if len(terms) <= 2:
+        return f"({' + '.join(terms) or '0D'})"
+    middle = len(terms) // 2
+    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"
+
+
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array of any length that stays a single node of the plan."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, literals, quote
+from tabloom.functions.sql import literal, quote
 from tabloom.ml.scaling import Scalers, Scaling
 from tabloom.ml.vocabulary import Vocabulary, code_column
 from tabloom.operators.cleaning import fill_constant
 from tabloom.operators.ordering import number_rows
-from tabloom.operators.statistics import anova_f, cells, name_columns
+from tabloom.operators.statistics import cells, name_columns
 from tabloom.session import run_concurrently
 from tabloom.sources import files
 from tabloom.workspace import materialize
@@ -59,7 +59,7 @@ class Features(ABC):
         spark = self.vocabulary.table.sparkSession
         self.scalers.save(spark, f"{path}/scalers.json")
         self.vocabulary.save(f"{path}/vocabulary")
-        settings = {field.name: getattr(self, field.name) for field in fields(self)[len(fields(Features)) :]}
+        settings = {name: value for name, value in vars(self).items() if name not in ("scalers", "vocabulary")}
         files.write_document(spark, f"{path}/features.json", {"kind": type(self).__name__, "settings": settings})
 
     @staticmethod
@@ -100,13 +100,7 @@ class OneHotFeatures(Features):
         return len(self.scalers.outputs) + sum(column.size for column in self.vocabulary.columns.values())
 
     def transform(self, df: DataFrame) -> DataFrame:
-        if not self.fill_with_mode:
-            return super().transform(df)
-        filled = df.withColumn("_as_given", F.struct(*self.categories)).withColumns(
-            {name: F.expr(self._filled(name)) for name in self.categories}
-        )
-        restored = {name: F.col("_as_given")[name] for name in self.categories}
-        return super().transform(filled).withColumns(restored).drop("_as_given")
+        return self.scalers.transform(self.vocabulary.encode(df, self.fill_with_mode))
 
     def active_slots(self) -> Column:
         """For transformed rows, the category slots that are 1, ascending."""
@@ -116,15 +110,12 @@ class OneHotFeatures(Features):
     def active_names(self) -> Column:
         """For transformed rows, the names ``cat__<column>__<value>`` of the slots that are 1."""
         names = ", ".join(
-            f"nvl2({quote(code_column(name))}, concat({literal(f'cat__{name}__')}, {self._filled(name)}), '')"
+            f"nvl2({quote(code_column(name))},"
+            f" concat({literal(f'cat__{name}__')}, {self.vocabulary.value_sql(name, self.fill_with_mode)}), '')"
             for name in self.categories
         )
         return F.expr(f"array_remove(array({names}), '')")
 
-    def _filled(self, name: str) -> str:
-        default = self.vocabulary.columns[name].commonest if self.fill_with_mode else None
-        return f"coalesce({quote(name)}, {literal(default)})"
-
     def _assemble(self, encoded: DataFrame) -> DataFrame:
         sizes = [column.size for column in self.vocabulary.columns.values()]
         first_slots = accumulate(sizes, initial=len(self.scalers.outputs))
@@ -200,13 +191,3 @@ def scale_indicators(vocabulary: Vocabulary, train_rows: int) -> Vocabulary:
     deviation = f"sqrt(double(row_count) * ({train_rows}L - row_count)) / {train_rows}L"
     table = vocabulary.table.withColumn("code", F.expr(f"coalesce(try_divide(1D, {deviation}), 1D)"))
     return Vocabulary.of(table, list(vocabulary.columns))
-
-
-def select_k_best(df: DataFrame, columns: Sequence[str], label: str, k: int = 8) -> DataFrame:
-    """Rank features by ANOVA F, ties and undefined scores by position, and mark the best ``k``."""
-    scores = anova_f(df, columns, label).selectExpr(
-        "column_name AS feature", f"int(array_position(array({literals(columns)}), column_name)) AS position", "f_score"
-    )
-    # The window sees one row per feature.
-    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("f_score"), "position"))
-    return scores.limit(len(columns)).withColumn("rank", rank).withColumn("selected", F.col("rank") <= k)

@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, literals, quote
-from tabloom.ml.trees import Condition, Step, TreeEnsemble, sum_sql
+from tabloom.functions.sql import literal, literals, quote, sum_sql
+from tabloom.ml.trees import Condition, Step, TreeEnsemble
 from tabloom.operators.ordering import head
 from tabloom.sources.tables import small_frame
 

@@ -7,6 +7,7 @@ curvature of every model at once, and Newton's method then needs about a dozen s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -16,8 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal
-from tabloom.ml.trees import sum_sql
+from tabloom.functions.sql import literal, sum_sql
 from tabloom.sources import files
 from tabloom.workspace import cached
 
@@ -28,6 +28,8 @@ _MAX_SCANS = 100
 # A fit has converged once a full step would lower its summed loss by less than this.
 _LOSS_TOLERANCE = 1e-4
 _RELATIVE_TOLERANCE = 1e-13
+_DAMPING = 1e-6
+_RELATIVE_DAMPING = 1e-12
 _SUMS_PER_TASK = 16
 _CHUNK_ROWS = 1_024
 
@@ -61,10 +63,46 @@ class SoftmaxStage:
         )
 
 
-@dataclass(frozen=True)
 class SoftmaxFit:
-    stage: SoftmaxStage
-    held_out_hits: int
+    """Newton's method for one model, which is told the sums over the rows at the weights it proposes.
+
+    It minimises the summed log loss plus the squared weights over ``2 * c``, intercepts excepted.
+    """
+
+    def __init__(self, classes: int, width: int, c: float, held_out_fold: int) -> None:
+        self.held_out_fold = held_out_fold
+        self.held_out_hits = 0
+        self.converged = False
+        self._penalty = np.tile([*[1 / c] * width, 0.0], (classes, 1))
+        self._weights = self._step = np.zeros_like(self._penalty)
+        self._loss = math.inf
+
+    @property
+    def stage(self) -> SoftmaxStage:
+        return SoftmaxStage(self._weights.tolist())
+
+    @property
+    def proposal(self) -> np.ndarray:
+        return self._weights - self._step
+
+    def update(self, sums: np.ndarray) -> None:
+        """Take the proposal and aim further if it lowered the loss; otherwise try a shorter step."""
+        weights = self.proposal
+        (classes, slots), size = weights.shape, weights.size
+        (loss, hits), gradient, curvature = np.split(sums, [2, 2 + size])
+        loss += (self._penalty * weights**2).sum() / 2
+        tolerance = _LOSS_TOLERANCE + _RELATIVE_TOLERANCE * loss
+        if not loss <= self._loss + tolerance:
+            self._step = self._step / 4
+            return
+        gradient = gradient + (self._penalty * weights).ravel()
+        curvature = curvature.reshape(classes, classes, slots, slots).swapaxes(1, 2).reshape(size, size)
+        # Shifting all intercepts alike changes nothing, so a trace of damping keeps the system solvable.
+        damping = _DAMPING + _RELATIVE_DAMPING * curvature.diagonal()
+        step = np.linalg.solve(curvature + np.diag(self._penalty.ravel() + damping), gradient)
+        self._weights, self._loss, self._step = weights, loss, step.reshape(weights.shape)
+        self.held_out_hits = int(hits)
+        self.converged = gradient @ step / 2 <= tolerance
 
 
 def is_narrow(classes: int, width: int) -> bool:
@@ -72,83 +110,59 @@ def is_narrow(classes: int, width: int) -> bool:
 
 
 def fit_softmax(rows: DataFrame, classes: int, width: int, trials: Sequence[tuple[float, int]]) -> list[SoftmaxFit]:
-    """Fit one model per (``c``, fold to hold out) and count its right answers on that fold.
-
-    Each minimises the summed log loss plus the squared weights over ``2 * c``, intercepts excepted.
-    """
-    fold = F.col("fold") if "fold" in rows.columns else F.lit(0)
-    arrays = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("int"), fold.alias("fold"))
-    held_out = np.array([fold for _, fold in trials])
-    ridge = np.outer([1 / c for c, _ in trials], np.tile([*[1.0] * width, 0.0], classes))
-    # Shifting all intercepts alike changes nothing, so a trace of curvature keeps the system solvable.
-    penalty_curvature = (ridge + 1e-6)[:, :, None] * np.eye(ridge.shape[1])
-
-    best, step = np.zeros_like(ridge), np.zeros_like(ridge)
-    best_loss, best_hits = np.full(len(trials), np.inf), np.zeros(len(trials))
-    active = np.arange(len(trials))
+    """Fit one model per (``c``, fold to hold out) and count its right answers on that fold."""
+    fits = [SoftmaxFit(classes, width, c, fold) for c, fold in trials]
+    folds = F.col("fold") if "fold" in rows.columns else F.lit(0)
+    arrays = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("int"), folds.alias("fold"))
     with cached(arrays):
         for _ in range(_MAX_SCANS):
-            tried = best[active] - step[active]
-            loss, hits, gradient, curvature = _scan(arrays, tried.reshape(len(active), classes, -1), held_out[active])
-            loss += (ridge[active] * tried**2).sum(axis=1) / 2
-            gradient += ridge[active] * tried
-            newton = np.linalg.solve(curvature + penalty_curvature[active], gradient[:, :, None])[:, :, 0]
-
-            tolerance = _LOSS_TOLERANCE + _RELATIVE_TOLERANCE * loss
-            improved = loss <= best_loss[active] + tolerance
-            taken = active[improved]
-            best[taken], best_loss[taken], best_hits[taken] = tried[improved], loss[improved], hits[improved]
-            step[active] = np.where(improved[:, None], newton, step[active] / 4)
-            active = active[~improved | ((gradient * newton).sum(axis=1) / 2 > tolerance)]
-            if not active.size:
-                fitted = zip(best.reshape(len(trials), classes, -1), best_hits)
-                return [SoftmaxFit(SoftmaxStage(weights.tolist()), int(hits)) for weights, hits in fitted]
+            unfinished = [fit for fit in fits if not fit.converged]
+            if not unfinished:
+                return fits
+            for fit, sums in zip(unfinished, _scan(arrays, unfinished)):
+                fit.update(sums)
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_SCANS} scans")
 
 
-def _scan(arrays: DataFrame, weights: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each model's loss, held-out hits, gradient and curvature, summed over all rows."""
+def _scan(arrays: DataFrame, fits: Sequence[SoftmaxFit]) -> np.ndarray:
+    """One row per fit: the loss, held-out hits, gradient and curvature at its proposal, summed over all rows."""
+    weights = np.array([fit.proposal for fit in fits])
+    held_out = np.array([fit.held_out_fold for fit in fits])
     models, classes, slots = weights.shape
-    size = classes * slots
-
-    def chunk_sums(x: np.ndarray, label: np.ndarray, fold: np.ndarray) -> np.ndarray:
-        trains = (fold != held_out[:, None])[:, None, :]
-        is_label = label == np.arange(classes)[:, None]
+    sums_per_model = 2 + classes * slots + (classes * slots) ** 2
+
+    def chunk_sums(chunk: pa.RecordBatch) -> np.ndarray:
+        x = np.column_stack([chunk["x"].flatten().to_numpy().reshape(len(chunk), -1), np.ones(len(chunk))])
+        label = chunk["label"].to_numpy()
+        # From here on, axes are (model, class, row).
+        trains = chunk["fold"].to_numpy() != held_out[:, None, None]
+        targets = (label == np.arange(classes)[:, None]) & trains
         logits = weights @ x.T
         logits -= logits.max(axis=1, keepdims=True)
         odds = np.exp(logits)
         total = odds.sum(axis=1, keepdims=True)
-        p = odds / total * trains
-        loss = ((np.log(total) - logits) * (is_label & trains)).sum(axis=(1, 2))
+        probabilities = odds / total * trains
+
+        loss = ((np.log(total) - logits) * targets).sum(axis=(1, 2))
         hits = ((logits.argmax(axis=1) == label) & ~trains[:, 0]).sum(axis=1)
-        gradient = (p - (is_label & trains)) @ x
-        covariance = p[:, :, None] * (np.eye(classes)[:, :, None] - p[:, None])
+        gradient = (probabilities - targets) @ x
+        covariance = probabilities[:, :, None] * (np.eye(classes)[:, :, None] - probabilities[:, None])
         curvature = covariance.reshape(-1, len(x)) @ (x[:, :, None] * x[:, None]).reshape(len(x), -1)
         return np.column_stack([loss, hits, gradient.reshape(models, -1), curvature.reshape(models, -1)]).ravel()
 
-    def as_batch(sums: Iterator[np.ndarray]) -> pa.RecordBatch:
-        total = sum(sums, np.zeros(models * (2 + size + size * size)))
-        return pa.record_batch({"sums": [total.tobytes()]})
+    def add_up(parts: Iterator[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"sums": [sum(parts, np.zeros(models * sums_per_model)).tobytes()]})
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (batch.slice(start, _CHUNK_ROWS) for batch in batches for start in range(0, len(batch), _CHUNK_ROWS))
-        yield as_batch(
-            chunk_sums(
-                np.column_stack([chunk["x"].flatten().to_numpy().reshape(len(chunk), -1), np.ones(len(chunk))]),
-                chunk["label"].to_numpy(),
-                chunk["fold"].to_numpy(),
-            )
-            for chunk in chunks
-        )
+        yield add_up(map(chunk_sums, chunks))
 
     def sum_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
+        yield add_up(np.frombuffer(sums.as_buffer()) for batch in batches for sums in batch["sums"])
 
     # Partial sums are merged level by level, so that only a few are ever fetched.
     partial, partitions = arrays.mapInArrow(sum_rows, "sums binary"), arrays.rdd.getNumPartitions()
     while partitions > _SUMS_PER_TASK:
-        partitions = -(-partitions // _SUMS_PER_TASK)
+        partitions = math.ceil(partitions / _SUMS_PER_TASK)
         partial = partial.repartition(partitions, F.spark_partition_id()).mapInArrow(sum_sums, "sums binary")
-    sums = sum(np.frombuffer(row.sums) for row in partial.collect()).reshape(models, -1)
-    curvature = sums[:, 2 + size :].reshape(models, classes, classes, slots, slots).transpose(0, 1, 3, 2, 4)
-    return sums[:, 0], sums[:, 1], sums[:, 2 : 2 + size], curvature.reshape(models, size, size)
+    return sum(np.frombuffer(row.sums) for row in partial.collect()).reshape(models, sums_per_model)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, quote
+from tabloom.functions.sql import literal, quote, sum_sql
 
 # Models become part of the query plan, so their size is checked before they are fetched.
 MAX_NODES = 100_000
@@ -74,7 +74,8 @@ class TreeEnsemble:
             if node.feature is None:
                 return Node(node.row_count, node.leaf_value)
             children = (link(tree, 2 * number), link(tree, 2 * number + 1))
-            return Node(node.row_count, condition=Condition(node.feature, node.threshold, node.category), children=children)
+            condition = Condition(node.feature, node.threshold, node.category)
+            return Node(node.row_count, condition=condition, children=children)
 
         return cls(base_value, tuple(link(trees[number], 1) for number in sorted(trees)))
 
@@ -99,11 +100,3 @@ def load_ensembles(models: DataFrame) -> dict[str, TreeEnsemble]:
     if nodes > MAX_NODES:
         raise ValueError(f"The models hold {nodes} nodes; load at most {MAX_NODES} at a time")
     return {row.model_name: TreeEnsemble.from_nodes(row.base_value, row.nodes) for row in models.collect()}
-
-
-def sum_sql(terms: list[str]) -> str:
-    """Add terms pairwise, so that the expression stays shallow however many there are."""
-    if len(terms) <= 2:
-        return f"({' + '.join(terms) or '0D'})"
-    middle = len(terms) // 2
-    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})"

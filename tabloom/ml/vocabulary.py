@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import map_literal, quote
+from tabloom.functions.sql import literal, map_literal, quote
 from tabloom.operators.joins import join_lookup
 from tabloom.sources import files
 from tabloom.sources.tables import replace_table
@@ -28,6 +28,9 @@ class ColumnVocabulary:
     commonest: str | None = None
     codes: dict[str, float] | None = field(default_factory=dict)
 
+    def inline_code(self, value_sql: str) -> Column:
+        return F.expr(f"{map_literal(self.codes)}[{value_sql}]" if self.codes else "double(NULL)")
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -51,23 +54,31 @@ class Vocabulary:
         found = {name: ColumnVocabulary(*figures, codes.get(name)) for name, *figures in measured}
         return cls(table, {name: found.get(name, ColumnVocabulary()) for name in columns})
 
-    def encode(self, df: DataFrame) -> DataFrame:
-        """Add ``code__<column>`` for every column; null where the value is null or not in the vocabulary."""
-        inline = {name: column.codes for name, column in self.columns.items() if column.codes is not None}
-        df = df.withColumns(
-            {
-                code_column(name): F.expr(f"{map_literal(codes)}[{quote(name)}]" if codes else "double(NULL)")
-                for name, codes in inline.items()
-            }
-        )
+    def encode(self, df: DataFrame, fill_with_mode: bool = False) -> DataFrame:
+        """Add ``code__<column>`` for every column; null where the value is not in the vocabulary."""
+        inline = {
+            code_column(name): column.inline_code(self.value_sql(name, fill_with_mode))
+            for name, column in self.columns.items()
+            if column.codes is not None
+        }
+        df = df.withColumns(inline)
         # The largest vocabulary comes last: if it needs a shuffle, rows by then carry codes instead of text.
         for name, column in sorted(self.columns.items(), key=lambda entry: entry[1].size_bytes):
-            if name not in inline:
-                entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", name)
-                lookup = entries.select(quote(name), F.col("code").alias(code_column(name)))
-                df = join_lookup(df, lookup, [name], lookup_bytes=column.size_bytes, key_counts=entries)
+            if column.codes is None:
+                entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", "_value")
+                df = join_lookup(
+                    df.withColumn("_value", F.expr(self.value_sql(name, fill_with_mode))),
+                    entries.select("_value", F.col("code").alias(code_column(name))),
+                    ["_value"],
+                    lookup_bytes=column.size_bytes,
+                    key_counts=entries,
+                ).drop("_value")
         return df
 
+    def value_sql(self, name: str, fill_with_mode: bool) -> str:
+        """The value that is looked up for a column: its own or, where that is null, optionally the commonest."""
+        return f"coalesce({quote(name)}, {literal(self.columns[name].commonest)})" if fill_with_mode else quote(name)
+
     def save(self, path: str) -> None:
         replace_table(self.table, f"{path}/values")
         summary = {name: asdict(column) for name, column in self.columns.items()}

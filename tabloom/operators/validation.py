@@ -36,6 +36,7 @@ def validate(df: DataFrame, contract: Contract, by: Sequence[str] = ()) -> DataF
     """One row per group, ``feature`` and ``anomaly``, with the ``bad_rows`` and any unexpected ``bad_values``.
 
     Anomalies are missing_column, new_column, wrong_type, missing_values, unexpected_values and out_of_range.
+    Drop ``bad_values`` where a column may hold millions of unexpected values; Spark then never gathers them.
     """
     return validate_each(df, {"": contract}, by).drop("contract")
 

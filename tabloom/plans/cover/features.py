@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.ml.features import OneHotFeatures, scale_indicators, select_k_best
+from tabloom.ml.feature_selection import select_k_best
+from tabloom.ml.features import OneHotFeatures, scale_indicators
 from tabloom.ml.scaling import Scalers, Scaling
 from tabloom.ml.vocabulary import code_column
 from tabloom.operators.contracts import SERVING, Contract, Feature, infer_contract
@@ -16,7 +17,7 @@ from tabloom.schemas import PLOT_CATEGORIES, PLOT_NUMBERS, TABLES
 from tabloom.session import run_concurrently
 from tabloom.sources.csv import scan_csv, sink_csv
 from tabloom.sources.tables import read_table, replace_table
-from tabloom.workspace import materialize, output_folder
+from tabloom.workspace import output_folder
 
 LABEL = "cover_type"
 # The lowest and highest value that each curated feature may take.
@@ -51,7 +52,7 @@ def cover_select_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Rank the numeric features by how well they separate cover types, and export the best eight."""
     out = output_folder(spark, out_dir)
     plots = read_table(spark, data_dir, "forest_cover")
-    ranking = materialize(select_k_best(plots, PLOT_NUMBERS, LABEL))
+    ranking = select_k_best(plots, PLOT_NUMBERS, LABEL)
     selected = {row.feature for row in ranking.filter("selected").collect()}
     sink_csv(plots.select(*(name for name in PLOT_NUMBERS if name in selected), LABEL), f"{out}/selected_plots")
     return ranking

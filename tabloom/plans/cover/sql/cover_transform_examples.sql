@@ -11,9 +11,11 @@ WITH cells AS (
               (x - min(seen) OVER own) / coalesce(nullif(max(seen) OVER own - min(seen) OVER own, 0), 1)) AS value
     FROM cells
     WINDOW own AS (PARTITION BY feature)
+), wide AS (
+    PIVOT scaled ON name IN (
+        'elevation_scaled_0_1', 'slope_scaled_0_1', 'horizontal_distance_to_hydrology_scaled_0_1',
+        'vertical_distance_to_hydrology_scaled_minmax', 'horizontal_distance_to_roadways_scaled_minmax',
+        'hillshade_9am_scaled_minmax', 'hillshade_noon_scaled_zscore', 'horizontal_distance_to_fire_points_scaled_zscore'
+    ) USING max(value) GROUP BY id, split, cover_type
 )
-PIVOT scaled ON name IN (
-    'elevation_scaled_0_1', 'slope_scaled_0_1', 'horizontal_distance_to_hydrology_scaled_0_1',
-    'vertical_distance_to_hydrology_scaled_minmax', 'horizontal_distance_to_roadways_scaled_minmax',
-    'hillshade_9am_scaled_minmax', 'hillshade_noon_scaled_zscore', 'horizontal_distance_to_fire_points_scaled_zscore'
-) USING max(value) GROUP BY id, split, cover_type
+SELECT * EXCLUDE (cover_type), cover_type FROM wide

@@ -72,7 +72,7 @@ def diabetes_compare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def diabetes_infer_contract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Infer each column's type, presence and allowed values from the training encounters, and store them."""
-    path = f"{output_folder(spark, out_dir)}/contracts/encounters.json"
+    path = f"{output_folder(spark, out_dir)}/encounter_contract.json"
     infer_contract(only(read_cohorts(spark, data_dir), "train")).save(spark, path)
     return Contract.load(spark, path).to_frame(spark).select("feature", "feature_type", "required", "domain")
 
@@ -84,7 +84,7 @@ def diabetes_validate_eval(spark: SparkSession, data_dir: str, out_dir: str | No
     cohorts = read_cohorts(spark, data_dir)
     inferred = infer_contract(only(cohorts, "train"))
     curated = curate_for_evaluation(inferred)
-    curated.save(spark, f"{out}/contracts/encounters_curated.json")
+    curated.save(spark, f"{out}/encounter_contract_curated.json")
     anomalies = validate_each(only(cohorts, "eval"), {"inferred": inferred, "curated": curated})
     return replace_table(anomalies, f"{out}/encounter_anomalies")
 
@@ -95,7 +95,7 @@ def diabetes_validate_serving(spark: SparkSession, data_dir: str, out_dir: str |
     out = output_folder(spark, out_dir)
     cohorts = read_cohorts(spark, data_dir)
     contract = curate_for_serving(infer_contract(only(cohorts, "train")))
-    contract.save(spark, f"{out}/contracts/encounters_serving.json")
+    contract.save(spark, f"{out}/encounter_contract_serving.json")
     serving = only(cohorts, "serving").drop(COHORT_LABEL)
     return validate_environments(serving, contract, TRAINING, SERVING).drop("bad_values")
 

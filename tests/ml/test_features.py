@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.ml import vocabulary
+from tabloom.ml.feature_selection import select_k_best
 from tabloom.ml.features import Features, OneHotFeatures, TargetMeanFeatures
 from tabloom.ml.scaling import Scalers, Scaling
 from tabloom.operators import joins
@@ -55,3 +56,10 @@ def test_rare_and_unseen_values_take_the_overall_mean(spark, frame, out):
     served = frame("id int, c string", enumerate(["low", "high", "rare", "unseen", None]))
     means = [vector[0] for vector in vectors(Features.load(spark, out), served)]
     assert means == pytest.approx([5 / 3, 25 / 3, 5, 5, 5])
+
+
+def test_selection_ignores_shifting_and_ranks_constants_last(frame):
+    rows = frame("y boolean, flat int, x int, moved double", [(x > 3, 1, x, 1024 + 2.0 * x) for x in range(1, 7)])
+    ranking = select_k_best(rows, ["flat", "x", "moved"], "y", k=2)
+    assert column(ranking, "f_score", "position") == [None, pytest.approx(13.5), pytest.approx(13.5)]
+    assert column(ranking.filter("selected"), "feature", "rank") == ["x", "moved"]

@@ -51,12 +51,6 @@ def test_shares_leave_out_nulls(frame):
     assert {(row["column_name"], row["value"]): row["share"] for row in rows_of(shares)} == expected
 
 
-def test_anova_is_unchanged_by_shifting_and_null_for_constants(frame):
-    rows = frame("y boolean, x int, moved double, flat int", [(x > 3, x, 1e6 + 3 * x, 1) for x in range(1, 7)])
-    scores = dict(statistics.anova_f(rows, ["x", "moved", "flat"], "y").collect())
-    assert scores == {"x": pytest.approx(13.5), "moved": pytest.approx(13.5), "flat": None}
-
-
 def test_profiles_of_empty_columns_and_categorical_numbers(frame):
     rows = frame("x int, word string, code int", [(None, None, 10), (None, None, 10), (None, None, 2)])
     profiles = by_key(profiling.profile(rows, categorical=["code"]), "feature")

@@ -1,16 +1,38 @@
 """Every job whose result SQL can state is compared with that statement."""
 
 from importlib.resources import files
+from itertools import cycle
 
 import pytest
 
 from tabloom.plans.expected import expected_sql
 from tabloom.plans.jobs import all_jobs
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, land, plan_of, run_sql, table_rows
 
 SUBJECTS = {name: job.__module__.split(".")[-2] for name, job in all_jobs().items()}
 STATED = [name for name in SUBJECTS if files("tabloom.plans").joinpath(SUBJECTS[name], "sql", f"{name}.sql").is_file()]
 
+# Made-up text that tends to break quoting, CSV files and code-point ordering.
+AWKWARD_TEXT = ["😀", "ﬀ", "it's", "a\\b", "${x}", "`", "", " ", "a\r\nb", '"', "{0}", "e\u0301", "é"]
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(small_dir, tmp_path_factory):
+    """The smallest tables with awkward text, negative ids, and columns that are constant or wholly null."""
+    folder = tmp_path_factory.mktemp("awkward")
+    changes = {
+        "houses": (["status", "street", "state"], {"bed": 2}),
+        "encounters": (["gender", "diag_1"], {"weight": None, "num_procedures": None}),
+        "forest_cover": (["soil_type"], {"aspect": 5, "hillshade_noon": 7, "wilderness_area": "one"}),
+        "penguins": (["island"], {"sex": None, "culmen_depth_mm": "17"}),
+    }
+    for table, (text_columns, constants) in changes.items():
+        rows = [row | constants | {"id": 50 - row["id"]} for row in table_rows(small_dir, table)]
+        for row, text in zip(rows[::5], cycle(AWKWARD_TEXT)):
+            row.update(dict.fromkeys(text_columns, text))
+        land(folder, table, rows)
+    return str(folder)
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_returns_what_its_sql_states(spark, data_dir, name):
@@ -20,3 +42,21 @@ def test_job_returns_what_its_sql_states(spark, data_dir, name):
     assert_same_rows(result, expected)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan_of(result)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "house_encode_features",
+        "house_drift_by_state",
+        "diabetes_clean",
+        "diabetes_validate_eval",
+        "diabetes_skew_drift",
+        "cover_select_features",
+        "cover_scale_uncentred",
+        "penguin_prepare_features",
+        "penguin_knn_classify",
+    ],
+)
+def test_job_copes_with_awkward_tables(spark, awkward_dir, name):
+    assert_same_rows(all_jobs()[name](spark, awkward_dir), run_sql(awkward_dir, expected_sql(SUBJECTS[name], name)))
