@@ -129,6 +129,10 @@ def _scan(arrays: DataFrame, fits: Sequence[SoftmaxFit]) -> np.ndarray:
     weights = np.array([fit.proposal for fit in fits])
     held_out = np.array([fit.held_out_fold for fit in fits])
     models, classes, slots = weights.shape
+    # Curvature is symmetric, so each product of two slots is worked out once and then put in both places.
+    left, right = np.triu_indices(slots)
+    pair_of = np.zeros((slots, slots), dtype=int)
+    pair_of[left, right] = pair_of[right, left] = np.arange(len(left))
     sums_per_model = 2 + classes * slots + (classes * slots) ** 2
 
     def chunk_sums(chunk: pa.RecordBatch) -> np.ndarray:
@@ -147,7 +151,7 @@ def _scan(arrays: DataFrame, fits: Sequence[SoftmaxFit]) -> np.ndarray:
         hits = ((logits.argmax(axis=1) == label) & ~trains[:, 0]).sum(axis=1)
         gradient = (probabilities - targets) @ x
         covariance = probabilities[:, :, None] * (np.eye(classes)[:, :, None] - probabilities[:, None])
-        curvature = covariance.reshape(-1, len(x)) @ (x[:, :, None] * x[:, None]).reshape(len(x), -1)
+        curvature = (covariance.reshape(-1, len(x)) @ (x[:, left] * x[:, right])).take(pair_of, axis=1)
         return np.column_stack([loss, hits, gradient.reshape(models, -1), curvature.reshape(models, -1)]).ravel()
 
     def add_up(parts: Iterator[np.ndarray]) -> pa.RecordBatch:

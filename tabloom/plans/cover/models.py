@@ -120,9 +120,10 @@ def cover_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     split = train_test_split(read_table(spark, data_dir, "forest_cover").select("id", *PLOT_NUMBERS, LABEL), "id")
     features = OneHotFeatures.fit(split.train, dict.fromkeys(PLOT_NUMBERS, Scaling.MIN_MAX), categories=())
     model = NeighbourClassifier.fit(split.train, features, "id", LABEL, reach=NEIGHBOUR_REACH)
+    by_distance = "sort_array(transform(neighbours, one -> struct(one.distance, one.id)))"
     return (
         model.predict_with_neighbours(split.test)
-        .selectExpr("id", f"{LABEL} AS actual", "prediction", "posexplode_outer(neighbours) AS (place, neighbour)")
+        .selectExpr("id", f"{LABEL} AS actual", "prediction", f"posexplode({by_distance}) AS (place, neighbour)")
         .selectExpr(
             "id", "place + 1 AS rank", "neighbour.id AS neighbour_id", "neighbour.distance", "actual", "prediction"
         )

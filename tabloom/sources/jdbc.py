@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from urllib.parse import urlparse
@@ -12,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.schemas import ddl
+from tabloom.session import run_concurrently
 
 # The address and credentials come from the session: <prefix>url, <prefix>user and <prefix>password.
 SETTINGS_PREFIX = "spark.tabloom.jdbc."
@@ -26,18 +28,26 @@ class Database:
     insert_batch_rows: int = 10_000
 
     def replace_table(self, df: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
-        """Recreate a table with the declared types and load it over parallel connections.
+        """Recreate a table with the declared types and load rows with a unique key over parallel connections.
 
-        Each partition is one transaction. A task that commits and is then retried would load its rows
-        twice, so the row count is verified.
+        Each partition is one transaction, but a task that is lost just after its commit is run again. The
+        row count reveals that, and the database then removes the second copies.
         """
-        df.write.options(
-            createTableColumnTypes=ddl(column_types), batchsize=self.insert_batch_rows, numPartitions=self.connections
-        ).jdbc(self.url, table, "overwrite", dict(self.properties))
-        sent = df.count()
-        stored = self.scan_query(df.sparkSession, f"SELECT COUNT(*) AS row_total FROM {table}").first()[0]
-        if stored != sent:
-            raise RuntimeError(f"{table} holds {stored} rows after loading {sent}; load it again")
+        spark = df.sparkSession
+        sent, _ = run_concurrently(spark, df.count, lambda: self._load(df, table, column_types))
+        if self._count(spark, table) == sent:
+            return
+        scratch = f"{table}_{uuid.uuid4().hex[:8]}"
+        self._load(df.limit(0), scratch, column_types)
+        self._transact(
+            spark,
+            f"INSERT INTO {scratch} SELECT DISTINCT * FROM {table}",
+            f"DELETE FROM {table}",
+            f"INSERT INTO {table} SELECT * FROM {scratch}",
+            f"DROP TABLE {scratch}",
+        )
+        if (stored := self._count(spark, table)) != sent:
+            raise RuntimeError(f"{table} holds {stored} rows after loading {sent}")
 
     def scan_table(
         self, spark: SparkSession, table: str, key: str | None = None, boundaries: Sequence[int] = ()
@@ -58,6 +68,28 @@ class Database:
         """Read the result of a query that the database runs itself."""
         return spark.read.format("jdbc").options(url=self.url, query=query, **self._read_properties).load()
 
+    def _load(self, df: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
+        df.write.options(
+            createTableColumnTypes=ddl(column_types), batchsize=self.insert_batch_rows, numPartitions=self.connections
+        ).jdbc(self.url, table, "overwrite", dict(self.properties))
+
+    def _count(self, spark: SparkSession, table: str) -> int:
+        return self.scan_query(spark, f"SELECT COUNT(*) AS row_total FROM {table}").first()[0]
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except Py4JJavaError:
+                connection.rollback()
+                raise
+            connection.commit()
+
     @property
     def _read_properties(self) -> dict[str, str]:
         return {"fetchsize": str(self.insert_batch_rows), **self.properties}

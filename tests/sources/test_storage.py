@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tabloom.plans.reset import MAIN_ZONE, RAW_ZONE, reset_before_reload
+from tabloom.session import scoped_settings
 from tabloom.sources import loads
 from tabloom.sources.csv import scan_csv, sink_csv
-from tabloom.sources.jdbc import open_database
+from tabloom.sources.jdbc import Database, open_database
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import replace_table, require_rows
 from tabloom.sources.zones import Zones
@@ -95,6 +96,22 @@ def test_database_round_trip_with_uneven_ids(spark, frame, out):
         assert_same_rows(database.scan_table(spark, "words"), rows)
 
 
+def test_rows_that_a_retried_task_loaded_twice_are_stored_once(spark, frame, out, monkeypatch):
+    rows, load = frame(SCHEMA, [(1, "a"), (2, "a"), (3, "a ")]), Database._load
+    monkeypatch.setattr(Database, "_load", lambda self, df, *rest: load(self, df.union(df.filter("id > 1")), *rest))
+    with open_database(spark, out) as database:
+        database.replace_table(rows, "words", {"id": "bigint", "word": "varchar(20)"})
+        assert_same_rows(database.scan_table(spark, "words"), rows)
+
+
+def test_the_database_address_comes_from_the_session(spark, out):
+    # An address and a user made up for the test; nothing connects to them.
+    settings = {"spark.tabloom.jdbc.url": "jdbc:example:plots", "spark.tabloom.jdbc.user": "nobody"}
+    with scoped_settings(spark, settings), open_database(spark, out) as database:
+        assert (database.url, database.properties) == ("jdbc:example:plots", {"user": "nobody"})
+        assert "nobody" not in repr(database)
+
+
 def test_a_reset_touches_only_what_it_names(spark, frame, tmp_path):
     rows = frame(SCHEMA, [(1, "a"), (1, "a")])
     zones, foreign = Zones(spark, str(tmp_path / "ours")), Zones(spark, str(tmp_path / "theirs"))
