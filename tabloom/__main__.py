@@ -6,11 +6,27 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date, datetime
 
-from tabloom.plans.jobs import all_jobs
+from tabloom.plans.jobs import Job, all_jobs
 from tabloom.session import build_session
 from tabloom.sources.tables import replace_table
 
+_PARSERS = {int: int, str: str, str | None: str, date | None: date.fromisoformat, datetime: datetime.fromisoformat}
+
+
+def parse_option(job: Job, assignment: str) -> tuple[str, object]:
+    """Read ``name=value`` as one of a job's optional arguments, by that argument's declared type."""
+    settable = {
+        name: _PARSERS[parameter.annotation]
+        for name, parameter in inspect.signature(job, eval_str=True).parameters.items()
+        if parameter.default is not parameter.empty and parameter.annotation in _PARSERS and name != "out_dir"
+    }
+    name, _, text = assignment.partition("=")
+    if name not in settable:
+        raise ValueError(f"{job.__name__} has no option {name}; it has: {', '.join(settable) or 'none'}")
+    return name, settable[name](text)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = all_jobs()
@@ -22,18 +38,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("input", metavar="INPUT", help="the folder of input tables, or the CSV path of a load job")
     parser.add_argument("--out", metavar="FOLDER", help="where tables, models and stream positions are kept")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="result rows to print (default: 20)")
+    parser.add_argument(
+        "--set", metavar="NAME=VALUE", action="append", default=[], help="a job's own option, such as night=2025-03-15"
+    )
     parser.add_argument("--master", help="the Spark master, when not started by spark-submit")
     options = parser.parse_args(arguments)
+    job = jobs[options.job]
+    try:
+        own_options = dict(parse_option(job, assignment) for assignment in options.set)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabloom").setLevel(logging.INFO)
-    spark, job = build_session(options.master), jobs[options.job]
+    spark = build_session(options.master)
     if "out_dir" in inspect.signature(job).parameters:
-        result = job(spark, options.input, out_dir=options.out)
-    elif options.out:
-        result = replace_table(job(spark, options.input), f"{options.out}/{options.job}")
+        result = job(spark, options.input, out_dir=options.out, **own_options)
     else:
-        result = job(spark, options.input)
+        result = job(spark, options.input, **own_options)
+        if options.out:
+            result = replace_table(result, f"{options.out}/{options.job}")
     if options.show:
         result.show(options.show, truncate=40)
 

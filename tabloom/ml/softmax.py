@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, sum_sql
 from tabloom.sources import files
-from tabloom.workspace import cached
 
 # The sums of one model grow with the square of its weights. Wider problems are left to MLlib.
 MAX_WEIGHTS = 160
@@ -114,13 +113,12 @@ def fit_softmax(rows: DataFrame, classes: int, width: int, trials: Sequence[tupl
     fits = [SoftmaxFit(classes, width, c, fold) for c, fold in trials]
     folds = F.col("fold") if "fold" in rows.columns else F.lit(0)
     arrays = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("int"), folds.alias("fold"))
-    with cached(arrays):
-        for _ in range(_MAX_SCANS):
-            unfinished = [fit for fit in fits if not fit.converged]
-            if not unfinished:
-                return fits
-            for fit, sums in zip(unfinished, _scan(arrays, unfinished)):
-                fit.update(sums)
+    for _ in range(_MAX_SCANS):
+        unfinished = [fit for fit in fits if not fit.converged]
+        if not unfinished:
+            return fits
+        for fit, sums in zip(unfinished, _scan(arrays, unfinished)):
+            fit.update(sums)
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_SCANS} scans")
 
 

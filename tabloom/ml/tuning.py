@@ -1,4 +1,4 @@
-"""Choosing a learner by cross-validation or on a validation set."""
+"""Choosing a learner by cross-validation."""
 
 from __future__ import annotations
 
@@ -8,18 +8,15 @@ from itertools import product
 from statistics import fmean
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tabloom.functions.sql import Scalar, quote
+from tabloom.functions.sql import quote
 from tabloom.ml.forests import subforest_accuracies
 from tabloom.ml.learners import Learner, forest_classifier, logistic_regression
-from tabloom.ml.models import Model, predict_each
+from tabloom.ml.models import Model
 from tabloom.ml.softmax import ALL_FOLDS, fit_softmax, is_narrow
 from tabloom.ml.training import Fold, TrainingSet
-from tabloom.operators.evaluation import classification_metrics
 from tabloom.session import map_concurrently
-from tabloom.sources.tables import union_all
 
 Name = TypeVar("Name")
 
@@ -94,29 +91,3 @@ def _average(fold_accuracies: Sequence[Sequence[float]]) -> tuple[list[float], i
     """Each setting's mean accuracy over the folds, and the position of the highest."""
     scores = [fmean(accuracies) for accuracies in zip(*fold_accuracies)]
     return scores, first_best(dict(enumerate(scores)))
-
-
-def score_holdout(holdout: DataFrame, models: Mapping[Scalar, Model], key: str, label: str) -> DataFrame:
-    """One row per ``model`` and held-out row, with ``actual`` and ``prediction``.
-
-    Models that share their features share the encoding of the rows too.
-    """
-    labelled = holdout.withColumn("actual", F.col(label))
-    feature_sets = {id(model.features): model.features for model in models.values()}
-    scored = (
-        predict_each(
-            features.vectorize(labelled),
-            {name: model for name, model in models.items() if model.features is features},
-            [key, "actual"],
-        )
-        for features in feature_sets.values()
-    )
-    return union_all(scored).select("model", key, "actual", "prediction")
-
-
-def metrics_by_model(scored: DataFrame) -> dict[Scalar, Row]:
-    """The classification metrics of each model in :func:`score_holdout`."""
-    metrics = {row.model: row for row in classification_metrics(scored, ["model"]).collect()}
-    if not metrics:
-        raise ValueError("No held-out rows to compare the models on")
-    return metrics

@@ -11,12 +11,13 @@ from tabloom.functions.hashing import DEFAULT_SEED
 from tabloom.functions.sql import literal, map_literal
 from tabloom.ml.features import Features, OneHotFeatures, TargetMeanFeatures
 from tabloom.ml.forests import to_ensemble
+from tabloom.ml.holdout import score_holdout
 from tabloom.ml.learners import Learner, boosted_regressor, forest_regressor, tree_regressor
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.shapley import feature_importance
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import regression_set
-from tabloom.ml.tuning import first_best, score_holdout
+from tabloom.ml.tuning import first_best
 from tabloom.operators.evaluation import regression_metrics
 from tabloom.operators.splits import train_test_split
 from tabloom.plans.houses.listings import read_clean_listings
@@ -25,7 +26,7 @@ from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS, ddl
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import small_frame
-from tabloom.workspace import materialize, output_folder
+from tabloom.workspace import output_folder
 
 EXPERIMENT = "house_prices"
 FOREST_EXPERIMENT = "house_price_forest"
@@ -56,7 +57,7 @@ def train_and_promote(listings: DataFrame, store: ModelStore, round_id: int | No
     features = TargetMeanFeatures.fit(split.train, _UNSCALED, LISTING_CATEGORIES, F.col("price"))
     with regression_set(split.train, features, "id", "price", split.train_rows) as training:
         models = training.fit_all(CANDIDATES)
-    scored = materialize(score_holdout(split.test, models, "id", "price"))
+    scored = score_holdout(split.test, models, "id", "price")
     rmse = {row.model: row.rmse for row in regression_metrics(scored, ["model"]).collect()}
     winner = first_best({name: -rmse[name] for name in CANDIDATES})
     runs = [Run(name, CANDIDATES[name].params, {"rmse": rmse[name]}, model) for name, model in models.items()]
@@ -120,7 +121,7 @@ def house_forest_regress(
     features = TargetMeanFeatures.fit(split.train, _UNSCALED, (), F.col("price"))
     with regression_set(split.train, features, "id", "price", split.train_rows) as training:
         model = training.fit(forest)
-    scored = materialize(score_holdout(split.test, {"forest": model}, "id", "price"))
+    scored = score_holdout(split.test, {"forest": model}, "id", "price")
     quality = regression_metrics(scored).first()
     run = Run("forest", forest.params, {"r2": quality.r2, "rmse": quality.rmse}, model)
     ModelStore(spark, out).record(FOREST_EXPERIMENT, [run])

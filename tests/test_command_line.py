@@ -12,9 +12,15 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_report_is_stored_under_its_name(spark, small_dir, out, capsys):
-    main(["latest_runs", small_dir, "--out", out, "--show", "1"])
+    main(["latest_runs", small_dir, "--out", out, "--show", "1", "--set", "rows=3"])
     assert "position" in capsys.readouterr().out
-    assert not spark.read.parquet(f"{out}/latest_runs").isEmpty()
+    assert spark.read.parquet(f"{out}/latest_runs").count() == 3
+
+
+def test_an_unknown_option_is_refused_with_the_known_ones(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["house_nightly_run", small_dir, "--set", "day=2025-03-15"])
+    assert "it has: night" in capsys.readouterr().err
 
 
 def test_a_storing_job_uses_the_output_folder(spark, small_dir, out):
