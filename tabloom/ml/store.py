@@ -81,7 +81,7 @@ class ModelStore:
         return run
 
     def load_production(self, experiment: str) -> Predictor:
-        return load_model(self.spark, self.production_run(experiment).location)
+        return self._load(self.production_run(experiment).location)
 
     def load(self, experiment: str, names: Sequence[str]) -> dict[str, Predictor]:
         """Load models by name: each one's highest production version or, without one, its newest."""
@@ -91,7 +91,7 @@ class ModelStore:
         served = dict(chosen.select("model_name", "location").collect())
         if unknown := sorted(set(names) - set(served)):
             raise LookupError(f"{experiment} has no model named {', '.join(unknown)}")
-        return dict(zip(names, map_concurrently(self.spark, lambda name: load_model(self.spark, served[name]), names)))
+        return dict(zip(names, map_concurrently(self.spark, self._load, (served[name] for name in names))))
 
     def _new_entries(self, experiment: str, runs: Sequence[Run], round_id: int | None) -> list[dict]:
         """Save the runs' models, and number the runs and versions after those already stored."""
@@ -123,10 +123,13 @@ class ModelStore:
     def _save(self, experiment: str, run: Run) -> str | None:
         if run.model is None:
             return None
-        location = f"{self.root}/models/{experiment}/{run.model_name}/{uuid.uuid4().hex}"
-        run.model.save(location)
+        location = f"models/{experiment}/{run.model_name}/{uuid.uuid4().hex}"
+        run.model.save(f"{self.root}/{location}")
         return location
 
+    def _load(self, location: str) -> Predictor:
+        return load_model(self.spark, f"{self.root}/{location}")
+
 
 def load_model(spark: SparkSession, path: str) -> Predictor:
     """Load any saved model with its fitted features."""

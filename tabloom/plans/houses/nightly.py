@@ -45,7 +45,7 @@ class ListingsNight:
         self.clean_path = f"{self.zones.folder(CLEAN_ZONE)}/clean_listings"
         self.gate = RetrainGate(spark, f"{out_dir}/snapshots", f"{self.zones.folder(LOG_ZONE)}/decisions", policy)
         self.promotions = LoadedTable(spark, f"{self.zones.folder(LOG_ZONE)}/promotions", PROMOTION_COLUMNS)
-        self.store = ModelStore(spark, f"{out_dir}/model_store")
+        self.store = ModelStore(spark, out_dir)
 
     def run(self) -> DataFrame:
         for stage in (self.reset, self.ingest, self.clean, self.decide, self.train):

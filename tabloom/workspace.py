@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.session import is_single_machine
+from tabloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """The caller's output folder or, without one, a fresh folder in shared storage."""
     if out_dir:
-        return out_dir.rstrip("/")
+        return files.absolute(spark, out_dir)
     return f"{shared_folder(spark)}/tabloom-{uuid.uuid4().hex[:12]}"
 
 

@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from tabloom.ml.store import ModelStore
 from tabloom.plans.houses import nightly, retraining
 from tabloom.plans.houses.drift import DRIFT_COLUMNS
 from tabloom.plans.houses.nightly import ListingsNight
@@ -111,7 +112,7 @@ def test_a_night_stopped_after_every_stage_does_nothing_twice(spark, small_dir,
     assert summary.teacher_percent == pytest.approx(100 * origins.count("teacher") / len(origins))
     assert summary.promoted_model in ("boosted", "tree") and summary.rmse > 0
     assert night.raw.read().select("id").distinct().count() == len(raw)
-    assert column(night.store.runs(EXPERIMENT), "version", "run_id") == [1, 1]
+    assert column(ModelStore(spark, out).runs(EXPERIMENT), "version", "run_id") == [1, 1]
     assert (night.gate.log.read().count(), night.promotions.read().count()) == (1, 1)
 
     monkeypatch.undo()
