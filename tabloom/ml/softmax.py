@@ -24,9 +24,8 @@ from tabloom.sources import files
 MAX_WEIGHTS = 160
 ALL_FOLDS = -1
 _MAX_SCANS = 100
-# A fit has converged once a full step would lower its summed loss by less than this.
-_LOSS_TOLERANCE = 1e-4
-_RELATIVE_TOLERANCE = 1e-13
+# A step that would lower the summed loss by less than this is never worth a scan.
+_NEGLIGIBLE_LOSS = 1e-4
 _DAMPING = 1e-6
 _RELATIVE_DAMPING = 1e-12
 _SUMS_PER_TASK = 16
@@ -65,10 +64,12 @@ class SoftmaxStage:
 class SoftmaxFit:
     """Newton's method for one model, which is told the sums over the rows at the weights it proposes.
 
-    It minimises the summed log loss plus the squared weights over ``2 * c``, intercepts excepted.
+    It minimises the summed log loss plus the squared weights over ``2 * c``, intercepts excepted, and has
+    converged once a further step would gain less than the share ``tolerance`` of that.
     """
 
-    def __init__(self, classes: int, width: int, c: float, held_out_fold: int) -> None:
+    def __init__(self, classes: int, width: int, c: float, held_out_fold: int, tolerance: float) -> None:
+        self.tolerance = tolerance
         self.held_out_fold = held_out_fold
         self.held_out_hits = 0
         self.converged = False
@@ -90,7 +91,7 @@ class SoftmaxFit:
         (classes, slots), size = weights.shape, weights.size
         (loss, hits), gradient, curvature = np.split(sums, [2, 2 + size])
         loss += (self._penalty * weights**2).sum() / 2
-        tolerance = _LOSS_TOLERANCE + _RELATIVE_TOLERANCE * loss
+        tolerance = _NEGLIGIBLE_LOSS + self.tolerance * loss
         if not loss <= self._loss + tolerance:
             self._step = self._step / 4
             return
@@ -108,9 +109,11 @@ def is_narrow(classes: int, width: int) -> bool:
     return classes > 1 and classes * (width + 1) <= MAX_WEIGHTS
 
 
-def fit_softmax(rows: DataFrame, classes: int, width: int, trials: Sequence[tuple[float, int]]) -> list[SoftmaxFit]:
+def fit_softmax(
+    rows: DataFrame, classes: int, width: int, trials: Sequence[tuple[float, int]], tolerance: float = 1e-13
+) -> list[SoftmaxFit]:
     """Fit one model per (``c``, fold to hold out) and count its right answers on that fold."""
-    fits = [SoftmaxFit(classes, width, c, fold) for c, fold in trials]
+    fits = [SoftmaxFit(classes, width, c, fold, tolerance) for c, fold in trials]
     folds = F.col("fold") if "fold" in rows.columns else F.lit(0)
     arrays = rows.select(vector_to_array("features").alias("x"), F.col("label").cast("int"), folds.alias("fold"))
     for _ in range(_MAX_SCANS):

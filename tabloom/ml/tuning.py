@@ -22,6 +22,8 @@ Name = TypeVar("Name")
 
 # Ten penalties, evenly spaced on a log scale from 1e-4 to 1e4.
 PENALTY_GRID = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
+# Accuracy settles long before the last digits of the loss do.
+SEARCH_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,8 @@ def logistic_regression_cv(training: TrainingSet, penalties: Sequence[float] = P
         return grid_search_cv(training, [logistic_regression(c) for c in penalties])
     folds = training.folds()
     trials = list(product(penalties, [ALL_FOLDS, *(fold.number for fold in folds)]))
-    fits = dict(zip(trials, fit_softmax(training.rows, len(training.classes), training.features.width, trials)))
+    fitted = fit_softmax(training.rows, len(training.classes), training.features.width, trials, SEARCH_TOLERANCE)
+    fits = dict(zip(trials, fitted))
     scores, best = _average([[fits[c, fold.number].held_out_hits / fold.size for c in penalties] for fold in folds])
     return Search(scores, best, Model(training.features, [fits[penalties[best], ALL_FOLDS].stage], training.classes))
 

@@ -36,7 +36,7 @@ def test_long_strings_do_not_exhaust_the_stack(spark):
     assert parsed(spark, [json.dumps({"note": note, "n": 1})]) == [{"note": note, "n": "1"}]
 
 
-@settings(max_examples=20, deadline=None, database=None)
+@settings(max_examples=20, deadline=None, derandomize=True)
 @given(st.dictionaries(st.text(), st.none() | st.text() | st.integers() | st.floats(allow_nan=False), max_size=4))
 def test_every_cut_of_a_body_agrees_with_python(spark, fields):
     body = json.dumps(fields)

@@ -75,7 +75,7 @@ def test_key_hash_changes_with_the_seed(apply):
     assert apply(lambda _: key_hash("x", 1), [7], "bigint") != apply(lambda _: key_hash("x", 2), [7], "bigint")
 
 
-@settings(max_examples=25, deadline=None, database=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(st.text() | st.floats(allow_nan=False) | st.integers(-(2**63), 2**63 - 1), min_size=1))
 def test_literals_parse_back_unchanged(spark, values):
     values = [*values, "it's \\ ${env:HOME} \\u0041 %_"]

@@ -18,8 +18,8 @@ SCHEMA = "id bigint, word string"
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, frame, out):
-    words = [" a ", "a,b", 'say "hi"', '"', "back\\", '\\"', "x\ny", "x\r\ny", "x\r", "#1", "ñ２", "NULL", " ", None]
-    rows = frame(SCHEMA, enumerate(words))
+    words = [" a ", "a,b", 'say "hi"', '"', "back\\", '\\"', "x\ny", "x\r\ny", "x\r", "#1", "ñ２", "NULL", " ", ",\0"]
+    rows = frame(SCHEMA, enumerate([*words, None]))
     sink_csv(rows, out)
     assert_same_rows(scan_csv(spark, out, COLUMNS), rows)
 
