@@ -7,6 +7,8 @@ systems, so these helpers close those gaps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def _keep_last_values(fields: Column) -> Column:
     return F.when(repeated, F.map_from_entries(last_entries)).otherwise(fields)
 
 
-def _bind(value: Column, use) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 

@@ -66,6 +66,7 @@ def tree_classifier(max_depth: int, min_rows_to_split: int = 2, balanced: bool =
 
 
 def forest_classifier(n_trees: int, max_depth: int) -> Learner:
+    """A random forest that tries the square root of the features at each split."""
     return Learner(
         "forest",
         {"max_depth": max_depth, "n_trees": n_trees},
@@ -95,12 +96,14 @@ def boosted_classifier(
 
 
 def tree_regressor(max_depth: int = 3) -> Learner:
+    """One squared-error tree."""
     return Learner(
         "tree", {"max_depth": max_depth}, lambda _: DecisionTreeRegressor(maxDepth=max_depth, seed=DEFAULT_SEED)
     )
 
 
 def forest_regressor(n_trees: int, max_depth: int, max_features: int) -> Learner:
+    """A squared-error random forest that tries ``max_features`` at each split."""
     return Learner(
         "forest",
         {"n_trees": n_trees, "max_depth": max_depth, "max_features": max_features},
@@ -111,6 +114,7 @@ def forest_regressor(n_trees: int, max_depth: int, max_features: int) -> Learner
 
 
 def boosted_regressor(n_trees: int = 5, max_depth: int = 3, learning_rate: float = 0.1) -> Learner:
+    """Squared-error gradient boosting."""
     return Learner(
         "boosted",
         {"n_trees": n_trees, "max_depth": max_depth, "learning_rate": learning_rate},

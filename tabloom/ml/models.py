@@ -35,6 +35,8 @@ _STAGE_KINDS = {
 
 
 class Predictor(Protocol):
+    """Anything that scores raw rows and can be kept in the model store."""
+
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for a classifier, the ``probability`` of that class."""
 

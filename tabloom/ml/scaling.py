@@ -19,6 +19,8 @@ from tabloom.sources import files
 
 
 class Scaling(StrEnum):
+    """``STANDARD`` is the z-score, ``UNCENTRED`` only divides by the deviation, ``MIN_MAX`` maps to 0..1."""
+
     NONE = "none"
     STANDARD = "standard"
     UNCENTRED = "uncentred"

@@ -106,6 +106,7 @@ class SoftmaxFit:
 
 
 def is_narrow(classes: int, width: int) -> bool:
+    """Whether a problem has few enough weights for :func:`fit_softmax`."""
     return classes > 1 and classes * (width + 1) <= MAX_WEIGHTS
 
 

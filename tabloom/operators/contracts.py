@@ -87,6 +87,7 @@ class Contract:
 
 
 def feature_type_of(data_type: DataType) -> str:
+    """``INT``, ``FLOAT`` or, for anything that is no number, ``STRING``."""
     if isinstance(data_type, IntegralType):
         return "INT"
     return "FLOAT" if isinstance(data_type, NumericType) else "STRING"

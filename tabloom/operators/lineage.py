@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.joins import BROADCAST_BYTES, measure_bytes
+from tabloom.sources.tables import union_all
 from tabloom.workspace import materialize
 
 READS = ("INPUT", "DECLARED_INPUT")
@@ -64,7 +63,7 @@ def descendants(events: DataFrame, sources: DataFrame) -> DataFrame:
             )
             steps.append(frontier.withColumn("open", F.lit(step == STEPS_PER_CHECKPOINT)))
         paths = materialize(
-            reduce(DataFrame.unionByName, steps)
+            union_all(steps)
             .groupBy(place)
             .agg(F.min("hops").alias("hops"), F.expr("NOT min(hops) <=> min(if(open, NULL, hops)) AS open"))
         )

@@ -23,6 +23,8 @@ _POSITION_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Numbered rows and how many there are."""
+
     rows: DataFrame
     count: int
 

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.numbers import comparable, finite
 from tabloom.operators.joins import join_lookup
 from tabloom.operators.ordering import top_per_group, with_previous
+from tabloom.sources.tables import union_all
 from tabloom.workspace import materialize
 
 MODEL = ("experiment", "model_name")
@@ -143,7 +143,7 @@ def _champions(history: DataFrame, gate: ReleaseGate) -> DataFrame:
             .drop("to_beat")
         )
     merged = F.expr("sort_array(flatten(collect_list(champions))) AS champions")
-    return reduce(DataFrame.union, passes).groupBy(*MODEL).agg(merged)
+    return union_all(passes).groupBy(*MODEL).agg(merged)
 
 
 def promotion_score() -> Column:

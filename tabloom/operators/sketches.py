@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, literals, quote
@@ -54,7 +54,7 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], parts: int = 10) ->
     )
 
 
-def _for_each(columns: Sequence[str], aggregates: str):
+def _for_each(columns: Sequence[str], aggregates: str) -> Column:
     """The array ``columns``, with one struct of the templated aggregates per column."""
     structs = (f"struct({literal(name)} AS column_name, {aggregates.format(quote(name))})" for name in columns)
     return F.expr(f"array({', '.join(structs)}) AS columns")

@@ -44,6 +44,7 @@ def curate(contract: Contract) -> Contract:
 
 
 def serving_contract() -> Contract:
+    """The curated contract of the served features and the label, declared without looking at any data."""
     return curate(Contract(tuple(Feature(name, "INT", required=True) for name in (*SERVED_FEATURES, LABEL))))
 
 

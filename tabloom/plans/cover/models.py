@@ -89,6 +89,7 @@ def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def train_served_models(plots: DataFrame, store: ModelStore) -> None:
+    """Fit the forests that answer requests on all plots, and register them by name."""
     with classification_set(plots, forest_features(plots), "id", LABEL) as training:
         models = training.fit_all(SERVED_MODELS)
     runs = [Run(name, SERVED_MODELS[name].params, model=model) for name, model in models.items()]

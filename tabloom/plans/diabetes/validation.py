@@ -42,6 +42,7 @@ def read_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def only(cohorts: DataFrame, cohort: str) -> DataFrame:
+    """The feature columns of one cohort of :func:`read_cohorts`."""
     return cohorts.filter(F.col("cohort") == cohort).drop("cohort")
 
 
@@ -52,6 +53,7 @@ def curate_for_evaluation(contract: Contract) -> Contract:
 
 
 def curate_for_serving(contract: Contract) -> Contract:
+    """Accept the cohort's race, which training never saw, and expect no label in serving."""
     return contract.allow("race", SERVING_COHORT).amend(COHORT_LABEL, not_in_environments=(SERVING,))
 
 

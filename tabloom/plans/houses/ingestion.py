@@ -21,6 +21,7 @@ BACKLOG_LOAD = 0
 
 
 def raw_listings(spark: SparkSession, folder: str) -> LoadedTable:
+    """The raw listings table in a folder."""
     required = [name for name in RAW_COLUMNS if name not in ("position", "prev_sold_date")]
     return LoadedTable(spark, f"{folder}/raw_listings", RAW_COLUMNS, required)
 
@@ -32,6 +33,8 @@ def load_backlog(raw: LoadedTable, houses: DataFrame) -> None:
 
 
 def listing_feed(raw: LoadedTable) -> Feed:
+    """The trusted feed, whose listings count as loaded when their envelope was received."""
+
     def read_listings(envelopes: DataFrame) -> DataFrame:
         records = tag_origin(read_lenient_records(envelopes, LISTING_FIELDS), "data_origin", TRUSTED_ORIGIN)
         return records.selectExpr("*", "'feed' AS source", "envelope_id AS source_id", "received_at AS loaded_at")

@@ -34,6 +34,7 @@ FEATURE_LABELS = {
 
 
 def production_models(spark: SparkSession, data_dir: str) -> dict[str, TreeEnsemble]:
+    """The stored price models that may answer requests, by name."""
     return load_ensembles(read_table(spark, data_dir, "price_models").filter(F.col("stage") == PRODUCTION))
 
 

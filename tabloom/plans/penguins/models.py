@@ -32,6 +32,7 @@ FEATURE_NAMES = (*PENGUIN_MEASUREMENTS, *PENGUIN_CATEGORIES)
 
 
 def fit_neighbours(train: DataFrame) -> NeighbourClassifier:
+    """The five-neighbour classifier over range-scaled features."""
     return NeighbourClassifier.fit(train, fit_features(train, Scaling.MIN_MAX), "id", LABEL)
 
 

@@ -20,7 +20,6 @@ JOB_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 SESSION_SETTINGS = {
-    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,7 +35,10 @@ CONCURRENT_JOBS = 8
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create a session suited to these jobs. They also run on any session the caller already has."""
     builder = SparkSession.builder.appName("tabloom").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _unset(spark, job_settings(spark)).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -68,8 +70,11 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """:func:`scoped_settings` for just those settings that the session has no value of its own for."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    return scoped_settings(spark, unset)
+    return scoped_settings(spark, _unset(spark, settings))
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def map_concurrently(

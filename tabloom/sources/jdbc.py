@@ -22,6 +22,8 @@ _DERBY_SHUT_DOWN = "08006"
 
 @dataclass(frozen=True)
 class Database:
+    """A database that Spark reaches over JDBC. Its address and credentials are kept out of logs."""
+
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
