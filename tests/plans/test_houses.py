@@ -187,7 +187,8 @@ def test_the_drawn_forest_explains_held_out_prices(spark, data_dir):
     held_out, train_prices = held_out_prices(data_dir, 1 / 4)
     rows = rows_of(training.house_forest_regress(spark, data_dir))
     assert {row["id"]: row["price"] for row in rows} == held_out
-    assert all(min(train_prices) <= row["prediction"] <= max(train_prices) for row in rows)
+    lowest, highest = min(train_prices), max(train_prices)
+    assert all(lowest <= row["prediction"] <= highest for row in rows)
     r2 = 1 - fmean((row["price"] - row["prediction"]) ** 2 for row in rows) / np.var(list(held_out.values()))
     assert rows[0]["r2"] == pytest.approx(r2) and r2 > 0.1
     assert training.draw_forest().params.items() <= rows[0].items()
