@@ -9,7 +9,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.session import default_settings, job_settings
+from tabloom.session import adopt_job_settings
 
 Job = Callable[..., DataFrame]
 
@@ -17,12 +17,12 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """List a function as a job. While it runs, the job settings fill in for any that the session leaves unset."""
+    """List a function as a job. Running it fills in the job settings that the session leaves unset."""
 
     @wraps(function)
     def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
-        with default_settings(spark, job_settings(spark)):
-            return function(spark, *args, **kwargs)
+        adopt_job_settings(spark)
+        return function(spark, *args, **kwargs)
 
     _JOBS[function.__name__] = run
     return run

@@ -36,9 +36,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Create a session suited to these jobs. They also run on any session the caller already has."""
     builder = SparkSession.builder.appName("tabloom").config(map={**SESSION_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
+    adopt_job_settings(spark)
+    return spark
+
+
+def adopt_job_settings(spark: SparkSession) -> None:
+    """Fill in the job settings that the session leaves unset. They stay, because results are evaluated later."""
     for name, value in _unset(spark, job_settings(spark)).items():
         spark.conf.set(name, value)
-    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:

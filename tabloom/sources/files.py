@@ -40,16 +40,20 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
-    """Store a small JSON document, such as fitted statistics or a job report."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_document(spark: SparkSession, path: str, content: Any) -> None:
+    """Store a small JSON document, such as fitted statistics or a job report."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
