@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from tabloom.llm.bpe import decode_ids, encode_texts
 from tabloom.llm.corpus import read_corpus_table, tokenizer_file
 from tabloom.llm.licenses import scan_licenses
+from tabloom.llm.near_duplicates import NearDuplicates
+from tabloom.llm.packing import cut_pieces, pack_pieces
 from tabloom.llm.pseudonyms import pseudonymize
+from tabloom.llm.quality_rules import fit_norms, judge, measure_corpus
+from tabloom.llm.resampling import select_by_quality
 from tabloom.llm.secret_scan import RULES, RandomnessModel, label_samples, scan_secrets
+from tabloom.llm.style_tree import extract_main_text
 from tabloom.workspace import spread
 
 log = logging.getLogger(__name__)
 
+WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PSEUDONYM_KEY_SETTING = "spark.tabloom.pseudonym.secret"
 TRIAL_KEY = "public key for trial runs"
@@ -29,6 +35,17 @@ def pseudonym_key(spark: SparkSession) -> str:
     return TRIAL_KEY
 
 
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 2,048 tokens, one row per piece."""
+    return packing_manifest(_documents(spark, data_dir), tokenizer_dir)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how often each rule fired, a digest of the rules' spans, and all spans as ``kind:start:end``."""
     model = RandomnessModel.fit(label_samples(read_corpus_table(spark, data_dir, "documents")))
@@ -47,6 +64,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(spread(read_corpus_table(spark, data_dir, "pages"), "page_id"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its canonical digest, the license that it is, and those that it carries, joined by commas."""
     found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -70,5 +93,23 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(docs.select("doc_id", "text"), pseudonym_key(spark))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of exact and near copies, and whether it is the one of them to keep."""
+    classes = NearDuplicates().classify(read_corpus_table(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its importance weight towards the documents labelled good, and whether the draw keeps it."""
+    return select_by_quality(_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")).draw
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its statistics, the verdicts of the fixed rules and of all rules, and its robust distance."""
+    statistics = measure_corpus(_documents(spark, data_dir))
+    reported = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge(statistics, fit_norms(statistics)).select("doc_id", *reported, "base_failed", "kept", "distance")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
