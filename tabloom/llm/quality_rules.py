@@ -26,6 +26,8 @@ MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
 MIN_GROUP_DOCUMENTS = 100
 FALSE_ALARM_RATE = 1e-6
+# A group is named by the JSON list of its language and source, as far as it has them.
+CORPUS = "[]"
 
 WHITE_SPACE = " \t\n\v\f\r"
 COUNTED_CHARACTERS = {
@@ -73,7 +75,7 @@ def fit_norms(statistics: DataFrame, min_documents: int = MIN_GROUP_DOCUMENTS) -
     A null language or source is a group like any other. Repeated rows count once.
     """
     points = enclose(statistics.filter("NOT base_failed")).select(
-        F.explode(F.array(*_groups().values())).alias("group"), _point().alias("point"), "row.doc_id"
+        F.explode(F.array(*_groups().values(), F.lit(CORPUS))).alias("group"), _point().alias("point"), "row.doc_id"
     )
     points = points.withColumn("draw", F.xxhash64("doc_id", "point"))
     return materialize(mcd.fit_groups(points, list(COORDINATES.values()), min_documents))
@@ -89,11 +91,13 @@ def judge(statistics: DataFrame, norms: DataFrame, false_alarm_rate: float = FAL
     for level, group in _groups().items():
         lookup = norms.select("group", F.struct("center", "precision").alias(level))
         rows = join_lookup(rows.withColumn("group", group), lookup, ["group"], lookup_bytes=norm_bytes)
+    widest = norms.filter(F.col("group") == CORPUS).select("center", "precision").first()
+    of_corpus = F.struct(*(F.lit(part).alias(name) for name, part in widest.asDict().items())) if widest else None
     size = len(COORDINATES)
     terms = [f"offset[{i}] * offset[{j}] * norm.precision[{i * size + j}]" for i in range(size) for j in range(size)]
     limit = mcd.chi_square_limit(1 - false_alarm_rate, size) ** 0.5
     judged = (
-        rows.withColumn("norm", F.coalesce(*_groups()))
+        rows.withColumn("norm", F.coalesce(*_groups(), F.lit(of_corpus)))
         .withColumn("offset", F.zip_with(_point(), "norm.center", lambda value, center: value - center))
         .withColumn("distance", F.sqrt(F.abs(F.expr(sum_sql(terms)))))
         .withColumn("kept", ~F.col("row.base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
@@ -114,9 +118,8 @@ def drop_outliers(docs: DataFrame) -> DataFrame:
 
 
 def _groups() -> dict[str, Column]:
-    """The keys of a row's groups, the narrowest first."""
-    levels = {"of_source": ("row.lang", "row.source"), "of_language": ("row.lang",)}
-    return {level: F.to_json(F.array(*columns)) for level, columns in levels.items()} | {"of_corpus": F.lit("[]")}
+    """The keys of a row's groups within the corpus, the narrowest first."""
+    return {"of_source": F.to_json(F.array("row.lang", "row.source")), "of_language": F.to_json(F.array("row.lang"))}
 
 
 def _point() -> Column:
