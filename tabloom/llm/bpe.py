@@ -13,11 +13,11 @@ a window around the seam and doubles it until everything outside is provably unc
 
 from __future__ import annotations
 
-import base64
-import sys
 from array import array
-from functools import cache, lru_cache, partial
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache, partial
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.corpus import whole_text
-from tabloom.llm.tasks import bounds_of, ship_library, text_function, unpack
+from tabloom.llm.merges import Merges, read_ranks
+from tabloom.llm.tasks import bounds_of, ship_library, slices, text_function, unpack
 
 # The split pattern that the rank files were trained with.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -35,8 +36,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 OPEN_PIECES = 2
 LEAF_CHARS = 1024
 LEAF_BYTES = 32
-REMEMBERED_PIECES = 1 << 19
-_NO_MERGE = sys.maxsize
+REMEMBERED_PIECES = 1 << 17
+BYTES_AT_ONCE = 1 << 18
 
 
 class Encoded(NamedTuple):
@@ -47,19 +48,25 @@ class Encoded(NamedTuple):
 
 
 class TreeCodec:
-    """Encodes and decodes single texts with a table of ranks that holds every single byte."""
+    """Encodes and decodes texts with a table of ranks."""
 
     def __init__(self, ranks: dict[bytes, int], leaf_chars: int = LEAF_CHARS, leaf_bytes: int = LEAF_BYTES):
         self._ranks, self._leaf_chars, self._leaf_bytes = ranks, leaf_chars, leaf_bytes
+        self._merges = Merges(ranks)
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._piece_ids = lru_cache(REMEMBERED_PIECES)(self._encode_piece)
+        self._known: dict[str, bytearray] = defaultdict(bytearray)
 
-    def encode(self, text: str) -> Encoded:
-        if len(text) <= self._leaf_chars:
-            pieces = SPLIT.findall(text, concurrent=False)
-            return Encoded(pieces, list(map(self._piece_ids, pieces)))
-        middle = len(text) // 2
-        return self.join(self.encode(text[:middle]), self.encode(text[middle:]))
+    def encode(self, texts: Sequence[str]) -> list[Encoded]:
+        """Encode the leaves of all texts, then reduce each text's tree.
+
+        A piece not seen lately gets an empty buffer of ids, and all those buffers are then filled in one go.
+        """
+        if len(self._known) > REMEMBERED_PIECES:
+            self._known.clear()
+        known_before = len(self._known)
+        trees = [list(self._leaves(text)) for text in texts]
+        self._fill(islice(reversed(self._known.items()), len(self._known) - known_before))
+        return [self._reduce(leaves) for leaves in trees]
 
     def join(self, left: Encoded, right: Encoded) -> Encoded:
         """The encoding of two texts put together. The encoding of the empty text is the identity."""
@@ -80,14 +87,39 @@ class TreeCodec:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
+    def _leaves(self, text: str) -> Iterator[Encoded]:
+        if len(text) <= self._leaf_chars:
+            pieces = SPLIT.findall(text, concurrent=False)
+            yield Encoded(pieces, list(map(self._known.__getitem__, pieces)))
+        else:
+            yield from self._leaves(text[: len(text) // 2])
+            yield from self._leaves(text[len(text) // 2 :])
+
+    def _reduce(self, leaves: list[Encoded]) -> Encoded:
+        middle = len(leaves) // 2
+        return self.join(self._reduce(leaves[:middle]), self._reduce(leaves[middle:])) if middle else leaves[0]
+
+    def _fill(self, buffers: Iterable[tuple[str, bytearray]]) -> None:
+        short_pieces, short_buffers = [], []
+        for piece, buffer in buffers:
+            if len(data := piece.encode()) > self._leaf_bytes or data in self._ranks:
+                buffer += self._encode_piece(data)
+            else:
+                short_pieces.append(data)
+                short_buffers.append(buffer)
+        for buffer, ids in zip(short_buffers, self._merges.merge_many(short_pieces)):
+            buffer += ids
+
+    def _piece_ids(self, piece: str) -> bytes:
+        return self._known.get(piece) or self._encode_piece(piece.encode())
+
+    def _encode_piece(self, data: bytes) -> bytes:
         tokens = [data] if data in self._ranks else self._tokenize(data)
         return array("i", [self._ranks[token] for token in tokens]).tobytes()
 
     def _tokenize(self, data: bytes) -> list[bytes]:
         if len(data) <= self._leaf_bytes:
-            return self._merge(data)
+            return self._merges.merge_one(data)
         middle = len(data) // 2
         return self._join_tokens(self._tokenize(data[:middle]), self._tokenize(data[middle:]))
 
@@ -102,7 +134,7 @@ class TreeCodec:
             reach = 2
             while True:
                 before = left[-reach:] + right[taken : taken + reach]
-                after = self._merge(b"".join(before))
+                after = self._merges.merge_one(b"".join(before))
                 if reach >= len(left) or after[0] == before[0]:
                     break
                 reach *= 2
@@ -112,27 +144,6 @@ class TreeCodec:
                 break
         return left + right[taken:]
 
-    def _merge(self, data: bytes) -> list[bytes]:
-        """Plain BPE on a few bytes: merge the leftmost pair of lowest rank until none has a rank."""
-        rank_of = self._ranks.get
-        tokens = [data[index : index + 1] for index in range(len(data))]
-        ranks = [rank_of(data[index : index + 2], _NO_MERGE) for index in range(len(data) - 1)]
-        while ranks and (lowest := min(ranks)) != _NO_MERGE:
-            index = ranks.index(lowest)
-            tokens[index] += tokens.pop(index + 1)
-            del ranks[index]
-            if index:
-                ranks[index - 1] = rank_of(tokens[index - 1] + tokens[index], _NO_MERGE)
-            if index < len(ranks):
-                ranks[index] = rank_of(tokens[index] + tokens[index + 1], _NO_MERGE)
-        return tokens
-
-
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Read a rank file: on each line a token in Base64 and its rank."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """Add ``ids``, the tokens of each whole text. There are no special tokens: their strings are ordinary text.
@@ -165,7 +176,8 @@ def _codec(ranks_path: str) -> TreeCodec:
 
 
 def _encode_batch(ranks_path: str, texts: pa.Array) -> pa.Array:
-    packed = [b"".join(_codec(ranks_path).encode(text).ids) for text in texts.to_pylist()]
+    encodings = (_codec(ranks_path).encode(texts[rows].to_pylist()) for rows in slices(texts, BYTES_AT_ONCE))
+    packed = [b"".join(encoded.ids) for encoded in chain.from_iterable(encodings)]
     ids, bounds = unpack(pa.array(packed, pa.binary()), np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids)
 
