@@ -79,7 +79,7 @@ def _payment_card() -> Format:
     check_digit = f"""pmod(-{luhn_sum("concat(body, '0')")}, 10)"""
     return Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         valid=f"{luhn_sum('v')} % 10 = 0",
         symbols=f"slice({_digits()}, 2, length({_NUMBER}) - 2)",
         radices=f"array_repeat(10, length({_NUMBER}) - 2)",
