@@ -35,7 +35,9 @@ KINDS = (*RULES, MODEL_KIND)
 TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{16,})={0,2}")
 MIN_LOG_RATIO = 0.5
+# A context leans on the next shorter one with this many observations' weight, and always by this share.
 BACKOFF_WEIGHT = 20.0
+BACKOFF_SHARE = 0.3
 
 # The alphabets that key generators draw from: hex, Base32, Base36, letters, Base62 and both kinds of Base64.
 KEY_ALPHABETS = (
@@ -167,10 +169,11 @@ def _labelled_trigrams(values: pa.Array, is_random: pa.Array) -> np.ndarray:
 
 
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """A second-order model in which a seldom seen context leans on the next shorter one."""
+    """An interpolated second-order model, under which one unfamiliar trigram does not condemn a whole name."""
     estimate = 1 / _SYMBOLS
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        estimate = (seen + BACKOFF_WEIGHT * estimate) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_WEIGHT)
+        sharper = (seen + BACKOFF_WEIGHT * estimate) / (seen.sum(axis=-1, keepdims=True) + BACKOFF_WEIGHT)
+        estimate = BACKOFF_SHARE * estimate + (1 - BACKOFF_SHARE) * sharper
     return np.log(estimate)
 
 
