@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.operators.joins import join_lookup
-from tabloom.workspace import materialize
+from tabloom.llm.stored import Stored, join_narrow, store
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame) -> Stored:
     """``(node, root)`` for a table of node pairs. The root is the least node of a component and has no row itself.
 
     The number of steps grows with the logarithm of a component's size. Neighbours are reduced by ``min`` and never
     gathered, so a node may have any number of them.
     """
-    one, other = edges.columns
-    pointing_down = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(pointing_down.filter("node != root").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_stars(materialize(_large_stars(edges))))
+    one, other = pairs.columns
+    pointing_down = pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = store(pointing_down.filter("node != root").distinct())
+    while not _are_stars(edges.rows):
+        edges = store(_small_stars(store(_large_stars(edges))))
     return edges
 
 
@@ -33,13 +32,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_stars(edges: DataFrame) -> DataFrame:
+def _large_stars(edges: Stored) -> DataFrame:
     """Hand the higher neighbours of each node to its lowest neighbour."""
-    joined = join_lookup(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"])
+    joined = join_narrow(edges.rows, _lowest_neighbours(edges.rows).toDF("root", "lowest"), "root", edges.count)
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: Stored) -> DataFrame:
     """Hand each node and its lower neighbours to the lowest of them."""
-    joined = join_lookup(edges, _lowest_neighbours(edges), ["node"])
+    joined = join_narrow(edges.rows, _lowest_neighbours(edges.rows), "node", edges.count)
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tabloom.llm.components import connected_components
 from tabloom.llm.corpus import disclose, enclose, whole_text
 from tabloom.llm.shingles import ShingleWeights
+from tabloom.llm.stored import Stored, join_narrow, store
 from tabloom.llm.weighted_minhash import NO_BAND, Banding, WeightedSet, merge_classes
-from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize
 
 THRESHOLD = 0.8
@@ -49,7 +49,8 @@ class NearDuplicates:
         member of its class. A null id stays null, and names a class only if it has no other.
         """
         rows = self._keyed_rows(docs)
-        return join_lookup(rows, self._classes(docs, rows), ["key"]).select(
+        classes = self._classes(docs, rows)
+        return join_narrow(rows, classes.rows, "key", classes.count).select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -57,8 +58,8 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, that with the least id, with all its columns."""
-        classes = self._classes(docs, self._keyed_rows(docs)).drop("class_size")
-        marked = join_lookup(enclose(docs, key=_text_key()), classes, ["key"])
+        classes = self._classes(docs, self._keyed_rows(docs))
+        marked = join_narrow(enclose(docs, key=_text_key()), classes.rows, "key", classes.count)
         firsts = marked.filter("leads AND row.doc_id <=> class_id").dropDuplicates(["key"])
         return disclose(marked.filter("leads IS NULL").unionByName(firsts))
 
@@ -66,29 +67,25 @@ class NearDuplicates:
     def _keyed_rows(docs: DataFrame) -> DataFrame:
         return materialize(docs.select("doc_id", _text_key().alias("key"), F.octet_length("text").alias("bytes")))
 
-    def _classes(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    def _classes(self, docs: DataFrame, rows: DataFrame) -> Stored:
         """``(key, class_id, class_size, leads)`` for the texts of all classes with more than one row."""
-        texts = materialize(
-            rows.groupBy("key").agg(
-                F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
-            )
-        )
-        count, size = texts.agg(F.count("*"), F.sum("bytes")).first()
+        figures = ("min(doc_id) AS doc_id", "count(*) AS copies", "max(bytes) AS bytes")
+        texts, count = store(rows.groupBy("key").agg(*map(F.expr, figures)))
+        size = texts.agg(F.sum("bytes")).first()[0] or 0
         keyed_texts = docs.select(_text_key().alias("key"), whole_text().alias("text"))
-        sets = self.weights.weigh(keyed_texts, count, size or 0, self.threshold)
-        roots = self._link(materialize(self._with_bands(sets)))
+        sets = self._with_bands(self.weights.weigh(keyed_texts, count, size, self.threshold))
+        roots = self._link(store(sets, row_bytes=size // max(count, 1) + _MEMBER_BYTES))
 
-        linked = roots.union(roots.select("root", "root").distinct()).toDF("key", "root")
-        members = (
-            join_lookup(texts, linked, ["key"])
+        linked = roots.rows.selectExpr("explode(array(node, root)) AS key", "root").distinct()
+        members = store(
+            join_narrow(texts, linked, "key", 2 * roots.count)
             .filter("copies > 1 OR root IS NOT NULL")
             .withColumn("root", F.coalesce("root", "key"))
         )
         first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key"))
-        classes = members.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("class_size"))
-        return join_lookup(members, classes, ["root"]).selectExpr(
-            "key", "first.doc_id AS class_id", "class_size", "key = first.key AS leads"
-        )
+        classes = members.rows.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("class_size"))
+        named = join_narrow(members.rows, classes, "root", members.count)
+        return store(named.selectExpr("key", "first.doc_id AS class_id", "class_size", "key = first.key AS leads"))
 
     def _with_bands(self, sets: DataFrame) -> DataFrame:
         def sign(rows: pa.Array) -> pa.Array:
@@ -98,25 +95,25 @@ class NearDuplicates:
         members = F.struct("key", "shingles", "weights", "total")
         return sets.withColumn("bands", F.arrow_udf(sign, "array<bigint>")(members))
 
-    def _link(self, sets: DataFrame) -> DataFrame:
+    def _link(self, sets: Stored) -> Stored:
         """``(node, root)`` for every text that is linked to a lesser one."""
-        hubs = self._hubs(sets)
-        leaders = hubs.select("leader", "part", F.col("leader").alias("key")).distinct()
-        seats = hubs.select("leader", "part", "key").union(leaders)
+        hubs = self._in_parts(self._followers(sets))
+        seats = hubs.rows.selectExpr("leader", "part", "explode(array(key, leader)) AS key").distinct()
         own_parts = seats.selectExpr("leader", "part", "part AS other", "key", "key AS root", "true AS probes")
-        roots = connected_components(self._compare(own_parts, sets))
+        roots = connected_components(self._compare(own_parts, sets.rows))
 
-        split = hubs.filter("parts > 1")
+        split = hubs.rows.filter("parts > 1")
         if not split.count():
             return roots
         for text, root in (("key", "root"), ("leader", "leader_root")):
-            split = join_lookup(split, roots.toDF(text, root), [text]).withColumn(root, F.coalesce(root, text))
-        return connected_components(roots.union(self._compare(self._stray_meetings(split), sets)))
+            split = join_narrow(split, roots.rows.toDF(text, root), text, roots.count)
+            split = split.withColumn(root, F.coalesce(root, text))
+        return connected_components(roots.rows.union(self._compare(self._stray_meetings(split), sets.rows)))
 
-    def _hubs(self, sets: DataFrame) -> DataFrame:
-        """``(leader, key, part, parts)`` for each text and the leader of any bucket that it is in."""
+    def _followers(self, sets: Stored) -> DataFrame:
+        """``(leader, key, bytes)`` for each text and the leader of any bucket that it is in."""
         size = F.octet_length("shingles") + F.octet_length("weights") + _MEMBER_BYTES
-        banded = sets.select(
+        banded = sets.rows.select(
             "key", "commonness", size.alias("bytes"), F.explode(F.array_remove("bands", NO_BAND)).alias("band")
         )
         leaders = (
@@ -125,20 +122,21 @@ class NearDuplicates:
             .filter("texts > 1")
             .drop("texts")
         )
-        led = join_lookup(banded, leaders, ["band"], "inner").filter("key != leader")
-        return self._in_parts(materialize(led.select("leader", "key", "bytes").distinct()))
+        led = join_narrow(banded, leaders, "band", sets.count * self.banding.bands // 2, "inner")
+        return led.filter("key != leader").select("leader", "key", "bytes").distinct()
 
-    def _in_parts(self, followers: DataFrame) -> DataFrame:
+    def _in_parts(self, followers: DataFrame) -> Stored:
         """Add ``parts``, how many each leader's texts need, and the ``part`` that each text falls into."""
+        followers, count = store(followers)
         parts = followers.groupBy("leader").agg(F.ceil(F.sum("bytes") / self.part_bytes).alias("parts"))
-        sized = join_lookup(followers, parts.filter("parts > 1"), ["leader"]).fillna({"parts": 1})
-        return sized.withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+        sized = join_narrow(followers, parts.filter("parts > 1"), "leader", count).fillna({"parts": 1})
+        return store(sized.withColumn("part", F.pmod(F.xxhash64("key"), "parts")))
 
     def _stray_meetings(self, hubs: DataFrame) -> DataFrame:
         """Seat each part of a hub's strays, as probes, with each part of the whole hub."""
         hubs = hubs.withColumnsRenamed({"part": "other", "parts": "others"})
-        strays = self._in_parts(hubs.filter("root != leader_root"))
-        hosts = join_lookup(hubs, strays.select("leader", "parts").distinct(), ["leader"], "inner")
+        strays, count = self._in_parts(hubs.filter("root != leader_root"))
+        hosts = join_narrow(hubs, strays.select("leader", "parts").distinct(), "leader", count, "inner")
         seat = ("leader", "key", "root")
         return strays.selectExpr(*seat, "part", "explode(sequence(0, others - 1)) AS other", "true AS probes").union(
             hosts.selectExpr(*seat, "explode(sequence(0, parts - 1)) AS part", "other", "false AS probes")
