@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize
@@ -22,10 +21,10 @@ class Stored(NamedTuple):
 
 
 def store(df: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> Stored:
-    """Checkpoint a frame and count it on the way. It is read back in as many tasks as its size warrants."""
-    written = Observation()
-    rows = materialize(df.observe(written, F.count("*").alias("count")))
-    count, cores = written.get["count"], df.sparkSession.sparkContext.defaultParallelism
+    """Checkpoint a frame and count it. It is read back in as many tasks as its size warrants."""
+    rows, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    # An Observation would save this job, but after one a session's MLlib models can no longer be serialised.
+    count = rows.coalesce(cores).count()
     return Stored(rows.coalesce(max(math.ceil(count * row_bytes / TASK_BYTES), cores)), count)
 
 
