@@ -54,7 +54,8 @@ def text_function(spark: SparkSession, kernel: Callable[..., pa.Array], returns:
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in slices(columns[0])])
 
-    return F.arrow_udf(apply, returns)
+    # The mark only stops Catalyst from repeating the call for every expression that uses its result.
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def count_cells(df: DataFrame, cells_of: Callable[..., np.ndarray], size: int) -> np.ndarray:
