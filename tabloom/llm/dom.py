@@ -105,7 +105,7 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._muted_by:
-            text = html.unescape(_OVERSIZED_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = html.unescape(_OVERSIZED_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self._runs.append(text)
             self._linked += len(text) if self._in_link else 0
 
