@@ -7,6 +7,7 @@ systems, so these helpers close those gaps.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_SEAL = secrets.token_hex(8)
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _TEXT_THEN_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
@@ -30,26 +32,47 @@ def quote_numbers(body: Column) -> Column:
 def parse_strictly(body: Column, data_type: str) -> Column:
     """Parse a body that must be exactly one well-formed value of the type; null otherwise.
 
-    The body is read as the first of two array elements, which exposes any text trailing it.
+    The body is read between two keys that no sender can know. Text that trails it, or that closes the wrapper and
+    opens another, leaves other keys than just those two.
     """
-    wrapped = F.concat(F.lit('{"items":['), quote_numbers(body), F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, unparsed string", _STRICT)
-    return _bind(parsed, lambda p: F.when(p["unparsed"].isNull() & (F.size(p["items"]) == 2), p["items"][0]))
+    return _parse_sealed(quote_numbers(body), data_type)
 
 
 def parse_object(body: Column) -> Column:
-    """A flat JSON object as a map of text, where a repeated name keeps its last value."""
-    return _bind(parse_strictly(body, "map<string,string>"), _keep_last_values)
-
-
-def _keep_last_values(fields: Column) -> Column:
-    names = F.reverse(F.map_keys(fields))
-    last_entries = F.filter(
-        F.reverse(F.map_entries(fields)),
-        lambda entry, index: F.array_position(names, entry["key"]) == index + 1,
-    )
-    repeated = F.size(F.array_distinct(names)) < F.size(fields)
-    return F.when(repeated, F.map_from_entries(last_entries)).otherwise(fields)
+    """A flat JSON object as a map of text, where a repeated name keeps its last value. A nested value is JSON text."""
+
+    def unquote_nested(fields: Column) -> Column:
+        plain_values = F.map_values(_parse_sealed(body, "map<string,string>"))
+        entries = F.zip_with(
+            F.map_entries(fields),
+            plain_values,
+            lambda entry, plain: F.when(_is_nested(plain), entry.withField("value", plain)).otherwise(entry),
+        )
+        return F.when(F.exists(F.map_values(fields), _is_nested), entries).otherwise(F.map_entries(fields))
+
+    return _bind(_bind(parse_strictly(body, "map<string,string>"), unquote_nested), _keep_last_values)
+
+
+def _parse_sealed(body: Column, data_type: str) -> Column:
+    wrapped = F.concat(F.lit(f'{{"items":{{"{_SEAL}":'), body, F.lit(f',"{_SEAL}":null}}}}'))
+    parsed = F.from_json(wrapped, f"items map<string, {data_type}>, unparsed string", _STRICT)
+
+    def unseal(wrapper: Column) -> Column:
+        sealed = F.map_keys(wrapper["items"]) == F.array(F.lit(_SEAL), F.lit(_SEAL))
+        return F.when(wrapper["unparsed"].isNull() & sealed, F.map_values(wrapper["items"])[0])
+
+    return _bind(parsed, unseal)
+
+
+def _is_nested(value: Column) -> Column:
+    return value.startswith("{") | value.startswith("[")
+
+
+def _keep_last_values(entries: Column) -> Column:
+    names = F.reverse(entries["key"])
+    last_entries = F.filter(F.reverse(entries), lambda entry, index: F.array_position(names, entry["key"]) == index + 1)
+    repeated = F.size(F.array_distinct(names)) < F.size(entries)
+    return F.map_from_entries(F.when(repeated, last_entries).otherwise(entries))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:

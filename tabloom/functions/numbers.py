@@ -14,6 +14,8 @@ DECIMAL_NUMERAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 
 # Below this magnitude every decimal type rounds to zero.
 _SMALLEST_DECIMAL = 1e-40
+# A double holds this many digits for certain.
+_EXACT_DIGITS = 15
 
 
 def is_finite(number: Column) -> Column:
@@ -43,14 +45,26 @@ def coerce_numeric(
     number = text.try_cast("double")
     if to.startswith("decimal"):
         value = F.when(F.abs(number) < _SMALLEST_DECIMAL, "0").otherwise(text).try_cast(to)
-    else:
+    elif to in ("float", "double"):
         value = number.try_cast(to)
+    else:
+        inexact = (F.length(text) > _EXACT_DIGITS) | (F.abs(number) >= 10.0**_EXACT_DIGITS)
+        in_range = F.abs(number).between(0.5, 1e19)
+        value = F.when(inexact & in_range, _whole_part(text).try_cast(to)).otherwise(number.try_cast(to))
     parsed = F.when(is_numeral(text), value)
     if strict:
         parsed = parsed.when(text.isNotNull(), F.raise_error(F.concat(F.lit("Not a number: "), text)))
     return parsed if default is None else parsed.otherwise(F.lit(default).cast(to))
 
 
+def _whole_part(numeral: Column) -> Column:
+    """The sign and the digits before the point, once the exponent has moved it."""
+    parts = r"([+-]?)([0-9]*)\.?([0-9]*)[eE]?(.*)"
+    sign, whole, fraction, exponent = (F.regexp_extract(numeral, parts, group) for group in (1, 2, 3, 4))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    return F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), point, "0"))
+
+
 def round_to_int(number: Column, to: str = "int") -> Column:
     """Round half to even."""
     return F.rint(number).cast(to)

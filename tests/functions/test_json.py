@@ -31,6 +31,17 @@ def test_anything_but_one_well_formed_object_is_null(spark):
     assert parsed(spark, bodies) == [None] * len(bodies)
 
 
+def test_a_body_cannot_close_the_wrapper_around_it(spark):
+    # Crafted bodies, made up for the test.
+    bodies = ['{"a":1},null],"x":[1', '{"a":1},"x":null', '{"a":1},"x":null}}', '{"a":1}},"items":{"x":{"b":2}']
+    assert parsed(spark, bodies) == [None] * len(bodies)
+
+
+def test_numbers_in_a_nested_value_stay_numbers(spark):
+    expected = {"a": '{"b":1}', "c": "1.10", "d": '[2,"3"]', "e": "[4]"}
+    assert parsed(spark, ['{"a": {"b":1}, "c": 1.10, "d": [2,"3"], "e": "[4]"}']) == [expected]
+
+
 def test_long_strings_do_not_exhaust_the_stack(spark):
     note = 'a "1" \\ ' * 100_000
     assert parsed(spark, [json.dumps({"note": note, "n": 1})]) == [{"note": note, "n": "1"}]

@@ -30,6 +30,12 @@ def test_integers_truncate_and_overflow_is_not_defaulted(apply):
     assert read == [3, -3, 0, 0, None]
 
 
+def test_integers_truncate_from_the_digits_as_written(apply):
+    written = ["2." + "9" * 45, "-.99999999999999999", "29999999999999999999e-19", "9007199254740993", "1234567891e9"]
+    read = apply(lambda x: numbers.coerce_numeric(x, "bigint"), [*written, "0.0000000000e999999999", "9" * 19])
+    assert read == [2, 0, 2, 2**53 + 1, 1234567891 * 10**9, 0, None]
+
+
 def test_decimals_round_from_the_digits_as_written(apply):
     written = ["1.005", "-1.005", "0.004999999999999999999999", "1e-999999999", "9999999999.995"]
     expected = [Decimal("1.01"), Decimal("-1.01"), 0, 0, None]
