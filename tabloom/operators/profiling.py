@@ -97,7 +97,8 @@ def compare_profiles(df: DataFrame, by: str, sides: Sequence[str]) -> DataFrame:
             for side in sides
         )
     )
-    return compared.fillna(0, [f"{side}_distinct" for side in sides])
+    every_feature = small_frame(df.sparkSession, zip(df.drop(by).columns), "feature string")
+    return every_feature.join(compared, "feature", "left").fillna(0, [f"{side}_distinct" for side in sides])
 
 
 def histograms(df: DataFrame, columns: Sequence[str], buckets: int = 10) -> DataFrame:

@@ -138,15 +138,17 @@ def range_report(df: DataFrame, contract: Contract) -> DataFrame:
     low = f"array({literals(feature.min_value for feature in ranged)})[column_index]"
     high = f"array({literals(feature.max_value for feature in ranged)})[column_index]"
     figures = (
-        f"{low} AS min_allowed",
-        f"{high} AS max_allowed",
         "min(value) AS min_seen",
         "max(value) AS max_seen",
         f"count_if(value < {low}) AS rows_below",
         f"count_if(value > {high}) AS rows_above",
     )
+    names = [feature.name for feature in ranged]
+    allowed = small_frame(df.sparkSession, enumerate(names), "column_index int, column_name string")
     return (
-        per_column(df, [feature.name for feature in ranged], *map(F.expr, figures))
+        allowed.selectExpr("column_name", f"{low} AS min_allowed", f"{high} AS max_allowed")
+        .join(per_column(df, names, *map(F.expr, figures)), "column_name", "left")
+        .fillna(0, ["rows_below", "rows_above"])
         .withColumnRenamed("column_name", "feature")
         .withColumn("anomaly", F.expr("rows_below + rows_above > 0"))
     )

@@ -62,9 +62,10 @@ def house_category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how far the categories of fed-back listings lie from those of the trusted feed."""
     trusted = F.col("data_origin") == TRUSTED_ORIGIN
     counts = side_counts(read_clean_listings(spark, data_dir), LISTING_CATEGORIES, trusted)
-    return category_distances(counts, ["column_name"]).select(
+    every_column = small_frame(spark, zip(LISTING_CATEGORIES), "column_name string")
+    return every_column.join(category_distances(counts, ["column_name"]), "column_name", "left").select(
         "column_name",
-        "categories",
+        F.coalesce("categories", F.lit(0)).alias("categories"),
         F.col("jensen_shannon").alias("score"),
         (F.col("jensen_shannon") >= DRIFT_THRESHOLD).alias("drifted"),
     )

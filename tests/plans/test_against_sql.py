@@ -60,3 +60,15 @@ def test_job_returns_what_its_sql_states(spark, data_dir, name):
 )
 def test_job_copes_with_awkward_tables(spark, awkward_dir, name):
     assert_same_rows(all_jobs()[name](spark, awkward_dir), run_sql(awkward_dir, expected_sql(SUBJECTS[name], name)))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "rows", "figures"),
+    [
+        ("diabetes_compare_splits", "encounters", 50, {"train_missing_share": None, "eval_distinct": 0}),
+        ("cover_range_anomalies", "forest_cover", 4, {"min_allowed": 0, "max_seen": None, "anomaly": False}),
+        ("house_category_drift", "houses", 6, {"categories": 0, "score": None, "drifted": None}),
+    ],
+)
+def test_reports_keep_their_fixed_rows_for_an_empty_table(spark, tmp_path, name, table, rows, figures):
+    assert_same_rows(all_jobs()[name](spark, land(tmp_path, table, [])).select(*figures), [figures] * rows)
