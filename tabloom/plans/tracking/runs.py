@@ -60,6 +60,7 @@ def production_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_promote(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge newly registered runs into the stored registry, promoting each experiment's latest winner.
 
+    Only a run's stage comes from the registry; its status and metrics are as the log has them now.
     The registry is written as a whole new version, after the log of its promotions and under the same
     number. A stop therefore leaves the old registry in force, and the rerun replaces that log entry.
     """
@@ -70,7 +71,9 @@ def registry_promote(spark: SparkSession, data_dir: str, out_dir: str | None = N
     entries = read_table(spark, data_dir, "model_runs").filter("version IS NOT NULL")
     if registry.loads():
         stored = registry.read_last().drop("old_stage")
-        entries = stored.unionByName(entries.join(stored, "run_id", "left_anti"))
+        stages = stored.selectExpr("run_id", "struct(stage) AS stored")
+        current = entries.join(stages, "run_id", "left").withColumn("stage", F.nvl2("stored", "stored.stage", "stage"))
+        entries = current.drop("stored").unionByName(stored.join(entries, "run_id", "left_anti"))
     staged = selection.assign_stages(entries, selection.latest_winners(entries)).selectExpr(
         "* EXCEPT (stage, new_stage)", "stage AS old_stage", "new_stage AS stage"
     )

@@ -2,7 +2,7 @@ import pytest
 
 from tabloom.plans.tracking.runs import registry_promote
 from tabloom.sources.loads import LoadedTable
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, column, land, rows_of
 
 
 def test_promotion_survives_a_stop_and_changes_nothing_the_second_time(spark, data_dir, out, monkeypatch):
@@ -20,3 +20,15 @@ def test_promotion_survives_a_stop_and_changes_nothing_the_second_time(spark, da
     assert_same_rows(registry_promote(spark, data_dir, out), [row | {"old_stage": row["new_stage"]} for row in first])
     promoted = [{"run_id": row["run_id"]} for row in first if row["new_stage"] == "Production" != row["old_stage"]]
     assert_same_rows(spark.read.parquet(f"{out}/registry_promotions").select("run_id"), promoted)
+
+
+def test_a_run_that_finishes_between_two_promotions_can_win(spark, tmp_path, out):
+    def stages(status):
+        run = {"round_id": 1, "experiment": "e", "version": 1, "stage": "None"}
+        runs = [
+            run | {"run_id": 1, "model_name": "quick", "status": "FINISHED", "metrics": {"rmse": 2.0}},
+            run | {"run_id": 2, "model_name": "slow", "status": status, "metrics": {"rmse": 1.0}},
+        ]
+        return column(registry_promote(spark, land(tmp_path / status, "model_runs", runs), out), "new_stage", "run_id")
+
+    assert [stages("RUNNING"), stages("FINISHED")] == [["Production", "Archived"], ["Archived", "Production"]]
