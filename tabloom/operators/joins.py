@@ -66,7 +66,10 @@ def _salted_join(
     )
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition is a salt that a retried task repeats and that also separates exact copies.
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # A null key matches nothing, so its rows may go anywhere.
+    unmatched = F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in keys))
+    salt = F.when(unmatched, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    salted = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.operators.joins import BROADCAST_BYTES, measure_bytes
+from tabloom.operators.joins import BROADCAST_BYTES, join_lookup, measure_bytes
 from tabloom.sources.tables import union_all
 from tabloom.workspace import materialize
 
@@ -13,7 +13,7 @@ READS = ("INPUT", "DECLARED_INPUT")
 WRITES = ("OUTPUT", "DECLARED_OUTPUT")
 # An execution with more inputs and more outputs than this stays a node instead of becoming their product.
 MAX_DIRECT_FAN = 4
-STEPS_PER_CHECKPOINT = 4
+HOPS_PER_PASS = 4
 
 
 def artifacts_by_type(artifacts: DataFrame, type_name: str | None = None, base_dir: str = "") -> DataFrame:
@@ -37,37 +37,41 @@ def lineage_parents(events: DataFrame, artifacts: DataFrame) -> DataFrame:
     written = _links(events, WRITES, "artifact_id").join(known, "artifact_id", "left_semi")
     pairs = written.join(_links(events, READS, "parent_id"), "execution_id").drop("execution_id").distinct()
     parents = artifacts.selectExpr("id AS parent_id", "type_name AS parent_type", "uri AS parent_uri")
-    return pairs.join(parents, "parent_id").select("artifact_id", "parent_id", "parent_type", "parent_uri")
+    described = join_lookup(pairs, parents, ["parent_id"], "inner", lookup_bytes=measure_bytes(parents))
+    return described.select("artifact_id", "parent_id", "parent_type", "parent_uri")
 
 
 def descendants(events: DataFrame, sources: DataFrame) -> DataFrame:
     """Everything derived from each source ``id``: ``source_id``, ``artifact_id`` and the fewest ``hops``.
 
-    The search has no depth limit and ends when a pass finds no shorter path, so cycles are harmless.
+    A breadth-first search without a depth limit. Each pass takes a few hops and stores only the artifacts that it
+    reached for the first time, so cycles are harmless and no path is written twice.
     """
     edges = materialize(_edges(events))
-    if measure_bytes(edges) <= BROADCAST_BYTES:
-        edges = F.broadcast(edges)
-    place = ["source_id", "node", "is_execution"]
-    # A path is `open` until the edges leaving its end have been followed.
-    paths = sources.selectExpr("id AS source_id", "id AS node", "false AS is_execution", "0 AS hops", "true AS open")
-    while not paths.filter("open").isEmpty():
-        steps = [paths.withColumn("open", F.lit(False))]
-        frontier = paths.filter("open")
-        for step in range(1, STEPS_PER_CHECKPOINT + 1):
-            frontier = (
-                frontier.join(edges, ["node", "is_execution"])
-                .selectExpr("source_id", "next AS node", "next_is_execution AS is_execution", "hops + cost AS hops")
-                .groupBy(place)
-                .agg(F.min("hops").alias("hops"))
-            )
-            steps.append(frontier.withColumn("open", F.lit(step == STEPS_PER_CHECKPOINT)))
-        paths = materialize(
-            union_all(steps)
-            .groupBy(place)
-            .agg(F.min("hops").alias("hops"), F.expr("NOT min(hops) <=> min(if(open, NULL, hops)) AS open"))
-        )
-    return paths.filter("NOT is_execution AND hops > 0").selectExpr("source_id", "node AS artifact_id", "hops")
+    are_few, has_hubs = measure_bytes(edges) <= BROADCAST_BYTES, not edges.filter("is_execution").isEmpty()
+    place, path = ["node", "is_execution"], ["source_id", "node"]
+
+    def follow(ends: DataFrame) -> DataFrame:
+        joined = ends.join(F.broadcast(edges), place) if are_few else join_lookup(edges, ends, place, "inner")
+        return joined.selectExpr("source_id", "next AS node", "next_is_execution AS is_execution").distinct()
+
+    def hop(ends: DataFrame) -> DataFrame:
+        reached = follow(ends.withColumn("is_execution", F.lit(False)))
+        if has_hubs:
+            reached = reached.filter("NOT is_execution").union(follow(reached.filter("is_execution")))
+        return reached.select(path)
+
+    frontier = sources.selectExpr("id AS source_id", "id AS node")
+    found, hops = [frontier.withColumn("hops", F.lit(0))], 0
+    while not frontier.isEmpty():
+        levels = []
+        for hops in range(hops + 1, hops + HOPS_PER_PASS + 1):
+            frontier = hop(frontier)
+            levels.append(frontier.withColumn("hops", F.lit(hops)))
+        nearest = union_all(levels).groupBy(path).agg(F.min("hops").alias("hops"))
+        found.append(materialize(nearest.join(union_all(found), path, "left_anti")))
+        frontier = found[-1].filter(F.col("hops") == hops).select(path)
+    return union_all(found).filter("hops > 0").selectExpr("source_id", "node AS artifact_id", "hops")
 
 
 def _links(events: DataFrame, event_types: tuple[str, ...], name: str) -> DataFrame:
@@ -88,7 +92,7 @@ def _edges(events: DataFrame) -> DataFrame:
     into_hub = inputs.join(hubs, "execution_id", "left_semi")
     out_of_hub = outputs.join(hubs, "execution_id", "left_semi")
     return (
-        direct.selectExpr("node", "false AS is_execution", "next", "false AS next_is_execution", "1 AS cost")
-        .union(into_hub.selectExpr("node", "false", "execution_id", "true", "1"))
-        .union(out_of_hub.selectExpr("execution_id", "true", "next", "false", "0"))
+        direct.selectExpr("node", "false AS is_execution", "next", "false AS next_is_execution")
+        .union(into_hub.selectExpr("node", "false", "execution_id", "true"))
+        .union(out_of_hub.selectExpr("execution_id", "true", "next", "false"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.numbers import finite
 from tabloom.operators import evaluation
-from tabloom.operators.joins import attach_columns
+from tabloom.operators.joins import attach_columns, join_lookup, measure_bytes
 from tabloom.plans.jobs import job
 from tabloom.sources.tables import read_table
 
@@ -50,6 +50,7 @@ def _predictions_and_labels(spark: SparkSession, data_dir: str, dataset: str) ->
 
 
 def _scored(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """Usable predictions with their labels. Both sides are plain scans, so adaptive execution can split a hot row."""
+    """Usable predictions with their labels. A row that very many runs predict is spread over several tasks."""
     predictions, labels = _predictions_and_labels(spark, data_dir, dataset)
-    return predictions.filter("prediction IS NOT NULL").join(labels, "row_id")
+    usable = predictions.filter("prediction IS NOT NULL")
+    return join_lookup(usable, labels, ["row_id"], "inner", lookup_bytes=measure_bytes(labels))

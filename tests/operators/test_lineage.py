@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from tabloom.operators import lineage
 from tabloom.operators.lineage import descendants, lineage_parents
 
 EVENTS = "artifact_id bigint, execution_id bigint, event_type string"
@@ -14,7 +17,9 @@ def events_of(executions):
     ]
 
 
-def test_hops_match_a_breadth_first_search_through_cycles_and_wide_executions(frame):
+@pytest.mark.parametrize("broadcast_bytes", [lineage.BROADCAST_BYTES, 0])
+def test_hops_match_a_breadth_first_search_through_cycles_and_wide_executions(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(5)
     executions = [([step], [step + 1]) for step in range(100, 111)] + [([111], [100])]
     executions += [(draw.sample(range(60), 2), draw.sample(range(60), 1)) for _ in range(40)]
