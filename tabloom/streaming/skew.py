@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.ordering import number_rows
 from tabloom.operators.statistics import value_counts, with_share
+from tabloom.sources import files
 from tabloom.sources.loads import LoadedTable
+from tabloom.sources.tables import replace_table, union_all
 from tabloom.streaming.runner import run_stream
 from tabloom.workspace import materialize
 
@@ -17,18 +20,28 @@ from tabloom.workspace import materialize
 def watch_skew(stream: DataFrame, baseline: DataFrame, columns: Sequence[str], period: str, folder: str) -> DataFrame:
     """Keep, per period and column, the ``observations`` so far and their L-infinity ``distance`` from the baseline.
 
-    Each delivery stores its own value counts, then rescores just the periods that it touched.
+    A delivery reads and rescores just the periods that it touches. It stores their value counts so far in one piece,
+    and an index of which delivery holds each period's latest counts.
     """
     spark = stream.sparkSession
     keys = {period: dict(stream.dtypes)[period], "column_name": "string"}
-    counts = LoadedTable(spark, f"{folder}/counts", {**keys, "value": "string", "row_count": "bigint"})
     results = LoadedTable(spark, f"{folder}/table", {**keys, "observations": "bigint", "distance": "double"})
     shares = rank_shares(baseline, columns)
 
     def update(delivery: DataFrame, number: int) -> None:
-        counts.write(value_counts(delivery, columns, by=[period]).filter("value IS NOT NULL"), number)
-        touched = counts.read().join(counts.read([number]).select(period).distinct(), period, "left_semi")
-        results.merge(distance_from_shares(touched, shares, period), list(keys), number)
+        arrived = materialize(value_counts(delivery, columns, by=[period]).dropna(subset=[period, "value"]))
+        name = F.col(period).cast("string")
+        touched = [row[0] for row in arrived.select(name).distinct().collect()]
+        holders = files.read_document(spark, f"{folder}/holders/{number - 1}.json") if number else {}
+        reader = delivery.sparkSession.read.schema(arrived.schema)
+        earlier = (
+            reader.parquet(f"{folder}/counts/{holder}").filter(name.isin(*periods))
+            for holder, periods in groupby(sorted(holders.keys() & touched, key=holders.get), holders.get)
+        )
+        summed = union_all([arrived, *earlier]).groupBy(*keys, "value").agg(F.sum("row_count").alias("row_count"))
+        counts = replace_table(summed, f"{folder}/counts/{number}", partition_by=[period])
+        files.write_document(spark, f"{folder}/holders/{number}.json", holders | dict.fromkeys(touched, number))
+        results.merge(distance_from_shares(counts, shares, period), list(keys), number)
 
     run_stream(stream, f"{folder}/checkpoint", update)
     return results.read_merged(list(keys))

@@ -125,7 +125,17 @@ def test_request_skew(interrupted, data_dir, tmp_path):
             {"request_date": day, "column_name": name, "requests": counts.total()}
             | {"distance": distance, "exceeded": distance > 0.01}
         )
-    assert_same_rows(interrupted(house_request_skew_stream, "score_requests", "/counts"), expected)
+    assert_same_rows(interrupted(house_request_skew_stream, "score_requests", "/table"), expected)
+
+
+def test_a_late_delivery_touches_only_its_own_days(spark, small_dir, tmp_path, out):
+    landing = land(tmp_path, "houses", table_rows(small_dir, "houses"))
+    request = {"request_id": 1, "service": "houses", "body": '{"status": "sold"}'}
+    for days in ([1, 2, 3], [2], [], [2, 3]):
+        requests = [request | {"received_at": datetime(2025, 3, day, tzinfo=UTC)} for day in days]
+        table = house_request_skew_stream(spark, land(landing, "score_requests", requests), out)
+    assert column(table, "requests", "request_date") == [1, 3, 2]
+    assert column(spark.read.parquet(f"{out}/request_skew/counts/1"), "row_count", "value") == [2]
 
 
 def test_a_value_that_a_period_lacks_can_decide_its_distance(frame):
