@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -13,10 +12,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tabloom.schemas import ddl
-from tabloom.session import run_concurrently
+from tabloom.session import map_concurrently, run_concurrently
 
-# The address and credentials come from the session: <prefix>url, <prefix>user and <prefix>password.
+# The session names the database by this prefix followed by url, user, password and connections.
 SETTINGS_PREFIX = "spark.tabloom.jdbc."
+CONNECTIONS = 8
 _DERBY_SHUT_DOWN = "08006"
 
 
@@ -26,28 +26,36 @@ class Database:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
     insert_batch_rows: int = 10_000
 
-    def replace_table(self, df: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
-        """Recreate a table with the declared types and load rows with a unique key over parallel connections.
+    def boundaries(self, df: DataFrame, key: str) -> list[int]:
+        """Cuts that give each connection a like number of rows, however uneven the keys are."""
+        shares = [step / self.connections for step in range(1, self.connections)]
+        return [int(boundary) for boundary in df.approxQuantile(key, shares, 0.1 / self.connections)]
 
-        Each partition is one transaction, but a task that is lost just after its commit is run again. The
-        row count reveals that, and the database then removes the second copies.
+    def replace_table(self, df: DataFrame, table: str, column_types: Mapping[str, str], key: str = "id") -> None:
+        """Recreate a table and load rows with a unique integer ``key``, one range of it per connection.
+
+        Columns without a declared type take the database's own, which for text has no length limit. Each range is
+        one transaction, but a task that is lost just after its commit is run again. The row count reveals that, and
+        only the stretches of keys that are there twice are then deleted and loaded again.
         """
         spark = df.sparkSession
-        sent, _ = run_concurrently(spark, df.count, lambda: self._load(df, table, column_types))
+        ranged = df.repartitionByRange(self.connections, key)
+        sent, _ = run_concurrently(spark, df.count, lambda: self._load(ranged, table, column_types))
         if self._count(spark, table) == sent:
             return
-        scratch = f"{table}_{uuid.uuid4().hex[:8]}"
-        self._load(df.limit(0), scratch, column_types)
-        self._transact(
-            spark,
-            f"INSERT INTO {scratch} SELECT DISTINCT * FROM {table}",
-            f"DELETE FROM {table}",
-            f"INSERT INTO {table} SELECT * FROM {scratch}",
-            f"DROP TABLE {scratch}",
-        )
+        column = self._quoted(spark, key)
+
+        def repeated_stretch(predicate: str) -> tuple[int | None, int | None]:
+            repeated = f"SELECT {column} AS k FROM {table} WHERE {predicate} GROUP BY {column} HAVING COUNT(*) > 1"
+            return tuple(self.scan_query(spark, f"SELECT MIN(k) AS low, MAX(k) AS high FROM ({repeated}) r").first())
+
+        for low, high in map_concurrently(spark, repeated_stretch, _ranges(column, self.boundaries(df, key))):
+            if low is not None:
+                self._transact(spark, f"DELETE FROM {table} WHERE {column} BETWEEN {low:d} AND {high:d}")
+                self._write(df.filter(df[key].between(low, high)), table, "append")
         if (stored := self._count(spark, table)) != sent:
             raise RuntimeError(f"{table} holds {stored} rows after loading {sent}")
 
@@ -55,15 +63,7 @@ class Database:
         self, spark: SparkSession, table: str, key: str | None = None, boundaries: Sequence[int] = ()
     ) -> DataFrame:
         """Read a table, with one connection for each range that ``boundaries`` cut the ``key`` into."""
-        predicates = None
-        if boundaries:
-            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
-            cuts = sorted(set(boundaries))
-            predicates = [
-                f"{column} <= {cuts[0]:d} OR {column} IS NULL",
-                *(f"{column} > {low:d} AND {column} <= {high:d}" for low, high in pairwise(cuts)),
-                f"{column} > {cuts[-1]:d}",
-            ]
+        predicates = _ranges(self._quoted(spark, key), boundaries) if boundaries else None
         return spark.read.jdbc(self.url, table, predicates=predicates, properties=self._read_properties)
 
     def scan_query(self, spark: SparkSession, query: str) -> DataFrame:
@@ -71,9 +71,14 @@ class Database:
         return spark.read.format("jdbc").options(url=self.url, query=query, **self._read_properties).load()
 
     def _load(self, df: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
-        df.write.options(
-            createTableColumnTypes=ddl(column_types), batchsize=self.insert_batch_rows, numPartitions=self.connections
-        ).jdbc(self.url, table, "overwrite", dict(self.properties))
+        self._write(df, table, "overwrite", createTableColumnTypes=ddl(column_types))
+
+    def _write(self, df: DataFrame, table: str, mode: str, **options: str) -> None:
+        writer = df.write.options(batchsize=self.insert_batch_rows, numPartitions=self.connections, **options)
+        writer.jdbc(self.url, table, mode, dict(self.properties))
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def _count(self, spark: SparkSession, table: str) -> int:
         return self.scan_query(spark, f"SELECT COUNT(*) AS row_total FROM {table}").first()[0]
@@ -97,6 +102,14 @@ class Database:
         return {"fetchsize": str(self.insert_batch_rows), **self.properties}
 
 
+def _ranges(column: str, boundaries: Sequence[int]) -> list[str]:
+    """Conditions that between them select every row once."""
+    if not (cuts := sorted(set(boundaries))):
+        return ["1 = 1"]
+    inner = (f"{column} > {low:d} AND {column} <= {high:d}" for low, high in pairwise(cuts))
+    return [f"{column} <= {cuts[0]:d} OR {column} IS NULL", *inner, f"{column} > {cuts[-1]:d}"]
+
+
 @contextmanager
 def open_database(spark: SparkSession, embedded_folder: str) -> Iterator[Database]:
     """The database named in the session's settings or, without one, an embedded Derby database.
@@ -104,8 +117,9 @@ def open_database(spark: SparkSession, embedded_folder: str) -> Iterator[Databas
     An embedded database is visible to its own process alone, so it serves ``local`` sessions only.
     """
     settings = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "user", "password")}
+    connections = int(spark.conf.get(SETTINGS_PREFIX + "connections", str(CONNECTIONS)))
     if url := settings.pop("url"):
-        yield Database(url, {name: value for name, value in settings.items() if value is not None})
+        yield Database(url, {name: value for name, value in settings.items() if value is not None}, connections)
         return
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
@@ -114,7 +128,7 @@ def open_database(spark: SparkSession, embedded_folder: str) -> Iterator[Databas
     folder = urlparse(embedded_folder).path
     java.io.File(folder).mkdirs()
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    yield Database(f"jdbc:derby:{folder}/data;create=true")
+    yield Database(f"jdbc:derby:{folder}/data;create=true", connections=connections)
     try:
         java.sql.DriverManager.getConnection(f"jdbc:derby:{folder}/data;shutdown=true")
     except Py4JJavaError as signal:
