@@ -24,8 +24,10 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: Scalar) -> str:
+def literal(value: Scalar | list[Scalar]) -> str:
     """A constant that parses back to exactly the same value."""
+    if isinstance(value, list):
+        return f"array({literals(value)})"
     if value is None:
         return "NULL"
     if isinstance(value, str):
@@ -40,7 +42,7 @@ def literals(values: Iterable[Scalar]) -> str:
     return ", ".join(literal(value) for value in values)
 
 
-def map_literal(mapping: Mapping[Scalar, Scalar]) -> str:
+def map_literal(mapping: Mapping[Scalar, Scalar | list[Scalar]]) -> str:
     """A constant map."""
     return f"map({literals(part for entry in mapping.items() for part in entry)})"
 

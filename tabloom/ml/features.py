@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, replace
+from itertools import accumulate, product
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import literal, quote
 from tabloom.ml.scaling import Scalers, Scaling
 from tabloom.ml.vocabulary import Vocabulary, code_column
-from tabloom.operators.cleaning import fill_constant
 from tabloom.operators.ordering import number_rows
 from tabloom.operators.statistics import cells, name_columns
 from tabloom.session import run_concurrently
 from tabloom.sources import files
+from tabloom.sources.tables import small_frame
 from tabloom.workspace import materialize
 
-# A value seen less often says too little about the target, and would mostly echo its own rows' labels.
-MIN_VALUE_ROWS = 20
 # How many rows' worth of the overall mean each value's mean is blended with.
 SMOOTHING_ROWS = 10
+MEAN_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -47,6 +46,10 @@ class Features(ABC):
         """Add ``features``, the vector that MLlib models read."""
         return self._assemble(self.transform(df)).selectExpr(*map(quote, df.columns), "features")
 
+    def on_training_rows(self) -> Features:
+        """The form to apply to the very rows that these features were fitted on."""
+        return self
+
     @property
     @abstractmethod
     def width(self) -> int:
@@ -107,6 +110,22 @@ class OneHotFeatures(Features):
         slots = ", ".join(f"coalesce(bigint({quote(code_column(name))}), -1L)" for name in self.categories)
         return F.expr(f"array_remove(array({slots}), -1L)")
 
+    def slot_names(self) -> DataFrame:
+        """The ``feature`` at each ``position`` of the vector."""
+        table = self.vocabulary.table
+        numbers = small_frame(table.sparkSession, enumerate(self.scalers.outputs), "position int, feature string")
+        return numbers.union(table.selectExpr("int(code)", "slot_name"))
+
+    def matrix(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Transformed rows with one plain number per slot.
+
+        Columns are headed by position, because feature names may differ only in case, which column names may not.
+        """
+        numbers = [quote(name) for name in self.scalers.outputs]
+        indicators = [f"int(array_contains(_slots, {slot}))" for slot in range(len(numbers), self.width)]
+        columns = (f"{value} AS `{position}`" for position, value in enumerate(numbers + indicators))
+        return encoded.withColumn("_slots", self.active_slots()).selectExpr(*keep, *columns)
+
     def active_names(self) -> Column:
         """For transformed rows, the names ``cat__<column>__<value>`` of the slots that are 1."""
         names = ", ".join(
@@ -139,53 +158,87 @@ class OneHotFeatures(Features):
 
 @dataclass(frozen=True)
 class TargetMeanFeatures(Features):
-    """Features for trees: each category becomes the smoothed mean target of its value.
+    """Features for trees: each category becomes, for each target, the smoothed mean among the rows of its value.
 
-    A threshold on that mean splits the values into the two sets that best separate the target, so a tree
-    handles a category of any size through one feature instead of one per value.
+    A threshold on such a mean splits the values into the two sets that best separate that target, so a tree handles
+    a category of any size through one feature per target. No value is dropped for being rare. A training row gets
+    the means of the other folds, which keeps its own label out of its features.
     """
 
-    overall_mean: float = 0.0
+    key: str
+    overall_means: Sequence[float]
+    out_of_fold: bool = False
 
     @classmethod
     def fit(
-        cls, train: DataFrame, scalings: Mapping[str, Scaling], categories: Sequence[str], target: Column
+        cls,
+        train: DataFrame,
+        key: str,
+        scalings: Mapping[str, Scaling],
+        categories: Sequence[str],
+        targets: Sequence[Column],
     ) -> TargetMeanFeatures:
-        labelled = train.withColumn("_target", target.cast("double"))
+        """``targets`` are a numeric label or, for a class label, one indicator per class."""
+        named = {f"_target_{index}": target.cast("double") for index, target in enumerate(targets)}
+        labelled = train.withColumns(named | {"_fold": _fold_of(key)})
+        # A code lists the means without each fold in turn, and last those without a fold that no row is in.
+        folds = range(MEAN_FOLDS + 1)
+        terms = {"rows": "1", **{name: name for name in named}}
+        totals = (f"sum(if(_fold = {fold}, 0, {terms[name]})) AS {name}_{fold}" for name, fold in product(terms, folds))
         sums = (
-            cells(labelled, categories, by=["_target"])
+            cells(labelled, categories, by=["_fold", *named])
+            .filter("value IS NOT NULL")
             .groupBy("column_index", "value")
-            .agg(F.count("*").alias("row_count"), F.sum("_target").alias("total"))
-            .filter(f"value IS NOT NULL AND row_count >= {MIN_VALUE_ROWS}")
+            .agg(*map(F.expr, totals))
         )
         fitted, sums = run_concurrently(
             train.sparkSession,
-            lambda: Scalers.fit(labelled, {**scalings, "_target": Scaling.NONE}),
+            lambda: Scalers.fit(labelled, {**scalings, **dict.fromkeys(named, Scaling.NONE)}),
             lambda: materialize(sums),
         )
-        *scalers, target_scaler = fitted.scalers
-        mean = target_scaler.fill
-        smoothed = f"(total + {literal(SMOOTHING_ROWS * mean)}) / (row_count + {SMOOTHING_ROWS}) AS code"
-        table = name_columns(sums, categories).selectExpr("* EXCEPT (total)", smoothed)
-        return cls(Scalers(tuple(scalers)), Vocabulary.of(table, categories), mean)
+        means = [scaler.fill for scaler in fitted.scalers[len(scalings) :]]
+        smoothed = (
+            f"({name}_{fold} + {literal(SMOOTHING_ROWS * mean)}) / (rows_{fold} + {SMOOTHING_ROWS})"
+            for fold, (name, mean) in product(folds, zip(named, means))
+        )
+        table = name_columns(sums, categories).selectExpr(
+            "column_name", "value", f"rows_{MEAN_FOLDS} AS row_count", f"array({', '.join(smoothed)}) AS code"
+        )
+        return cls(Scalers(fitted.scalers[: len(scalings)]), Vocabulary.of(table, categories), key, means)
 
     @property
     def names(self) -> list[str]:
         """The columns of :meth:`transform` that make up the vector, in its order."""
-        return self.scalers.outputs + [code_column(name) for name in self.categories]
+        return self.scalers.outputs + list(self._means())
 
     @property
     def width(self) -> int:
         return len(self.names)
 
+    def on_training_rows(self) -> TargetMeanFeatures:
+        return replace(self, out_of_fold=True)
+
     def transform(self, df: DataFrame) -> DataFrame:
-        return fill_constant(super().transform(df), dict.fromkeys(map(code_column, self.categories), self.overall_mean))
+        """Also add ``mean_<target>__<column>``, which is the overall mean for a null or unseen value."""
+        coded = super().transform(df).withColumn("_fold", _fold_of(self.key) if self.out_of_fold else F.lit(MEAN_FOLDS))
+        return coded.selectExpr("* EXCEPT (_fold)", *(f"{sql} AS {quote(name)}" for name, sql in self._means().items()))
+
+    def _means(self) -> dict[str, str]:
+        start = f"_fold * {len(self.overall_means)}"
+        return {
+            f"mean_{target}__{name}": f"coalesce({quote(code_column(name))}[{start} + {target}], {literal(overall)})"
+            for name, (target, overall) in product(self.categories, enumerate(self.overall_means))
+        }
 
     def _assemble(self, encoded: DataFrame) -> DataFrame:
         vector = array_to_vector(F.expr(f"array({', '.join(map(quote, self.names))})"))
         return encoded.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": self.width}}))
 
 
+def _fold_of(key: str) -> Column:
+    return F.expr(f"pmod(hash({quote(key)}, 'mean'), {MEAN_FOLDS})")
+
+
 def scale_indicators(vocabulary: Vocabulary, train_rows: int) -> Vocabulary:
     """Recode each value as its 0/1 indicator's 1, divided by that indicator's population deviation."""
     deviation = f"sqrt(double(row_count) * ({train_rows}L - row_count)) / {train_rows}L"

@@ -51,14 +51,19 @@ class Scalers:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, scalings: Mapping[str, Scaling], outputs: Mapping[str, str] | None = None
+        cls,
+        train: DataFrame,
+        scalings: Mapping[str, Scaling],
+        outputs: Mapping[str, str] | None = None,
+        impute: bool = True,
     ) -> Scalers:
-        """Fit each column's scaling. Results are named ``num__<column>`` unless ``outputs`` says otherwise."""
+        """Fit each column's scaling. Results are named ``num__<column>`` unless ``outputs`` says otherwise.
+
+        A missing value takes the mean before scaling or, without ``impute``, is 0 after scaling.
+        """
         measured = {row.column_name: row for row in moments(train, list(scalings)).collect()}
         names = {column: f"num__{column}" for column in scalings} | dict(outputs or {})
-        return cls(
-            tuple(_fit(column, names[column], scaling, measured.get(column)) for column, scaling in scalings.items())
-        )
+        return cls(tuple(_fit(name, names[name], scalings[name], measured.get(name), impute) for name in scalings))
 
     @property
     def outputs(self) -> list[str]:
@@ -75,16 +80,17 @@ class Scalers:
         return cls(tuple(Scaler(**fields) for fields in files.read_document(spark, path)))
 
 
-def _fit(column: str, output: str, scaling: Scaling, figures: Row | None) -> Scaler:
+def _fit(column: str, output: str, scaling: Scaling, figures: Row | None, impute: bool) -> Scaler:
     if figures is None or figures.row_count == 0:
         return Scaler(column, output)
     mean = min(max(figures.mean, figures.min_value), figures.max_value)
     # Cells filled with the mean add rows but no spread.
-    deviation = figures.stddev_pop * math.sqrt(figures.row_count / (figures.row_count + figures.null_count))
+    filled = figures.null_count if impute else 0
+    deviation = figures.stddev_pop * math.sqrt(figures.row_count / (figures.row_count + filled))
     offset, divisor = {
         Scaling.NONE: (0.0, 1.0),
         Scaling.STANDARD: (mean, deviation),
         Scaling.UNCENTRED: (0.0, deviation),
         Scaling.MIN_MAX: (figures.min_value, figures.max_value - figures.min_value),
     }[scaling]
-    return Scaler(column, output, mean, offset, divisor or 1.0)
+    return Scaler(column, output, mean if impute else offset, offset, divisor or 1.0)

@@ -51,6 +51,10 @@ class ModelStore:
     def runs(self, experiment: str) -> DataFrame:
         return self._table.read_last().filter(F.col("experiment") == experiment)
 
+    def round(self, experiment: str, round_id: int) -> DataFrame:
+        """The runs that were recorded together under one number."""
+        return self.runs(experiment).filter(F.col("round_id") == round_id)
+
     def has_runs(self, experiment: str) -> bool:
         return bool(self._table.loads()) and not self.runs(experiment).isEmpty()
 
@@ -81,7 +85,10 @@ class ModelStore:
         return run
 
     def load_production(self, experiment: str) -> Predictor:
-        return self._load(self.production_run(experiment).location)
+        return self.load_run(self.production_run(experiment))
+
+    def load_run(self, run: Row) -> Predictor:
+        return self._load(run.location)
 
     def load(self, experiment: str, names: Sequence[str]) -> dict[str, Predictor]:
         """Load models by name: each one's highest production version or, without one, its newest."""

@@ -86,22 +86,22 @@ class Fold:
         return replace(self.whole, rows=rows, size=self.whole.size - self.size)
 
 
-def count_classes(df: DataFrame, label: str) -> dict[Scalar, int]:
-    """The rows of each class, in class order."""
-    counts = df.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect()
+def count_classes(df: DataFrame, label: str, max_classes: int = MAX_CLASSES) -> dict[Scalar, int]:
+    """The rows of each class, in class order. More than ``max_classes`` values are taken for a mistaken label."""
+    counts = df.groupBy(label).count().orderBy(label).limit(max_classes + 1).collect()
     if not counts:
         raise ValueError("No rows to train on")
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values and cannot be a class label")
+    if len(counts) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} values; raise max_classes if it is a class label")
     return dict(counts)
 
 
 @contextmanager
 def classification_set(
-    train: DataFrame, features: Features, key: str, label: str, keep: Sequence[str] = ()
+    train: DataFrame, features: Features, key: str, label: str, keep: Sequence[str] = (), max_classes: int = MAX_CLASSES
 ) -> Iterator[TrainingSet]:
     """Encode and cache labelled rows for the length of a block."""
-    counts = count_classes(train, label)
+    counts = count_classes(train, label, max_classes)
     size = sum(counts.values())
     index = F.expr(f"array_position(array({literals(counts)}), actual) - 1")
     with cached(_with_class_label(_vectors(train, features, key, label, size, keep), index, len(counts))) as rows:
@@ -132,9 +132,8 @@ def _vectors(
         raise ValueError("No rows to train on")
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, math.ceil(size / MIN_PARTITION_ROWS)), math.ceil(size / MAX_PARTITION_ROWS))
-    vectors = features.vectorize(spread(train, key)).selectExpr(
-        quote(key), *keep, f"{quote(label)} AS actual", "features"
-    )
+    encoded = features.on_training_rows().vectorize(spread(train, key))
+    vectors = encoded.selectExpr(quote(key), *keep, f"{quote(label)} AS actual", "features")
     # Bootstrap samples follow row positions, so a fixed layout makes a fit repeatable, also after a retry.
     return vectors.repartition(partitions, key).sortWithinPartitions(key)
 

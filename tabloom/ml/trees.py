@@ -94,9 +94,12 @@ class TreeEnsemble:
                 pending.append((child, (*path, Step(node.condition, bool(passed), child.row_count / node.row_count))))
 
 
-def load_ensembles(models: DataFrame) -> dict[str, TreeEnsemble]:
-    """Fetch stored models, rows of ``model_name``, ``base_value`` and ``nodes``, by name."""
+def load_ensembles(models: DataFrame, max_nodes: int = MAX_NODES) -> dict[str, TreeEnsemble]:
+    """Fetch stored models, rows of ``model_name``, ``base_value`` and ``nodes``, by name.
+
+    Models with more than ``max_nodes`` in all are refused, never cut.
+    """
     nodes = models.agg(F.sum(F.size("nodes") + 1)).first()[0] or 0
-    if nodes > MAX_NODES:
-        raise ValueError(f"The models hold {nodes} nodes; load at most {MAX_NODES} at a time")
+    if nodes > max_nodes:
+        raise ValueError(f"The models hold {nodes} nodes; load at most {max_nodes} at a time or raise max_nodes")
     return {row.model_name: TreeEnsemble.from_nodes(row.base_value, row.nodes) for row in models.collect()}

@@ -11,10 +11,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from tabloom.functions.sql import quote
-from tabloom.ml.forests import subforest_accuracies
-from tabloom.ml.learners import Learner, forest_classifier, logistic_regression
+from tabloom.ml.learners import Learner, logistic_regression
 from tabloom.ml.models import Model
-from tabloom.ml.softmax import ALL_FOLDS, fit_softmax, is_narrow
 from tabloom.ml.training import Fold, TrainingSet
 from tabloom.session import map_concurrently
 
@@ -23,7 +21,7 @@ Name = TypeVar("Name")
 # Ten penalties, evenly spaced on a log scale from 1e-4 to 1e4.
 PENALTY_GRID = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
 # Accuracy settles long before the last digits of the loss do.
-SEARCH_TOLERANCE = 1e-5
+SEARCH_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -46,51 +44,27 @@ def accuracy(scored: DataFrame, label: str = "actual") -> float:
 
 
 def grid_search_cv(training: TrainingSet, learners: Sequence[Learner]) -> Search:
-    """Score every learner on the same folds, taken from the training set's ``fold`` column."""
+    """Fit every learner on every fold of the training set's ``fold`` column, side by side on the one cached set.
 
-    def try_fold(fold: Fold) -> list[float]:
-        return [accuracy(fold.rest.fit(learner).predict_vectors(fold.held_out)) for learner in learners]
-
-    scores, best = _average(map_concurrently(training.rows.sparkSession, try_fold, training.folds()))
-    return Search(scores, best, training.fit(learners[best]))
-
-
-def forest_search_cv(training: TrainingSet, sizes: Sequence[tuple[int, int]]) -> Search:
-    """:func:`grid_search_cv` over random forests of the given (trees, depth), with one fit per fold.
-
-    Trees are independent and grow from the top, so the largest forest contains all the smaller ones.
+    The features must not have been fitted on labels, or each fold's own would leak into them.
     """
-    largest = forest_classifier(*map(max, zip(*sizes)))
 
-    def try_fold(fold: Fold) -> list[float]:
-        stages = fold.rest.fit(largest).stages
-        return subforest_accuracies(fold.held_out, stages[0], sizes) if stages else [1.0] * len(sizes)
+    def try_out(trial: tuple[Learner, Fold]) -> float:
+        learner, fold = trial
+        return accuracy(fold.rest.fit(learner).predict_vectors(fold.held_out))
 
-    scores, best = _average(map_concurrently(training.rows.sparkSession, try_fold, training.folds()))
-    return Search(scores, best, training.fit(forest_classifier(*sizes[best])))
+    folds = training.folds()
+    accuracies = map_concurrently(training.rows.sparkSession, try_out, product(learners, folds))
+    scores = [fmean(accuracies[start : start + len(folds)]) for start in range(0, len(accuracies), len(folds))]
+    best = first_best(dict(enumerate(scores)))
+    return Search(scores, best, training.fit(learners[best]))
 
 
 def fit_multinomial(training: TrainingSet, c: float = 1.0) -> Model:
     """Fit a multinomial logistic model to convergence."""
-    if not is_narrow(len(training.classes), training.features.width):
-        return training.fit(logistic_regression(c, max_iter=2_000, tolerance=1e-11))
-    (fit,) = fit_softmax(training.rows, len(training.classes), training.features.width, [(c, ALL_FOLDS)])
-    return Model(training.features, [fit.stage], training.classes)
+    return training.fit(logistic_regression(c, max_iter=2_000, tolerance=1e-11))
 
 
 def logistic_regression_cv(training: TrainingSet, penalties: Sequence[float] = PENALTY_GRID) -> Search:
     """Choose the multinomial logistic model's ``c`` by cross-validation."""
-    if not is_narrow(len(training.classes), training.features.width):
-        return grid_search_cv(training, [logistic_regression(c) for c in penalties])
-    folds = training.folds()
-    trials = list(product(penalties, [ALL_FOLDS, *(fold.number for fold in folds)]))
-    fitted = fit_softmax(training.rows, len(training.classes), training.features.width, trials, SEARCH_TOLERANCE)
-    fits = dict(zip(trials, fitted))
-    scores, best = _average([[fits[c, fold.number].held_out_hits / fold.size for c in penalties] for fold in folds])
-    return Search(scores, best, Model(training.features, [fits[penalties[best], ALL_FOLDS].stage], training.classes))
-
-
-def _average(fold_accuracies: Sequence[Sequence[float]]) -> tuple[list[float], int]:
-    """Each setting's mean accuracy over the folds, and the position of the highest."""
-    scores = [fmean(accuracies) for accuracies in zip(*fold_accuracies)]
-    return scores, first_best(dict(enumerate(scores)))
+    return grid_search_cv(training, [logistic_regression(c, tolerance=SEARCH_TOLERANCE) for c in penalties])

@@ -1,4 +1,4 @@
-"""A number for every category value, for vocabularies from three values to billions."""
+"""A code, one number or several, for every category value, for vocabularies from three values to billions."""
 
 from __future__ import annotations
 
@@ -15,7 +15,6 @@ from tabloom.sources.tables import replace_table
 
 # Spark searches a constant map entry by entry, so longer vocabularies are joined instead.
 MAX_INLINE_VALUES = 100
-_SCHEMA = "column_name string, value string, row_count bigint, code double"
 _BYTES_PER_ENTRY = 32
 
 
@@ -26,10 +25,10 @@ class ColumnVocabulary:
     size: int = 0
     size_bytes: int = 0
     commonest: str | None = None
-    codes: dict[str, float] | None = field(default_factory=dict)
+    codes: dict[str, float | list[float]] | None = field(default_factory=dict)
 
-    def inline_code(self, value_sql: str) -> Column:
-        return F.expr(f"{map_literal(self.codes)}[{value_sql}]" if self.codes else "double(NULL)")
+    def inline_code(self, value_sql: str, code_type: str) -> Column:
+        return F.expr(f"{map_literal(self.codes)}[{value_sql}]" if self.codes else f"cast(NULL AS {code_type})")
 
 
 @dataclass(frozen=True)
@@ -42,9 +41,10 @@ class Vocabulary:
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
         """Wrap a materialized table, measuring each column and fetching only the short vocabularies."""
+        code_bytes = "0" if dict(table.dtypes)["code"] == "double" else "8 * (size(code) + 2)"
         figures = (
             "count(*) AS size",
-            f"sum(octet_length(value) + {_BYTES_PER_ENTRY}) AS size_bytes",
+            f"sum(octet_length(value) + {code_bytes} + {_BYTES_PER_ENTRY}) AS size_bytes",
             "min(struct(-row_count, value)).value AS commonest",
         )
         measured = table.groupBy("column_name").agg(*map(F.expr, figures)).collect()
@@ -56,24 +56,26 @@ class Vocabulary:
 
     def encode(self, df: DataFrame, fill_with_mode: bool = False) -> DataFrame:
         """Add ``code__<column>`` for every column; null where the value is not in the vocabulary."""
+        code_type = dict(self.table.dtypes)["code"]
         inline = {
-            code_column(name): column.inline_code(self.value_sql(name, fill_with_mode))
+            code_column(name): column.inline_code(self.value_sql(name, fill_with_mode), code_type)
             for name, column in self.columns.items()
             if column.codes is not None
         }
-        df = df.withColumns(inline)
+        encoded = df.withColumns(inline)
         # The largest vocabulary comes last: if it needs a shuffle, rows by then carry codes instead of text.
         for name, column in sorted(self.columns.items(), key=lambda entry: entry[1].size_bytes):
             if column.codes is None:
                 entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", "_value")
-                df = join_lookup(
-                    df.withColumn("_value", F.expr(self.value_sql(name, fill_with_mode))),
+                value = F.expr(self.value_sql(name, fill_with_mode)).alias("_value")
+                encoded = join_lookup(
+                    encoded.select("*", value),
                     entries.select("_value", F.col("code").alias(code_column(name))),
                     ["_value"],
                     lookup_bytes=column.size_bytes,
-                    key_counts=entries,
+                    key_counts=entries if df.isStreaming else df.groupBy(value).agg(F.count("*").alias("row_count")),
                 ).drop("_value")
-        return df
+        return encoded
 
     def value_sql(self, name: str, fill_with_mode: bool) -> str:
         """The value that is looked up for a column: its own or, where that is null, optionally the commonest."""
@@ -87,7 +89,7 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         summary = files.read_document(spark, f"{path}/columns.json")
-        table = spark.read.schema(_SCHEMA).parquet(f"{path}/values")
+        table = spark.read.parquet(f"{path}/values")
         return cls(table, {name: ColumnVocabulary(**column) for name, column in summary.items()})
 
 

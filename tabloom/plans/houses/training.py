@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS, ddl
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import small_frame
-from tabloom.workspace import output_folder
+from tabloom.workspace import cached, output_folder, spread
 
 EXPERIMENT = "house_prices"
 FOREST_EXPERIMENT = "house_price_forest"
@@ -53,11 +54,14 @@ def house_encode_features(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def train_and_promote(listings: DataFrame, store: ModelStore, round_id: int | None = None) -> DataFrame:
     """Fit the candidates, register them, promote the one with the lower held-out error, and return their answers."""
-    split = train_test_split(listings.withColumn("price", F.col("price").cast("double")), "id")
-    features = TargetMeanFeatures.fit(split.train, _UNSCALED, LISTING_CATEGORIES, F.col("price"))
-    with regression_set(split.train, features, "id", "price", split.train_rows) as training:
-        models = training.fit_all(CANDIDATES)
-    scored = score_holdout(split.test, models, "id", "price")
+    inputs = listings.select("id", F.col("price").cast("double"), *LISTING_NUMBERS, *LISTING_CATEGORIES)
+    split = train_test_split(inputs, "id")
+    with cached(spread(split.rows, "id")) as rows:
+        split = replace(split, rows=rows)
+        features = TargetMeanFeatures.fit(split.train, "id", _UNSCALED, LISTING_CATEGORIES, [F.col("price")])
+        with regression_set(split.train, features, "id", "price", split.train_rows) as training:
+            models = training.fit_all(CANDIDATES)
+        scored = score_holdout(split.test, models, "id", "price")
     rmse = {row.model: row.rmse for row in regression_metrics(scored, ["model"]).collect()}
     winner = first_best({name: -rmse[name] for name in CANDIDATES})
     runs = [Run(name, CANDIDATES[name].params, {"rmse": rmse[name]}, model) for name, model in models.items()]
@@ -118,7 +122,7 @@ def house_forest_regress(
     listings = read_clean_listings(spark, data_dir).withColumn("price", F.col("price").cast("double"))
     split = train_test_split(listings, "id", test_size=0.25)
     forest = draw_forest(seed)
-    features = TargetMeanFeatures.fit(split.train, _UNSCALED, (), F.col("price"))
+    features = TargetMeanFeatures.fit(split.train, "id", _UNSCALED, (), [F.col("price")])
     with regression_set(split.train, features, "id", "price", split.train_rows) as training:
         model = training.fit(forest)
     scored = score_holdout(split.test, {"forest": model}, "id", "price")

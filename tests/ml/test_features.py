@@ -49,13 +49,22 @@ def test_one_hot_slots_survive_a_reload_under_every_lookup_strategy(spark, frame
     assert_same_rows(encoded.select(served.columns), served)
 
 
-def test_rare_and_unseen_values_take_the_overall_mean(spark, frame, out):
-    rows = [("low", 0.0)] * 20 + [("high", 10.0)] * 20 + [("rare", 5.0)]
-    train = frame("c string, y double", rows)
-    TargetMeanFeatures.fit(train, {}, ["c"], F.col("y")).save(out)
+@pytest.mark.parametrize("inline_values", [0, 100])
+def test_even_a_rare_value_has_its_own_mean_for_each_target(spark, frame, out, monkeypatch, inline_values):
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_VALUES", inline_values)
+    rows = [("low", 0.0)] * 20 + [("high", 10.0)] * 19 + [("rare", 10.0)]
+    train = frame("id int, c string, y double", [(id_, *row) for id_, row in enumerate(rows)])
+    TargetMeanFeatures.fit(train, "id", {}, ["c"], [F.col("y"), F.col("y") == 0]).save(out)
     served = frame("id int, c string", enumerate(["low", "high", "rare", "unseen", None]))
-    means = [vector[0] for vector in vectors(Features.load(spark, out), served)]
-    assert means == pytest.approx([5 / 3, 25 / 3, 5, 5, 5])
+    means, shares = zip(*vectors(Features.load(spark, out), served))
+    assert means == pytest.approx([5 / 3, 240 / 29, 60 / 11, 5, 5])
+    assert shares == pytest.approx([25 / 30, 5 / 29, 5 / 11, 0.5, 0.5])
+
+
+def test_a_training_row_does_not_see_its_own_label(frame):
+    train = frame("id int, c string, y double", [(id_, f"only row {id_}", float(id_ % 2)) for id_ in range(20)])
+    features = TargetMeanFeatures.fit(train, "id", {}, ["c"], [F.col("y")])
+    assert vectors(features.on_training_rows(), train) == [[0.5]] * 20
 
 
 def test_selection_ignores_shifting_and_ranks_constants_last(frame):

@@ -2,13 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.ml import learners, softmax, tuning
+from tabloom.ml import learners, tuning
 from tabloom.ml.features import OneHotFeatures
-from tabloom.ml.forests import subforest_accuracies
 from tabloom.ml.models import batch_score
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run, load_model
-from tabloom.ml.training import balanced_weights, classification_set
+from tabloom.ml.training import TrainingSet, balanced_weights, classification_set, count_classes
 from tabloom.operators.splits import stratified_folds
 from tabloom.sources.tables import small_frame
 from tests.support import assert_same_rows, column
@@ -56,39 +55,28 @@ def test_classifiers_learn_and_answer_alike_after_a_reload(spark, labelled, trai
     assert_same_rows(load_model(spark, out).predict(labelled), model.predict(labelled))
 
 
-def test_the_batched_logistic_fit_agrees_with_mllib(spark, labelled, training, out, monkeypatch):
-    batched = tuning.fit_multinomial(training, c=0.05)
-    batched.save(out)
-    assert_same_rows(load_model(spark, out).predict(labelled), batched.predict(labelled))
-    monkeypatch.setattr(softmax, "MAX_WEIGHTS", 0)
-    by_mllib = tuning.fit_multinomial(training, c=0.05)
-    assert probabilities(batched, training) == pytest.approx(probabilities(by_mllib, training), abs=1e-3)
-
+def test_a_multinomial_model_answers_alike_after_a_reload(spark, labelled, training, out):
+    model = tuning.fit_multinomial(training, c=0.05)
+    model.save(out)
+    assert_same_rows(load_model(spark, out).predict(labelled), model.predict(labelled))
 
-def test_batched_cross_validation_agrees_with_separate_mllib_fits(training, monkeypatch):
-    batched = tuning.logistic_regression_cv(training, [1e-4, 0.1])
-    monkeypatch.setattr(softmax, "MAX_WEIGHTS", 0)
-    separate = tuning.logistic_regression_cv(training, [1e-4, 0.1])
-    assert batched.scores == pytest.approx(separate.scores, abs=0.005)
-    assert batched.best == separate.best == 1
 
+def test_a_search_fits_every_setting_on_every_fold_and_refits_the_best(training, monkeypatch):
+    fit, fitted = TrainingSet.fit, []
 
-def test_partial_sums_merge_to_the_same_fit(training, monkeypatch):
-    def weights(rows):
-        (fit,) = softmax.fit_softmax(rows, 3, training.features.width, [(0.01, softmax.ALL_FOLDS)])
-        return np.array(fit.stage.weights)
+    def record(rows, learner):
+        fitted.append((learner.params["C"], rows.size))
+        return fit(rows, learner)
 
-    monkeypatch.setattr(softmax, "_SUMS_PER_TASK", 2)
-    assert weights(training.rows.repartition(5)) == pytest.approx(weights(training.rows), abs=1e-5)
+    monkeypatch.setattr(TrainingSet, "fit", record)
+    search = tuning.logistic_regression_cv(training, [1e-4, 0.1])
+    assert sorted(fitted) == [(1e-4, 480)] * 5 + [(0.1, 480)] * 5 + [(0.1, 600)]
+    assert search.best == 1 and search.scores[0] == pytest.approx(max(training.class_counts.values()) / 600)
 
 
-def test_subforests_score_as_their_trees_do(training):
-    forest = training.fit(learners.forest_classifier(4, 5))
-    first_tree = forest.stages[0].trees[0].transform(training.rows)
-    whole, single, roots = subforest_accuracies(training.rows, forest.stages[0], [(4, 5), (1, 5), (4, 0)])
-    assert whole == pytest.approx(tuning.accuracy(forest.predict_vectors(training.rows)))
-    assert single == pytest.approx(tuning.accuracy(first_tree, "label"))
-    assert roots == pytest.approx(max(training.class_counts.values()) / training.size)
+def test_a_label_with_too_many_values_is_refused(labelled):
+    with pytest.raises(ValueError, match="raise max_classes"):
+        count_classes(labelled, "y", max_classes=2)
 
 
 def test_a_single_class_is_always_predicted(labelled, training):
