@@ -12,7 +12,14 @@ from tabloom.plans.jobs import Job, all_jobs
 from tabloom.session import build_session
 from tabloom.sources.tables import replace_table
 
-_PARSERS = {int: int, str: str, str | None: str, date | None: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {
+    int: int,
+    str: str,
+    str | None: str,
+    bool: lambda text: bool(("false", "true").index(text.lower())),
+    date | None: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 
 def parse_option(job: Job, assignment: str) -> tuple[str, object]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabloom.functions.numbers import coerce_numeric
 from tabloom.ml.feature_selection import select_k_best
 from tabloom.ml.features import OneHotFeatures, scale_indicators
 from tabloom.ml.scaling import Scalers, Scaling
@@ -15,7 +17,9 @@ from tabloom.operators.validation import range_report, validate, validate_enviro
 from tabloom.plans.jobs import job
 from tabloom.schemas import PLOT_CATEGORIES, PLOT_NUMBERS, TABLES
 from tabloom.session import run_concurrently
+from tabloom.sources import files
 from tabloom.sources.csv import scan_csv, sink_csv
+from tabloom.sources.requests import parse_bodies, read_requests
 from tabloom.sources.tables import read_table, replace_table
 from tabloom.workspace import output_folder
 
@@ -34,6 +38,19 @@ SERVED_FEATURES = {
     "horizontal_distance_to_fire_points": "scaled_zscore",
 }
 _SCALING_OF = {"scaled_0_1": Scaling.MIN_MAX, "scaled_minmax": Scaling.MIN_MAX, "scaled_zscore": Scaling.STANDARD}
+EXAMPLE_SPLIT = {"train": 2, "eval": 1}
+
+
+def as_sent(name: str) -> str:
+    """A feature's name as requests spell it."""
+    return "_".join(word.capitalize() for word in name.split("_"))
+
+
+def fit_transform(train: DataFrame) -> Scalers:
+    """The scaling that training and serving share. A missing value is 0 after it."""
+    scalings = {name: _SCALING_OF[suffix] for name, suffix in SERVED_FEATURES.items()}
+    outputs = {name: f"{name}_{suffix}" for name, suffix in SERVED_FEATURES.items()}
+    return Scalers.fit(train, scalings, outputs, impute=False)
 
 
 def curate(contract: Contract) -> Contract:
@@ -64,7 +81,7 @@ def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str |
     """Turn plots into train and eval examples: profile them, validate them and scale them by training statistics."""
     out = f"{output_folder(spark, out_dir)}/plot_examples"
     plots = read_table(spark, data_dir, "forest_cover").select("id", *SERVED_FEATURES, LABEL)
-    examples = replace_table(hash_split(plots, "id", {"train": 2, "eval": 1}), f"{out}/examples", ["split"])
+    examples = replace_table(hash_split(plots, "id", EXAMPLE_SPLIT), f"{out}/examples", ["split"])
     features = examples.drop("id")
     train = features.filter("split = 'train'").drop("split")
 
@@ -77,8 +94,7 @@ def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str |
         return replace_table(validate(features, contract, by=["split"]), f"{out}/anomalies", ["split"])
 
     def transform() -> DataFrame:
-        scalings = {name: _SCALING_OF[suffix] for name, suffix in SERVED_FEATURES.items()}
-        scalers = Scalers.fit(train, scalings, {name: f"{name}_{suffix}" for name, suffix in SERVED_FEATURES.items()})
+        scalers = fit_transform(train)
         scalers.save(spark, f"{out}/transform.json")
         scaled = scalers.transform(examples).select("id", "split", *scalers.outputs, LABEL)
         return replace_table(scaled, f"{out}/transformed", ["split"])
@@ -86,6 +102,20 @@ def cover_transform_examples(spark: SparkSession, data_dir: str, out_dir: str |
     return run_concurrently(spark, describe, check, transform)[-1]
 
 
+@job
+def cover_transform_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scale requests by the saved training transform, which is fitted on the plots first if there is none."""
+    saved = f"{output_folder(spark, out_dir)}/plot_examples/transform.json"
+    if not files.exists(spark, saved):
+        examples = hash_split(read_table(spark, data_dir, "forest_cover"), "id", EXAMPLE_SPLIT)
+        fit_transform(examples.filter("split = 'train'")).save(spark, saved)
+    scalers = Scalers.load(spark, saved)
+    bodies = parse_bodies(read_requests(spark, data_dir, "cover")).filter("fields IS NOT NULL")
+    sent = bodies.withColumns({name: coerce_numeric(F.col("fields")[as_sent(name)]) for name in SERVED_FEATURES})
+    missing = " + ".join(f"int({name} IS NULL)" for name in SERVED_FEATURES)
+    return scalers.transform(sent).selectExpr("request_id", *scalers.outputs, f"{missing} AS missing_features")
+
+
 @job
 def cover_serving_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export a repeatable fifth of the plots without the label, and validate the files as serving data."""

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import decode_labels
-from tabloom.ml.features import OneHotFeatures, TargetMeanFeatures
+from tabloom.ml.features import OneHotFeatures
 from tabloom.ml.learners import forest_classifier
 from tabloom.ml.models import Predictor, batch_score
 from tabloom.ml.neighbours import NeighbourClassifier
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run
-from tabloom.ml.training import classification_set, count_classes
-from tabloom.ml.tuning import accuracy, first_best, forest_search_cv
-from tabloom.operators.splits import stratified_folds, train_test_split
-from tabloom.plans.cover.features import LABEL
+from tabloom.ml.training import classification_set
+from tabloom.ml.tuning import accuracy, grid_search_cv
+from tabloom.operators.splits import Split, stratified_folds, train_test_split
+from tabloom.plans.cover.features import LABEL, as_sent
 from tabloom.plans.jobs import job
 from tabloom.schemas import PLOT_CATEGORIES, PLOT_NUMBERS
 from tabloom.sources.requests import RequestSchema, parse_records, read_requests, resolve_model, with_typed_fields
@@ -26,7 +26,7 @@ from tabloom.workspace import materialize, output_folder
 
 SEARCH_EXPERIMENT = "cover_search"
 SERVING_EXPERIMENT = "cover_serving"
-GRID = [(n_trees, max_depth) for max_depth in (1, 2, 3, 10) for n_trees in (10, 11)]
+GRID = [forest_classifier(n_trees, max_depth) for max_depth in (1, 2, 3, 10) for n_trees in (10, 11)]
 DEFAULT_MODEL = "cover_forest"
 SERVED_MODELS = {DEFAULT_MODEL: forest_classifier(10, max_depth=10), "cover_small": forest_classifier(10, max_depth=3)}
 # The tree species behind each class code.
@@ -42,52 +42,46 @@ COVER_NAMES = {
 # In ten dimensions a neighbour behind a border is nearly always much farther away than the border itself.
 NEIGHBOUR_REACH = 0.5
 
-
-def _as_sent(name: str) -> str:
-    return "_".join(word.capitalize() for word in name.split("_"))
-
-
 COVER_REQUEST = RequestSchema(
-    text=tuple(map(_as_sent, PLOT_CATEGORIES)), whole_numbers=tuple(map(_as_sent, PLOT_NUMBERS))
+    text=tuple(map(as_sent, PLOT_CATEGORIES)), whole_numbers=tuple(map(as_sent, PLOT_NUMBERS))
 )
 
 
-def forest_features(plots: DataFrame) -> TargetMeanFeatures:
-    """Order each category's values by their share of the commonest cover type.
-
-    One feature per category, where one-hot slots would crowd the numbers out of each split's random draw.
-    """
-    commonest = first_best(count_classes(plots, LABEL))
-    unscaled = dict.fromkeys(PLOT_NUMBERS, Scaling.NONE)
-    return TargetMeanFeatures.fit(plots, unscaled, PLOT_CATEGORIES, F.col(LABEL) == commonest)
+def forest_features(plots: DataFrame) -> OneHotFeatures:
+    """The numbers as they are, and an indicator for each area and soil. No label is looked at."""
+    return OneHotFeatures.fit(plots, dict.fromkeys(PLOT_NUMBERS, Scaling.NONE), PLOT_CATEGORIES)
 
 
-@job
-def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tune a random forest by cross-validated grid search, then refit, test and register the best setting."""
-    out = output_folder(spark, out_dir)
-    split = train_test_split(read_table(spark, data_dir, "forest_cover"), "id")
-    folded = stratified_folds(split.train, "id", LABEL)
-    with classification_set(folded, forest_features(folded), "id", LABEL, keep=["fold"]) as training:
-        search = forest_search_cv(training, GRID)
+def search_forests(split: Split, key: str, store: ModelStore, round_id: int | None = None) -> DataFrame:
+    """Cross-validate the grid, record every setting, and register the best one refitted; one row per setting."""
+    folded = stratified_folds(split.train, key, LABEL)
+    with classification_set(folded, forest_features(folded), key, LABEL, keep=["fold"]) as training:
+        search = grid_search_cv(training, GRID)
     test_accuracy = accuracy(search.model.predict(split.test), LABEL)
 
     runs, rows = [], []
-    for index, (size, score) in enumerate(zip(GRID, search.scores)):
-        learner, best = forest_classifier(*size), index == search.best
+    for index, (learner, score) in enumerate(zip(GRID, search.scores)):
+        best = index == search.best
         tested = {"test_accuracy": test_accuracy} if best else {}
         runs.append(Run("forest", learner.params, {"cv_accuracy": score, **tested}, search.model if best else None))
         outcome = (score, best, test_accuracy if best else None)
         rows.append((*learner.params.values(), split.train_rows, split.test_rows, *outcome))
-    ModelStore(spark, out).record(SEARCH_EXPERIMENT, runs)
+    store.record(SEARCH_EXPERIMENT, runs, round_id=round_id)
     return small_frame(
-        spark,
+        store.spark,
         rows,
         "max_depth int, n_trees int, train_rows bigint, test_rows bigint, cv_accuracy double, best boolean,"
         " test_accuracy double",
     )
 
 
+@job
+def cover_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune a random forest by cross-validated grid search, then refit, test and register the best setting."""
+    split = train_test_split(read_table(spark, data_dir, "forest_cover"), "id")
+    return search_forests(split, "id", ModelStore(spark, output_folder(spark, out_dir)))
+
+
 def train_served_models(plots: DataFrame, store: ModelStore) -> None:
     """Fit the forests that answer requests on all plots, and register them by name."""
     with classification_set(plots, forest_features(plots), "id", LABEL) as training:

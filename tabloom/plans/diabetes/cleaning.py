@@ -56,7 +56,7 @@ def clean_encounters(encounters: DataFrame) -> DataFrame:
 
     Counts are measured after repeats are dropped and before anything is filled.
     """
-    kept = unique_encounters(encounters)
+    kept = materialize(unique_encounters(encounters))
     spread = measure_spread(kept, ENCOUNTER_COUNTS)
     clipped = clip_sigma(impute_median(kept, spread), spread)
     rounded = clipped.withColumns({name: round_to_int(F.col(name)) for name in ENCOUNTER_COUNTS})
@@ -69,10 +69,10 @@ def diabetes_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = output_folder(spark, out_dir)
     encounters = read_table(spark, data_dir, "encounters")
     stored = replace_table(clean_encounters(encounters), f"{out}/clean_encounters")
-    raw_rows, kept_rows, gaps = run_concurrently(
-        spark, raw_encounters(encounters).count, stored.count, null_counts(stored, nonzero_only=True).collect
-    )
-    nulls_left = {row.column_name: row.null_count for row in gaps}
+    counts = stored.selectExpr(*(f"count({name}) AS {name}" for name in stored.columns))
+    raw_rows, present = run_concurrently(spark, raw_encounters(encounters).count, counts.first)
+    kept_rows = present.id
+    nulls_left = {name: kept_rows - count for name, count in present.asDict().items() if count < kept_rows}
     write_report(spark, out, "diabetes_clean", duplicates_dropped=raw_rows - kept_rows, nulls_left=nulls_left)
     return stored
 

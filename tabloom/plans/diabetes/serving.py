@@ -9,12 +9,12 @@ from tabloom.functions.text import decode_labels
 from tabloom.ml.models import Predictor
 from tabloom.ml.store import ModelStore
 from tabloom.plans.diabetes.cleaning import LABEL, MISSING_TOKENS, NOT_READMITTED
-from tabloom.plans.diabetes.splitting import split_encounters
+from tabloom.plans.diabetes.splitting import ensure_sets
 from tabloom.plans.diabetes.training import CANDIDATES, EXPERIMENT, model_inputs, train_and_promote
 from tabloom.plans.jobs import job
 from tabloom.schemas import COMBINED_DRUGS, ENCOUNTER_COUNTS, ENCOUNTER_FIELDS, ENCOUNTER_SPELLINGS
 from tabloom.sources.requests import RequestSchema, conform_schema, parse_bodies, parse_records, read_requests
-from tabloom.sources.tables import read_table, replace_table
+from tabloom.sources.tables import replace_table
 from tabloom.workspace import output_folder
 
 READMISSION_REQUEST = RequestSchema(
@@ -70,7 +70,7 @@ def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     out = output_folder(spark, out_dir)
     store = ModelStore(spark, out)
     if not store.has_runs(EXPERIMENT):
-        train_and_promote(split_encounters(read_table(spark, data_dir, "encounters")), store, FIRST_MODEL)
+        train_and_promote(ensure_sets(spark, data_dir, out).read(), store, FIRST_MODEL)
     answers = answer_requests(read_requests(spark, data_dir, "diabetes"), store.load_production(EXPERIMENT))
     return replace_table(answers, f"{out}/readmission_answers")
 
@@ -79,7 +79,7 @@ def diabetes_score_requests(spark: SparkSession, data_dir: str, out_dir: str | N
 def diabetes_batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the test set, which no model was fitted or chosen on, and store the predictions beside the labels."""
     out = output_folder(spark, out_dir)
-    sets = split_encounters(read_table(spark, data_dir, "encounters"))
+    sets = ensure_sets(spark, data_dir, out).read()
     store = ModelStore(spark, out)
     if not store.has_runs(EXPERIMENT):
         train_and_promote(sets, store, FIRST_MODEL)

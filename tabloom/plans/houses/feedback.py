@@ -27,13 +27,13 @@ FEEDBACK_COLUMNS = {"request_id": "bigint", "model_used": "string", **LISTING_FI
 SET_ASIDE_COLUMNS = {"request_id": "bigint", "reason": "string", "errors": "array<string>"}
 
 
-def feedback_listings(requests: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
-    """Price requests and type them as listings. Those to be set aside have a ``reason``."""
+def as_listings(answers: DataFrame) -> DataFrame:
+    """Type priced requests as listings. Those to be set aside have a ``reason``."""
     numbers = ("price", *LISTING_NUMBERS)
     typed = {name: round_to_type(F.col(name), LISTING_FIELDS[name]) for name in numbers}
     overflowed = " OR ".join(f"{name} IS NULL" for name in numbers)
     reason = f"CASE WHEN outcome != 'scored' THEN outcome WHEN {overflowed} THEN 'overflow' END AS reason"
-    priced = price_requests(requests, models).withColumnRenamed("prediction", "price")
+    priced = answers.withColumnRenamed("prediction", "price")
     listings = priced.withColumns(typed | {"prev_sold_date": coerce_date(F.col("prev_sold_date"))})
     return tag_origin(listings, "data_origin", FEEDBACK_ORIGIN).selectExpr(
         *FEEDBACK_COLUMNS, "received_at AS loaded_at", "errors", reason
@@ -56,7 +56,7 @@ def house_feedback_append(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def answer_requests() -> DataFrame:
         requests = read_requests(spark, data_dir, "houses")
-        answered = materialize(feedback_listings(requests, production_models(spark, data_dir)))
+        answered = materialize(as_listings(price_requests(requests, production_models(spark, data_dir))))
         replace_table(answered.filter("reason IS NOT NULL").select(*SET_ASIDE_COLUMNS), f"{out}/requests_set_aside")
         return answered
 
@@ -73,7 +73,7 @@ def stream_feedback(requests: DataFrame, models: Mapping[str, TreeEnsemble], fol
     set_aside = LoadedTable(spark, f"{folder}/requests_set_aside", SET_ASIDE_COLUMNS)
 
     def store(delivery: DataFrame, number: int) -> None:
-        with cached(feedback_listings(spread(delivery, "request_id"), models)) as answered:
+        with cached(as_listings(price_requests(spread(delivery, "request_id"), models))) as answered:
             set_aside.write(answered.filter("reason IS NOT NULL"), number)
             listings.write(answered.filter("reason IS NULL"), number)
 

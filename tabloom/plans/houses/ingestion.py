@@ -17,19 +17,29 @@ from tabloom.workspace import output_folder
 
 # `source` says what `source_id` identifies: an existing listing, a feed envelope or a price request.
 RAW_COLUMNS = {"source": "string", "source_id": "bigint", "position": "int", **TABLES["houses"]}
-BACKLOG_LOAD = 0
+# Existing listings keep their ids. New ones are numbered far above, so that either may be loaded first.
+FIRST_NEW_ID = 1 << 48
 
 
 def raw_listings(spark: SparkSession, folder: str) -> LoadedTable:
     """The raw listings table in a folder."""
     required = [name for name in RAW_COLUMNS if name not in ("position", "prev_sold_date")]
-    return LoadedTable(spark, f"{folder}/raw_listings", RAW_COLUMNS, required)
+    return LoadedTable(spark, f"{folder}/raw_listings", RAW_COLUMNS, required, FIRST_NEW_ID)
+
+
+def as_backlog(houses: DataFrame) -> DataFrame:
+    """Listings that already have their ids, as rows of the raw table."""
+    return houses.selectExpr("'existing' AS source", "id AS source_id", "NULL AS position", "*")
 
 
 def load_backlog(raw: LoadedTable, houses: DataFrame) -> None:
-    """Start an empty raw table with listings that already have their ids."""
-    if not raw.loads():
-        raw.write(houses.selectExpr("'existing' AS source", "id AS source_id", "NULL AS position", "*"), BACKLOG_LOAD)
+    """Add the existing listings unless the raw table has them already, whatever else it holds."""
+    if raw.loads():
+        if not raw.read().filter("source = 'existing'").isEmpty():
+            return
+        if not houses.filter(f"id >= {raw.first_id}").isEmpty():
+            raise ValueError(f"Listings with ids from {raw.first_id} on must be loaded before any others")
+    raw.append(as_backlog(houses))
 
 
 def listing_feed(raw: LoadedTable) -> Feed:

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.ml.store import ModelStore
 from tabloom.operators.statistics import origin_share
-from tabloom.plans.houses.ingestion import BACKLOG_LOAD, listing_feed, load_backlog, raw_listings
+from tabloom.plans.houses.ingestion import as_backlog, listing_feed, raw_listings
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
 from tabloom.plans.houses.retraining import RetrainGate, RetrainPolicy
 from tabloom.plans.houses.training import EXPERIMENT, PROMOTION_COLUMNS, log_promotion, train_and_promote
 from tabloom.plans.jobs import job
-from tabloom.plans.reset import CLEAN_ZONE, LISTING_ZONES, LOG_ZONE, RAW_ZONE
+from tabloom.plans.reset import CLEAN_ZONE, LOG_ZONE, RAW_ZONE
+from tabloom.plans.stages import Progress
 from tabloom.session import run_concurrently
-from tabloom.sources import files
 from tabloom.sources.loads import LoadedTable
-from tabloom.sources.tables import read_table, replace_table, small_frame
-from tabloom.sources.zones import Zones
+from tabloom.sources.tables import read_table, small_frame
 from tabloom.workspace import output_folder
 
 SUMMARY_SCHEMA = (
@@ -28,79 +28,92 @@ SUMMARY_SCHEMA = (
 
 
 class ListingsNight:
-    """One night's run. Each night has zones of its own; snapshots and models carry over to the next.
+    """One night's run. All nights share one raw, clean and log zone; snapshots and models carry over.
 
-    A finished stage leaves a marker and is skipped on a restart. A stage that was cut short is run
-    again, and each is written so that this adds no row, version or log entry twice.
+    Every stage is written so that running it again adds no row, version or log entry twice.
     """
 
+    STAGES = ("reset", "ingest", "clean", "decide", "train")
+
     def __init__(
         self, spark: SparkSession, data_dir: str, out_dir: str, night: date, policy: RetrainPolicy = RetrainPolicy()
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.night = night
-        self.zones = Zones(spark, f"{out_dir}/nights/{night}")
-        self.raw = raw_listings(spark, self.zones.folder(RAW_ZONE))
-        self.clean_path = f"{self.zones.folder(CLEAN_ZONE)}/clean_listings"
-        self.gate = RetrainGate(spark, f"{out_dir}/snapshots", f"{self.zones.folder(LOG_ZONE)}/decisions", policy)
-        self.promotions = LoadedTable(spark, f"{self.zones.folder(LOG_ZONE)}/promotions", PROMOTION_COLUMNS)
+        self.progress = Progress(spark, f"{out_dir}/nights")
+        self.raw = raw_listings(spark, f"{out_dir}/night_zones/{RAW_ZONE}")
+        clean_columns = dict(self._cleaned(self.raw.read([])).dtypes)
+        self.listings = LoadedTable(spark, f"{out_dir}/night_zones/{CLEAN_ZONE}/clean_listings", clean_columns)
+        self.log_zone = f"{out_dir}/night_zones/{LOG_ZONE}"
+        self.gate = RetrainGate(spark, f"{out_dir}/snapshots", f"{self.log_zone}/decisions", policy)
+        self.promotions = LoadedTable(spark, f"{self.log_zone}/promotions", PROMOTION_COLUMNS)
         self.store = ModelStore(spark, out_dir)
 
+    @classmethod
+    def resume_or_start(
+        cls, spark: SparkSession, data_dir: str, out_dir: str, night: date | None, policy: RetrainPolicy
+    ) -> Self:
+        """The night that was left unfinished, whatever the date is now; else the given one or today's."""
+        fresh = night or datetime.now(UTC).date()
+        name = Progress(spark, f"{out_dir}/nights").resume_or_start(cls.STAGES[-1], fresh.isoformat())
+        return cls(spark, data_dir, out_dir, date.fromisoformat(name), policy)
+
     def run(self) -> DataFrame:
-        for stage in (self.reset, self.ingest, self.clean, self.decide, self.train):
-            marker = f"{self.zones.root}/finished/{stage.__name__}.json"
-            if not files.exists(self.spark, marker):
-                stage()
-                files.write_document(self.spark, marker, {"finished_at": datetime.now(UTC)})
+        self.progress.run(self.night.isoformat(), [getattr(self, stage) for stage in self.STAGES])
         return self.summary()
 
     def reset(self) -> None:
-        self.zones.drop(LISTING_ZONES)
-        for zone in LISTING_ZONES:
-            self.zones.create(zone)
+        for table in (listing_feed(self.raw), self.listings, self.gate.log, self.promotions):
+            table.clear()
 
     def ingest(self) -> None:
-        load_backlog(self.raw, read_table(self.spark, self.data_dir, "houses"))
-        listing_feed(self.raw).ingest(read_table(self.spark, self.data_dir, "feed_batches"), BACKLOG_LOAD + 1)
+        self.raw.write(as_backlog(read_table(self.spark, self.data_dir, "houses")), load=0)
+        listing_feed(self.raw).ingest(read_table(self.spark, self.data_dir, "feed_batches"), load=1)
 
     def clean(self) -> None:
-        replace_table(clean_listings(self.raw.read().drop("source", "source_id", "position")), self.clean_path)
+        self.listings.write(self._cleaned(self.raw.read()), load=0)
 
-    def decide(self) -> None:
-        self.gate.catch_up(self._clean_listings().withColumn("run_date", F.lit(self.night)), [self.night])
+    def decide(self, day: date | None = None) -> None:
+        day = day or self.night
+        self.gate.catch_up(self.listings.read().withColumn("run_date", F.lit(day)), [day])
 
-    def train(self) -> None:
-        if self._decision() != "train":
+    def train(self, day: date | None = None) -> None:
+        day = day or self.night
+        if self.decision(day).decision != "train":
             return
-        round_id = int(self.night.strftime("%Y%m%d"))
-        if self.store.runs(EXPERIMENT).filter(F.col("round_id") == round_id).isEmpty():
-            train_and_promote(self._clean_listings(), self.store, round_id)
+        round_id = int(f"{self.night:%Y%m%d}{(day - self.night).days}")
+        if self.store.round(EXPERIMENT, round_id).isEmpty():
+            train_and_promote(self.listings.read(), self.store, round_id)
         log_promotion(self.store, self.promotions)
 
+    def decision(self, day: date) -> Row:
+        return self.gate.log.read().filter(F.col("run_date") == day).first()
+
     def summary(self) -> DataFrame:
         """One row about the night, read from the tables it wrote."""
-        raw_rows, clean, decision, promotion = run_concurrently(
+        raw_rows, clean, decided, promotion = run_concurrently(
             self.spark,
             self.raw.read().count,
-            origin_share(self._clean_listings(), "data_origin", TRUSTED_ORIGIN).first,
-            self._decision,
-            self.promotions.read().select("model_name", "rmse").first,
+            origin_share(self.listings.read(), "data_origin", TRUSTED_ORIGIN).first,
+            lambda: self.decision(self.night),
+            self.promotions.read_last().select("model_name", "rmse").first,
         )
-        row = (raw_rows, clean.row_count, clean.origin_percent, decision, *(promotion or (None, None)))
+        row = (raw_rows, clean.row_count, clean.origin_percent, decided.decision, *(promotion or (None, None)))
         return small_frame(self.spark, [row], SUMMARY_SCHEMA)
 
-    def _clean_listings(self) -> DataFrame:
-        return self.spark.read.parquet(self.clean_path)
-
-    def _decision(self) -> str:
-        return self.gate.log.read().first().decision
+    @staticmethod
+    def _cleaned(raw: DataFrame) -> DataFrame:
+        return clean_listings(raw.drop("source", "source_id", "position"))
 
 
 @job
 def house_nightly_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, night: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    night: date | None = None,
+    policy: RetrainPolicy = RetrainPolicy(),
 ) -> DataFrame:
-    """Run the listings night, by default today's, or finish it if an earlier attempt was stopped."""
-    out = output_folder(spark, out_dir)
-    return ListingsNight(spark, data_dir, out, night or datetime.now(UTC).date()).run()
+    """Finish the listings night that was stopped or, if there is none, run a new one, by default today's."""
+    return ListingsNight.resume_or_start(spark, data_dir, output_folder(spark, out_dir), night, policy).run()

@@ -9,12 +9,13 @@ from tabloom.functions.numbers import coerce_numeric
 from tabloom.ml.features import Features, OneHotFeatures
 from tabloom.ml.scaling import Scaling
 from tabloom.operators.cleaning import normalize_nulls
+from tabloom.operators.joins import join_lookup
 from tabloom.operators.splits import Split, train_test_split
 from tabloom.plans.jobs import job
-from tabloom.plans.penguins.loading import MISSING_TOKENS
+from tabloom.plans.penguins.loading import MISSING_TOKENS, penguin_csv_load, typed_penguins
 from tabloom.schemas import PENGUIN_CATEGORIES, PENGUIN_MEASUREMENTS
 from tabloom.session import map_concurrently
-from tabloom.sources.csv import sink_csv
+from tabloom.sources.csv import scan_csv, sink_csv
 from tabloom.sources.tables import read_table
 from tabloom.workspace import materialize, output_folder
 
@@ -43,29 +44,49 @@ def penguin_impute_minmax(spark: SparkSession, data_dir: str) -> DataFrame:
     return _encode(split.rows, features).select("id", "split", LABEL, *features.scalers.outputs, "indicators")
 
 
-@job
-def penguin_prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Standardise and encode the penguins, save the fitted features, and export each split as CSV."""
-    out = f"{output_folder(spark, out_dir)}/penguin_features"
-    split = split_penguins(spark, data_dir)
+def export_features(split: Split, folder: str) -> tuple[OneHotFeatures, DataFrame]:
+    """Fit and save the features, export each split's original cells, matrix and labels, and return the encoding."""
     if split.train_rows == 0:
         raise ValueError("No labelled penguins to fit features on")
-    fit_features(split.train, Scaling.STANDARD).save(f"{out}/fitted")
-    features = Features.load(spark, f"{out}/fitted")
+    spark = split.rows.sparkSession
+    fit_features(split.train, Scaling.STANDARD).save(f"{folder}/fitted")
+    features = Features.load(spark, f"{folder}/fitted")
     encoded = materialize(_encode(split.rows, features))
-    # Indicator names may differ only in case, which column names may not, so they travel as a JSON list.
     exports = {
-        "original": [*PENGUIN_MEASUREMENTS, *PENGUIN_CATEGORIES],
-        "encoded": [*features.scalers.outputs, "to_json(indicators) AS indicators"],
-        "labels": [LABEL],
+        "original": encoded.select("id", "split", *PENGUIN_MEASUREMENTS, *PENGUIN_CATEGORIES),
+        "encoded": features.matrix(encoded, keep=["id", "split"]),
+        "labels": encoded.select("id", "split", LABEL),
     }
-    map_concurrently(
-        spark,
-        lambda name: sink_csv(encoded.selectExpr("id", "split", *exports[name]), f"{out}/{name}", ["split"]),
-        exports,
-    )
+    map_concurrently(spark, lambda name: sink_csv(exports[name], f"{folder}/{name}", ["split"]), exports)
+    return features, encoded
+
+
+@job
+def penguin_prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Standardise and encode the penguins, save the fitted features, and export each split as CSV."""
+    out = f"{output_folder(spark, out_dir)}/penguin_features"
+    features, encoded = export_features(split_penguins(spark, data_dir), out)
     return encoded.select("id", "split", LABEL, *features.scalers.outputs, "indicators")
 
 
+@job
+def penguin_matrix_export(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
+    """Reload penguin CSV files, export numeric train and test matrices with labels, and read every cell back."""
+    out = f"{output_folder(spark, out_dir)}/penguin_matrices"
+    typed_penguins(spark, out).clear()
+    stored = penguin_csv_load(spark, csv_path, out).drop("id").withColumnRenamed("source_id", "id")
+    features, _ = export_features(train_test_split(stored.dropna(subset=LABEL), "id", seed=SPLIT_SEED), out)
+
+    positions = [str(position) for position in range(features.width)]
+    columns = {"id": "bigint", **dict.fromkeys(positions, "double")}
+    matrices = scan_csv(spark, f"{out}/encoded", columns, multiline=False)
+    labels = scan_csv(spark, f"{out}/labels", {"id": "bigint", LABEL: "string"})
+    cells = matrices.join(labels, ["id", "split"]).select(
+        "id", "split", LABEL, F.posexplode(F.array(*positions)).alias("position", "value")
+    )
+    named = join_lookup(cells, features.slot_names(), ["position"])
+    return named.select("id", "position", "split", LABEL, "feature", "value")
+
+
 def _encode(rows: DataFrame, features: OneHotFeatures) -> DataFrame:
     return features.transform(rows).withColumn("indicators", features.active_names())

@@ -15,7 +15,7 @@ from tabloom.sources.csv import infer_types, scan_csv
 from tabloom.sources.files import write_report
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import read_table
-from tabloom.workspace import output_folder
+from tabloom.workspace import output_folder, spread
 
 # The ways in which the field sheets spell a missing value.
 MISSING_TOKENS = ("", "NA", ".")
@@ -33,14 +33,24 @@ STORED_COLUMNS = {
 }
 
 
+def typed_penguins(spark: SparkSession, folder: str) -> LoadedTable:
+    return LoadedTable(spark, f"{folder}/typed_penguins", STORED_COLUMNS, required=("source_id", "id", "loaded_at"))
+
+
 @job
-def penguin_csv_load(spark: SparkSession, csv_path: str, out_dir: str | None = None) -> DataFrame:
-    """Append penguin CSV files to the typed table, with serial ids and the time of the load."""
+def penguin_csv_load(
+    spark: SparkSession, csv_path: str, out_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
+    """Append penguin CSV files to the typed table, with serial ids and the time of the load.
+
+    Turn ``multiline`` off if no cell holds a line break, so that several tasks can read one file.
+    """
     out = output_folder(spark, out_dir)
-    cells = scan_csv(spark, csv_path, TABLES["penguins"], MISSING_TOKENS).withColumnRenamed("id", "source_id")
+    cells = spread(scan_csv(spark, csv_path, TABLES["penguins"], MISSING_TOKENS, multiline), "id")
     typed = {name: coerce_numeric(F.col(name), STORED_COLUMNS[name]) for name in PENGUIN_MEASUREMENTS}
-    table = LoadedTable(spark, f"{out}/typed_penguins", STORED_COLUMNS, required=("source_id", "id", "loaded_at"))
-    table.append_with_ids(cells.withColumns(typed | {"loaded_at": F.lit(datetime.now(UTC))}), order_by=["source_id"])
+    rows = cells.withColumnRenamed("id", "source_id").withColumns(typed | {"loaded_at": F.lit(datetime.now(UTC))})
+    table = typed_penguins(spark, out)
+    table.append_with_ids(rows, order_by=["source_id"])
     stored = table.read()
     write_report(spark, out, "penguin_csv_load", table_rows=stored.count())
     return stored

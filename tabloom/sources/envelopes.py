@@ -40,6 +40,10 @@ class Feed:
     def quarantine(self) -> LoadedTable:
         return LoadedTable(self.table.spark, f"{self.table.path}_quarantine", QUARANTINE_COLUMNS)
 
+    def clear(self) -> None:
+        self.table.clear()
+        self.quarantine.clear()
+
     def ingest(self, envelopes: DataFrame, load: int | None = None) -> DataFrame:
         """Append this feed's good records under unused ids, quarantine the rest, and return the new rows.
 

@@ -16,6 +16,7 @@ from tabloom.sources import files
 from tabloom.sources.tables import small_frame
 
 LOADS_PER_FULL_COPY = 32
+_CLEARED = "_cleared.json"
 _FINISHED_LOAD = re.compile(r"load=(\d+)/_SUCCESS$")
 
 
@@ -25,17 +26,23 @@ class LoadedTable:
 
     Readers see a load only once Spark has marked it finished, and writing the same number again
     replaces that load. So a stopped append leaves no trace and a replayed delivery adds nothing.
+    Serial ids start at ``first_id``, which leaves the lower ones to rows that bring their own.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     required: Sequence[str] = ()
+    first_id: int = 1
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, ascending."""
-        markers = files.matching(self.spark, self.path, "load=*/_SUCCESS")
-        return sorted(int(_FINISHED_LOAD.search(marker).group(1)) for marker in markers)
+        return sorted(self._written() - self._cleared())
+
+    def clear(self) -> None:
+        """Empty the table in one step. No file is removed: a load stops counting until it is written again."""
+        if written := self._written():
+            files.write_document(self.spark, f"{self.path}/{_CLEARED}", sorted(written))
 
     def write(self, df: DataFrame, load: int) -> None:
         """Store rows as the given load. A null in a required column fails the whole load."""
@@ -43,6 +50,8 @@ class LoadedTable:
         stored.write.mode("overwrite").option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         ).parquet(f"{self.path}/load={load}")
+        if load in (cleared := self._cleared()):
+            files.write_document(self.spark, f"{self.path}/{_CLEARED}", sorted(cleared - {load}))
 
     def next_load(self) -> int:
         return max(self.loads(), default=-1) + 1
@@ -81,16 +90,24 @@ class LoadedTable:
         self.append(number_rows(df, "id", order_by, first=self.next_id()).rows)
 
     def next_id(self, before: int | None = None) -> int:
-        """The first positive number above the ids of all loads, or of those before a given one.
+        """The first serial id above the ids of all loads, or of those before a given one.
 
-        Ids rise from load to load, so only the newest load that has rows is read.
+        Serial ids rise from load to load, so only the newest load that has any is read.
         """
         for load in reversed(self.loads()):
             if before is None or load < before:
                 highest = self.read([load]).agg(F.max("id")).first()[0]
-                if highest is not None:
-                    return max(highest, 0) + 1
-        return 1
+                if highest is not None and highest >= self.first_id:
+                    return highest + 1
+        return self.first_id
+
+    def _written(self) -> set[int]:
+        markers = files.matching(self.spark, self.path, "load=*/_SUCCESS")
+        return {int(_FINISHED_LOAD.search(marker).group(1)) for marker in markers}
+
+    def _cleared(self) -> set[int]:
+        path = f"{self.path}/{_CLEARED}"
+        return set(files.read_document(self.spark, path)) if files.exists(self.spark, path) else set()
 
     def _scan(self, loads: Sequence[int]) -> DataFrame:
         schema = ddl({**self.columns, "load": "bigint"})

@@ -1,20 +1,24 @@
+import json
 import math
+import random
 from collections import Counter
 from statistics import fmean
 
 import numpy as np
 import pytest
 
+from tabloom.ml import neighbours
 from tabloom.ml.scaling import Scalers
 from tabloom.ml.store import ModelStore
 from tabloom.ml.tuning import accuracy
 from tabloom.operators.contracts import Contract
 from tabloom.plans.cover import features, ingestion, models
+from tabloom.plans.expected import expected_sql
 from tabloom.schemas import PLOT_NUMBERS
 from tabloom.sources.csv import scan_csv
 from tabloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, column, in_digest_order, land, rows_of, table_rows
+from tests.support import assert_same_rows, column, in_digest_order, land, rows_of, run_sql, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +105,53 @@ def test_requests_are_answered_by_the_named_forest(spark, data_dir, out):
         assert accuracy(model.predict(read_table(spark, data_dir, "forest_cover")), "cover_type") > guessing
 
 
-def test_approximate_neighbours_are_real_and_nearly_all_nearest(spark, data_dir, held_out_and_train):
+def plots_told_apart_by_soil(pairs):
+    alike = dict.fromkeys(PLOT_NUMBERS, 1) | {"wilderness_area": "one"}
+    return [alike | {"id": n, "soil_type": soil, "cover_type": label} for n, (soil, label) in enumerate(pairs)]
+
+
+def test_a_category_alone_can_tell_six_classes_apart(spark, tmp_path, out):
+    landing = land(tmp_path, "forest_cover", plots_told_apart_by_soil((f"s{n % 7}", n % 7 % 6) for n in range(700)))
+    plots, store = read_table(spark, landing, "forest_cover"), ModelStore(spark, out)
+    models.train_served_models(plots, store)
+    forest = store.load(models.SERVING_EXPERIMENT, ["cover_forest"])["cover_forest"]
+    assert accuracy(forest.predict(plots), "cover_type") > 0.95
+
+
+def test_random_labels_cross_validate_at_chance(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "GRID", models.GRID[-1:])
+    draw = random.Random(0)
+    plots = plots_told_apart_by_soil((f"s{draw.randrange(100)}", draw.randrange(2)) for _ in range(3_000))
+    (setting,) = models.cover_grid_search(spark, land(tmp_path, "forest_cover", plots)).collect()
+    assert setting.cv_accuracy == pytest.approx(0.5, abs=0.03)
+
+
+def test_long_text_survives_the_database_copy(spark, tmp_path):
+    plots = plots_told_apart_by_soil([("ñ" * 5_000 + " ", 1), ("", 2)])
+    assert_same_rows(ingestion.cover_database_copy(spark, land(tmp_path, "forest_cover", plots)), plots)
+
+
+def test_requests_are_scaled_like_the_plots_and_gaps_are_zero_afterwards(spark, small_dir, tmp_path):
+    plots = table_rows(small_dir, "forest_cover")
+    body = {features.as_sent(name): value for name, value in plots[0].items()}
+    bodies = [json.dumps(body), json.dumps(body | {"Slope": "high", "Hillshade_Noon": None}), "{}", "[]", None]
+    requests = [{"request_id": n, "service": "cover", "body": text} for n, text in enumerate(bodies)]
+    landing = land(land(tmp_path, "forest_cover", plots), "score_requests", requests)
+    examples = run_sql(landing, expected_sql("cover", "cover_transform_examples"))
+    example = next(row for row in examples if row["id"] == plots[0]["id"])
+    scaled = {name: value for name, value in example.items() if "_scaled_" in name}
+    expected = [
+        scaled | dict.fromkeys(gaps, 0.0) | {"request_id": n, "missing_features": len(gaps)}
+        for n, gaps in enumerate([(), ("slope_scaled_0_1", "hillshade_noon_scaled_zscore"), scaled])
+    ]
+    assert_same_rows(features.cover_transform_requests(spark, landing), expected)
+
+
+@pytest.mark.parametrize("points_per_cell", [neighbours.POINTS_PER_CELL, 500])
+def test_approximate_neighbours_are_real_and_nearly_all_nearest(
+    spark, data_dir, held_out_and_train, monkeypatch, points_per_cell
+):
+    monkeypatch.setattr(neighbours, "POINTS_PER_CELL", points_per_cell)
     test, train = held_out_and_train
     known = np.array([[plot[name] for name in PLOT_NUMBERS] for plot in train], dtype=float)
     scale, place = np.ptp(known, axis=0), {plot["id"]: index for index, plot in enumerate(train)}

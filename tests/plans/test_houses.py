@@ -1,5 +1,7 @@
 import math
+from collections import Counter
 from datetime import UTC, datetime
+from decimal import Decimal
 from statistics import fmean
 
 import numpy as np
@@ -113,6 +115,27 @@ def test_feedback_is_appended_once(spark, data_dir, out):
     assert table.select("id").distinct().count() == len(houses) + len(added)
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_ingest_and_feedback_keep_every_house_in_either_order(spark, small_dir, out, step):
+    for job in (ingestion.house_feed_ingest, feedback.house_feedback_append)[::step]:
+        job(spark, small_dir, out)
+    table = rows_of(ingestion.raw_listings(spark, out).read())
+    assert len({row["id"] for row in table}) == len(table)
+    assert Counter(row["source"] for row in table) == {
+        "existing": len(table_rows(small_dir, "houses")),
+        "feed": len(brute_force.listings_in(table_rows(small_dir, "feed_batches"))),
+        "request": len(list(feedback_rows(small_dir))),
+    }
+
+
+def test_a_street_with_five_listings_moves_the_price(spark, small_dir, tmp_path):
+    alike = table_rows(small_dir, "houses")[0] | {"house_size": 100}
+    houses = [alike | {"id": n, "street": f"s{n // 5}", "price": Decimal(100 + n // 5 % 2 * 100)} for n in range(500)]
+    answers = rows_of(training.house_train_promote(spark, land(tmp_path, "houses", houses)).filter("promoted"))
+    cheap, dear = (fmean(row["prediction"] for row in answers if row["price"] == price) for price in (100, 200))
+    assert dear - cheap > 80
+
+
 def test_streamed_feedback_survives_restarts_and_sets_overflow_aside(spark, data_dir, tmp_path, out):
     requests = table_rows(data_dir, "score_requests")
     priced = next(request for request, *_ in feedback_rows(data_dir))

@@ -8,6 +8,8 @@ from tabloom.ml.store import ModelStore
 from tabloom.plans.expected import expected_sql
 from tabloom.plans.penguins import features, items, loading, models
 from tabloom.schemas import PENGUIN_MEASUREMENTS
+from tabloom.sources.csv import sink_csv
+from tabloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_same_rows, column, land, rows_of, run_sql, table_rows
 
@@ -68,6 +70,24 @@ def test_each_split_is_exported_three_ways(spark, small_dir, out):
         assert_same_rows(exported.selectExpr("bigint(id) AS id", "split"), prepared.select("id", "split"))
 
 
+def test_the_exported_matrices_hold_every_cell_once_after_a_second_run(spark, small_dir, tmp_path, out):
+    # Whole numbers in the two integer columns, where the typed table would truncate a fraction.
+    birds = table_rows(small_dir, "penguins")
+    birds = [bird | {"flipper_length_mm": str(n), "body_mass_g": str(n % 9 or "NA")} for n, bird in enumerate(birds)]
+    landing = land(tmp_path, "penguins", birds)
+    sink_csv(read_table(spark, landing, "penguins"), f"{landing}/csv")
+    prepared = run_sql(landing, expected_sql("penguins", "penguin_prepare_features"))
+    indicators = sorted({name for row in prepared for name in row["indicators"]})
+    expected = [
+        {"position": position, "feature": name, "value": row.get(name, float(name in row["indicators"]))}
+        | {key: row[key] for key in ("id", "split", "species")}
+        for row in prepared
+        for position, name in enumerate([*(f"num__{name}" for name in PENGUIN_MEASUREMENTS), *indicators])
+    ]
+    features.penguin_matrix_export(spark, f"{landing}/csv", out)
+    assert_same_rows(features.penguin_matrix_export(spark, f"{landing}/csv", out), expected)
+
+
 def test_logistic_probabilities_are_those_of_the_minimum(spark, data_dir, encoded):
     indicators = sorted({name for row in encoded for name in row["indicators"]})
     classes = sorted({row["species"] for row in encoded if row["split"] == "train"})

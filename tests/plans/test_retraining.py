@@ -9,6 +9,7 @@ from tabloom.plans.houses.drift import DRIFT_COLUMNS
 from tabloom.plans.houses.nightly import ListingsNight
 from tabloom.plans.houses.retraining import Night, RetrainPolicy, house_retrain_decision
 from tabloom.plans.houses.training import EXPERIMENT
+from tabloom.sources import files
 from tabloom.sources.loads import LoadedTable
 from tests import brute_force
 from tests.support import assert_same_rows, column, land, table_rows
@@ -91,7 +92,7 @@ def test_the_gate_resumes_from_storage_even_after_a_stop(spark, eventful_days, t
 
 
 def test_a_night_stopped_after_every_stage_does_nothing_twice(spark, small_dir, out, monkeypatch):
-    write_document, stopped_at = nightly.files.write_document, set()
+    write_document, stopped_at = files.write_document, set()
 
     def stop_before_each_marker(session, path, content):
         if "/finished/" in path and path not in stopped_at:
@@ -99,7 +100,7 @@ def test_a_night_stopped_after_every_stage_does_nothing_twice(spark, small_dir,
             raise InterruptedError
         write_document(session, path, content)
 
-    monkeypatch.setattr(nightly.files, "write_document", stop_before_each_marker)
+    monkeypatch.setattr(files, "write_document", stop_before_each_marker)
     night = ListingsNight(spark, small_dir, out, NIGHT, RetrainPolicy(min_rows=100, min_trusted_percent=50))
     for _ in range(5):
         with pytest.raises(InterruptedError):

@@ -77,6 +77,16 @@ def test_writing_a_load_again_replaces_it(spark, frame, out):
     assert (column(table.read(), "word"), column(table.read_last(), "word")) == (["old", "new"], ["new"])
 
 
+def test_a_cleared_table_holds_only_what_is_written_afterwards(spark, frame, out):
+    table = LoadedTable(spark, out, COLUMNS)
+    for word in "ab":
+        table.append_with_ids(frame("word string", [(word,)]))
+    table.clear()
+    assert table.read().isEmpty() and table.read().columns == list(COLUMNS)
+    table.append_with_ids(frame("word string", [("c",)]))
+    assert_same_rows(table.read(), [{"id": 1, "word": "c"}])
+
+
 def test_merged_changes_are_folded_into_a_full_copy_now_and_then(spark, frame, out, monkeypatch):
     monkeypatch.setattr(loads, "LOADS_PER_FULL_COPY", 2)
     table = LoadedTable(spark, out, COLUMNS)

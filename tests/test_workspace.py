@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabloom.session import default_settings, map_concurrently
+from tabloom.plans.tracking.runs import latest_runs
+from tabloom.session import JOB_SETTINGS, default_settings, map_concurrently
 from tabloom.workspace import materialize, output_folder, shared_folder
 
 
@@ -31,6 +32,12 @@ def test_default_settings_yield_to_the_session_and_are_withdrawn(spark):
     assert spark.conf.get(unset, None) is None
 
 
+def test_job_settings_still_hold_when_the_result_is_evaluated(spark, small_dir):
+    session = spark.newSession()
+    latest_runs(session, small_dir)
+    assert {name: session.conf.get(name, None) for name in JOB_SETTINGS} == JOB_SETTINGS
+
+
 def test_concurrent_actions_keep_their_order_and_their_failures(spark):
     assert map_concurrently(spark, lambda rows: spark.range(rows).count(), range(12)) == list(range(12))
     with pytest.raises(ZeroDivisionError):
