@@ -36,7 +36,7 @@ COUNTED_CHARACTERS = {
     "n_capitals": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "n_digits": "0123456789",
 }
-STATISTICS = ("n_words", "word_chars", *COUNTED_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words")
+STATISTICS = ("n_words", "word_chars", *COUNTED_CHARACTERS, "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters")
 
 
 def _share(part: str, whole: str, padding: int) -> str:
@@ -53,6 +53,7 @@ COORDINATES = {
     _share("n_digits", "word_chars", 200): 0.10,
     _share("n_dup_lines", "n_lines", 10): 0.15,
     _share("n_repeat_words", "n_words", 20): 0.15,
+    _share("n_stutters", "n_words", 20): 0.08,
 }
 
 
@@ -60,7 +61,7 @@ def add_statistics(docs: DataFrame) -> DataFrame:
     """Add or replace the ``STATISTICS`` of each whole text, and ``base_failed``, the verdict of the fixed rules.
 
     Lines are those that hold a word. ``n_repeat_words`` counts the words inside five-word windows that the text has
-    twice or more. A null or empty text has all zeros and fails.
+    twice or more, and ``n_stutters`` those equal to the word before. A null or empty text has all zeros and fails.
     """
     returns = f"struct<{', '.join(f'{name}: bigint' for name in STATISTICS)}>"
     measured = enclose(docs, measured=text_function(docs.sparkSession, _measure, returns)(whole_text()))
@@ -72,12 +73,14 @@ def add_statistics(docs: DataFrame) -> DataFrame:
 def fit_norms(statistics: DataFrame, min_documents: int = MIN_GROUP_DOCUMENTS) -> DataFrame:
     """Estimates of the corpus, each language and each of its sources, from all rows that pass the fixed rules.
 
-    A null language or source is a group like any other. Repeated rows count once.
+    A null language or source is a group like any other. Copies count once, so they cannot become the norm.
     """
-    points = enclose(statistics.filter("NOT base_failed")).select(
-        F.explode(F.array(*_groups().values(), F.lit(CORPUS))).alias("group"), _point().alias("point"), "row.doc_id"
+    points = (
+        enclose(statistics.filter("NOT base_failed"))
+        .withColumn("point", _point())
+        .withColumn("draw", F.xxhash64("point"))
+        .withColumn("group", F.explode(F.array(*_groups().values(), F.lit(CORPUS))))
     )
-    points = points.withColumn("draw", F.xxhash64("doc_id", "point"))
     return materialize(mcd.fit_groups(points, list(COORDINATES.values()), min_documents))
 
 
@@ -136,7 +139,8 @@ def _measure(texts: pa.Array) -> pa.Array:
     words = Words(texts)
     word_chars = pc.utf8_length(texts).to_numpy() - count(WHITE_SPACE)
     counted = map(count, COUNTED_CHARACTERS.values())
-    columns = [words.counts, word_chars, *counted, *_count_lines(texts), _count_repeated_words(words)]
+    stutters = np.bincount(words.owners[words.stutters()], minlength=len(texts))
+    columns = [words.counts, word_chars, *counted, *_count_lines(texts), _count_repeated_words(words), stutters]
     return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], STATISTICS)
 
 

@@ -21,6 +21,7 @@ from tabloom.functions.hashing import DEFAULT_SEED
 from tabloom.llm.corpus import disclose, enclose, whole_text
 from tabloom.llm.tasks import count_cells, text_function, unpack
 from tabloom.llm.words import Words, mix64
+from tabloom.operators.joins import join_lookup
 from tabloom.operators.ordering import number_rows
 from tabloom.workspace import materialize
 
@@ -106,7 +107,7 @@ def select_by_quality(
     ``k``, the other labels choose it: the draw ends where it best divides good from bad, and takes every document
     with a word if nothing speaks against that. Null labels are ignored, and of conflicting ones the worst counts.
     """
-    texts = docs.select("doc_id", "text").join(F.broadcast(_sample_labels(labels, max_labels, seed)), "doc_id", "left")
+    texts = join_lookup(docs.select("doc_id", "text"), _sample_labels(labels, max_labels, seed), ["doc_id"])
     model = ImportanceModel.fit(texts.withColumn("in_raw", F.lit(True)))
     weighed = materialize(model.weigh(texts, seed).drop("text"))
     if k is None:
@@ -121,7 +122,7 @@ def _sample_labels(labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
     known = labels.select("doc_id", "quality").dropna()
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(max(known.count(), 1)))
     sample = known.filter(draw < max_labels).groupBy("doc_id").agg((F.min("quality") >= 1).alias("good"))
-    return materialize(sample.withColumn("in_target", F.col("good") & (F.hash("doc_id", F.lit(seed)) >= 0)))
+    return sample.withColumn("in_target", F.col("good") & (F.hash("doc_id", F.lit(seed)) >= 0))
 
 
 def _best_cut(keys: np.ndarray, good: np.ndarray) -> float:
@@ -140,9 +141,7 @@ def _ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """
     words = Words(texts)
     data, bounds = unpack(words.strings, np.uint8)
-    repeats = np.zeros(len(words.hashes), bool)
-    repeats[1:] = (np.diff(words.hashes) == 0) & (np.diff(words.owners) == 0)
-    shapes = _CLASS_OF[data[bounds[:-1]]] << 8 | _CLASS_OF[data[bounds[1:] - 1]] << 4 | repeats << 1 | 1
+    shapes = _CLASS_OF[data[bounds[:-1]]] << 8 | _CLASS_OF[data[bounds[1:] - 1]] << 4 | words.stutters() << 1 | 1
     starts, word_pairs = words.windows(2)
     _, shape_pairs = words.windows(2, mix64(shapes.astype(np.uint64)))
     owners = np.concatenate([words.owners, words.owners[starts], words.owners[starts]])

@@ -64,6 +64,12 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_strings(self.strings)
 
+    def stutters(self) -> np.ndarray:
+        """Whether each word equals the one before it in its text."""
+        repeats = np.zeros(len(self.owners), bool)
+        repeats[1:] = (np.diff(self.hashes) == 0) & (np.diff(self.owners) == 0)
+        return repeats
+
     def windows(self, width: int, symbols: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every ``width`` consecutive words of one text.
 

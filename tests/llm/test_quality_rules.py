@@ -63,7 +63,9 @@ def test_each_source_is_held_to_its_own_norm_and_a_small_one_to_the_next_wider(f
     groups = [
         ("en", "essays", prose, 500, True),
         ("en", "essays", junk, 40, False),
-        ("en", "code", symbols, 110, True),
+        ("en", "essays", lambda _: junk(1), 900, False),
+        ("en", "essays", lambda n: " ".join(word for word in prose(n).split() for _ in range(3)), 5, False),
+        ("en", "code", symbols, 130, True),
         ("en", "code", prose, 5, False),
         ("en", None, symbols, 3, False),
         (None, "rare", prose, 3, True),
