@@ -78,12 +78,16 @@ def latency_histogram(events: DataFrame, bounds: Sequence[float] = LATENCY_BOUND
 def approximate_service_levels(
     events: DataFrame, seconds: int, limits: ServiceLimits = ServiceLimits()
 ) -> DataFrame:
-    """Service levels per tumbling window, with percentiles from a sketch that fits in streaming state."""
+    """Service levels per tumbling window, with percentiles from a sketch that fits in streaming state.
+
+    Under a watermark on ``ts``, a window leaves that state once it has closed.
+    """
     sketch = f"percentile_approx(latency, array({literals(PERCENTILES.values())}), {_PERCENTILE_ACCURACY})"
     windows = (
-        _once(_windowed_requests(events, seconds), *_REQUEST)
-        .groupBy(*WINDOW)
+        _once(_requests(events), "service", "ts", "failed", "latency")
+        .groupBy("service", F.window("ts", f"{seconds:d} seconds"))
         .agg(*map(F.expr, _REQUEST_COUNTS), F.expr(f"{sketch} AS quantiles"))
+        .withColumn("window_start", F.col("window.start"))
     )
     return _with_alerts(windows, seconds, limits)
 
@@ -130,7 +134,8 @@ def _once(events: DataFrame, *columns: str) -> DataFrame:
     A stream remembers every event, unless the caller has put a watermark on ``ts`` to let old ones go.
     """
     if events.isStreaming:
-        return events.select("event_id", "ts", *columns).dropDuplicates(["event_id", "ts"]).select(*columns)
+        needed = events.select(*dict.fromkeys(("event_id", "ts", *columns)))
+        return needed.dropDuplicates(["event_id", "ts"]).select(*columns)
     return events.select("event_id", *columns).distinct().select(*columns)
 
 

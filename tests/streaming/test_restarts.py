@@ -81,6 +81,14 @@ def test_late_events_count_unless_a_maximum_delay_is_set(spark, tmp_path, out, m
     assert totals.first().total == counted
 
 
+def test_closed_hours_leave_the_state_but_stay_in_the_table(spark, tmp_path, out):
+    for day in (1, 10):
+        event = {"event_id": day, "ts": datetime(2025, 3, day, tzinfo=UTC), "service": "s", "kind": "error"}
+        hours = monitoring.service_levels_stream(spark, land(tmp_path, "service_events", [event]), out, "2 days")
+    state = spark.read.format("statestore").load(f"{out}/service_levels/checkpoint")
+    assert (hours.count(), state.select("key.window").count()) == (2, 1)
+
+
 def test_hourly_service_levels(interrupted, data_dir):
     hours = defaultdict(list)
     for event in run_sql(data_dir, expected_sql("services", "unique_requests")):
