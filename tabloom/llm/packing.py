@@ -6,84 +6,29 @@ the plan, whose size depends on the capacity alone, is joined back to the pieces
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tabloom.llm.corpus import disclose, enclose, whole_text
 from tabloom.llm.linear_grouping import GROUPS, LARGE_SHARE, Bins, plan_bins
 from tabloom.llm.tasks import bounds_of, pack, places_in_runs, text_function
-from tabloom.llm.words import Words
+from tabloom.llm.word_tokenizer import ID_TYPE, WordTokenizer
 from tabloom.operators.ordering import number_rows
 from tabloom.sources.tables import small_frame
 from tabloom.workspace import materialize
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1 << 22
-REMEMBERED_IDS = 1 << 23
 
 _PLACES = "length bigint, first_rank bigint, end_rank bigint, each bigint, first_sequence bigint, first_offset bigint"
 
 
-class WordTokenizer:
-    """Applies a tokenizer that drops white space word by word, so that a word seen before costs only a lookup.
-
-    Memory is fixed: a word's hash picks its slot, and the store of ids starts afresh when it is full.
-    """
-
-    def __init__(self, path: str, slots: int = REMEMBERED_WORDS, room: int = REMEMBERED_IDS):
-        self._tokenizer = Tokenizer.from_file(path)
-        together, first, second = self._tokenize(["One,\n two", "One,", "two"]).to_pylist()
-        if together != first + second:
-            raise ValueError(f"{path} does not tokenize words independently of the white space between them")
-        self._hashes = np.zeros(slots, np.uint64)
-        self._spans = np.zeros((slots, 2), np.int32)
-        self._ids, self._used = np.zeros(room, ID_TYPE), 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text among them."""
-        if self._used > len(self._ids) * 7 // 8:
-            self._hashes[:], self._used = 0, 0
-        words = Words(texts)
-        slots = (words.hashes % len(self._hashes)).astype(np.int64)
-        spans = self._spans.take(slots, axis=0)
-        unknown = np.flatnonzero(self._hashes[slots] != words.hashes)
-        spans[unknown] = self._learn(words.strings.take(unknown))
-        _, one_per_slot = np.unique(slots[unknown], return_index=True)
-        learnt = unknown[one_per_slot]
-        self._hashes[slots[learnt]], self._spans[slots[learnt]] = words.hashes[learnt], spans[learnt]
-
-        starts, counts = spans.T
-        bounds = bounds_of(counts)
-        ids = self._ids[np.repeat(starts - bounds[:-1], counts) + np.arange(bounds[-1])]
-        return ids, bounds[bounds_of(words.counts)]
-
-    def _learn(self, words: pa.Array) -> np.ndarray:
-        """Store the ids of these words, and say where each word's ids start and how many they are."""
-        coded = pc.dictionary_encode(words)
-        lists = self._tokenize(coded.dictionary.to_pylist())
-        counts = lists.value_lengths().to_numpy()
-        bounds = self._used + bounds_of(counts)
-        if bounds[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, bounds[-1])
-        self._ids[self._used : bounds[-1]], self._used = lists.flatten().to_numpy(), bounds[-1]
-        return np.column_stack([bounds[:-1], counts])[coded.indices.to_numpy()]
-
-    def _tokenize(self, texts: list[str]) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-
-
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT
 ) -> DataFrame:
@@ -139,8 +84,6 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 @cache
 def _word_tokenizer(path: str) -> WordTokenizer:
-    # A task owns one core, so the tokenizer must not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
