@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.bpe import decode_ids, encode_texts
 from tabloom.llm.corpus import read_corpus_table, tokenizer_file
+from tabloom.llm.fingerprints import add_fingerprints
 from tabloom.llm.licenses import scan_licenses
 from tabloom.llm.near_duplicates import NearDuplicates
 from tabloom.llm.packing import cut_pieces, pack_pieces
@@ -76,6 +77,11 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("licenses", F.array_join("licenses", ","))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its order-sensitive fingerprint."""
+    return add_fingerprints(_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of byte-level tokens, and digests of the ids and of the bytes they decode to."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
