@@ -87,7 +87,6 @@ def parse(markup: str) -> list[Element]:
         elif not attributes.endswith("/"):
             position = _END_TAGS[tag].search(markup, position).start()
     builder.add_text(markup[position:])
-    builder.close_from(1)
     builder.end_block()
     return builder.elements
 
@@ -142,20 +141,20 @@ class _TreeBuilder:
                 self._blocks += 1
             self._runs, self._linked = [], 0
 
-    def close_from(self, depth: int) -> None:
+    def _close_from(self, depth: int) -> None:
         del self._open[depth:]
         self._in_link, self._muted_by = False, []
 
     def _end_implied(self, tag: str) -> None:
         if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS or len(self._open) > DEEPEST:
-            self.close_from(-1)
+            self._close_from(-1)
         if tag in ENDED_BY:
             self._end_nearest(*ENDED_BY[tag])
 
     def _end_nearest(self, tags: set[str], shields: set[str]) -> None:
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
-                return self.close_from(depth)
+                return self._close_from(depth)
             if self._open[depth].tag in shields:
                 return None
 
@@ -174,7 +173,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     """An element's label, what declares it an aside, and whether it is hidden. Digits in names are serial numbers."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("id", "class", "role"))
-    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", re.sub(r"[^\W_]*\d[^\W_]*", "", names))]
+    # A name with letters after a digit is a generated one, whose letters mean nothing.
+    readable = " ".join(name for name in re.split(r"[\W_]+", names) if not re.search(r"\d\D", name))
+    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", readable)]
     hidden = "hidden" in given or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style", ""))
     hints = ASIDE_NAMES.intersection(words) | ASIDE_TAGS.intersection([tag])
     return " ".join([tag, *re.sub(r"\d+", "", names).split()]), hints, bool(hidden)

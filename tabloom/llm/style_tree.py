@@ -11,6 +11,7 @@ So a branch that the markup itself declares an aside has no importance, and neit
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
@@ -30,10 +31,13 @@ from tabloom.workspace import materialize
 
 MIN_IMPORTANCE = 0.5
 MIN_PAGE_SHARE = 0.001
+# A page has no article if even its best text is this unimportant beside the most original node of its host.
+MIN_ARTICLE_IMPORTANCE = 0.1
 ATTENUATION = 0.9
 # Entropies are scaled as if a node had this many more pages, so that two pages alike do not yet prove a template.
 DOUBT_PAGES = 2
 _MERGED_BYTES = 8 << 20
+_ARTICLE_LABEL = re.compile(r"^main\b|\b(?:article|entry|post|story)\b")
 
 
 class Node(NamedTuple):
@@ -44,6 +48,11 @@ class Node(NamedTuple):
     content: float = 1.0
 
 
+class _Tree(NamedTuple):
+    nodes: Mapping[int, Node]
+    best_content: float
+
+
 def host_of(url: str = "url") -> Column:
     """The host in lower case, or null if the address names none."""
     pattern = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -54,7 +63,8 @@ def site_style_trees(pages: DataFrame, min_page_share: float = MIN_PAGE_SHARE) -
     """Merge all pages by host: ``(host, node, pages, styles, presentation, content)``.
 
     A node belongs to a host's tree if it is on two pages and on ``min_page_share`` of them, which bounds a tree by
-    a multiple of the average page. Merging is a sum of counts, so no task sees all pages of a host.
+    a multiple of the average page. ``content`` is null for a node without text of its own. Merging is a sum of
+    counts, so no task sees all pages of a host.
     """
     ship_library(pages.sparkSession)
     sightings = pages.select(host_of().alias("host"), whole_text("html").alias("html")).mapInArrow(
@@ -73,7 +83,7 @@ def site_style_trees(pages: DataFrame, min_page_share: float = MIN_PAGE_SHARE) -
         )
         .filter("pages > 1")
         .withColumn("presentation", F.expr(f"(ln(pages) - sameness / pages) / {scale}"))
-        .withColumn("content", F.expr(f"1 - nvl(spread, 0) / {scale}"))
+        .withColumn("content", F.expr(f"1 - spread / {scale}"))
         .drop("sameness", "spread")
     )
     roots = nodes.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
@@ -100,11 +110,11 @@ def extract_main_text(
 class _Page:
     """One page laid over its host's tree."""
 
-    def __init__(self, markup: str, tree: Mapping[int, Node], use_hints: bool):
+    def __init__(self, markup: str, tree: _Tree, use_hints: bool):
         elements = dom.parse(markup)
-        self._use_hints = use_hints
+        self._use_hints, self._least_article = use_hints, MIN_ARTICLE_IMPORTANCE * tree.best_content
         self._elements = _without_asides(elements) if use_hints else elements
-        self._nodes = {element: tree.get(element.key, Node()) for element in self._elements}
+        self._nodes = {element: tree.nodes.get(element.key, Node()) for element in self._elements}
         self._chars, self._worth, self._importance, self._prose_worth = Counter(), Counter(), {}, Counter()
         for element in reversed(self._elements):
             self._weigh(element)
@@ -128,7 +138,7 @@ class _Page:
 
     def main_text(self, min_importance: float) -> str:
         body = max(reversed(self._prose_worth), key=self._prose_worth.get)
-        if not self._prose_worth[body]:
+        if self._worth[body] <= self._least_article * self._chars[body]:
             return ""
         least = min_importance * self._worth[body] / self._chars[body]
         spine = _lineage(body)
@@ -149,9 +159,13 @@ class _Page:
         """The smallest branch that holds the main text, its title and its fellow sections; else the whole page."""
         if not self._use_hints:
             return spine[-1]
-        titles = [element for element in self._elements if element.tag == "h1" and self._matters(element, least)]
-        titled = {ancestor for title in titles for ancestor in _lineage(title)}
+
+        def headings(tag: str) -> list[dom.Element]:
+            return [element for element in self._elements if element.tag == tag and self._matters(element, least)]
+
         marked = [element for element in spine if element.tag in ("article", "main")]
+        titles = headings("h1") or ([] if marked else headings("h2"))
+        titled = {ancestor for title in titles for ancestor in _lineage(title)}
         for element in spine[spine.index(marked[0]) if marked else 0 : -1]:
             alone = element.parent.labels_seen[element.label] == 1
             if alone and (element in titled or not titles and element in marked):
@@ -168,8 +182,10 @@ def _lineage(element: dom.Element | None) -> list[dom.Element]:
 
 
 def _without_asides(elements: list[dom.Element]) -> list[dom.Element]:
-    """A hint is overruled on a wrapper that holds the title and most of the text. An article's header keeps only
-    its headings."""
+    """The elements outside all hidden and declared asides.
+
+    A hint is overruled on a wrapper that holds the title and most of the text. An article's header keeps its headings.
+    """
     chars, titled = Counter(), set()
     for element in reversed(elements):
         chars[element] += sum(len(block.text) for block in element.blocks)
@@ -181,7 +197,7 @@ def _without_asides(elements: list[dom.Element]) -> list[dom.Element]:
     for element in elements:
         if element.parent not in kept or element.hidden:
             continue
-        if element.tag in ("article", "main") or element.parent in in_article:
+        if element.parent in in_article or _ARTICLE_LABEL.search(element.label):
             in_article.add(element)
         wraps_page = element in titled and 2 * chars[element] > chars[None] and "header" not in element.hints
         if element.parent in in_header or element.hints == {"header"} and element in in_article:
@@ -213,8 +229,10 @@ def _features(elements: list[dom.Element]) -> set[tuple[int, int, int]]:
 
 
 @lru_cache(256)
-def _read_tree(tree: str | None) -> dict[int, Node]:
-    return {node.pop("node") % 2**64: Node(**node) for node in json.loads(tree or "[]")}
+def _read_tree(tree: str | None) -> _Tree:
+    nodes = json.loads(tree or "[]")
+    best_content = max((node.get("content", 0.0) for node in nodes), default=0.0)
+    return _Tree({node.pop("node") % 2**64: Node(**node) for node in nodes}, best_content)
 
 
 def _extract_batch(min_importance: float, use_hints: bool, markups: pa.Array, trees: pa.Array) -> pa.Array:

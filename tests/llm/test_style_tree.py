@@ -62,12 +62,18 @@ def test_entropy_alone_cuts_the_template_and_spares_a_repeated_paragraph(frame,
     assert column(extracted, "text", "page_id") == ["\n".join(article(n)) for n in range(40)]
 
 
+def test_a_page_of_nothing_but_template_has_no_text(frame):
+    markups = [unlabelled_page(n) for n in range(20)] + [f"<div>{prose(-1, 200)}</div>"]
+    pages = frame(PAGES, [(n, "http://a/", page) for n, page in enumerate(markups)])
+    assert [bool(text) for text in column(extract_main_text(pages), "text", "page_id")] == [True] * 20 + [False]
+
+
 def test_importance_is_the_entropy_of_styles_and_texts_within_one_host(frame):
     markups = [f"<div>same</div><p>own {n}" + "<p>more" * (n == 0) for n in range(4)]
     pages = frame(PAGES, [(n, f"http://{host}/", page) for host in "ab" for n, page in enumerate(markups)])
     nodes = site_style_trees(pages).filter("host = 'a'").select("pages", "styles", "presentation", "content")
     two_styles = -(0.25 * math.log(0.25, 6) + 0.75 * math.log(0.75, 6))
-    figures = [(4, 2, two_styles, 1.0), (4, 1, 0.0, 1 - math.log(4, 6)), (4, 1, 0.0, 1.0)]
+    figures = [(4, 2, two_styles, None), (4, 1, 0.0, 1 - math.log(4, 6)), (4, 1, 0.0, 1.0)]
     assert_same_rows(nodes, [dict(zip(nodes.columns, row)) for row in figures])
 
 
@@ -79,9 +85,10 @@ def test_a_lone_page_is_cleaned_by_what_its_markup_declares(frame):
         f"{prose(2, 90)}</section></main><div>Unnamed box</div><footer>End</footer>",
         f"<form><div class='page has-sidebar'><h1>Title</h1><p>{text}</p><div class=sidebar>More</div></div></form>",
         f"<div><a href=/>Home</a> <a href=/x>News</a></div><section><h1>Title</h1></section><section><p>{text}",
+        f"<div><div class=post-header><h2>Title</h2></div><p class=ad9f>{text}<div id=ad1>Buy</div></div><p>Nice one",
     ]
     pages = frame(PAGES, [(n, None, page) for n, page in enumerate(markups)])
-    assert column(extract_main_text(pages), "text", "page_id") == [f"Title\n{text}"] * 3
+    assert column(extract_main_text(pages), "text", "page_id") == [f"Title\n{text}"] * len(markups)
 
 
 def test_odd_rows_stay(frame):
