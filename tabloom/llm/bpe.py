@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.corpus import whole_text
 from tabloom.llm.merges import Merges, read_ranks
-from tabloom.llm.tasks import bounds_of, ship_library, slices, text_function, unpack
+from tabloom.llm.tasks import bounds_of, prepare_workers, slices, text_function, unpack
 
 # The split pattern that the rank files were trained with.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -160,7 +160,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, ids: str = "ids") -> DataFra
 
     A null or empty list gives no bytes. A list holding a null or an unknown id gives null.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
 
     def decode(lists: pa.Array) -> pa.Array:
         values = lists.flatten().fill_null(-1).to_numpy()

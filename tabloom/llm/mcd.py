@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.tasks import ship_library
+from tabloom.llm.tasks import prepare_workers
 from tabloom.operators.joins import join_lookup, measure_bytes
 from tabloom.workspace import materialize
 
@@ -93,7 +93,7 @@ def fit_groups(
     ``precision`` is the inverse of the scatter matrix, row by row. Blocks are combined by their weighted mean, which
     Spark adds up in parts.
     """
-    ship_library(points.sparkSession)
+    prepare_workers(points.sparkSession)
     dimensions, least_deviations = len(floors), np.array(floors)
 
     def fit(blocks: pa.Array) -> pa.Array:

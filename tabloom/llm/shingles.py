@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.tasks import bounds_of, pack, places_in_runs, ship_library, unpack
+from tabloom.llm.tasks import bounds_of, pack, places_in_runs, prepare_workers, unpack
 from tabloom.llm.words import GOLDEN, Words, mix64
 
 BLOCK_BYTES = 3 << 20
@@ -57,7 +57,7 @@ class ShingleWeights:
         add to ``total``. ``commonness`` is highest for the text from which a family of copies derives. Texts that
         share less than ``min_shared`` of their weight cannot be that similar to any, and are left out.
         """
-        ship_library(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         block_count = max(math.ceil(text_bytes / self.block_bytes), 1)
         counter_count = math.ceil(block_count / BLOCKS_PER_COUNTER)
 

@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from tabloom.llm import dom
 from tabloom.llm.corpus import disclose, enclose, whole_text
-from tabloom.llm.tasks import ship_library, slices, text_function
+from tabloom.llm.tasks import prepare_workers, slices, text_function
 from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize
 
@@ -66,7 +66,7 @@ def site_style_trees(pages: DataFrame, min_page_share: float = MIN_PAGE_SHARE) -
     a multiple of the average page. ``content`` is null for a node without text of its own. Merging is a sum of
     counts, so no task sees all pages of a host.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     sightings = pages.select(host_of().alias("host"), whole_text("html").alias("html")).mapInArrow(
         _merge_batches, "host string, node bigint, feature bigint, chars bigint, pages bigint"
     )

@@ -22,12 +22,16 @@ from tabloom.sources import files
 from tabloom.workspace import shared_folder
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session says otherwise, and send this library to the executors once."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _SUPPLIED:
         return
     package, content = Path(tabloom.__file__).parent, io.BytesIO()
@@ -49,7 +53,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_function(spark: SparkSession, kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to slices of its arguments, of which the first is a text."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in slices(columns[0])])
@@ -63,7 +67,7 @@ def count_cells(df: DataFrame, cells_of: Callable[..., np.ndarray], size: int) -
 
     Each task sends on one number per cell, so neither a frequent cell nor a large input burdens any one machine.
     """
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
