@@ -73,7 +73,7 @@ class NearDuplicates:
         texts, count = store(rows.groupBy("key").agg(*map(F.expr, figures)))
         size = texts.agg(F.sum("bytes")).first()[0] or 0
         keyed_texts = docs.select(_text_key().alias("key"), whole_text().alias("text"))
-        sets = self._with_bands(self.weights.weigh(keyed_texts, count, size, self.threshold))
+        sets = self.weights.weigh(keyed_texts, count, size, self.threshold, self._sign)
         roots = self._link(store(sets, row_bytes=size // max(count, 1) + _MEMBER_BYTES))
 
         linked = roots.rows.selectExpr("explode(array(node, root)) AS key", "root").distinct()
@@ -87,13 +87,9 @@ class NearDuplicates:
         named = join_narrow(members.rows, classes, "root", members.count)
         return store(named.selectExpr("key", "first.doc_id AS class_id", "class_size", "key = first.key AS leads"))
 
-    def _with_bands(self, sets: DataFrame) -> DataFrame:
-        def sign(rows: pa.Array) -> pa.Array:
-            read = ((WeightedSet.read(row), int.from_bytes(row["key"][:4])) for row in rows.to_pylist())
-            return pa.array([self.banding.band_hashes(*text) for text in read], pa.list_(pa.int64()))
-
-        members = F.struct("key", "shingles", "weights", "total")
-        return sets.withColumn("bands", F.arrow_udf(sign, "array<bigint>")(members))
+    def _sign(self, sets: pa.Table) -> pa.Array:
+        read = ((WeightedSet.read(row), int.from_bytes(row["key"][:4])) for row in sets.to_pylist())
+        return pa.array([self.banding.band_hashes(*text) for text in read], pa.list_(pa.int64()))
 
     def _link(self, sets: Stored) -> Stored:
         """``(node, root)`` for every text that is linked to a lesser one."""

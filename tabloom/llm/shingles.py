@@ -9,7 +9,7 @@ reaches its counter once per block.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,12 +50,20 @@ class ShingleWeights:
     rare_share: float = 0.01
     block_bytes: int = BLOCK_BYTES
 
-    def weigh(self, texts: DataFrame, text_count: int, text_bytes: int, min_shared: float) -> DataFrame:
+    def weigh(
+        self,
+        texts: DataFrame,
+        text_count: int,
+        text_bytes: int,
+        min_shared: float,
+        sign: Callable[[pa.Table], pa.Array],
+    ) -> DataFrame:
         """The weighted sets of the rows ``(key, text)``, given the number and size of the distinct texts.
 
         ``shingles`` and ``weights`` are packed, and list what the text shares with any other. Its own shingles only
         add to ``total``. ``commonness`` is highest for the text from which a family of copies derives. Texts that
-        share less than ``min_shared`` of their weight cannot be that similar to any, and are left out.
+        share less than ``min_shared`` of their weight cannot be that similar to any, and are left out. ``sign`` adds
+        the ``bands`` while a block is at hand, which spares each task a second Python worker.
         """
         prepare_workers(texts.sparkSession)
         block_count = max(math.ceil(text_bytes / self.block_bytes), 1)
@@ -75,7 +83,8 @@ class ShingleWeights:
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
             frequencies, _ = unpack(answers.sort_by("counter")["counts"], np.float32)
-            return self._weighted_sets(block, frequencies, text_count, min_shared)
+            sets = self._weighted_sets(block, frequencies, text_count, min_shared)
+            return sets.append_column("bands", sign(sets))
 
         blocks = (
             texts.select("key", "text")
@@ -88,7 +97,7 @@ class ShingleWeights:
         questions = blocks.applyInArrow(ask, "counter bigint, block bigint, hashes binary, counts binary")
         answers = questions.groupBy("counter").applyInArrow(_answer, "counter bigint, block bigint, counts binary")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-            finish, "key binary, shingles binary, weights binary, total double, commonness double"
+            finish, "key binary, shingles binary, weights binary, total double, commonness double, bands array<bigint>"
         )
 
     def _postings(self, block: pa.Table) -> _Postings:

@@ -14,8 +14,8 @@ from tabloom.llm.tasks import bounds_of
 from tabloom.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 1 << 22
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_WORDS = 1 << 21
+REMEMBERED_IDS = 1 << 22
 
 _LETTER_THEN_MARK = '([a-zß-öø-ÿ])([.,;:!?")#$%&*])'
 _is_plain = re.compile("[a-z]+").fullmatch
