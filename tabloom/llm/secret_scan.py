@@ -67,6 +67,7 @@ CODE_WORDS = """
 """.split()
 SAMPLE_DOCUMENTS = 2_000
 SAMPLES_PER_DOCUMENT = 20
+GENERATED_SAMPLES = 40_000
 
 _OTHER = len(TOKEN_CHARACTERS)
 _SYMBOLS = _OTHER + 1
@@ -100,15 +101,17 @@ class RandomnessModel:
 def label_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Training rows for a corpus that comes without any: generated keys, and identifiers built from its own words.
 
-    The words come from about ``sample_documents`` documents, which bounds the sample at 60 rows for each.
+    The words come from about ``sample_documents`` documents, each giving a few rows. The keys, and as many
+    identifiers of common code words, are a fixed number, so that a small corpus does not make a weak model.
     """
-    spark, size = docs.sparkSession, sample_documents * SAMPLES_PER_DOCUMENT
+    spark = docs.sparkSession
     share = min(sample_documents / max(docs.count(), 1), 1.0)
     words = F.regexp_extract_all(whole_text(), F.lit(r"(?<!\S)[A-Z]?[a-z]{4,30}+(?![\w+/-])"), 0)
     from_corpus = docs.sample(fraction=share, seed=seed).select(words.alias("words"), F.xxhash64("text").alias("id"))
-    from_code = spark.range(sample_documents).selectExpr(f"array({literals(CODE_WORDS)}) AS words", "id")
+    code_words = f"array({literals(CODE_WORDS)}) AS words"
+    from_code = spark.range(GENERATED_SAMPLES // SAMPLES_PER_DOCUMENT).selectExpr(code_words, "id")
     ordinary = _identifiers(from_corpus.union(from_code), seed).withColumn("is_random", F.lit(False))
-    return ordinary.union(_random_keys(spark, size, seed).withColumn("is_random", F.lit(True)))
+    return ordinary.union(_random_keys(spark, GENERATED_SAMPLES, seed).withColumn("is_random", F.lit(True)))
 
 
 def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
