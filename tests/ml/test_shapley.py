@@ -57,11 +57,11 @@ def test_values_equal_the_definition(frame, monkeypatch, tabulated_depth):
 )
 def test_trained_regressors_are_explained_additively(spark, learner):
     rows = spark.range(300).selectExpr("id", "id % 17 AS x", "string(id % 3) AS c", "id % 17 * 2D + id % 3 * 9 AS y")
-    features = TargetMeanFeatures.fit(rows, {"x": Scaling.NONE}, ["c"], F.col("y"))
+    features = TargetMeanFeatures.fit(rows, "id", {"x": Scaling.NONE}, ["c"], [F.col("y")])
     with regression_set(rows, features, "id", "y", 300) as training:
         model = training.fit(learner)
     explained = tree_shap(features.transform(rows), to_ensemble(spark, model.stages[0], features.names), features.names)
-    total = explained.selectExpr("id", "expected_value + shap_num__x + shap_code__c AS total")
+    total = explained.selectExpr("id", "expected_value + shap_num__x + shap_mean_0__c AS total")
     assert column(total, "total") == pytest.approx(column(model.predict(rows), "prediction"))
 
 
