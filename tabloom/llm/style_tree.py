@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterator, Mapping
 from functools import lru_cache, partial
 from typing import NamedTuple
@@ -30,7 +30,8 @@ from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize
 
 MIN_IMPORTANCE = 0.5
-MIN_PAGE_SHARE = 0.001
+# A node on this share of its host's pages is sent to all of them, and a rarer one only to the pages that have it.
+COMMON_PAGE_SHARE = 0.001
 # A page has no article if even its best text is this unimportant beside the most original node of its host.
 MIN_ARTICLE_IMPORTANCE = 0.1
 ATTENUATION = 0.9
@@ -59,19 +60,18 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
-def site_style_trees(pages: DataFrame, min_page_share: float = MIN_PAGE_SHARE) -> DataFrame:
+def site_style_trees(pages: DataFrame) -> DataFrame:
     """Merge all pages by host: ``(host, node, pages, styles, presentation, content)``.
 
-    A node belongs to a host's tree if it is on two pages and on ``min_page_share`` of them, which bounds a tree by
-    a multiple of the average page. ``content`` is null for a node without text of its own. Merging is a sum of
-    counts, so no task sees all pages of a host.
+    Every node that is on two pages or more belongs to its host's tree. ``content`` is null for a node without text
+    of its own. Merging is a sum of counts, so no task sees all pages of a host.
     """
     prepare_workers(pages.sparkSession)
     sightings = pages.select(host_of().alias("host"), whole_text("html").alias("html")).mapInArrow(
         _merge_batches, "host string, node bigint, feature bigint, chars bigint, pages bigint"
     )
     scale = f"ln(pages + {DOUBT_PAGES})"
-    nodes = materialize(
+    return materialize(
         sightings.groupBy("host", "node", "feature", "chars")
         .agg(F.sum("pages").alias("seen"))
         .groupBy("host", "node")
@@ -86,9 +86,6 @@ def site_style_trees(pages: DataFrame, min_page_share: float = MIN_PAGE_SHARE) -
         .withColumn("content", F.expr(f"1 - spread / {scale}"))
         .drop("sameness", "spread")
     )
-    roots = nodes.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
-    common = F.col("pages") >= min_page_share * F.col("host_pages")
-    return join_lookup(nodes, roots, ["host"], "inner").filter(common).drop("host_pages")
 
 
 def extract_main_text(
@@ -101,10 +98,37 @@ def extract_main_text(
     empty text, a page without a host is judged alone, and every row stays; a repeated row counts as another page.
     """
     trees = site_style_trees(pages) if trees is None else trees
-    whole_trees = trees.groupBy("host").agg(F.to_json(F.collect_list(F.struct("node", *Node._fields))).alias("tree"))
+    roots = trees.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
+    common = F.col("pages") >= COMMON_PAGE_SHARE * F.col("host_pages")
+    nodes = join_lookup(trees, roots, ["host"]).withColumn("common", F.coalesce(common, F.lit(False)))
+    hosts = materialize(
+        nodes.groupBy("host").agg(
+            F.collect_list(F.when(F.col("common"), F.struct("node", *Node._fields))).alias("nodes"),
+            F.coalesce(F.max("content"), F.lit(0.0)).alias("best_content"),
+            F.bool_and("common").alias("complete"),
+        )
+    )
+    rows = enclose(pages, host=host_of(), digest=F.unhex(F.sha2(whole_text("html"), 256)))
+    rare = _nodes_by_page(rows, hosts.filter("NOT complete").select("host"), nodes.filter("NOT common"))
+    shared = hosts.select("host", F.to_json(F.struct("nodes", "best_content")).alias("tree"))
+    joined = join_lookup(join_lookup(rows, rare, ["host", "digest"]), shared, ["host"])
     extract = text_function(pages.sparkSession, partial(_extract_batch, min_importance, use_hints), "string")
-    joined = join_lookup(enclose(pages, host=host_of()), whole_trees, ["host"])
-    return disclose(joined.withColumn("text", extract(whole_text("row.html"), "tree")), "text")
+    return disclose(joined.withColumn("text", extract(whole_text("row.html"), "tree", "rare")), "text")
+
+
+def _nodes_by_page(rows: DataFrame, hosts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(host, digest, rare)``: those of ``nodes`` that each page of ``hosts`` has, so no cell outgrows its page."""
+    keys_of = text_function(rows.sparkSession, _keys_batch, "array<bigint>")
+    keys = (
+        join_lookup(rows, hosts, ["host"], "inner")
+        .select("host", "digest", keys_of(whole_text("row.html")).alias("keys"))
+        .select("host", "digest", F.explode("keys").alias("node"))
+    )
+    return (
+        join_lookup(keys, nodes.select("host", "node", *Node._fields), ["host", "node"], "inner")
+        .groupBy("host", "digest")
+        .agg(F.to_json(F.collect_set(F.struct("node", *Node._fields))).alias("rare"))
+    )
 
 
 class _Page:
@@ -228,13 +252,29 @@ def _features(elements: list[dom.Element]) -> set[tuple[int, int, int]]:
     return texts | {(key, xxh64_intdigest(style), 0) for key, style in styles.items()}
 
 
+def _keys_batch(markups: pa.Array) -> pa.Array:
+    keys = ({element.key for element in dom.parse(markup)} for markup in markups.to_pylist())
+    return pa.array([np.fromiter(page, np.uint64).view(np.int64) for page in keys], pa.list_(pa.int64()))
+
+
+def _by_key(nodes: list[dict]) -> dict[int, Node]:
+    return {node.pop("node") % 2**64: Node(**node) for node in nodes}
+
+
 @lru_cache(256)
 def _read_tree(tree: str | None) -> _Tree:
-    nodes = json.loads(tree or "[]")
-    best_content = max((node.get("content", 0.0) for node in nodes), default=0.0)
-    return _Tree({node.pop("node") % 2**64: Node(**node) for node in nodes}, best_content)
+    host = json.loads(tree or "{}")
+    return _Tree(_by_key(host.get("nodes", [])), host.get("best_content", 0.0))
+
+
+def _page_tree(shared: str | None, rare: str | None) -> _Tree:
+    tree = _read_tree(shared)
+    return tree._replace(nodes=ChainMap(_by_key(json.loads(rare)), tree.nodes)) if rare else tree
 
 
-def _extract_batch(min_importance: float, use_hints: bool, markups: pa.Array, trees: pa.Array) -> pa.Array:
-    pages = (_Page(markup, _read_tree(tree), use_hints) for markup, tree in zip(markups.to_pylist(), trees.to_pylist()))
+def _extract_batch(
+    min_importance: float, use_hints: bool, markups: pa.Array, shared: pa.Array, rare: pa.Array
+) -> pa.Array:
+    trees = map(_page_tree, shared.to_pylist(), rare.to_pylist())
+    pages = (_Page(markup, tree, use_hints) for markup, tree in zip(markups.to_pylist(), trees))
     return pa.array([page.main_text(min_importance) for page in pages], pa.string())

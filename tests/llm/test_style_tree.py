@@ -62,6 +62,14 @@ def test_entropy_alone_cuts_the_template_and_spares_a_repeated_paragraph(frame,
     assert column(extracted, "text", "page_id") == ["\n".join(article(n)) for n in range(40)]
 
 
+def test_the_template_of_a_small_section_is_cut_on_a_large_host(frame):
+    section = [f"<section>{unlabelled_page(n)}" for n in range(40)]
+    markups = [*section, *(f"<p>Item {n}" for n in range(41_000))]
+    pages = frame(PAGES, [(n, "http://a/", page) for n, page in enumerate(markups)])
+    extracted = extract_main_text(pages, use_hints=False).filter("page_id < 40")
+    assert column(extracted, "text", "page_id") == ["\n".join(article(n)) for n in range(40)]
+
+
 def test_a_page_of_nothing_but_template_has_no_text(frame):
     markups = [unlabelled_page(n) for n in range(20)] + [f"<div>{prose(-1, 200)}</div>"]
     pages = frame(PAGES, [(n, "http://a/", page) for n, page in enumerate(markups)])
