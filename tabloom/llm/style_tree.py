@@ -6,6 +6,7 @@ pages. A template looks and reads the same everywhere, so both are low, and its
 
 Entropy cannot see noise that differs on every page, such as reader comments, nor anything on a host's only page.
 So a branch that the markup itself declares an aside has no importance, and neither has the text of links.
+Copies of an article count as one page, or else the article would pass for a template.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections import ChainMap, Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -32,21 +33,27 @@ from tabloom.workspace import materialize
 MIN_IMPORTANCE = 0.5
 # A node on this share of its host's pages is sent to all of them, and a rarer one only to the pages that have it.
 COMMON_PAGE_SHARE = 0.001
-# A page has no article if even its best text is this unimportant beside the most original node of its host.
+# A page has no article if it marks none, each of its blocks is repeated until it is this unimportant, and even its
+# best text is this unimportant beside the most original node of its host.
 MIN_ARTICLE_IMPORTANCE = 0.1
 ATTENUATION = 0.9
 # Entropies are scaled as if a node had this many more pages, so that two pages alike do not yet prove a template.
 DOUBT_PAGES = 2
 _MERGED_BYTES = 8 << 20
 _ARTICLE_LABEL = re.compile(r"^main\b|\b(?:article|entry|post|story)\b")
+_TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}|\d\d?:\d\d(?::\d\d(?:\.\d+)?)?")
 
 
 class Node(NamedTuple):
-    """What a host's pages say about one element. The default is a node that no other page has."""
+    """What a host's pages say about one element. The default is a node that no other page has.
+
+    ``stock`` holds the hashes of the few blocks that are on so many of the node's pages that they can be no article.
+    """
 
     styles: int = 0
     presentation: float = 1.0
     content: float = 1.0
+    stock: Sequence[int] = ()
 
 
 class _Tree(NamedTuple):
@@ -60,28 +67,32 @@ def host_of(url: str = "url") -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
-def site_style_trees(pages: DataFrame) -> DataFrame:
-    """Merge all pages by host: ``(host, node, pages, styles, presentation, content)``.
+def site_style_trees(pages: DataFrame, use_hints: bool = True) -> DataFrame:
+    """Merge all pages by host: ``(host, node, pages, styles, stock, presentation, content)``.
 
-    Every node that is on two pages or more belongs to its host's tree. ``content`` is null for a node without text
-    of its own. Merging is a sum of counts, so no task sees all pages of a host.
+    Every node that is on two pages or more belongs to its host's tree, except declared asides if ``use_hints``.
+    Copies of an article count once. ``content`` is null for a node without text of its own. Merging is a sum of
+    counts, so no task sees all pages of a host.
     """
     prepare_workers(pages.sparkSession)
     sightings = pages.select(host_of().alias("host"), whole_text("html").alias("html")).mapInArrow(
-        _merge_batches, "host string, node bigint, feature bigint, chars bigint, pages bigint"
+        partial(_sight_batches, use_hints), "host string, article bigint, node bigint, feature bigint, chars bigint"
+    )
+    features = materialize(
+        sightings.distinct().groupBy("host", "node", "feature", "chars").agg(F.count("*").alias("seen"))
     )
     scale = f"ln(pages + {DOUBT_PAGES})"
+    sizes = features.filter("chars = 0").groupBy("host", "node").agg(F.sum("seen").alias("pages")).filter("pages > 1")
+    stock = f"chars > 0 AND 1 - ln(seen) / {scale} <= {MIN_ARTICLE_IMPORTANCE}"
     return materialize(
-        sightings.groupBy("host", "node", "feature", "chars")
-        .agg(F.sum("pages").alias("seen"))
-        .groupBy("host", "node")
+        join_lookup(features, sizes, ["host", "node"], "inner")
+        .groupBy("host", "node", "pages")
         .agg(
-            F.expr("sum(seen) FILTER (WHERE chars = 0)").alias("pages"),
             F.expr("count_if(chars = 0)").alias("styles"),
+            F.expr(f"collect_list(feature) FILTER (WHERE {stock})").alias("stock"),
             F.expr("sum(seen * ln(seen)) FILTER (WHERE chars = 0)").alias("sameness"),
             F.expr("try_divide(sum(chars * seen * ln(seen)), sum(chars * seen))").alias("spread"),
         )
-        .filter("pages > 1")
         .withColumn("presentation", F.expr(f"(ln(pages) - sameness / pages) / {scale}"))
         .withColumn("content", F.expr(f"1 - spread / {scale}"))
         .drop("sameness", "spread")
@@ -94,10 +105,10 @@ def extract_main_text(
     """Add or replace ``text``: the blocks of each page's article in page order, one on each line.
 
     A branch goes if its importance is below ``min_importance`` times that of the page's main text. ``trees`` default
-    to those of these very pages; ``use_hints=False`` ignores what the markup declares. Null or empty HTML gives an
-    empty text, a page without a host is judged alone, and every row stays; a repeated row counts as another page.
+    to those of these very pages, and must be made with the same ``use_hints``; ``False`` ignores what the markup
+    declares. Null or empty HTML gives an empty text, a page without a host is judged alone, and every row stays.
     """
-    trees = site_style_trees(pages) if trees is None else trees
+    trees = site_style_trees(pages, use_hints) if trees is None else trees
     roots = trees.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
     common = F.col("pages") >= COMMON_PAGE_SHARE * F.col("host_pages")
     nodes = join_lookup(trees, roots, ["host"]).withColumn("common", F.coalesce(common, F.lit(False)))
@@ -162,7 +173,7 @@ class _Page:
 
     def main_text(self, min_importance: float) -> str:
         body = max(reversed(self._prose_worth), key=self._prose_worth.get)
-        if self._worth[body] <= self._least_article * self._chars[body]:
+        if not self._chars[body] or self._is_all_template(body):
             return ""
         least = min_importance * self._worth[body] / self._chars[body]
         spine = _lineage(body)
@@ -175,6 +186,18 @@ class _Page:
         speaking = (element for element in kept if element in authored or self._nodes[element].content >= least)
         return "\n".join(block.text for block in sorted(block for element in speaking for block in element.blocks))
 
+    def _is_all_template(self, body: dom.Element) -> bool:
+        """A node's importance is pooled over the host, so it takes the page's own blocks to rule out an article."""
+        if self._worth[body] > self._least_article * self._chars[body]:
+            return False
+        if self._use_hints and any(element.tag in ("article", "main") for element in _lineage(body)):
+            return False
+        return all(
+            block.link_share == 1 or xxh64_intdigest(block.text) in (feature % 2**64 for feature in node.stock)
+            for element, node in self._nodes.items()
+            for block in element.blocks
+        )
+
     def _matters(self, element: dom.Element, least: float) -> bool:
         """A branch is noise only if both it and the text below it are unimportant."""
         return max(self._importance[element], self._worth[element] / max(self._chars[element], 1)) >= least
@@ -233,17 +256,45 @@ def _without_asides(elements: list[dom.Element]) -> list[dom.Element]:
     return list(kept)[1:]
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count on how many pages each node has each style, which has no ``chars``, and each block of text."""
+def _sight_batches(use_hints: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List with which articles each node has each style, which has no ``chars``, and each block of text."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["html"], _MERGED_BYTES)):
-        merged: dict[str, Counter] = {}
+        merged: dict[str, set] = {}
         for host, markup in zip(part["host"].to_pylist(), part["html"].to_pylist()):
             if host:
-                merged.setdefault(host, Counter()).update(_features(dom.parse(markup)))
-        hosts = pa.array([host for host, counts in merged.items() for _ in counts], pa.string())
-        rows = [(*feature, seen) for counts in merged.values() for feature, seen in counts.items()]
+                elements = _without_asides(dom.parse(markup)) if use_hints else dom.parse(markup)
+                article = _article_digest(use_hints and _marked_article(elements) or elements)
+                merged.setdefault(host, set()).update((article, *feature) for feature in _features(elements))
+        hosts = pa.array([host for host, sightings in merged.items() for _ in sightings], pa.string())
+        rows = [sighting for sightings in merged.values() for sighting in sightings]
         numbers = np.array(rows, np.uint64).reshape(-1, 4).view(np.int64)
-        yield pa.record_batch([hosts, *numbers.T], names=["host", "node", "feature", "chars", "pages"])
+        yield pa.record_batch([hosts, *numbers.T], names=["host", "article", "node", "feature", "chars"])
+
+
+def _marked_article(elements: list[dom.Element]) -> list[dom.Element]:
+    """The elements of the page's ``<article>``, or else ``<main>``, if that holds a title or most of the text.
+
+    Where running text makes up most of it, boxes set among the paragraphs are left out.
+    """
+
+    def chars(part: list[dom.Element]) -> int:
+        return sum(len(block.text) for element in part for block in element.blocks)
+
+    for tag in ("article", "main"):
+        inside = {}
+        for element in elements:
+            if element.tag == tag or element.parent in inside:
+                inside[element] = None
+        marked, titled = list(inside), any(element.tag == "h1" for element in inside)
+        if titled or 2 * chars(marked) > chars(elements):
+            prose = [element for element in marked if element.tag in dom.PROSE]
+            return prose if titled and 2 * chars(prose) > chars(marked) else marked
+    return []
+
+
+def _article_digest(elements: list[dom.Element]) -> int:
+    """What copies have in common: their text apart from dates and times."""
+    return xxh64_intdigest(_TIMESTAMP.sub("", "\n".join(block.text for part in elements for block in part.blocks)))
 
 
 def _features(elements: list[dom.Element]) -> set[tuple[int, int, int]]:

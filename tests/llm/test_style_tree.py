@@ -113,6 +113,30 @@ def test_a_host_of_nothing_but_copies_keeps_its_text(frame):
     assert column(extract_main_text(pages), "text", "page_id") == ["Title\nBody text"] * 30
 
 
+def test_copies_that_dominate_a_host_cost_no_page_its_article(frame):
+    layouts = {
+        "declared": "<div class=ad>Offer {n}</div><article>{body}</article>",
+        "undeclared": "<div>Offer {n}</div><main>{body}</main>",
+        "unmarked": "<div class=ad>Offer {n}</div><div>{body}</div>",
+        "stamped": "<div class=k3>{body}</div><div>Saved 2020-01-01 10:00:00.{n}</div>",
+    }
+    rows, expected = [], []
+    for name, layout in layouts.items():
+        for numbers in ([0] * 8, [0] * 190 + list(range(1, 11))):
+            for title, *paragraphs in map(article, numbers):
+                body = f"<h1>{title}</h1>" + "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+                rows.append((len(rows), f"http://{name}{len(numbers)}/", layout.format(n=len(rows), body=body)))
+                expected.append("\n".join([title, *paragraphs]))
+    assert column(extract_main_text(frame(PAGES, rows)), "text", "page_id") == expected
+
+
+def test_a_page_with_text_of_its_own_keeps_its_article_among_unrecognised_copies(frame):
+    texts = [prose(max(n - 189, 0), 300).replace("\n", " ") for n in range(200)]
+    pages = frame(PAGES, [(n, "http://a/", f"<div>Offer {n}</div><div><p>{text}") for n, text in enumerate(texts)])
+    extracted = column(extract_main_text(pages, use_hints=False), "text", "page_id")
+    assert all(text in found for text, found in zip(texts, extracted, strict=True))
+
+
 def test_hosts_ignore_case_port_and_user(frame):
     urls = ["HTTPS://u:p@A.Example:80/x@y", "a.example/z", "//a.example?q", "http://[::1]:8/", "/path", None]
     hosts = frame("id int, url string", enumerate(urls)).withColumn("host", host_of())
