@@ -55,7 +55,8 @@ def chi_square_limit(share: float, degrees: int) -> float:
 def fit_block(points: np.ndarray, floors: np.ndarray, support: float = SUPPORT) -> Estimate:
     """The reweighted MCD estimate of some points.
 
-    ``floors`` are least standard deviations. They keep the scatter regular when most points agree in a coordinate.
+    ``floors`` are least standard deviations. They keep the scatter regular when most points agree in a coordinate,
+    and leave it as fitted where it is wider.
     """
     count, dimensions = points.shape
     size = min(max(math.ceil(support * count), (count + dimensions + 1) // 2), count)
@@ -64,7 +65,7 @@ def fit_block(points: np.ndarray, floors: np.ndarray, support: float = SUPPORT)
         """The moments of the innermost ``share`` of a normal sample, widened to those of all of it."""
         widening = share / chi_square_share(chi_square_limit(round(share, 3), dimensions), dimensions + 2)
         offsets = subset - (center := subset.mean(axis=0))
-        return Estimate(center, widening * offsets.T @ offsets / len(subset) + np.diag(floors**2))
+        return Estimate(center, _floored(widening * offsets.T @ offsets / len(subset), floors))
 
     def concentrate(distances: np.ndarray) -> tuple[float, Estimate]:
         """Refit on the nearest points for as long as that shrinks the determinant."""
@@ -84,6 +85,13 @@ def fit_block(points: np.ndarray, floors: np.ndarray, support: float = SUPPORT)
     return estimate(points[inliers], REWEIGHTING_LEVEL)
 
 
+def _floored(scatter: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Widen a scatter to the floors in just those directions in which it is narrower."""
+    units = np.outer(floors, floors)
+    variances, axes = np.linalg.eigh(scatter / units)
+    return (axes * np.maximum(variances, 1)) @ axes.T * units
+
+
 def fit_groups(
     points: DataFrame, floors: Sequence[float], min_rows: int, support: float = SUPPORT, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -49,11 +49,11 @@ COORDINATES = {
     "ln((row.word_chars + 100) / (row.n_words + 20))": 0.08,
     _share("n_symbols", "word_chars", 50): 0.03,
     _share("n_marks", "word_chars", 50): 0.04,
-    _share("n_capitals", "word_chars", 200): 0.07,
+    _share("n_capitals", "word_chars", 200): 0.03,
     _share("n_digits", "word_chars", 200): 0.10,
     _share("n_dup_lines", "n_lines", 10): 0.15,
     _share("n_repeat_words", "n_words", 20): 0.15,
-    _share("n_stutters", "n_words", 20): 0.08,
+    _share("n_stutters", "n_words", 20): 0.04,
 }
 
 

@@ -56,6 +56,21 @@ def test_equal_points_have_the_floors_as_their_scatter(count):
     assert (estimate.center.tolist(), estimate.scatter) == ([1, 1], pytest.approx(np.diag([0.01, 0.04])))
 
 
+def test_floors_leave_a_wider_scatter_as_fitted():
+    points = np.random.default_rng(0).normal(size=(1_000, 2))
+    floored, free = (mcd.fit_block(points, np.full(2, floor)).scatter for floor in (0.5, 1e-6))
+    assert floored == pytest.approx(free)
+
+
+def test_a_short_stutter_and_a_partly_shouted_text_are_outliers(frame):
+    # Both texts are corrupted on purpose, made up for the test.
+    stutter = " ".join(word for word in prose(-1, 8).split() for _ in range(2))
+    shouted = " ".join(word if n % 4 else word.upper() for n, word in enumerate(prose(-2, 400).split()))
+    texts = [*map(prose, range(200)), stutter, shouted]
+    docs = frame(f"{DOCS}, lang string, source string", [(n, text, "en", "web") for n, text in enumerate(texts)])
+    assert column(drop_outliers(docs), "doc_id", "doc_id") == list(range(200))
+
+
 def test_each_source_is_held_to_its_own_norm_and_a_small_one_to_the_next_wider(frame):
     def symbols(n):
         return junk(4 * n)
