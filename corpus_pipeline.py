@@ -9,7 +9,7 @@ from tabloom.llm.corpus import disclose, enclose, read_corpus_table
 from tabloom.llm.near_duplicates import NearDuplicates
 from tabloom.llm.pseudonyms import pseudonymize
 from tabloom.llm.quality_rules import drop_outliers
-from tabloom.llm.queries import packing_manifest, pseudonym_key
+from tabloom.llm.queries import packed_pieces, pseudonym_key
 from tabloom.llm.resampling import select_by_quality
 from tabloom.workspace import output_folder, spread
 
@@ -36,8 +36,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of at most 2,048; a null text is just its end token."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences of at most 2,048; a null text is just its end token.
+
+    Each piece comes with its token ``ids``, so ``assemble_sequences`` needs nothing but this result.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

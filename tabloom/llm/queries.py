@@ -18,7 +18,8 @@ from tabloom.llm.quality_rules import fit_norms, judge, measure_corpus
 from tabloom.llm.resampling import select_by_quality
 from tabloom.llm.secret_scan import RULES, RandomnessModel, label_samples, scan_secrets
 from tabloom.llm.style_tree import extract_main_text
-from tabloom.workspace import spread
+from tabloom.operators.joins import join_lookup
+from tabloom.workspace import materialize, spread
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,17 @@ def pseudonym_key(spark: SparkSession) -> str:
     return TRIAL_KEY
 
 
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of each document with its token ``ids``, their checksum and its place in the training sequences.
+
+    The ids are stored once and joined to their places, which spares sorting them and storing them again.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    stored = materialize(pieces.withColumns({"ids_crc32": F.crc32("ids"), "key": F.monotonically_increasing_id()}))
+    places = pack_pieces(stored.select("key", "doc_id", "piece", "length")).select("key", "sequence_id", "offset")
+    return join_lookup(stored, places, ["key"], "inner").drop("key")
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))

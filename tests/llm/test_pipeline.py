@@ -1,6 +1,13 @@
+import zlib
+
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from tabloom.llm.corpus import SCHEMAS
-from tests.llm.samples import edited, junk, prose
+from tabloom.llm.corpus import SCHEMAS, tokenizer_file
+from tabloom.llm.packing import END_OF_DOCUMENT, assemble_sequences
+from tabloom.llm.queries import WORD_TOKENIZER
+from tests.llm.samples import DOCS, edited, junk, prose
 from tests.support import column, rows_of
 
 
@@ -39,5 +46,17 @@ def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, frame, odd_d
     assert sorted(row["doc_id"] or 0 for row in rows_of(docs) if row["piece"] == 0) == [0, 5, 20, 21, 21]
 
 
+def test_the_last_stage_holds_every_token_of_the_sequences(spark, frame, out):
+    texts = [prose(n) for n in range(30)]
+    corpus_pipeline.pack_sequences(spark, frame(DOCS, enumerate(texts)), "").write.parquet(out)
+    packed, tokenizer = spark.read.parquet(out), Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    tokens = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT] for text in texts]
+    sequences = rows_of(assemble_sequences(packed))
+    assert sorted(n for row in sequences for n in row["doc_ids"]) == list(range(30))
+    for row in sequences:
+        assert np.frombuffer(row["ids"], "<u4").tolist() == [token for n in row["doc_ids"] for token in tokens[n]]
+    assert all(zlib.crc32(row["ids"]) == row["ids_crc32"] for row in rows_of(packed))
+
+
 def test_no_documents_give_no_sequences(spark, frame, tmp_path):
     assert not rows_of(corpus_pipeline.run(spark, landed(frame, tmp_path, [])))
