@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabloom.functions.sql import literals
 from tabloom.llm.corpus import whole_text
 from tabloom.operators.joins import join_lookup
+from tabloom.workspace import materialize
 
 # These patterns read lower-case text. A wrapped line of license terms may also begin with the word "copyright".
 _MARGIN = r"(?m)^[^\p{L}\p{N}©\n]*+"
@@ -66,14 +67,21 @@ _VERSIONED_NAMES = {
 }
 _COMMONS_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_OPENING_CHARS = 16
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, text)`` for the short licenses and standard headers that ship with the library, with and without
-    their titles, and for the usual one-line notices. Licenses are named by their SPDX identifiers.
+    """``(license, text)`` for the licenses and standard headers that ship with the library, with and without their
+    titles and appendices, and for the usual one-line notices. Licenses are named by their SPDX identifiers.
     """
     shipped = files(__package__).joinpath("license_texts").iterdir()
-    titled = [(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in shipped]
+    titled = [
+        (file.name.removesuffix(".txt").removesuffix(".entire"), file.read_text(encoding="utf-8").lstrip())
+        for file in shipped
+    ]
+    parted = [(name, *text.partition(_END_OF_TERMS)) for name, text in titled]
+    titled += [(name, terms + ending) for name, terms, end, _ in parted if end for ending in ("", end)]
     texts = [*titled, *((name, text.partition("\n")[2]) for name, text in titled)]
     openings = literals(f"{subject} {verb} under " for subject, verb in product(_SUBJECTS, _VERBS))
 
@@ -91,24 +99,26 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
-    """Look up each entire text, and each entire paragraph and line of it, among ``(license, text)`` rows.
+    """Look up each entire text, and each of its lines, paragraphs and runs of paragraphs, among ``(license, text)`` rows.
 
     Returns for every row ``doc_id``, ``canonical_sha256``, ``text_license`` (what the entire text is, or null) and
     ``licenses`` (all that were found, sorted). Other columns are ignored. A null text is empty and matches nothing,
     a null id stays null and a repeated row is repeated. Of licenses with one canonical form, the first name counts.
     """
     licenses = known_licenses(docs.sparkSession) if licenses is None else licenses
-    digests = (
+    known = materialize(
         licenses.select("license", _canonical_lines(whole_text()).alias("lines"))
         .filter(F.col("license").isNotNull() & F.col("lines").rlike(r"[^\n]"))
-        .groupBy(_digest(F.col("lines")).alias("digest"))
-        .agg(F.min("license").alias("license"))
     )
     lines = F.col("lines")
-    paragraphs = F.filter(F.split(lines, r"\n\n+"), lambda part: part.contains("\n") & (part != lines))
-    parts = F.concat(F.array(lines), paragraphs, F.array_remove(F.split(lines, "\n"), ""))
+    digests = known.groupBy(_digest(lines).alias("digest")).agg(F.min("license").alias("license"))
+    paragraphs = F.filter("paragraphs", lambda part: part.contains("\n") & (part != lines))
+    runs = _runs(F.col("paragraphs"), F.col("outline"), _lengths_by_opening(known))
+    parts = F.concat(F.array(lines), paragraphs, runs, F.array_remove(F.split(lines, "\n"), ""))
     hashed = (
         docs.select("doc_id", F.xxhash64(whole_text()).alias("version"), _canonical_lines(whole_text()).alias("lines"))
+        .withColumn("paragraphs", _paragraphs(lines))
+        .withColumn("outline", _outline(F.col("paragraphs")))
         .select("doc_id", "version", F.posexplode(parts))
         .select("doc_id", "version", (F.col("pos") == 0).alias("entire"), _digest(F.col("col")).alias("digest"))
     )
@@ -135,11 +145,66 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(text, r"[^a-z\n\p{L}\p{N}]++", "")
 
 
-def _digest(lines: Column) -> Column:
+def _canonical(lines: Column) -> Column:
     text = F.replace(lines, F.lit("\n"))
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.sha2(text, 256)
+    return text
+
+
+def _digest(lines: Column) -> Column:
+    return F.sha2(_canonical(lines), 256)
+
+
+def _paragraphs(lines: Column) -> Column:
+    return F.array_remove(F.split(lines, r"\n\n+"), "")
+
+
+def _outline(paragraphs: Column) -> Column:
+    """How the canonical form of each paragraph opens, and its length."""
+    return F.transform(
+        F.transform(paragraphs, _canonical),
+        lambda text: F.struct(F.substring(text, 1, _OPENING_CHARS).alias("opening"), F.length(text).alias("chars")),
+    )
+
+
+def _lengths_by_opening(known: DataFrame) -> dict[str, set[int]]:
+    """The lengths of the known canonical forms, by openings that are all as long as the shortest."""
+    outlines = [row[0] for row in known.select(_outline(_paragraphs(F.col("lines")))).collect()]
+    forms = [("".join(part.opening for part in parts), sum(part.chars for part in parts)) for parts in outlines]
+    width, lengths = min([_OPENING_CHARS, *(chars for _, chars in forms)]), {}
+    for opening, chars in forms:
+        lengths.setdefault(opening[:width], set()).add(chars)
+    return lengths
+
+
+def _runs(paragraphs: Column, outline: Column, lengths: dict[str, set[int]]) -> Column:
+    """The runs of several paragraphs that open like a known text and are as long. No other run can equal one."""
+    if not lengths:
+        return F.array()
+    width = len(next(iter(lengths)))
+    entries = (f"{literals([opening])}, array({', '.join(map(str, chars))})" for opening, chars in lengths.items())
+    lengths_of = F.expr(f"map({', '.join(entries)})")
+
+    def wanted_from(_: Column, start: Column) -> Column:
+        opening = F.array_join(F.slice(outline, start + 1, width)["opening"], "")
+        return F.try_element_at(lengths_of, F.substring(opening, 1, width))
+
+    def runs_from(wanted: Column, start: Column) -> Column:
+        def state(size: Column, chars: Column, sizes: Column) -> Column:
+            return F.struct(size.alias("size"), chars.alias("chars"), sizes.alias("sizes"))
+
+        def extend(run: Column, part: Column) -> Column:
+            size, chars = run["size"] + 1, run["chars"] + part["chars"]
+            fits = (size > 1) & F.array_contains(wanted, chars)
+            return state(size, chars, F.when(fits, F.array_append(run["sizes"], size)).otherwise(run["sizes"]))
+
+        # No paragraph is empty, so a run has no more paragraphs than characters.
+        following = F.slice(outline, start + 1, F.array_max(wanted))
+        sizes = F.aggregate(following, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), extend)["sizes"]
+        return F.transform(sizes, lambda size: F.array_join(F.slice(paragraphs, start + 1, size), ""))
+
+    return F.flatten(F.array_compact(F.transform(F.transform(outline, wanted_from), runs_from)))
 
 
 def _names() -> Iterator[tuple[str, str]]:

@@ -33,6 +33,32 @@ def test_only_differences_that_do_not_matter_are_ignored(frame):
     assert not any(engine in plan_of(found) for engine in ("Python", "Arrow", "Pandas"))
 
 
+def test_entire_licenses_are_known_with_and_without_their_appendix(frame):
+    names = ["Apache-2.0", "EPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [shipped(f"{name}.entire") for name in names]
+    assert all(len(text.split()) > 1_000 for text in texts)
+    found = scan_licenses(frame(DOCS, enumerate([*texts, texts[0].partition("APPENDIX: How")[0]])))
+    assert column(found, "text_license", "doc_id") == [*names, "Apache-2.0"]
+
+
+def test_a_license_of_several_paragraphs_is_found_amid_other_text(frame):
+    header = textwrap.indent(shipped("Apache-2.0").partition("\n")[2], "# ", lambda _: True)
+    cases = [
+        (f"{header}\nimport os\n\nprint(os.name)", ["Apache-2.0"]),
+        (f"{prose(1)}\n\n{shipped('MIT')}\n{shipped('BSD-3-Clause')}\n{prose(2)}", ["BSD-3-Clause", "MIT"]),
+        (f"{prose(1)}\n\n{shipped('GPL-3.0').replace('License', 'Licence')}\n{prose(2)}", ["GPL-3.0"]),
+        (f"{header.replace('may not', 'may')}\nimport os", []),
+    ]
+    found = scan_licenses(frame(DOCS, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert column(found, "licenses", "doc_id") == [names for _, names in cases]
+    assert column(found, "text_license", "doc_id") == [None] * len(cases)
+
+
+def test_an_entire_license_is_found_amid_other_text(frame):
+    text = f"{prose(1)}\n\n{shipped('LGPL-3.0.entire')}\n{prose(2)}"
+    assert column(scan_licenses(frame(DOCS, [(0, text)])), "licenses", "doc_id") == [["LGPL-3.0"]]
+
+
 def test_odd_rows_against_a_folder_of_licenses(spark, odd_docs, no_docs, tmp_path):
     for name, text in {"Short": "ONE!", "Twin": "one", "Blank": "Copyright 2001 Nobody\n"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
