@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import quote
@@ -13,7 +14,10 @@ from tabloom.workspace import materialize
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 250_000
 SALTED_KEYS = 10_000
+TILE_ROWS = 512
+PAIRS_PER_TASK = 20_000_000
 _BYTES_PER_CELL = 16
+_TILE = ("_grid_row", "_grid_column")
 
 
 def join_lookup(
@@ -67,24 +71,81 @@ def _salted_join(
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition is a salt that a retried task repeats and that also separates exact copies.
     # A null key matches nothing, so its rows may go anywhere.
-    unmatched = F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in keys))
-    salt = F.when(unmatched, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    salt = F.when(_lacks_key(keys), F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
     salted = facts.join(hot, keys, "left").withColumn("_salt", salt)
     copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or full join in which either side, or both, may have any number of rows per key.
+
+    A key with more than ``TILE_ROWS`` rows on a side is laid out as a grid. Each of its left rows draws one grid row
+    and is copied along it, and each right row does the same with a grid column. So every pair meets in exactly one
+    tile, and the tiles spread over as many tasks as the result warrants. Nothing relies on adaptive execution.
+
+    Both inputs are read twice, the first time for their keys alone.
+    """
+    if how not in ("inner", "full"):
+        raise ValueError(f"A grid join is inner or full, not {how}")
+    keys = list(keys)
+    grids = _measure_grids(left, right, keys)
+    crowded_keys, pairs = grids.agg(F.count("key"), F.coalesce(F.sum("pairs"), F.lit(0))).first()
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(pairs / PAIRS_PER_TASK))
+    if how == "inner" and not crowded_keys and tasks == partitions:
+        return left.join(right, keys)
+
+    shapes = grids.filter("key IS NOT NULL").select("key.*", "_shape")
+    shape_bytes = measure_bytes(shapes) if crowded_keys else 0
+
+    def tiled(side: DataFrame, axis: int) -> DataFrame:
+        # The input partition separates exact copies, and a retried task repeats it.
+        hashable = (quote(name) for name, kind in side.dtypes if "map<" not in kind)
+        draw = F.xxhash64(*hashable, F.spark_partition_id())
+        stripes, copies = (F.greatest(F.col("_shape")[index], F.lit(1)) for index in (axis, 1 - axis))
+        return (
+            join_lookup(side, shapes, keys, lookup_bytes=shape_bytes)
+            .withColumn(_TILE[axis], F.when(_lacks_key(keys), draw).otherwise(F.pmod(draw, stripes)))
+            .withColumn(_TILE[1 - axis], F.explode_outer(F.sequence(F.lit(0), copies - 1)))
+            .withColumn(f"_paired_{axis}", F.coalesce(F.col("_shape")[1 - axis] > 0, F.lit(False)))
+            .drop("_shape")
+            .repartition(tasks, *map(quote, keys), *_TILE)
+        )
+
+    joined = tiled(left, 0).hint("merge").join(tiled(right, 1), [*keys, *_TILE], how)
+    # A row whose key has partners is not unmatched just because one of its tiles drew none of them.
+    genuine = "nvl2(_paired_0, _paired_1 IS NOT NULL OR NOT _paired_0, NOT _paired_1)"
+    return (joined if how == "inner" else joined.filter(genuine)).drop(*_TILE, "_paired_0", "_paired_1")
+
+
+def _measure_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_shape`` of each crowded ``key``'s grid and its ``pairs``. One row with a null key sums up the others."""
+    quoted = list(map(quote, keys))
+    sides = left.selectExpr(*quoted, "true AS _is_left").union(right.selectExpr(*quoted, "false"))
+    return materialize(
+        sides.filter(~_lacks_key(keys))
+        .groupBy(quoted)
+        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+        .groupBy(F.when(F.greatest("_left", "_right") > TILE_ROWS, F.struct(*quoted)).alias("key"))
+        .agg(
+            F.array(*(F.ceil(F.max(side) / TILE_ROWS) for side in ("_left", "_right"))).alias("_shape"),
+            F.expr("sum(double(_left) * _right) AS pairs"),
+        )
+    )
+
+
+def _lacks_key(keys: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{quote(key)} IS NULL" for key in keys))
+
+
 def attach_columns(
     left: DataFrame, right: DataFrame, key: str, left_only: str = "left_only", right_only: str = "right_only"
 ) -> DataFrame:
-    """Match two tables by key, keep what is unmatched on either side and say which in ``matched``.
+    """Match two tables by key, keep what is unmatched on either side, once, and say which in ``matched``.
 
-    This is a full outer join written as a left join plus an anti join, because adaptive execution
-    splits the hot keys of those two and cannot split those of a full join.
+    A hot key is spread over tasks whether it matches or not, and so are null keys.
     """
-    matched = F.when(F.col("_found"), "both").otherwise(left_only)
-    from_left = left.join(right.withColumn("_found", F.lit(True)), key, "left").withColumn("matched", matched)
-    from_right = right.join(left.select(key).distinct(), key, "left_anti").withColumn(
-        "matched", F.lit(right_only)
-    )
-    return from_left.drop("_found").unionByName(from_right, allowMissingColumns=True)
+    joined = grid_join(left.withColumn("_left", F.lit(True)), right.withColumn("_right", F.lit(True)), [key], "full")
+    matched = F.when(F.isnull("_right"), left_only).when(F.isnull("_left"), right_only).otherwise("both")
+    return joined.withColumn("matched", matched).drop("_left", "_right")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.operators.joins import BROADCAST_BYTES, join_lookup, measure_bytes
+from tabloom.operators.joins import BROADCAST_BYTES, grid_join, join_lookup, measure_bytes
 from tabloom.sources.tables import union_all
 from tabloom.workspace import materialize
 
@@ -32,15 +32,26 @@ def artifact_properties(artifacts: DataFrame) -> DataFrame:
 
 
 def lineage_parents(events: DataFrame, artifacts: DataFrame) -> DataFrame:
-    """Each stored artifact with the stored artifacts that were read by an execution that wrote it."""
-    known = artifacts.select(F.col("id").alias("artifact_id"))
-    written = _links(events, WRITES, "artifact_id").join(known, "artifact_id", "left_semi")
-    pairs = written.join(_links(events, READS, "parent_id"), "execution_id").drop("execution_id").distinct()
+    """Each stored artifact with the stored artifacts that were read by an execution that wrote it.
+
+    The pairs of an execution with very many inputs and outputs are built tile by tile, in many tasks.
+    """
     parents = artifacts.selectExpr("id AS parent_id", "type_name AS parent_type", "uri AS parent_uri")
-    described = join_lookup(pairs, parents, ["parent_id"], "inner", lookup_bytes=measure_bytes(parents))
+    size = measure_bytes(parents)
+    known = artifacts.select(F.col("id").alias("artifact_id"))
+    written = join_lookup(_links(events, WRITES, "artifact_id"), known, ["artifact_id"], "inner", lookup_bytes=size)
+    pairs = grid_join(written, _links(events, READS, "parent_id"), ["execution_id"]).drop("execution_id").distinct()
+    described = join_lookup(pairs, parents, ["parent_id"], "inner", lookup_bytes=size)
     return described.select("artifact_id", "parent_id", "parent_type", "parent_uri")
 
 
+def ancestors(events: DataFrame, targets: DataFrame) -> DataFrame:
+    """Everything that each target ``id`` was derived from: ``target_id``, ``artifact_id`` and the fewest ``hops``."""
+    kind = F.col("event_type")
+    opposite = F.when(kind.isin(*READS), WRITES[0]).when(kind.isin(*WRITES), READS[0])
+    return descendants(events.withColumn("event_type", opposite), targets).withColumnRenamed("source_id", "target_id")
+
+
 def descendants(events: DataFrame, sources: DataFrame) -> DataFrame:
     """Everything derived from each source ``id``: ``source_id``, ``artifact_id`` and the fewest ``hops``.
 

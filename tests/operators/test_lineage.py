@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from tabloom.operators import lineage
-from tabloom.operators.lineage import descendants, lineage_parents
+from tabloom.operators import joins, lineage
+from tabloom.operators.lineage import ancestors, descendants, lineage_parents
 
 EVENTS = "artifact_id bigint, execution_id bigint, event_type string"
 
@@ -41,3 +41,18 @@ def test_parents_are_one_hop_away_and_still_stored(frame):
     events = frame(EVENTS, events_of([([1, 8], [2, 9]), ([2], [3]), ([2, 3], [3])]))
     artifacts = frame("id bigint, type_name string, uri string", [(number, "Model", None) for number in (1, 2, 3)])
     assert sorted(row[:2] for row in lineage_parents(events, artifacts).collect()) == [(2, 1), (3, 2), (3, 3)]
+
+
+def test_a_wide_execution_gives_each_pair_once(frame, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 8)
+    executions = [(range(60), range(50, 120)), (range(5), range(100, 130))]
+    artifacts = frame("id bigint, type_name string, uri string", [(number, "Model", None) for number in range(1, 125)])
+    expected = {(new, old) for olds, news in executions for new in news for old in olds if old > 0 and new < 125}
+    parents = lineage_parents(frame(EVENTS, events_of(executions)), artifacts)
+    assert sorted(row[:2] for row in parents.collect()) == sorted(expected)
+
+
+def test_ancestors_are_found_against_the_flow(frame):
+    events = frame(EVENTS, events_of([([1], [2]), ([2, 5], [3]), ([3], [4])]))
+    found = ancestors(events, frame("id bigint", [(3,)]))
+    assert sorted(map(tuple, found.collect())) == [(3, 1, 2), (3, 2, 1), (3, 5, 1)]
