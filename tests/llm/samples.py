@@ -17,7 +17,8 @@ _ZIPF = list(accumulate(1 / rank for rank in range(5, len(_WORDS) + 5)))
 # Extra columns named like the operators' own working and result columns.
 CLASHING = (
     "row key rank group point draw norm offset distance kept ids lines host tree secrets fingerprint candidates "
-    "pseudonyms n_words base_failed log_weight good class_id leads bytes block _salt _place col pos"
+    "pseudonyms n_words base_failed log_weight good class_id leads bytes block _salt _place col pos segment slot "
+    "term word n letters"
 ).split()
 ODD_SCHEMA = f"{DOCS}, lang string, source string, n_chars bigint, `a.b` int, " + ", ".join(
     f"`{name}` string" for name in CLASHING
@@ -67,7 +68,8 @@ def with_extras(docs: list[tuple]) -> list[tuple]:
 
 
 def stated(name: str, data_dir: str) -> list[dict]:
-    """The result of one of the subpackage's SQL statements over a folder's documents."""
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    """The result of one of the subpackage's SQL statements over a folder's tables."""
+    with duckdb.connect(config={"threads": 1}) as connection:
+        for table in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(files("tabloom.llm").joinpath("sql", f"{name}.sql").read_text())).to_pylist()
