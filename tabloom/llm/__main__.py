@@ -19,6 +19,9 @@ QUERIES = (
     queries.near_duplicate_classes,
     queries.quality_sample,
     queries.quality_outliers,
+    queries.benchmark_contamination,
+    queries.spelling_variants,
+    queries.conversation_trie,
 )
 
 

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tabloom.llm.bpe import decode_ids, encode_texts
 from tabloom.llm.corpus import read_corpus_table, tokenizer_file
+from tabloom.llm.decontamination import PositionalIndex
 from tabloom.llm.fingerprints import add_fingerprints
 from tabloom.llm.licenses import scan_licenses
 from tabloom.llm.near_duplicates import NearDuplicates
 from tabloom.llm.packing import cut_pieces, pack_pieces
+from tabloom.llm.prefix_trie import PrefixTrie
 from tabloom.llm.pseudonyms import pseudonymize
 from tabloom.llm.quality_rules import fit_norms, judge, measure_corpus
 from tabloom.llm.resampling import select_by_quality
 from tabloom.llm.secret_scan import RULES, RandomnessModel, label_samples, scan_secrets
+from tabloom.llm.spelling import SpellingVariants
 from tabloom.llm.style_tree import extract_main_text
 from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize, spread
@@ -129,5 +132,29 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge(statistics, fit_norms(statistics)).select("doc_id", *reported, "base_failed", "kept", "distance")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in ten-word windows of benchmark items, and a digest of those items."""
+    index = PositionalIndex.build(_documents(spark, data_dir))
+    return index.contamination(read_corpus_table(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the documents: how many words are one edit away, and the commoner form that it is a variant of."""
+    variants = SpellingVariants()
+    return variants.group(variants.occurrences(_documents(spark, data_dir)))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per distinct beginning of the conversations: its members, its subtree and the bytes that sharing it saves."""
+    return PrefixTrie.build(read_corpus_table(spark, data_dir, "conversations")).nodes
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
