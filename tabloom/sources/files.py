@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import logging
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,6 +36,25 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a block a new draft folder to fill, and then make that ``folder`` in one step.
+
+    If another writer was first, its files stay as they are: the late draft is refused or lands, hidden, among them.
+    """
+    draft = f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    yield draft
+    file_system, target = _resolve(spark, folder)
+    if not file_system.rename(_resolve(spark, draft)[1], target) and not file_system.exists(target):
+        raise OSError(f"Could not publish {folder}")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
@@ -54,15 +76,19 @@ def write_document(spark: SparkSession, path: str, content: Any) -> None:
     write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_document(spark: SparkSession, path: str) -> Any:
+    return json.loads(read_bytes(spark, path))
+
+
 def write_report(spark: SparkSession, folder: str, job: str, **figures: Any) -> None:
     """Log a job's figures and keep them beside its output, in ``reports/<job>.json``."""
     log.info("%s: %s", job, figures)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabloom.functions.sql import literal, quote
 from tabloom.schemas import TABLES, ddl
 from tabloom.sources import files
 
@@ -19,16 +20,44 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_delivery: int = 64 << 30
-) -> DataFrame:
-    """Read the files landing in a table as a stream; a backlog arrives in deliveries of bounded size."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the files landing in a table as a stream."""
     path = f"{data_dir}/{name}.parquet"
-    if files.is_file(spark, path):
-        # A file stream takes a folder or a pattern, never a plain file name.
-        path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", bytes_per_delivery)
-    return reader.parquet(path)
+    # A file stream takes a folder or a pattern, never a plain file name.
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}" if files.is_file(spark, path) else path, name)
+
+
+def stream_files(spark: SparkSession, pattern: str, name: str, bytes_per_delivery: int = 64 << 30) -> DataFrame:
+    """Stream files under a table's declared schema; a backlog arrives in deliveries of bounded size."""
+    return spark.readStream.schema(ddl(TABLES[name])).option("maxBytesPerTrigger", bytes_per_delivery).parquet(pattern)
+
+
+def read_folders(spark: SparkSession, path: str, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Read just some partition folders of a table, possibly none. ``columns`` ends with the partition columns."""
+    if not folders:
+        return small_frame(spark, [], ddl(columns))
+    return spark.read.schema(ddl(columns)).option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
+
+
+def as_stored(df: DataFrame, columns: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
+    """Exactly a table's columns, in its types. A null in a required column fails the job that reads it."""
+
+    def stored(name: str) -> str:
+        value = f"cast({quote(name)} AS {columns[name]})"
+        if name in required:
+            value = f"coalesce({value}, raise_error({literal(f'Required column {name} is null')}))"
+        return f"{value} AS {quote(name)}"
+
+    return df.selectExpr(*map(stored, columns))
+
+
+def write_once(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store a table unless it is there already, and return it as stored. It appears wholly or not at all."""
+    spark = df.sparkSession
+    if not files.exists(spark, path):
+        with files.publishing(spark, path) as draft:
+            df.write.parquet(draft, partitionBy=list(partition_by))
+    return spark.read.schema(df.schema).parquet(path).select(*map(quote, df.columns))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
