@@ -3,6 +3,8 @@
 Shapley values add up over leaves, and what a leaf gives to a player depends only on how a row answers
 the few tests on the leaf's path. So the values are worked out once per pattern of answers, and Spark
 explains a row by looking its patterns up in constant arrays: no shuffle and no Python per row.
+
+That suits small models. ``explain`` takes those of any size, and ``leaves`` has the formula.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, literals, quote, sum_sql
+from tabloom.ml.leaves import quadrature
 from tabloom.ml.trees import Condition, Step, TreeEnsemble
 from tabloom.operators.ordering import head
 from tabloom.sources.tables import small_frame
@@ -101,12 +104,6 @@ def _shapley_sql(model: TreeEnsemble, group: Callable[[Player], object]) -> dict
     return {name: sum_sql(parts) for name, parts in terms.items()}
 
 
-# For one leaf, a player j has `follows_j`, 1 if the row takes all of j's turns, and `share_j`, the share
-# of training rows that did. Player i's part of the leaf is
-#     (follows_i - share_i) * integral over t in [0, 1] of prod_{j != i} (t * follows_j + (1 - t) * share_j).
-# The integrand is a polynomial, so Gauss-Legendre quadrature gives the integral exactly.
-
-
 def _tabulate(path: Sequence[Step]) -> dict[Player, np.ndarray]:
     """Each player's part of a leaf, for every bit pattern of answers to the path's tests."""
     patterns = np.arange(1 << len(path))
@@ -118,7 +115,7 @@ def _tabulate(path: Sequence[Step]) -> dict[Player, np.ndarray]:
         player: (follows[player] - shares[player])
         * sum(
             weight * math.prod(t * follows[other] + (1 - t) * shares[other] for other in shares if other != player)
-            for t, weight in _quadrature(len(shares))
+            for t, weight in quadrature(len(shares))
         )
         for player in shares
     }
@@ -140,7 +137,7 @@ def _formulate(path: Sequence[Step]) -> dict[Player, str]:
 
     return {
         player: f"{choose(player, 1 - share, -share)}"
-        f" * {sum_sql([integrand(player, t, weight) for t, weight in _quadrature(len(shares))])}"
+        f" * {sum_sql([integrand(player, t, weight) for t, weight in quadrature(len(shares))])}"
         for player, share in shares.items()
     }
 
@@ -150,8 +147,3 @@ def _shares(path: Sequence[Step]) -> dict[Player, float]:
     for step in path:
         shares[Player.of(step.condition)] *= step.share
     return dict(shares)
-
-
-def _quadrature(players: int) -> list[tuple[float, float]]:
-    nodes, weights = np.polynomial.legendre.leggauss((players + 1) // 2)
-    return list(zip(((nodes + 1) / 2).tolist(), (weights / 2).tolist()))
