@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.ml import Transformer, classification, regression
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.sql import Scalar, literal, literals, quote
 from tabloom.ml.features import Features
+from tabloom.ml.predictors import Predictor, TransformerModel, kind_of
 from tabloom.session import map_concurrently
 from tabloom.sources import files
 from tabloom.sources.tables import union_all
@@ -32,15 +32,6 @@ _STAGE_KINDS = {
 }
 
 
-class Predictor(Protocol):
-    """Anything that scores raw rows and can be kept in the model store."""
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add ``prediction`` and, for a classifier, the ``probability`` of that class."""
-
-    def save(self, path: str) -> None: ...
-
-
 @dataclass(frozen=True)
 class Model:
     """MLlib stages behind their features: one stage, or one per class for one-against-the-rest.
@@ -85,7 +76,7 @@ class Model:
         parts = {"features": self.features} | {f"stage_{index}": stage for index, stage in enumerate(self.stages)}
         map_concurrently(spark, lambda name: parts[name].save(f"{path}/{name}"), parts)
         stages = [type(stage).__name__ for stage in self.stages]
-        described = {"kind": type(self).__name__, "classes": self.classes, "stages": stages}
+        described = {"kind": kind_of(self), "classes": self.classes, "stages": stages}
         files.write_document(spark, f"{path}/model.json", described)
 
     @classmethod
@@ -104,11 +95,12 @@ def predict_each(vectors: DataFrame, models: Mapping[Scalar, Model], keep: Seque
     return vectors.selectExpr(f"stack({len(models)}, {answers}) AS (model, prediction)", *map(quote, keep))
 
 
-def batch_score(df: DataFrame, models: Mapping[str, Predictor], model_column: str) -> DataFrame:
+def batch_score(df: DataFrame, models: Mapping[str, Predictor | Transformer], model_column: str) -> DataFrame:
     """Score each row with the model it names. A row that names none stays unscored; an unknown name fails.
 
     The input is read once per model, so costly inputs should be materialized first.
     """
+    models = {key: TransformerModel(one) if isinstance(one, Transformer) else one for key, one in models.items()}
     name = F.col(model_column)
     unknown = F.raise_error(F.concat(F.lit("Unknown model: "), name))
     unscored = df.filter(F.when(name.isNull(), True).when(name.isin(list(models)), False).otherwise(unknown))

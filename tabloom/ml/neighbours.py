@@ -25,6 +25,7 @@ from tabloom.functions.hashing import DEFAULT_SEED
 from tabloom.functions.sql import integer_array, quote
 from tabloom.ml import space
 from tabloom.ml.features import Features
+from tabloom.ml.predictors import kind_of
 from tabloom.ml.vocabulary import code_column
 from tabloom.operators.ordering import top_per_group
 from tabloom.sources import files
@@ -93,7 +94,7 @@ class NeighbourClassifier:
     def save(self, path: str) -> None:
         self.features.save(f"{path}/features")
         replace_table(self.points, f"{path}/points")
-        settings = {"kind": type(self).__name__, "k": self.k, "reach": self.reach, "schema": self.points.schema.toDDL()}
+        settings = {"kind": kind_of(self), "k": self.k, "reach": self.reach, "schema": self.points.schema.toDDL()}
         files.write_document(self.points.sparkSession, f"{path}/model.json", settings)
 
     @classmethod

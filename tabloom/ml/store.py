@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pkgutil
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -12,51 +13,61 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import Scalar
-from tabloom.ml.models import Model, Predictor
-from tabloom.ml.neighbours import NeighbourClassifier
+from tabloom.ml.predictors import Predictor, kind_of
 from tabloom.operators.ordering import top_per_group
-from tabloom.operators.selection import PRODUCTION, assign_stages
+from tabloom.operators.selection import ARCHIVED, PRODUCTION, assign_stages
 from tabloom.schemas import TABLES, ddl
 from tabloom.session import map_concurrently
 from tabloom.sources import files
-from tabloom.sources.loads import LoadedTable
-from tabloom.sources.tables import small_frame
+from tabloom.sources.journal import Journal
+from tabloom.sources.tables import as_stored, small_frame
 
 UNSTAGED = "None"
+STAGING = "Staging"
+STAGES = (UNSTAGED, STAGING, PRODUCTION, ARCHIVED)
 RUN_COLUMNS = {**TABLES["model_runs"], "location": "string"}
 
 
 @dataclass(frozen=True)
 class Run:
-    """One training run. With a ``model`` it also becomes a new version of ``model_name``."""
+    """One training run. With a ``model`` it also becomes a new version of ``model_name``, in the given stage."""
 
     model_name: str
     params: Mapping[str, Scalar] = field(default_factory=dict)
     metrics: Mapping[str, float | None] = field(default_factory=dict)
     model: Predictor | None = None
+    stage: str = UNSTAGED
+
+
+@dataclass(frozen=True)
+class Edition:
+    """The folder that holds the table of runs, if there is one yet."""
+
+    folder: str | None = None
 
 
 class ModelStore:
-    """The saved models and the table of runs in an output folder, for one writer at a time.
+    """The saved models and the table of runs in an output folder, for any number of writers.
 
-    Models are saved first, each in a new folder. Runs, versions and stage changes then appear together as
-    one new version of the table, so a stop leaves either all of them or none.
+    Models are saved first, each in a new folder. Runs, versions and stage changes then appear together as one new
+    edition of the table, so a stop leaves either all of them or none. A writer that another overtakes numbers its runs
+    again on the newer edition.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.spark = spark
         self.root = f"{out_dir}/model_store"
-        self._table = LoadedTable(spark, f"{self.root}/runs", RUN_COLUMNS)
+        self._editions = Journal(spark, f"{self.root}/editions", Edition())
 
     def runs(self, experiment: str) -> DataFrame:
-        return self._table.read_last().filter(F.col("experiment") == experiment)
+        return self._read(self._editions.read()).filter(F.col("experiment") == experiment)
 
     def round(self, experiment: str, round_id: int) -> DataFrame:
         """The runs that were recorded together under one number."""
         return self.runs(experiment).filter(F.col("round_id") == round_id)
 
     def has_runs(self, experiment: str) -> bool:
-        return bool(self._table.loads()) and not self.runs(experiment).isEmpty()
+        return bool(self._editions.read().folder) and not self.runs(experiment).isEmpty()
 
     def record(
         self,
@@ -66,24 +77,53 @@ class ModelStore:
         archive_rivals: bool = True,
         round_id: int | None = None,
     ) -> None:
-        """Log runs that were trained together, register their models and optionally promote one by name."""
-        entries = self._new_entries(experiment, runs, round_id)
-        rows = ([entry.get(name) for name in RUN_COLUMNS] for entry in entries)
-        table = self._table.read_last().union(small_frame(self.spark, rows, ddl(RUN_COLUMNS)))
-        if promote is not None:
+        """Log runs that were trained together, register their models and optionally promote one by name.
+
+        A ``round_id`` is recorded once: runs that come under it again are ignored.
+        """
+        locations = map_concurrently(self.spark, self._save, runs)
+
+        def add_runs(table: DataFrame) -> DataFrame | None:
+            own = table.filter(F.col("experiment") == experiment)
+            if round_id is not None and not own.filter(F.col("round_id") == round_id).isEmpty():
+                return None
+            entries = self._new_entries(table, experiment, runs, locations, round_id)
+            rows = ([entry.get(name) for name in RUN_COLUMNS] for entry in entries)
+            table = table.union(small_frame(self.spark, rows, ddl(RUN_COLUMNS)))
             newest = {entry["model_name"]: entry["run_id"] for entry in entries if "version" in entry}
-            winner = (experiment, promote, newest[promote])
-            winners = small_frame(self.spark, [winner], "experiment string, model_name string, run_id bigint")
-            table = assign_stages(table, winners, archive_rivals).withColumn("stage", F.col("new_stage"))
-        self._table.append(table.hint("rebalance"))
+            return table if promote is None else _promote(table, experiment, promote, newest[promote], archive_rivals)
+
+        self._edit(add_runs)
+
+    def set_stage(self, experiment: str, model_name: str, version: int, stage: str) -> None:
+        """Move one version to a stage. Putting it in production archives the model's other versions there."""
+        _check_stage(stage)
+
+        def move(table: DataFrame) -> DataFrame:
+            same_model = (F.col("experiment") == experiment) & (F.col("model_name") == model_name)
+            run = table.filter(same_model & (F.col("version") == version)).first()
+            if run is None:
+                raise LookupError(f"{experiment} has no version {version} of {model_name}")
+            if stage == PRODUCTION:
+                return _promote(table, experiment, model_name, run.run_id, archive_rivals=False)
+            return table.withColumn("stage", F.when(F.col("run_id") == run.run_id, stage).otherwise(F.col("stage")))
+
+        self._edit(move)
+
+    def in_production(self, experiment: str) -> DataFrame:
+        return self.runs(experiment).filter(F.col("stage") == PRODUCTION)
 
     def production_run(self, experiment: str) -> Row:
         """The experiment's newest run in production."""
-        run = self.runs(experiment).filter(F.col("stage") == PRODUCTION).orderBy(F.desc("run_id")).first()
+        run = self.in_production(experiment).orderBy(F.desc("run_id")).first()
         if run is None:
             raise LookupError(f"No model of {experiment} is in production")
         return run
 
+    def folder_of(self, run: Row) -> str:
+        """Where a run's model is saved."""
+        return f"{self.root}/{run.location}"
+
     def load_production(self, experiment: str) -> Predictor:
         return self.load_run(self.production_run(experiment))
 
@@ -100,13 +140,30 @@ class ModelStore:
             raise LookupError(f"{experiment} has no model named {', '.join(unknown)}")
         return dict(zip(names, map_concurrently(self.spark, self._load, (served[name] for name in names))))
 
-    def _new_entries(self, experiment: str, runs: Sequence[Run], round_id: int | None) -> list[dict]:
-        """Save the runs' models, and number the runs and versions after those already stored."""
-        locations = map_concurrently(self.spark, lambda run: self._save(experiment, run), runs)
+    def _read(self, edition: Edition) -> DataFrame:
+        if edition.folder is None:
+            return small_frame(self.spark, [], ddl(RUN_COLUMNS))
+        return self.spark.read.schema(ddl(RUN_COLUMNS)).parquet(f"{self.root}/runs/{edition.folder}")
+
+    def _edit(self, change: Callable[[DataFrame], DataFrame | None]) -> None:
+        def write(edition: Edition) -> Edition:
+            if (table := change(self._read(edition))) is None:
+                return edition
+            folder = uuid.uuid4().hex
+            as_stored(table.hint("rebalance"), RUN_COLUMNS).write.parquet(f"{self.root}/runs/{folder}")
+            return Edition(folder)
+
+        self._editions.update(write)
+
+    def _new_entries(
+        self, table: DataFrame, experiment: str, runs: Sequence[Run], locations: Sequence[str], round_id: int | None
+    ) -> list[dict]:
+        """Number the runs and versions after those already in the table."""
         last_run, last_round, versions = 0, 0, Counter()
-        if self._table.loads():
-            last_run, last_round = self._table.read_last().agg(F.max("run_id"), F.max("round_id")).first()
-            same_models = self.runs(experiment).filter(F.col("model_name").isin([run.model_name for run in runs]))
+        if not table.isEmpty():
+            last_run, last_round = table.agg(F.max("run_id"), F.max("round_id")).first()
+            named = F.col("model_name").isin([run.model_name for run in runs])
+            same_models = table.filter((F.col("experiment") == experiment) & named)
             versions.update(dict(same_models.groupBy("model_name").max("version").fillna(0).collect()))
 
         entries = []
@@ -123,22 +180,40 @@ class ModelStore:
             }
             if location is not None:
                 versions[run.model_name] += 1
-                entry |= {"version": versions[run.model_name], "stage": UNSTAGED, "location": location}
+                entry |= {"version": versions[run.model_name], "stage": run.stage, "location": location}
             entries.append(entry)
         return entries
 
-    def _save(self, experiment: str, run: Run) -> str | None:
+    def _save(self, run: Run) -> str | None:
+        _check_stage(run.stage)
         if run.model is None:
             return None
-        location = f"models/{experiment}/{run.model_name}/{uuid.uuid4().hex}"
-        run.model.save(f"{self.root}/{location}")
+        location = f"models/{uuid.uuid4().hex}"
+        save_model(self.spark, run.model, f"{self.root}/{location}")
         return location
 
     def _load(self, location: str) -> Predictor:
         return load_model(self.spark, f"{self.root}/{location}")
 
 
+def save_model(spark: SparkSession, model: Predictor, path: str) -> None:
+    """Save a model of any kind, and note the class that can load it if the model does not do so itself."""
+    model.save(path)
+    if not files.exists(spark, f"{path}/model.json"):
+        files.write_document(spark, f"{path}/model.json", {"kind": kind_of(model)})
+
+
 def load_model(spark: SparkSession, path: str) -> Predictor:
-    """Load any saved model with its fitted features."""
-    kinds = {kind.__name__: kind for kind in (Model, NeighbourClassifier)}
-    return kinds[files.read_document(spark, f"{path}/model.json")["kind"]].load(spark, path)
+    """Load any saved model with its fitted features. That runs the code it names, so trust the folder."""
+    return pkgutil.resolve_name(files.read_document(spark, f"{path}/model.json")["kind"]).load(spark, path)
+
+
+def _promote(table: DataFrame, experiment: str, model_name: str, run_id: int, archive_rivals: bool) -> DataFrame:
+    schema = "experiment string, model_name string, run_id bigint"
+    winners = small_frame(table.sparkSession, [(experiment, model_name, run_id)], schema)
+    return assign_stages(table, winners, archive_rivals).withColumn("stage", F.col("new_stage"))
+
+
+def _check_stage(stage: str) -> None:
+    if stage not in STAGES:
+        raise ValueError(f"A stage is one of {', '.join(STAGES)}, not {stage}")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tabloom.functions.text import decode_labels
 from tabloom.ml.features import OneHotFeatures
 from tabloom.ml.learners import forest_classifier
-from tabloom.ml.models import Predictor, batch_score
+from tabloom.ml.models import batch_score
 from tabloom.ml.neighbours import NeighbourClassifier
+from tabloom.ml.predictors import Predictor
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import classification_set

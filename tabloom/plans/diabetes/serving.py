@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.text import decode_labels
-from tabloom.ml.models import Predictor
+from tabloom.ml.predictors import Predictor
 from tabloom.ml.store import ModelStore
 from tabloom.plans.diabetes.cleaning import LABEL, MISSING_TOKENS, NOT_READMITTED
 from tabloom.plans.diabetes.splitting import ensure_sets

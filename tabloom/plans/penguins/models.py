@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, literals, map_literal
-from tabloom.ml.models import Predictor
 from tabloom.ml.neighbours import NeighbourClassifier
+from tabloom.ml.predictors import Predictor
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import classification_set, count_classes
