@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, IntegralType, NumericType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 from tabloom.functions.sql import quote
 from tabloom.operators.ordering import top_per_group
@@ -118,3 +118,10 @@ def infer_contract(df: DataFrame, max_domain: int = 100) -> Contract:
         return Feature(name, kind, None not in values[name], tuple(present) if has_domain else None)
 
     return Contract(tuple(infer(name, kind) for name, kind in types.items()))
+
+
+def contract_from_statistics(statistics: DataFrame, schema: StructType) -> Contract:
+    """Infer each column's type and presence from a stored profile, without reading the rows. It sets no domains."""
+    missing = dict(statistics.select("feature", "missing").collect())
+    features = (Feature(field.name, feature_type_of(field.dataType), not missing.get(field.name)) for field in schema)
+    return Contract(tuple(features))

@@ -39,6 +39,7 @@ SERVED_FEATURES = {
 }
 _SCALING_OF = {"scaled_0_1": Scaling.MIN_MAX, "scaled_minmax": Scaling.MIN_MAX, "scaled_zscore": Scaling.STANDARD}
 EXAMPLE_SPLIT = {"train": 2, "eval": 1}
+SERVING_SHARE = 0.2
 
 
 def as_sent(name: str) -> str:
@@ -55,7 +56,8 @@ def fit_transform(train: DataFrame) -> Scalers:
 
 def curate(contract: Contract) -> Contract:
     """Add what domain knowledge says: the allowed ranges, and that the label is a class absent in serving."""
-    for name, (lowest, highest) in ALLOWED_RANGES.items():
+    for name in ALLOWED_RANGES.keys() & {feature.name for feature in contract}:
+        lowest, highest = ALLOWED_RANGES[name]
         contract = contract.amend(name, min_value=lowest, max_value=highest)
     return contract.amend(LABEL, categorical=True, not_in_environments=(SERVING,))
 
@@ -121,7 +123,7 @@ def cover_serving_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export a repeatable fifth of the plots without the label, and validate the files as serving data."""
     out = output_folder(spark, out_dir)
     columns = {name: TABLES["forest_cover"][name] for name in ("id", *SERVED_FEATURES)}
-    sample = sample_fraction(read_table(spark, data_dir, "forest_cover"), "id", 0.2)
+    sample = sample_fraction(read_table(spark, data_dir, "forest_cover"), "id", SERVING_SHARE)
     sink_csv(sample.select(*columns), f"{out}/serving_plots")
     exported = scan_csv(spark, f"{out}/serving_plots", columns, multiline=False)
     replace_table(validate_environments(exported.drop("id"), serving_contract(), SERVING), f"{out}/serving_anomalies")
