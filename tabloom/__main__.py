@@ -14,6 +14,7 @@ from tabloom.sources.tables import replace_table
 
 _PARSERS = {
     int: int,
+    int | None: int,
     str: str,
     str | None: str,
     bool: lambda text: bool(("false", "true").index(text.lower())),

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.dates import coerce_date
 from tabloom.functions.numbers import round_to_type
-from tabloom.ml.trees import TreeEnsemble
+from tabloom.ml.store import ModelStore
 from tabloom.operators.cleaning import tag_origin
-from tabloom.plans.houses.ingestion import load_backlog, raw_listings
+from tabloom.plans.houses.ingestion import load_backlog, not_yet_stored, raw_listings
 from tabloom.plans.houses.listings import FEEDBACK_ORIGIN
-from tabloom.plans.houses.pricing import price_requests, production_models
+from tabloom.plans.houses.pricing import StoredPrices, price_requests, production_models
+from tabloom.plans.houses.serving import PromotedPrices
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_FIELDS, LISTING_NUMBERS
 from tabloom.session import run_concurrently
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.appends import AppendTable, Load
 from tabloom.sources.requests import read_requests
 from tabloom.sources.tables import read_table, replace_table, stream_table
-from tabloom.streaming.runner import run_stream
-from tabloom.workspace import cached, materialize, output_folder, spread
+from tabloom.streaming.scoring import Scorer, score_stream
+from tabloom.workspace import cached, materialize, output_folder
 
 FEEDBACK_COLUMNS = {"request_id": "bigint", "model_used": "string", **LISTING_FIELDS, "data_origin": "string"}
 SET_ASIDE_COLUMNS = {"request_id": "bigint", "reason": "string", "errors": "array<string>"}
@@ -40,12 +39,16 @@ def as_listings(answers: DataFrame) -> DataFrame:
     )
 
 
-def append_feedback(raw: LoadedTable, feedback: DataFrame) -> None:
-    """Append the feedback listings whose request is not in the raw table yet."""
-    stored = raw.read().filter("source = 'request'").selectExpr("source_id AS request_id")
-    fresh = feedback.filter("reason IS NULL").join(stored, "request_id", "left_anti")
+def as_raw_rows(feedback: DataFrame) -> DataFrame:
+    """The usable rows of :func:`as_listings`, with the columns that say where a row of the raw table came from."""
     provenance = ("'request' AS source", "request_id AS source_id", "int(NULL) AS position")
-    raw.append_with_ids(fresh.selectExpr("*", *provenance))
+    return feedback.filter("reason IS NULL").selectExpr("*", *provenance)
+
+
+def append_feedback(raw: AppendTable, feedback: DataFrame) -> None:
+    """Append the feedback listings whose request is not in the raw table yet."""
+    index = raw.index()
+    raw.append_with_ids(not_yet_stored(as_raw_rows(feedback), raw.read(index), "request"), index.next_load("request"))
 
 
 @job
@@ -66,24 +69,32 @@ def house_feedback_append(spark: SparkSession, data_dir: str, out_dir: str | Non
     return raw.read().drop("position")
 
 
-def stream_feedback(requests: DataFrame, models: Mapping[str, TreeEnsemble], folder: str) -> DataFrame:
-    """Price each delivery of requests, store the answers as listings and return that table."""
+def stream_feedback(requests: DataFrame, prices: Scorer, folder: str) -> DataFrame:
+    """Price each delivery with the models then in production, store the answers as listings and return that table."""
     spark = requests.sparkSession
-    listings = LoadedTable(spark, f"{folder}/feedback_listings", FEEDBACK_COLUMNS)
-    set_aside = LoadedTable(spark, f"{folder}/requests_set_aside", SET_ASIDE_COLUMNS)
+    listings = AppendTable(spark, f"{folder}/feedback_listings", FEEDBACK_COLUMNS)
+    set_aside = AppendTable(spark, f"{folder}/requests_set_aside", SET_ASIDE_COLUMNS)
 
-    def store(delivery: DataFrame, number: int) -> None:
-        with cached(as_listings(price_requests(spread(delivery, "request_id"), models))) as answered:
-            set_aside.write(answered.filter("reason IS NOT NULL"), number)
-            listings.write(answered.filter("reason IS NULL"), number)
+    def store(answers: DataFrame, number: int) -> None:
+        with cached(as_listings(answers)) as answered:
+            set_aside.append(answered.filter("reason IS NOT NULL"), Load("requests", number))
+            listings.append(answered.filter("reason IS NULL"), Load("requests", number))
 
-    run_stream(requests.filter("service = 'houses'"), f"{folder}/checkpoint", store)
+    score_stream(requests.filter("service = 'houses'"), prices, folder, store)
     return listings.read()
 
 
 @job
-def house_feedback_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price requests as they arrive and store each answer as a feedback listing."""
-    out = output_folder(spark, out_dir)
-    requests = stream_table(spark, data_dir, "score_requests")
-    return stream_feedback(requests, production_models(spark, data_dir), f"{out}/feedback_stream")
+def house_feedback_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, registry_dir: str | None = None
+) -> DataFrame:
+    """Price requests as they arrive and store each answer as a feedback listing.
+
+    The prices come from ``price_models`` or, given the output folder of the training jobs, from its production model.
+    """
+    folder = f"{output_folder(spark, out_dir)}/feedback_stream"
+    if registry_dir:
+        prices = PromotedPrices(ModelStore(spark, output_folder(spark, registry_dir)))
+    else:
+        prices = StoredPrices(spark, data_dir, f"{folder}/models")
+    return stream_feedback(stream_table(spark, data_dir, "score_requests"), prices, folder)

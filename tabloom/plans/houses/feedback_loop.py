@@ -2,90 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal
-from tabloom.ml.store import ModelStore
-from tabloom.plans.houses.feedback import append_feedback, as_listings
-from tabloom.plans.houses.nightly import ListingsNight
-from tabloom.plans.houses.pricing import PRICE_REQUEST
+from tabloom.plans.houses.nightly import LOOP_STAGES, ListingsNight
 from tabloom.plans.houses.retraining import RetrainPolicy
-from tabloom.plans.houses.training import EXPERIMENT
 from tabloom.plans.jobs import job
-from tabloom.sources import files
-from tabloom.sources.requests import parse_records, read_requests, with_typed_fields
-from tabloom.sources.tables import replace_table
 from tabloom.workspace import output_folder
 
 
-def price_with_promoted_model(requests: DataFrame, store: ModelStore) -> DataFrame:
-    """Add the typed fields, ``model_used``, ``prediction`` and the ``outcome``: invalid, no_model or scored."""
-    records = with_typed_fields(parse_records(requests, PRICE_REQUEST), PRICE_REQUEST)
-    if store.has_runs(EXPERIMENT):
-        name, priced = store.production_run(EXPERIMENT).model_name, store.load_production(EXPERIMENT).predict(records)
-    else:
-        name, priced = None, records.withColumn("prediction", F.lit(None))
-    return priced.selectExpr(
-        "* EXCEPT (prediction)",
-        f"if(valid, {literal('scored' if name else 'no_model')}, 'invalid') AS outcome",
-        f"string(if(valid, {literal(name)}, NULL)) AS model_used",
-        "double(if(valid, prediction, NULL)) AS prediction",
-    )
-
-
 class FeedbackLoop(ListingsNight):
     """A night and the day of requests after it. The second gate is logged under that following date."""
 
-    STAGES = (*ListingsNight.STAGES, "answer", "feed_back", "clean_again", "decide_again", "train_again")
-
-    @property
-    def following_day(self) -> date:
-        return self.night + timedelta(days=1)
-
-    def answer(self) -> None:
-        """Answers are stored before anything is retrained, and so are the night's figures before they change."""
-        files.write_document(self.spark, f"{self.log_zone}/night.json", super().summary().first().asDict())
-        priced = price_with_promoted_model(read_requests(self.spark, self.data_dir, "houses"), self.store)
-        replace_table(priced.drop("body", "fields"), f"{self.log_zone}/answers")
-
-    def feed_back(self) -> None:
-        append_feedback(self.raw, as_listings(self._answers()))
-
-    def clean_again(self) -> None:
-        self.clean()
-
-    def decide_again(self) -> None:
-        self.decide(self.following_day)
-
-    def train_again(self) -> None:
-        self.train(self.following_day)
+    STAGES = LOOP_STAGES
 
     def summary(self) -> DataFrame:
         """One row per request, with the figures of both gates."""
-        first, second = files.read_document(self.spark, f"{self.log_zone}/night.json"), super().summary().first()
-        gate = self.decision(self.following_day)
+        first, gate = super().summary().first(), self.decision(self.second_turn)
+        raw_rows, clean_rows, teacher_percent, *_ = self.figures()
         fed_back = self.raw.read().filter("source = 'request'").selectExpr("source_id AS request_id", "true AS stored")
-        return self._answers().join(fed_back, "request_id", "left").selectExpr(
+        return self.answers().join(fed_back, "request_id", "left").selectExpr(
             "request_id",
             "outcome",
             "model_used",
             "prediction",
             "stored IS TRUE AS stored",
-            f"{literal(first['decision'])} AS first_decision",
-            f"double({literal(first['teacher_percent'])}) AS first_teacher_percent",
-            f"{second.raw_rows}L AS raw_rows",
-            f"{second.clean_rows}L AS clean_rows",
-            f"double({literal(second.teacher_percent)}) AS teacher_percent",
+            f"{literal(first.decision)} AS first_decision",
+            f"double({literal(first.teacher_percent)}) AS first_teacher_percent",
+            f"{raw_rows}L AS raw_rows",
+            f"{clean_rows}L AS clean_rows",
+            f"double({literal(teacher_percent)}) AS teacher_percent",
             f"double({literal(gate.price_score)}) AS price_score",
             f"{literal(gate.reason)} AS reason",
         )
 
-    def _answers(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.log_zone}/answers")
-
 
 @job
 def house_feedback_loop(

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.operators.cleaning import tag_origin
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_FIELDS, TABLES
+from tabloom.sources.appends import AppendTable, Load
 from tabloom.sources.envelopes import Feed, read_lenient_records
 from tabloom.sources.files import write_report
-from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import read_table, stream_table
 from tabloom.streaming.runner import run_stream
 from tabloom.workspace import output_folder
@@ -21,28 +22,24 @@ RAW_COLUMNS = {"source": "string", "source_id": "bigint", "position": "int", **T
 FIRST_NEW_ID = 1 << 48
 
 
-def raw_listings(spark: SparkSession, folder: str) -> LoadedTable:
+def raw_listings(spark: SparkSession, folder: str) -> AppendTable:
     """The raw listings table in a folder."""
     required = [name for name in RAW_COLUMNS if name not in ("position", "prev_sold_date")]
-    return LoadedTable(spark, f"{folder}/raw_listings", RAW_COLUMNS, required, FIRST_NEW_ID)
+    return AppendTable(spark, f"{folder}/raw_listings", RAW_COLUMNS, required, FIRST_NEW_ID)
 
 
-def as_backlog(houses: DataFrame) -> DataFrame:
-    """Listings that already have their ids, as rows of the raw table."""
-    return houses.selectExpr("'existing' AS source", "id AS source_id", "NULL AS position", "*")
+def load_backlog(raw: AppendTable, houses: DataFrame) -> None:
+    """Add the existing listings under their own ids, unless the raw table has them already."""
+    backlog = houses.selectExpr("'existing' AS source", "id AS source_id", "NULL AS position", "*")
+    raw.append_keeping_ids(backlog, Load("existing", 0))
 
 
-def load_backlog(raw: LoadedTable, houses: DataFrame) -> None:
-    """Add the existing listings unless the raw table has them already, whatever else it holds."""
-    if raw.loads():
-        if not raw.read().filter("source = 'existing'").isEmpty():
-            return
-        if not houses.filter(f"id >= {raw.first_id}").isEmpty():
-            raise ValueError(f"Listings with ids from {raw.first_id} on must be loaded before any others")
-    raw.append(as_backlog(houses))
+def not_yet_stored(rows: DataFrame, stored: DataFrame, source: str) -> DataFrame:
+    """The rows of one source whose ``source_id`` is not among the stored rows of the raw table."""
+    return rows.join(stored.filter(F.col("source") == source).select("source_id").distinct(), "source_id", "left_anti")
 
 
-def listing_feed(raw: LoadedTable) -> Feed:
+def listing_feed(raw: AppendTable) -> Feed:
     """The trusted feed, whose listings count as loaded when their envelope was received."""
 
     def read_listings(envelopes: DataFrame) -> DataFrame:
@@ -67,11 +64,11 @@ def stream_listings(envelopes: DataFrame, folder: str) -> DataFrame:
     spark = envelopes.sparkSession
     feed = listing_feed(raw_listings(spark, folder))
     columns = {"envelope_id": "bigint", "position": "int", **LISTING_FIELDS, "data_origin": "string"}
-    clean = LoadedTable(spark, f"{folder}/clean_listings", columns | {"price_per_sqft": "double"})
+    clean = AppendTable(spark, f"{folder}/clean_listings", columns | {"price_per_sqft": "double"})
 
     def store(delivery: DataFrame, number: int) -> None:
         arrived = feed.ingest(delivery, number)
-        clean.write(clean_listings(arrived).withColumnRenamed("source_id", "envelope_id"), number)
+        clean.append(clean_listings(arrived).withColumnRenamed("source_id", "envelope_id"), Load(feed.name, number))
 
     run_stream(envelopes.filter(f"feed = '{feed.name}'"), f"{folder}/checkpoint", store)
     return clean.read()

@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 
 from tabloom.ml.store import ModelStore
 from tabloom.operators.statistics import origin_share
-from tabloom.plans.houses.ingestion import as_backlog, listing_feed, raw_listings
+from tabloom.plans.houses.feedback import append_feedback, as_listings
+from tabloom.plans.houses.ingestion import listing_feed, load_backlog, raw_listings
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
-from tabloom.plans.houses.retraining import RetrainGate, RetrainPolicy
-from tabloom.plans.houses.training import EXPERIMENT, PROMOTION_COLUMNS, log_promotion, train_and_promote
+from tabloom.plans.houses.retraining import RetrainGate, RetrainPolicy, Turn
+from tabloom.plans.houses.serving import price_with_promoted_model
+from tabloom.plans.houses.training import PROMOTION_COLUMNS, log_promotion, train_and_promote
 from tabloom.plans.jobs import job
 from tabloom.plans.reset import CLEAN_ZONE, LOG_ZONE, RAW_ZONE
 from tabloom.plans.stages import Progress
 from tabloom.session import run_concurrently
+from tabloom.sources import files
 from tabloom.sources.loads import LoadedTable
-from tabloom.sources.tables import read_table, small_frame
+from tabloom.sources.requests import read_requests
+from tabloom.sources.tables import read_table, small_frame, write_once
 from tabloom.workspace import output_folder
 
+NIGHT_STAGES = ("reset", "ingest", "clean", "decide", "train")
+LOOP_STAGES = (*NIGHT_STAGES, "answer", "feed_back", "clean_again", "decide_again", "train_again")
 SUMMARY_SCHEMA = (
     "raw_rows bigint, clean_rows bigint, teacher_percent double, decision string, promoted_model string, rmse double"
 )
@@ -30,10 +36,11 @@ SUMMARY_SCHEMA = (
 class ListingsNight:
     """One night's run. All nights share one raw, clean and log zone; snapshots and models carry over.
 
-    Every stage is written so that running it again adds no row, version or log entry twice.
+    Every stage is written so that running it again adds no row, version or log entry twice. A night may go on with
+    the day of requests after it. Once a caller has asked for that, whoever resumes the night finishes the day too.
     """
 
-    STAGES = ("reset", "ingest", "clean", "decide", "train")
+    STAGES = NIGHT_STAGES
 
     def __init__(
         self, spark: SparkSession, data_dir: str, out_dir: str, night: date, policy: RetrainPolicy = RetrainPolicy()
@@ -41,14 +48,16 @@ class ListingsNight:
         self.spark = spark
         self.data_dir = data_dir
         self.night = night
+        self.turn, self.second_turn = Turn(night), Turn(night, days_later=1)
         self.progress = Progress(spark, f"{out_dir}/nights")
+        self.folder = f"{out_dir}/nights/{night}"
         self.raw = raw_listings(spark, f"{out_dir}/night_zones/{RAW_ZONE}")
         clean_columns = dict(self._cleaned(self.raw.read([])).dtypes)
         self.listings = LoadedTable(spark, f"{out_dir}/night_zones/{CLEAN_ZONE}/clean_listings", clean_columns)
         self.log_zone = f"{out_dir}/night_zones/{LOG_ZONE}"
-        self.gate = RetrainGate(spark, f"{out_dir}/snapshots", f"{self.log_zone}/decisions", policy)
         self.promotions = LoadedTable(spark, f"{self.log_zone}/promotions", PROMOTION_COLUMNS)
         self.store = ModelStore(spark, out_dir)
+        self.gate = RetrainGate(spark, f"{out_dir}/snapshots", f"{self.log_zone}/decisions", policy, self.store)
 
     @classmethod
     def resume_or_start(
@@ -60,7 +69,9 @@ class ListingsNight:
         return cls(spark, data_dir, out_dir, date.fromisoformat(name), policy)
 
     def run(self) -> DataFrame:
-        self.progress.run(self.night.isoformat(), [getattr(self, stage) for stage in self.STAGES])
+        name = self.night.isoformat()
+        last = max(map(LOOP_STAGES.index, (self.STAGES[-1], *self.progress.goals(name))))
+        self.progress.run(name, [getattr(self, stage) for stage in LOOP_STAGES[: last + 1]])
         return self.summary()
 
     def reset(self) -> None:
@@ -68,39 +79,67 @@ class ListingsNight:
             table.clear()
 
     def ingest(self) -> None:
-        self.raw.write(as_backlog(read_table(self.spark, self.data_dir, "houses")), load=0)
-        listing_feed(self.raw).ingest(read_table(self.spark, self.data_dir, "feed_batches"), load=1)
+        load_backlog(self.raw, read_table(self.spark, self.data_dir, "houses"))
+        listing_feed(self.raw).ingest(read_table(self.spark, self.data_dir, "feed_batches"), delivery=0)
 
     def clean(self) -> None:
         self.listings.write(self._cleaned(self.raw.read()), load=0)
 
-    def decide(self, day: date | None = None) -> None:
-        day = day or self.night
-        self.gate.catch_up(self.listings.read().withColumn("run_date", F.lit(day)), [day])
+    def decide(self) -> None:
+        self._decide(self.turn)
 
-    def train(self, day: date | None = None) -> None:
-        day = day or self.night
-        if self.decision(day).decision != "train":
-            return
-        round_id = int(f"{self.night:%Y%m%d}{(day - self.night).days}")
-        if self.store.round(EXPERIMENT, round_id).isEmpty():
-            train_and_promote(self.listings.read(), self.store, round_id)
-        log_promotion(self.store, self.promotions)
+    def train(self) -> None:
+        self._train(self.turn)
 
-    def decision(self, day: date) -> Row:
-        return self.gate.log.read().filter(F.col("run_date") == day).first()
+    def answer(self) -> None:
+        """Answers are stored before anything is retrained, and so are the night's figures before they change."""
+        files.write_document(self.spark, f"{self.folder}/figures.json", self.figures())
+        priced = price_with_promoted_model(read_requests(self.spark, self.data_dir, "houses"), self.store)
+        write_once(priced.drop("body", "fields"), f"{self.folder}/answers")
 
-    def summary(self) -> DataFrame:
-        """One row about the night, read from the tables it wrote."""
+    def feed_back(self) -> None:
+        append_feedback(self.raw, as_listings(self.answers()))
+
+    def clean_again(self) -> None:
+        self.clean()
+
+    def decide_again(self) -> None:
+        self._decide(self.second_turn)
+
+    def train_again(self) -> None:
+        self._train(self.second_turn)
+
+    def answers(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/answers")
+
+    def decision(self, turn: Turn) -> Row:
+        return self.gate.log.read().filter(F.col("run_date") == turn.run_date).first()
+
+    def figures(self) -> tuple:
+        """The values of ``SUMMARY_SCHEMA``, read from the tables as they are now."""
         raw_rows, clean, decided, promotion = run_concurrently(
             self.spark,
             self.raw.read().count,
             origin_share(self.listings.read(), "data_origin", TRUSTED_ORIGIN).first,
-            lambda: self.decision(self.night),
+            lambda: self.decision(self.turn),
             self.promotions.read_last().select("model_name", "rmse").first,
         )
-        row = (raw_rows, clean.row_count, clean.origin_percent, decided.decision, *(promotion or (None, None)))
-        return small_frame(self.spark, [row], SUMMARY_SCHEMA)
+        return raw_rows, clean.row_count, clean.origin_percent, decided.decision, *(promotion or (None, None))
+
+    def summary(self) -> DataFrame:
+        """One row about the night, before any feedback."""
+        has_gone_on = self.progress.has_finished(self.night.isoformat(), self.answer.__name__)
+        figures = files.read_document(self.spark, f"{self.folder}/figures.json") if has_gone_on else self.figures()
+        return small_frame(self.spark, [figures], SUMMARY_SCHEMA)
+
+    def _decide(self, turn: Turn) -> None:
+        self.gate.catch_up(self.listings.read().withColumn("run_date", F.lit(turn.run_date)), [turn])
+
+    def _train(self, turn: Turn) -> None:
+        if self.gate.owed_training() == turn:
+            train_and_promote(self.listings.read(), self.store, turn.number, turn.run_date)
+        if self.decision(turn).decision == "train":
+            log_promotion(self.store, self.promotions)
 
     @staticmethod
     def _cleaned(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,19 @@ from pyspark.sql import functions as F
 from tabloom.functions.dates import year_category
 from tabloom.functions.numbers import format_currency, safe_ratio
 from tabloom.functions.sql import literal, literals
+from tabloom.ml.explain import NodeTable, explain
 from tabloom.ml.shapley import feature_importance, tree_shap
 from tabloom.ml.trees import TreeEnsemble, load_ensembles
 from tabloom.operators.selection import PRODUCTION
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS
 from tabloom.sources.requests import RequestSchema, parse_records, read_requests, resolve_model, with_typed_fields
-from tabloom.sources.tables import read_table, replace_table
-from tabloom.workspace import output_folder
+from tabloom.sources.tables import read_table, replace_table, write_once
+from tabloom.workspace import output_folder, spread
 
 DEFAULT_MODEL = "price_boosted"
+# Up to this size a model is explained faster by column expressions than by the array kernel. The values are the same.
+MAX_COMPILED_NODES = 1_000
 PRICE_REQUEST = RequestSchema(text=(*LISTING_CATEGORIES, "prev_sold_date"), numerals=LISTING_NUMBERS)
 # What users are shown for a feature whose name contains the fragment; the first match wins.
 FEATURE_LABELS = {
@@ -46,6 +50,27 @@ def price_requests(requests: DataFrame, models: Mapping[str, TreeEnsemble]) -> D
     return routed.withColumn("prediction", F.expr(f"CASE WHEN model_used IS NULL THEN double(NULL){by_model} END"))
 
 
+class StoredPrices:
+    """Prices requests with the production rows of ``price_models``, a table that may be replaced at any time.
+
+    A version is the digest of those rows, under which a copy of them is kept in ``folder``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
+        self.spark, self.data_dir, self.folder = spark, data_dir, folder
+        self._models = lru_cache(maxsize=1)(lambda version: production_models(spark, f"{folder}/{version}"))
+
+    def current_version(self) -> str:
+        models = read_table(self.spark, self.data_dir, "price_models").filter(F.col("stage") == PRODUCTION)
+        digests = "sort_array(collect_list(sha2(to_json(struct(*)), 256)))"
+        version = models.selectExpr(f"sha2(array_join({digests}, ''), 256)").first()[0]
+        write_once(models, f"{self.folder}/{version}/price_models.parquet")
+        return version
+
+    def score(self, requests: DataFrame, version: str) -> DataFrame:
+        return price_requests(spread(requests, "request_id"), self._models(version))
+
+
 @job
 def house_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate price requests and answer each with the production model it names, or the default one."""
@@ -86,8 +111,12 @@ def house_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def house_shap_values(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Split each listing's predicted price into the exact contributions of its columns."""
-    columns = (*LISTING_NUMBERS, *LISTING_CATEGORIES)
-    explained = tree_shap(_model_inputs(spark, data_dir), _stored_model(spark, data_dir, model_name), columns)
+    columns, listings = (*LISTING_NUMBERS, *LISTING_CATEGORIES), _model_inputs(spark, data_dir)
+    stored = read_table(spark, data_dir, "price_models").filter(F.col("model_name") == model_name)
+    if stored.filter(F.size("nodes") > MAX_COMPILED_NODES).isEmpty():
+        explained = tree_shap(listings, _stored_model(spark, data_dir, model_name), columns)
+    else:
+        explained = explain(spread(listings, "id"), NodeTable.of_stored_row(stored), columns)
     return explained.drop("price", *columns).withColumnRenamed("expected_value", "expected_price")
 
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from datetime import date
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.dates import utc_date
+from tabloom.ml.store import ModelStore
 from tabloom.operators.drift import dataset_drift, numeric_distances
 from tabloom.operators.statistics import origin_share, value_counts
 from tabloom.plans.houses.drift import DRIFT_COLUMNS, TARGET
 from tabloom.plans.houses.listings import TRUSTED_ORIGIN, clean_listings
+from tabloom.plans.houses.training import EXPERIMENT
 from tabloom.plans.jobs import job
 from tabloom.schemas import ddl
 from tabloom.session import run_concurrently
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.appends import AppendTable, Load
+from tabloom.sources.journal import Journal
 from tabloom.sources.tables import read_table, small_frame
 from tabloom.workspace import materialize, output_folder
 
@@ -31,13 +35,39 @@ DECISION_COLUMNS = {
     "decision": "string",
 }
 NIGHTS_PER_PASS = 16
+_ENTRY_COLUMNS = DECISION_COLUMNS | {"run_date": "string", "snapshot_date": "string"}
+
+
+@dataclass(frozen=True, order=True)
+class Turn:
+    """One passage through the gate: a night's own or, after ``days_later`` days of feedback, a further one."""
+
+    night: date
+    days_later: int = 0
+
+    @property
+    def run_date(self) -> date:
+        return self.night + timedelta(self.days_later)
+
+    @property
+    def number(self) -> int:
+        """Rises from turn to turn. The models that a turn trains are recorded under it."""
+        return 10 * self.night.toordinal() + self.days_later
+
+    @classmethod
+    def numbered(cls, number: int) -> Turn:
+        return cls(date.fromordinal(number // 10), number % 10)
+
+
+# The price score and the drift verdict of each (snapshot, night) pair.
+Verdicts = dict[tuple[Turn, Turn], tuple[float, bool]]
 
 
 @dataclass(frozen=True)
 class Night:
-    """How many clean listings had arrived by a date, and how many of them from the trusted feed."""
+    """How many clean listings had arrived by a turn, and how many of them from the trusted feed."""
 
-    run_date: date
+    turn: Turn
     row_count: int
     trusted_rows: int
 
@@ -49,89 +79,135 @@ class RetrainPolicy:
     min_rows: int = 20_000
     min_trusted_percent: int = 80
 
-    def decide(self, night: Night, snapshot: date | None, drift: bool) -> tuple[str, str, date | None]:
-        """The reason, the decision and the date of the snapshot to hold afterwards."""
+    def decide(self, night: Night, snapshot: Turn | None, drift: bool) -> tuple[str, str, Turn | None]:
+        """The reason, the decision and the turn of the snapshot to hold afterwards."""
         if night.row_count <= self.min_rows:
             return "too_few_rows", "skip", snapshot
         if snapshot and not drift:
-            return "no_drift", "skip", night.run_date
+            return "no_drift", "skip", night.turn
         if 100 * night.trusted_rows <= self.min_trusted_percent * night.row_count:
-            return "low_origin_share", "skip", snapshot or night.run_date
-        return "drift" if snapshot else "first_run", "train", night.run_date
+            return "low_origin_share", "skip", snapshot or night.turn
+        return "drift" if snapshot else "first_run", "train", night.turn
+
+
+@dataclass(frozen=True)
+class GateState:
+    """The last turn decided and the log entries made with it. A snapshot is its turn's number and its folder."""
+
+    decided: int = 0
+    entries: list[list] = field(default_factory=list)
+    held: list | None = None
+    prepared: list | None = None
 
 
 class RetrainGate:
-    """Applies the policy night by night, keeping its snapshots and its log of decisions in storage.
+    """Applies the policy turn by turn, keeping its snapshots and its log of decisions in storage.
 
-    A snapshot is stored as value counts, from which drift follows exactly. It is written before the
-    decisions that rely on it, so a stopped run can simply be started again.
+    A snapshot is stored as value counts, from which drift follows exactly. With a ``store``, a decision to train is
+    committed in two phases. The gate only prepares the new snapshot, and that starts to count at the moment when the
+    store records the turn's promotion. Until then the training is owed and drift is measured against the snapshot
+    before, so no stop can leave a snapshot that says the model is current when it is not.
     """
 
     def __init__(
-        self, spark: SparkSession, snapshot_path: str, log_path: str, policy: RetrainPolicy = RetrainPolicy()
+        self,
+        spark: SparkSession,
+        snapshot_path: str,
+        log_path: str,
+        policy: RetrainPolicy = RetrainPolicy(),
+        store: ModelStore | None = None,
     ) -> None:
-        self.spark = spark
-        self.policy = policy
-        self.snapshots = LoadedTable(spark, snapshot_path, SNAPSHOT_COLUMNS)
-        self.log = LoadedTable(spark, log_path, DECISION_COLUMNS)
+        self.spark, self.snapshot_path, self.policy, self.store = spark, snapshot_path, policy, store
+        self.log = AppendTable(spark, log_path, DECISION_COLUMNS)
+        self._state = Journal(spark, f"{snapshot_path}/_state", GateState())
+
+    def owed_training(self) -> Turn | None:
+        """The turn that decided to train, for as long as its promotion has not been recorded."""
+        prepared = self._state.read().prepared
+        if prepared and self.store.round(EXPERIMENT, prepared[0]).isEmpty():
+            return Turn.numbered(prepared[0])
+        return None
+
+    def undecided(self, turns: Sequence[Turn]) -> list[Turn]:
+        decided = self._state.read().decided
+        return sorted(turn for turn in turns if turn.number > decided)
+
+    def catch_up(self, listings: DataFrame, turns: Sequence[Turn]) -> DataFrame:
+        """Decide the turns after the last decided one and return the log."""
+        list(self.decide_in_steps(listings, turns))
+        return self.log.read()
 
-    def catch_up(self, listings: DataFrame, dates: Iterable[date]) -> DataFrame:
-        """Decide the dates after the last logged one and return the log.
+    def decide_in_steps(self, listings: DataFrame, turns: Sequence[Turn]) -> Iterator[Turn]:
+        """Decide the undecided turns as the result is iterated: with a store one a step, so that training fits between.
 
-        A clean listing counts from its ``run_date`` on. The listings are summarised once, however many
-        dates are due.
+        A clean listing counts from its ``run_date`` on. The listings are summarised once, however many turns are due.
         """
-        logged = self.log.read_last().agg(F.max("run_date")).first()[0] if self.log.loads() else date.min
-        due = sorted(day for day in dates if day > logged)
-        if due:
-            arrivals, daily = run_concurrently(
-                self.spark,
-                origin_share(listings, "data_origin", TRUSTED_ORIGIN, by=["run_date"]).collect,
-                lambda: materialize(value_counts(listings, DRIFT_COLUMNS, by=["run_date"], as_type="double")),
-            )
-            nights = [_night(day, arrivals) for day in due]
-            for start in range(0, len(nights), NIGHTS_PER_PASS):
-                self._decide(nights[start : start + NIGHTS_PER_PASS], daily)
-        return self.log.read()
-
-    def _decide(self, nights: Sequence[Night], daily: DataFrame) -> None:
-        earlier = [load for load in self.snapshots.loads() if load < nights[0].run_date.toordinal()]
-        stored = snapshot = date.fromordinal(earlier[-1]) if earlier else None
-        verdicts = self._measure(self._possible_comparisons(nights, stored), stored, daily)
-        entries = []
+        state = self._state.read()
+        if any(turn.number == state.decided for turn in turns):
+            self._enter_in_log(state)
+        return self._steps(listings, self.undecided(turns))
+
+    def _steps(self, listings: DataFrame, due: Sequence[Turn]) -> Iterator[Turn]:
+        if not due:
+            return
+        arrivals, daily = run_concurrently(
+            self.spark,
+            origin_share(listings, "data_origin", TRUSTED_ORIGIN, by=["run_date"]).collect,
+            lambda: materialize(value_counts(listings, DRIFT_COLUMNS, by=["run_date"], as_type="double")),
+        )
+        nights, step, verdicts = [_night(turn, arrivals) for turn in due], 1 if self.store else NIGHTS_PER_PASS, {}
+        for start in range(0, len(nights), step):
+            state, ahead = self._state.read(), nights[start : start + NIGHTS_PER_PASS]
+            held = state.prepared if state.prepared and not self.owed_training() else state.held
+            if not verdicts.keys() >= set(self._possible_comparisons(ahead[:step], held)):
+                verdicts = self._measure(self._possible_comparisons(ahead, held), held, daily)
+            self._decide(ahead[:step], held, verdicts, daily)
+            yield ahead[:step][-1].turn
+
+    def _decide(self, nights: Sequence[Night], held: list | None, verdicts: Verdicts, daily: DataFrame) -> None:
+        stored = snapshot = held and Turn.numbered(held[0])
+        entries, prepared = [], None
         for night in nights:
-            score, drift = verdicts.get((snapshot, night.run_date), (None, False))
+            score, drift = verdicts.get((snapshot, night.turn), (None, False))
             reason, decision, following = self.policy.decide(night, snapshot, drift)
-            entries.append((night.run_date, night.row_count, snapshot, score, reason, decision))
+            compared_with = snapshot and str(snapshot.run_date)
+            entries.append([str(night.turn.run_date), night.row_count, compared_with, score, reason, decision])
             snapshot = following
-        if snapshot != stored:
-            counts = daily.filter(F.col("run_date") <= snapshot).groupBy("column_name", "value")
-            self.snapshots.write(counts.agg(F.sum("row_count").alias("row_count")), snapshot.toordinal())
-        self.log.append(small_frame(self.spark, entries, ddl(DECISION_COLUMNS)).hint("rebalance"))
-
-    def _possible_comparisons(self, nights: Sequence[Night], snapshot: date | None) -> list[tuple[date, date]]:
+        if self.store and decision == "train":
+            prepared = self._write_snapshot(snapshot, daily)
+        elif snapshot != stored:
+            held = self._write_snapshot(snapshot, daily)
+        self._enter_in_log(self._state.update(lambda _: GateState(nights[-1].turn.number, entries, held, prepared)))
+
+    def _write_snapshot(self, turn: Turn, daily: DataFrame) -> list:
+        folder = f"{turn.run_date}-{uuid.uuid4().hex}"
+        counts = daily.filter(F.col("run_date") <= turn.run_date).groupBy("column_name", "value")
+        counts.agg(F.sum("row_count").alias("row_count")).write.parquet(f"{self.snapshot_path}/{folder}")
+        return [turn.number, folder]
+
+    def _enter_in_log(self, state: GateState) -> None:
+        entries = small_frame(self.spark, state.entries, ddl(_ENTRY_COLUMNS))
+        self.log.append(entries.coalesce(1), Load("gate", state.decided))
+
+    def _possible_comparisons(self, nights: Sequence[Night], held: list | None) -> list[tuple[Turn, Turn]]:
         """Every (snapshot, night) pair that some sequence of drift verdicts would ask for.
 
         Drift decides which snapshot is held only on nights with too few trusted rows, so there is usually
         one pair per night. Measuring them together takes one Spark job instead of one per night.
         """
-        pairs, held = [], {snapshot}
+        pairs, possible = [], {held and Turn.numbered(held[0])}
         for night in nights:
-            pairs += [(candidate, night.run_date) for candidate in sorted(held - {None})]
-            held = {self.policy.decide(night, candidate, drift)[2] for candidate in held for drift in (False, True)}
+            pairs += [(snapshot, night.turn) for snapshot in sorted(possible - {None})]
+            possible = {self.policy.decide(night, turn, drift)[2] for turn in possible for drift in (False, True)}
         return pairs
 
-    def _measure(
-        self, pairs: Sequence[tuple[date, date]], stored: date | None, daily: DataFrame
-    ) -> dict[tuple[date, date], tuple[float, bool]]:
-        """The price score and the drift verdict of each (snapshot, night) pair."""
-        if not pairs:
-            return {}
-        if stored:
-            daily = daily.unionByName(self.snapshots.read([stored.toordinal()]), allowMissingColumns=True)
-
-        def rows_by(day: date) -> str:
-            belongs = "run_date IS NULL" if day == stored else f"run_date <= DATE '{day}'"
+    def _measure(self, pairs: Sequence[tuple[Turn, Turn]], held: list | None, daily: DataFrame) -> Verdicts:
+        if held:
+            stored = self.spark.read.schema(ddl(SNAPSHOT_COLUMNS)).parquet(f"{self.snapshot_path}/{held[1]}")
+            daily = daily.unionByName(stored, allowMissingColumns=True)
+
+        def rows_by(turn: Turn) -> str:
+            belongs = "run_date IS NULL" if held and turn.number == held[0] else f"run_date <= DATE '{turn.run_date}'"
             return f"sum(if({belongs}, row_count, 0))"
 
         sides = ", ".join(
@@ -148,9 +224,15 @@ class RetrainGate:
         return {pairs[row.pair]: (row.target_score, row.drift) for row in verdicts.collect()}
 
 
-def _night(day: date, arrivals: Sequence[Row]) -> Night:
-    so_far = [row for row in arrivals if row.run_date <= day]
-    return Night(day, sum(row.row_count for row in so_far), sum(row.origin_rows for row in so_far))
+def _night(turn: Turn, arrivals: Sequence[Row]) -> Night:
+    so_far = [row for row in arrivals if row.run_date <= turn.run_date]
+    return Night(turn, sum(row.row_count for row in so_far), sum(row.origin_rows for row in so_far))
+
+
+def read_dated_listings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Turn]]:
+    """The clean listings with the UTC ``run_date`` of their load, and a turn for every date with any load."""
+    houses = read_table(spark, data_dir, "houses").withColumn("run_date", utc_date(F.col("loaded_at")))
+    return clean_listings(houses), [Turn(row.run_date) for row in houses.select("run_date").distinct().collect()]
 
 
 @job
@@ -159,7 +241,5 @@ def house_retrain_decision(
 ) -> DataFrame:
     """Decide for each load date whether to retrain, from data volume, drift and the share of trusted rows."""
     out = output_folder(spark, out_dir)
-    houses = read_table(spark, data_dir, "houses").withColumn("run_date", utc_date(F.col("loaded_at")))
-    dates = [row.run_date for row in houses.select("run_date").distinct().collect()]
     gate = RetrainGate(spark, f"{out}/retraining/snapshots", f"{out}/retraining/decisions", policy)
-    return gate.catch_up(clean_listings(houses), dates)
+    return gate.catch_up(*read_dated_listings(spark, data_dir))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from tabloom.ml.features import Features, OneHotFeatures, TargetMeanFeatures
 from tabloom.ml.forests import to_ensemble
 from tabloom.ml.holdout import score_holdout
 from tabloom.ml.learners import Learner, boosted_regressor, forest_regressor, tree_regressor
+from tabloom.ml.models import Model
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.shapley import feature_importance
 from tabloom.ml.store import ModelStore, Run
 from tabloom.ml.training import regression_set
 from tabloom.ml.tuning import first_best
 from tabloom.operators.evaluation import regression_metrics
-from tabloom.operators.splits import train_test_split
+from tabloom.operators.splits import Split, train_test_split
 from tabloom.plans.houses.listings import read_clean_listings
 from tabloom.plans.houses.pricing import FEATURE_LABELS
 from tabloom.plans.jobs import job
@@ -52,7 +54,9 @@ def house_encode_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def train_and_promote(listings: DataFrame, store: ModelStore, round_id: int | None = None) -> DataFrame:
+def train_and_promote(
+    listings: DataFrame, store: ModelStore, round_id: int | None = None, trained_on: date | None = None
+) -> DataFrame:
     """Fit the candidates, register them, promote the one with the lower held-out error, and return their answers."""
     inputs = listings.select("id", F.col("price").cast("double"), *LISTING_NUMBERS, *LISTING_CATEGORIES)
     split = train_test_split(inputs, "id")
@@ -64,7 +68,8 @@ def train_and_promote(listings: DataFrame, store: ModelStore, round_id: int | No
         scored = score_holdout(split.test, models, "id", "price")
     rmse = {row.model: row.rmse for row in regression_metrics(scored, ["model"]).collect()}
     winner = first_best({name: -rmse[name] for name in CANDIDATES})
-    runs = [Run(name, CANDIDATES[name].params, {"rmse": rmse[name]}, model) for name, model in models.items()]
+    data = {"train_rows": split.train_rows} | ({"trained_on": trained_on.isoformat()} if trained_on else {})
+    runs = [Run(name, CANDIDATES[name].params | data, {"rmse": rmse[name]}, model) for name, model in models.items()]
     store.record(EXPERIMENT, runs, promote=winner, round_id=round_id)
     return scored.selectExpr(
         "model",
@@ -113,18 +118,22 @@ def draw_forest(seed: int = DEFAULT_SEED) -> Learner:
     return forest_regressor(draw.randint(50, 200), draw.randint(3, 10), draw.randint(2, 4))
 
 
+def fit_forest(listings: DataFrame, forest: Learner) -> tuple[Model, Split]:
+    """Fit a forest to the four numbers of three quarters of the clean listings."""
+    split = train_test_split(listings.withColumn("price", F.col("price").cast("double")), "id", test_size=0.25)
+    features = TargetMeanFeatures.fit(split.train, "id", _UNSCALED, (), [F.col("price")])
+    with regression_set(split.train, features, "id", "price", split.train_rows) as training:
+        return training.fit(forest), split
+
+
 @job
 def house_forest_regress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a random-forest price regressor with randomly drawn parameters, test it and register it."""
     out = output_folder(spark, out_dir)
-    listings = read_clean_listings(spark, data_dir).withColumn("price", F.col("price").cast("double"))
-    split = train_test_split(listings, "id", test_size=0.25)
     forest = draw_forest(seed)
-    features = TargetMeanFeatures.fit(split.train, "id", _UNSCALED, (), [F.col("price")])
-    with regression_set(split.train, features, "id", "price", split.train_rows) as training:
-        model = training.fit(forest)
+    model, split = fit_forest(read_clean_listings(spark, data_dir), forest)
     scored = score_holdout(split.test, {"forest": model}, "id", "price")
     quality = regression_metrics(scored).first()
     run = Run("forest", forest.params, {"r2": quality.r2, "rmse": quality.rmse}, model)

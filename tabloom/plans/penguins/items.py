@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literals
-from tabloom.ml.models import Predictor, batch_score
+from tabloom.ml.models import batch_score
+from tabloom.ml.predictors import Predictor
 from tabloom.ml.store import ModelStore
 from tabloom.operators.joins import join_lookup
 from tabloom.plans.jobs import job
 from tabloom.plans.penguins.features import split_penguins
 from tabloom.plans.penguins.models import EXPERIMENT, MODEL_NAMES, train_and_compare
 from tabloom.schemas import PENGUIN_CATEGORIES, PENGUIN_MEASUREMENTS
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.appends import AppendTable
+from tabloom.sources.keyed import KeyedTable
 from tabloom.sources.requests import RequestSchema, parse_records, read_requests, with_typed_fields
 from tabloom.sources.tables import stream_table
 from tabloom.streaming.first_write import first_write
@@ -43,7 +45,7 @@ def parse_items(requests: DataFrame) -> DataFrame:
     )
 
 
-def register_items(requests: DataFrame, models: Mapping[str, Predictor], items: LoadedTable) -> DataFrame:
+def register_items(requests: DataFrame, models: Mapping[str, Predictor], items: AppendTable) -> DataFrame:
     """Answer requests as if one by one in id order, and insert the items whose id is not yet in the table."""
     parsed = materialize(parse_items(requests))
     # An id belongs to the item already stored under it or, failing that, to its first acceptable request.
@@ -75,18 +77,24 @@ def penguin_score_items(spark: SparkSession, data_dir: str, out_dir: str | None
     store = ModelStore(spark, out)
     if not store.has_runs(EXPERIMENT):
         train_and_compare(split_penguins(spark, data_dir), store)
-    items = LoadedTable(spark, f"{out}/penguin_items", ITEM_FIELDS | {"species": "string"})
+    items = AppendTable(spark, f"{out}/penguin_items", ITEM_FIELDS | {"species": "string"})
     return register_items(read_requests(spark, data_dir, "penguins"), store.load(EXPERIMENT, MODEL_NAMES), items)
 
 
-def stream_items(requests: DataFrame, folder: str) -> DataFrame:
+def stream_items(requests: DataFrame, folder: str) -> KeyedTable:
     """Merge each delivery of requests into the stored table of first writes, and return that table."""
     acceptable = parse_items(requests.filter("service = 'penguins'")).filter("acceptable").select(*ITEM_FIELDS)
     return maintain_table(first_write(acceptable, "item_id", "request_id"), folder, ["item_id"])
 
 
 @job
-def penguin_first_write_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep only the first record submitted under each item id, as requests stream in."""
+def penguin_first_write_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, item_id: int | None = None
+) -> DataFrame:
+    """Keep only the first record submitted under each item id, as requests stream in.
+
+    Returns all items or, given an ``item_id``, that one, read from its bucket alone.
+    """
     out = output_folder(spark, out_dir)
-    return stream_items(stream_table(spark, data_dir, "score_requests"), f"{out}/first_writes")
+    items = stream_items(stream_table(spark, data_dir, "score_requests"), f"{out}/first_writes")
+    return items.read() if item_id is None else items.get(item_id)

@@ -11,9 +11,9 @@ from tabloom.functions.numbers import coerce_numeric
 from tabloom.operators.cleaning import normalize_nulls
 from tabloom.plans.jobs import job
 from tabloom.schemas import PENGUIN_CELLS, PENGUIN_MEASUREMENTS, TABLES
+from tabloom.sources.appends import AppendTable
 from tabloom.sources.csv import infer_types, scan_csv
 from tabloom.sources.files import write_report
-from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import read_table
 from tabloom.workspace import output_folder, spread
 
@@ -33,8 +33,8 @@ STORED_COLUMNS = {
 }
 
 
-def typed_penguins(spark: SparkSession, folder: str) -> LoadedTable:
-    return LoadedTable(spark, f"{folder}/typed_penguins", STORED_COLUMNS, required=("source_id", "id", "loaded_at"))
+def typed_penguins(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/typed_penguins", STORED_COLUMNS, required=("source_id", "id", "loaded_at"))
 
 
 @job
@@ -43,7 +43,7 @@ def penguin_csv_load(
 ) -> DataFrame:
     """Append penguin CSV files to the typed table, with serial ids and the time of the load.
 
-    Turn ``multiline`` off if no cell holds a line break, so that several tasks can read one file.
+    Turn ``multiline`` off if no cell holds a line break, which saves one pass over large files.
     """
     out = output_folder(spark, out_dir)
     cells = spread(scan_csv(spark, csv_path, TABLES["penguins"], MISSING_TOKENS, multiline), "id")

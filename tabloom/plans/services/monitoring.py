@@ -40,7 +40,7 @@ def service_counters_stream(
     """Keep running totals of requests, predictions per class, errors, model loads and refreshes."""
     out = output_folder(spark, out_dir)
     totals = service_counters(arriving_events(spark, data_dir, max_delay))
-    return maintain_table(totals, f"{out}/service_counters", ["service", "counter", "label"])
+    return maintain_table(totals, f"{out}/service_counters", ["service", "counter", "label"]).read()
 
 
 @job
@@ -50,7 +50,7 @@ def latency_histogram_stream(
     """Keep a running cumulative latency histogram for each service."""
     out = output_folder(spark, out_dir)
     histogram = latency_histogram(arriving_events(spark, data_dir, max_delay))
-    return maintain_table(histogram, f"{out}/latency_histogram", ["service", "bucket"])
+    return maintain_table(histogram, f"{out}/latency_histogram", ["service", "bucket"]).read()
 
 
 @job
@@ -60,4 +60,4 @@ def service_levels_stream(
     """Track hourly request counts, approximate latency percentiles and alerts; late events update their hour."""
     out = output_folder(spark, out_dir)
     hours = approximate_service_levels(arriving_events(spark, data_dir, max_delay), HOUR).drop("rate_per_s")
-    return maintain_table(hours, f"{out}/service_levels", WINDOW)
+    return maintain_table(hours, f"{out}/service_levels", WINDOW).read()

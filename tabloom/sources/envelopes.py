@@ -16,8 +16,8 @@ from tabloom.functions.dates import coerce_date
 from tabloom.functions.json import evaluated_once, parse_strictly
 from tabloom.functions.numbers import WHOLE_NUMBER, coerce_numeric
 from tabloom.functions.sql import literal, quote
-from tabloom.operators.ordering import number_rows
-from tabloom.sources.loads import LoadedTable
+from tabloom.operators.ordering import Numbered, number_rows
+from tabloom.sources.appends import AppendTable, Load
 from tabloom.workspace import spread
 
 QUARANTINE_COLUMNS = {"envelope_id": "bigint", "position": "int", "reason": "string", "payload": "string"}
@@ -34,27 +34,29 @@ class Feed:
 
     name: str
     read_records: Callable[[DataFrame], DataFrame]
-    table: LoadedTable
+    table: AppendTable
 
     @property
-    def quarantine(self) -> LoadedTable:
-        return LoadedTable(self.table.spark, f"{self.table.path}_quarantine", QUARANTINE_COLUMNS)
+    def quarantine(self) -> AppendTable:
+        return AppendTable(self.table.spark, f"{self.table.path}_quarantine", QUARANTINE_COLUMNS)
 
     def clear(self) -> None:
         self.table.clear()
         self.quarantine.clear()
 
-    def ingest(self, envelopes: DataFrame, load: int | None = None) -> DataFrame:
+    def records(self, envelopes: DataFrame) -> DataFrame:
+        """The accepted and the refused records in this feed's envelopes."""
+        return self.read_records(spread(envelopes.filter(F.col("feed") == self.name), "envelope_id"))
+
+    def ingest(self, envelopes: DataFrame, delivery: int | None = None) -> DataFrame:
         """Append this feed's good records under unused ids, quarantine the rest, and return the new rows.
 
-        Passing the number of an earlier or unfinished load repeats that load instead of adding one.
+        A numbered delivery is stored once, however often it is passed.
         """
-        load = self.table.next_load() if load is None else load
-        own = spread(envelopes.filter(F.col("feed") == self.name), "envelope_id")
-        records, _ = number_rows(self.read_records(own), "id", first=self.table.next_id(before=load))
-        self.quarantine.write(records.filter("reason IS NOT NULL"), load)
-        self.table.write(records.filter("reason IS NULL"), load)
-        return self.table.read([load])
+        load = None if delivery is None else Load(self.name, delivery)
+        records, count = number_rows(self.records(envelopes), "id", first=0)
+        self.quarantine.append(records.filter("reason IS NOT NULL"), load)
+        return self.table.append_numbered(Numbered(records.filter("reason IS NULL"), count), load)
 
 
 def read_strict_records(envelopes: DataFrame, fields: Mapping[str, str]) -> DataFrame:

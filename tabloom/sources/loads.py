@@ -1,4 +1,4 @@
-"""Parquet tables that grow by numbered loads and stay consistent when a job is stopped."""
+"""Parquet tables of numbered loads, each of which can be replaced or read on its own."""
 
 from __future__ import annotations
 
@@ -7,33 +7,26 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, quote
-from tabloom.operators.ordering import Order, number_rows, top_per_group
-from tabloom.schemas import ddl
 from tabloom.sources import files
-from tabloom.sources.tables import small_frame
+from tabloom.sources.tables import as_stored, read_folders
 
-LOADS_PER_FULL_COPY = 32
 _CLEARED = "_cleared.json"
 _FINISHED_LOAD = re.compile(r"load=(\d+)/_SUCCESS$")
 
 
 @dataclass(frozen=True)
 class LoadedTable:
-    """A table partitioned by load number, for one writer at a time.
+    """A table partitioned by load number, for one writer and few loads: versions of a table, or a log of them.
 
-    Readers see a load only once Spark has marked it finished, and writing the same number again
-    replaces that load. So a stopped append leaves no trace and a replayed delivery adds nothing.
-    Serial ids start at ``first_id``, which leaves the lower ones to rows that bring their own.
+    Readers see a load only once Spark has marked it finished, and writing the same number again replaces that load.
+    Rows that keep arriving belong in an :class:`~tabloom.sources.appends.AppendTable`.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     required: Sequence[str] = ()
-    first_id: int = 1
 
     def loads(self) -> list[int]:
         """The numbers of the finished loads, ascending."""
@@ -46,8 +39,7 @@ class LoadedTable:
 
     def write(self, df: DataFrame, load: int) -> None:
         """Store rows as the given load. A null in a required column fails the whole load."""
-        stored = df.selectExpr(*(self._stored_value(name) for name in self.columns))
-        stored.write.mode("overwrite").option(
+        as_stored(df, self.columns, self.required).write.mode("overwrite").option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
         ).parquet(f"{self.path}/load={load}")
         if load in (cleared := self._cleared()):
@@ -62,45 +54,13 @@ class LoadedTable:
 
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, by default all of them."""
-        return self._scan(self.loads() if loads is None else loads).drop("load")
+        folders = [f"load={load}" for load in (self.loads() if loads is None else loads)]
+        return read_folders(self.spark, self.path, folders, {**self.columns, "load": "bigint"}).drop("load")
 
     def read_last(self) -> DataFrame:
         """The newest load alone, for tables where each load is a whole new version."""
         return self.read(self.loads()[-1:])
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], load: int) -> None:
-        """Store rows that replace those with the same key.
-
-        Most loads hold the changes alone. Every so often one holds the whole table, which bounds what a
-        reader has to merge.
-        """
-        earlier = [number for number in self.loads() if number < load]
-        if earlier and load % LOADS_PER_FULL_COPY == 0:
-            newest = changes.withColumn("load", F.lit(load))
-            changes = _newest_per_key(self._scan(_since_full_copy(earlier)).unionByName(newest), keys)
-        self.write(changes, load)
-
-    def read_merged(self, keys: Sequence[str]) -> DataFrame:
-        """The current row of each key, for tables written by :meth:`merge`."""
-        loads = _since_full_copy(self.loads())
-        return self.read(loads) if len(loads) <= 1 else _newest_per_key(self._scan(loads), keys)
-
-    def append_with_ids(self, df: DataFrame, order_by: Order = ()) -> None:
-        """Append rows under a serial ``id`` that continues after the table's highest."""
-        self.append(number_rows(df, "id", order_by, first=self.next_id()).rows)
-
-    def next_id(self, before: int | None = None) -> int:
-        """The first serial id above the ids of all loads, or of those before a given one.
-
-        Serial ids rise from load to load, so only the newest load that has any is read.
-        """
-        for load in reversed(self.loads()):
-            if before is None or load < before:
-                highest = self.read([load]).agg(F.max("id")).first()[0]
-                if highest is not None and highest >= self.first_id:
-                    return highest + 1
-        return self.first_id
-
     def _written(self) -> set[int]:
         markers = files.matching(self.spark, self.path, "load=*/_SUCCESS")
         return {int(_FINISHED_LOAD.search(marker).group(1)) for marker in markers}
@@ -108,25 +68,3 @@ class LoadedTable:
     def _cleared(self) -> set[int]:
         path = f"{self.path}/{_CLEARED}"
         return set(files.read_document(self.spark, path)) if files.exists(self.spark, path) else set()
-
-    def _scan(self, loads: Sequence[int]) -> DataFrame:
-        schema = ddl({**self.columns, "load": "bigint"})
-        if not loads:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/load={load}" for load in loads))
-
-    def _stored_value(self, name: str) -> str:
-        value = f"cast({quote(name)} AS {self.columns[name]})"
-        if name in self.required:
-            value = f"coalesce({value}, raise_error({literal(f'Required column {name} is null')}))"
-        return f"{value} AS {quote(name)}"
-
-
-def _since_full_copy(loads: Sequence[int]) -> list[int]:
-    full_copy = max((load for load in loads if load % LOADS_PER_FULL_COPY == 0), default=0)
-    return [load for load in loads if load >= full_copy]
-
-
-def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return top_per_group(rows, keys, [F.desc("load")], 1).drop("load")

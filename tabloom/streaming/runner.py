@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tabloom.session import default_settings
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.keyed import KeyedTable
 
 # State that never expires, such as every id seen, belongs on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -38,8 +38,8 @@ def run_stream(
             query.stop()
 
 
-def maintain_table(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Merge the rows that each delivery changes in a streaming aggregate into a stored table, and read it."""
-    table = LoadedTable(aggregate.sparkSession, f"{folder}/table", dict(aggregate.dtypes))
-    run_stream(aggregate, f"{folder}/checkpoint", lambda changes, number: table.merge(changes, keys, number), "update")
-    return table.read_merged(keys)
+def maintain_table(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> KeyedTable:
+    """Merge the rows that each delivery changes in a streaming aggregate into a stored table."""
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", dict(aggregate.dtypes), keys)
+    run_stream(aggregate, f"{folder}/checkpoint", table.merge, "update")
+    return table

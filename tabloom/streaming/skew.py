@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabloom.operators.ordering import number_rows
 from tabloom.operators.statistics import value_counts, with_share
 from tabloom.sources import files
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.keyed import KeyedTable
 from tabloom.sources.tables import replace_table, union_all
 from tabloom.streaming.runner import run_stream
 from tabloom.workspace import materialize
@@ -25,7 +25,7 @@ def watch_skew(stream: DataFrame, baseline: DataFrame, columns: Sequence[str], p
     """
     spark = stream.sparkSession
     keys = {period: dict(stream.dtypes)[period], "column_name": "string"}
-    results = LoadedTable(spark, f"{folder}/table", {**keys, "observations": "bigint", "distance": "double"})
+    results = KeyedTable(spark, f"{folder}/table", keys | {"observations": "bigint", "distance": "double"}, list(keys))
     shares = rank_shares(baseline, columns)
 
     def update(delivery: DataFrame, number: int) -> None:
@@ -41,10 +41,10 @@ def watch_skew(stream: DataFrame, baseline: DataFrame, columns: Sequence[str], p
         summed = union_all([arrived, *earlier]).groupBy(*keys, "value").agg(F.sum("row_count").alias("row_count"))
         counts = replace_table(summed, f"{folder}/counts/{number}", partition_by=[period])
         files.write_document(spark, f"{folder}/holders/{number}.json", holders | dict.fromkeys(touched, number))
-        results.merge(distance_from_shares(counts, shares, period), list(keys), number)
+        results.merge(distance_from_shares(counts, shares, period), number)
 
     run_stream(stream, f"{folder}/checkpoint", update)
-    return results.read_merged(list(keys))
+    return results.read()
 
 
 def rank_shares(baseline: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,14 +3,14 @@ from decimal import Decimal
 
 import pytest
 
-from tabloom.ml.store import ModelStore
+from tabloom.ml.store import ModelStore, Run
 from tabloom.plans.houses import nightly, retraining
 from tabloom.plans.houses.drift import DRIFT_COLUMNS
 from tabloom.plans.houses.nightly import ListingsNight
-from tabloom.plans.houses.retraining import Night, RetrainPolicy, house_retrain_decision
+from tabloom.plans.houses.retraining import Night, RetrainGate, RetrainPolicy, Turn, house_retrain_decision
 from tabloom.plans.houses.training import EXPERIMENT
 from tabloom.sources import files
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.appends import AppendTable
 from tests import brute_force
 from tests.support import assert_same_rows, column, land, table_rows
 
@@ -63,7 +63,7 @@ def eventful_days(small_dir):
 
 def test_both_gates_must_be_exceeded():
     def reason(rows, trusted):
-        return RetrainPolicy().decide(Night(NIGHT, rows, trusted), None, drift=False)[0]
+        return RetrainPolicy().decide(Night(Turn(NIGHT), rows, trusted), None, drift=False)[0]
 
     assert [reason(20_000, 20_000), reason(20_005, 16_004), reason(20_005, 16_005)] == [
         "too_few_rows",
@@ -83,7 +83,7 @@ def test_the_gate_resumes_from_storage_even_after_a_stop(spark, eventful_days, t
     house_retrain_decision(spark, data_dir, out, policy)
     land(tmp_path, "houses", sum(eventful_days[4:], []))
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
-        stop.setattr(LoadedTable, "append", lambda *_: 1 / 0)
+        stop.setattr(AppendTable, "append", lambda *_: 1 / 0)
         house_retrain_decision(spark, data_dir, out, policy)
     expected = replay(sum(eventful_days, []), 20)
     assert {entry["reason"] for entry in expected} == {"too_few_rows", "low_origin_share", "drift", "no_drift"}
@@ -91,6 +91,21 @@ def test_the_gate_resumes_from_storage_even_after_a_stop(spark, eventful_days, t
         assert_same_rows(house_retrain_decision(spark, data_dir, out, policy), expected)
 
 
+def test_a_snapshot_counts_only_once_its_promotion_is_recorded(spark, out):
+    columns = [f"id % 7 AS {name}" for name in DRIFT_COLUMNS]
+    listings = spark.range(30).selectExpr(*columns, "'teacher' AS data_origin", f"DATE '{NIGHT}' AS run_date")
+    store, turns = ModelStore(spark, out), [Turn(NIGHT + timedelta(days)) for days in range(3)]
+    gate = RetrainGate(spark, f"{out}/snapshots", f"{out}/log", RetrainPolicy(min_rows=20), store)
+
+    gate.catch_up(listings, turns[:2])
+    assert gate.owed_training() == turns[1]
+    store.record(EXPERIMENT, [Run("tree")], round_id=turns[1].number)
+    assert gate.owed_training() is None
+    log = gate.catch_up(listings, turns)
+    assert column(log, "reason", "run_date") == ["first_run", "first_run", "no_drift"]
+    assert column(log, "snapshot_date", "run_date") == [None, None, turns[1].night]
+
+
 def test_a_night_stopped_after_every_stage_does_nothing_twice(spark, small_dir, out, monkeypatch):
     write_document, stopped_at = files.write_document, set()
 

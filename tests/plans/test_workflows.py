@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import date, timedelta
+from itertools import count, cycle
 from pathlib import Path
 from statistics import correlation, fmean
 
@@ -14,11 +15,12 @@ from tabloom.plans.cover import daily, models
 from tabloom.plans.diabetes import splitting, training, workflow
 from tabloom.plans.expected import expected_sql
 from tabloom.plans.houses import nightly
-from tabloom.plans.houses.feedback_loop import FeedbackLoop, house_feedback_loop, price_with_promoted_model
+from tabloom.plans.houses.feedback_loop import FeedbackLoop, house_feedback_loop
 from tabloom.plans.houses.retraining import RetrainPolicy
+from tabloom.plans.houses.serving import price_with_promoted_model
 from tabloom.plans.houses.training import EXPERIMENT
+from tabloom.plans.stages import Progress
 from tabloom.schemas import ENCOUNTER_SPELLINGS
-from tabloom.sources import files
 from tabloom.sources.csv import sink_csv
 from tabloom.sources.requests import read_requests
 from tabloom.sources.tables import read_table
@@ -29,28 +31,6 @@ NIGHT = date(2025, 3, 15)
 EAGER = RetrainPolicy(min_rows=100, min_trusted_percent=50)
 
 
-@pytest.fixture
-def with_stops(monkeypatch):
-    """Run a job to its end, stopping it once just before each stage is marked as finished."""
-    write_document, stopped_at = files.write_document, set()
-
-    def stop_before_each_marker(session, path, content):
-        if "/finished/" in path and path not in stopped_at:
-            stopped_at.add(path)
-            raise InterruptedError
-        write_document(session, path, content)
-
-    def run(job, stages):
-        with monkeypatch.context() as patch:
-            patch.setattr(files, "write_document", stop_before_each_marker)
-            for _ in range(stages):
-                with pytest.raises(InterruptedError):
-                    job()
-            return rows_of(job())
-
-    return run
-
-
 def test_a_night_stopped_before_training_is_finished_on_a_later_date(spark, small_dir, out, monkeypatch):
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(nightly, "train_and_promote", lambda *_: 1 / 0)
@@ -62,13 +42,38 @@ def test_a_night_stopped_before_training_is_finished_on_a_later_date(spark, smal
     following = nightly.house_nightly_run(spark, small_dir, out, later, EAGER).first()
     assert following[:4] == (*finished[:3], "skip")
     assert column(ModelStore(spark, out).runs(EXPERIMENT), "stage", "run_id").count("Production") == 1
-    for table, rows in (("raw_listings", finished.raw_rows), ("clean_listings", finished.clean_rows)):
-        (only_copy,) = Path(out).rglob(table)
-        assert spark.read.parquet(str(only_copy)).count() == rows
+    (only_copy,), (raw_table,) = (Path(out).rglob(table) for table in ("clean_listings", "raw_listings"))
+    assert spark.read.parquet(str(only_copy)).count() == finished.clean_rows
+    of_the_night_before = spark.read.parquet(*nightly.ListingsNight(spark, small_dir, out, later).raw.unused_folders())
+    assert spark.read.parquet(str(raw_table)).count() - of_the_night_before.count() == finished.raw_rows
     with pytest.raises(ValueError, match="would come before"):
         nightly.house_nightly_run(spark, small_dir, out, NIGHT, EAGER)
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["night first", "loop first"])
+def test_either_entry_point_finishes_what_the_other_began(spark, small_dir, out, with_stops, step):
+    entry_points = cycle((nightly.house_nightly_run, house_feedback_loop)[::step])
+    dates = (NIGHT + timedelta(days) for days in count())
+    with_stops(lambda: next(entry_points)(spark, small_dir, out, next(dates), EAGER), len(FeedbackLoop.STAGES))
+
+    loop = FeedbackLoop(spark, small_dir, out, NIGHT)
+    assert [path.name for path in Path(out, "nights").iterdir()] == [str(NIGHT)]
+    decisions = column(loop.gate.log.read(), "decision", "run_date")
+    stages = column(loop.store.runs(EXPERIMENT), "stage", "run_id")
+    assert decisions[0] == "train" and len(decisions) == 2
+    assert (len(stages), stages.count("Production")) == (2 * decisions.count("train"), 1)
+    assert set(column(loop.answers(), "outcome", "request_id")) == {"scored", "invalid"}
+
+
+def test_an_unfinished_run_is_resumed_whatever_its_goal(spark, out):
+    progress = Progress(spark, out)
+    assert [progress.resume_or_start(*call) for call in (("int", "1"), ("list", "2"))] == ["1", "1"]
+    progress.run("1", [int])
+    assert progress.resume_or_start("int", "3") == "1"
+    progress.run("1", [int, list])
+    assert progress.resume_or_start("int", "4") == "4"
+
+
 def test_the_promoted_model_answers_and_its_answers_lower_the_trusted_share(spark, small_dir, out, with_stops):
     rows = with_stops(lambda: house_feedback_loop(spark, small_dir, out, NIGHT, EAGER), len(FeedbackLoop.STAGES))
     requests = [row for row in table_rows(small_dir, "score_requests") if row["service"] == "houses"]

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from tabloom.plans.reset import MAIN_ZONE, RAW_ZONE, reset_before_reload
 from tabloom.session import scoped_settings
-from tabloom.sources import loads
+from tabloom.sources.appends import AppendTable
 from tabloom.sources.csv import scan_csv, sink_csv
 from tabloom.sources.jdbc import Database, open_database
 from tabloom.sources.loads import LoadedTable
@@ -52,7 +52,7 @@ def test_replacing_a_table_replaces_its_schema_too(spark, frame, out):
 
 
 def test_serial_ids_continue_across_loads_and_past_empty_ones(spark, frame, out):
-    table = LoadedTable(spark, out, COLUMNS)
+    table = AppendTable(spark, out, COLUMNS)
     for words in ("ba", "", "dc"):
         table.append_with_ids(frame("word string", zip(words)), order_by=["word"])
     assert_same_rows(table.read(), frame(SCHEMA, enumerate("abcd", start=1)))
@@ -78,7 +78,7 @@ def test_writing_a_load_again_replaces_it(spark, frame, out):
 
 
 def test_a_cleared_table_holds_only_what_is_written_afterwards(spark, frame, out):
-    table = LoadedTable(spark, out, COLUMNS)
+    table = AppendTable(spark, out, COLUMNS)
     for word in "ab":
         table.append_with_ids(frame("word string", [(word,)]))
     table.clear()
@@ -87,16 +87,6 @@ def test_a_cleared_table_holds_only_what_is_written_afterwards(spark, frame, out
     assert_same_rows(table.read(), [{"id": 1, "word": "c"}])
 
 
-def test_merged_changes_are_folded_into_a_full_copy_now_and_then(spark, frame, out, monkeypatch):
-    monkeypatch.setattr(loads, "LOADS_PER_FULL_COPY", 2)
-    table = LoadedTable(spark, out, COLUMNS)
-    deliveries = [[(1, "a"), (2, "b")], [(1, "c")], [(3, "d")], [(2, "e")]]
-    for number in (0, 1, 2, 2, 3):
-        table.merge(frame(SCHEMA, deliveries[number]), ["id"], number)
-    assert column(table.read([2]), "word") == ["c", "b", "d"]
-    assert column(table.read_merged(["id"]), "word") == ["c", "e", "d"]
-
-
 def test_database_round_trip_with_uneven_ids(spark, frame, out):
     rows = frame(SCHEMA, [(-5, ""), (0, "Peña "), (1, "a"), (2**62, "a")])
     with open_database(spark, out) as database:

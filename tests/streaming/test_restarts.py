@@ -14,7 +14,8 @@ from tabloom.plans.expected import expected_sql
 from tabloom.plans.houses.drift import WATCHED_CATEGORIES, house_request_skew_stream
 from tabloom.plans.houses.ingestion import house_feed_stream
 from tabloom.plans.services import monitoring
-from tabloom.sources.loads import LoadedTable
+from tabloom.sources.appends import AppendTable
+from tabloom.sources.keyed import KeyedTable
 from tabloom.sources.tables import read_table
 from tabloom.streaming.skew import distance_from_shares, rank_shares
 from tests import brute_force
@@ -28,15 +29,20 @@ def interrupted(spark, data_dir, tmp_path, out, monkeypatch):
     def run(job, source, stop_after):
         rows = table_rows(data_dir, source)
         job(spark, land(tmp_path, source, rows[1::2]), out)
-        landing, write = land(tmp_path, source, rows[::2]), LoadedTable.write
+        landing = land(tmp_path, source, rows[::2])
 
-        def write_then_stop(table, df, load):
-            write(table, df, load)
-            if table.path.endswith(stop_after):
-                raise RuntimeError("stopped")
+        def then_stop(write):
+            def write_then_stop(table, *arguments):
+                stored = write(table, *arguments)
+                if table.path.endswith(stop_after):
+                    raise RuntimeError("stopped")
+                return stored
+
+            return write_then_stop
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(LoadedTable, "write", write_then_stop)
+            patch.setattr(AppendTable, "append_numbered", then_stop(AppendTable.append_numbered))
+            patch.setattr(KeyedTable, "merge", then_stop(KeyedTable.merge))
             job(spark, landing, out)
         return job(spark, landing, out)
 
