@@ -1,35 +1,64 @@
 """Minimum-covariance-determinant estimates for groups of any size.
 
-As in the parallel scheme of De Ketelaere et al. (2020), a group's rows are dealt at random into blocks, each block
-gets a reweighted MCD fit of its own, and the fits are combined. Every row takes part, and no task holds more than a
-block of a group's rows at a time.
+A concentration step (Rousseeuw and Van Driessen, 1999) refits an estimate on the half of a group that lies nearest to
+it, and steps are repeated for as long as the determinant shrinks. A group's rows are dealt at random into blocks, and
+each block first takes such steps on its own. The mean of those fits is only the start: the steps that decide, and the
+final reweighting, are sums over all rows of the group. No task holds more than a block of a group's rows at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tabloom.llm.tasks import prepare_workers
 from tabloom.operators.joins import join_lookup, measure_bytes
+from tabloom.sources.tables import union_all
 from tabloom.workspace import materialize
 
 BLOCK_ROWS = 1024
 SUPPORT = 0.5
 REWEIGHTING_LEVEL = 0.975
+# Steps over a whole group end when they shrink the logarithm of the determinant by less than this.
+TOLERANCE = 1e-3
+# Rows are summed up in shells of distance, which are this thin, as a share of it, where the last step made its cut.
+_THINNEST_SHELL = 5e-4
 
 
 class Estimate(NamedTuple):
     center: np.ndarray
     scatter: np.ndarray
 
+    @classmethod
+    def unpack(cls, values: Sequence[float]) -> Estimate:
+        """From the center followed by the rows of the scatter matrix."""
+        matrix = np.reshape(values, (-1, math.isqrt(len(values))))
+        return cls(matrix[0], matrix[1:])
+
+    @property
+    def packed(self) -> np.ndarray:
+        return np.append(self.center, self.scatter)
+
+    @property
+    def volume(self) -> float:
+        return np.linalg.slogdet(self.scatter).logabsdet
+
+    def towards(self, other: Estimate, weight: float) -> Estimate:
+        """Move part of the way to another estimate. Variances move geometrically, so a wild one has little pull."""
+        root = np.linalg.cholesky(self.scatter)
+        ratios, axes = np.linalg.eigh(np.linalg.solve(root, np.linalg.solve(root, other.scatter).T))
+        stretched = root @ axes * ratios ** (weight / 2)
+        return Estimate(self.center + weight * (other.center - self.center), stretched @ stretched.T)
+
     def squared_distances(self, points: np.ndarray) -> np.ndarray:
         offsets = points - self.center
         return np.einsum("ij,ij->i", offsets @ np.linalg.inv(self.scatter), offsets)
@@ -52,37 +81,46 @@ def chi_square_limit(share: float, degrees: int) -> float:
     return high
 
 
+def support_size(count: int, support: float) -> int:
+    return min(int(support * count) + 1, count)
+
+
 def fit_block(points: np.ndarray, floors: np.ndarray, support: float = SUPPORT) -> Estimate:
-    """The reweighted MCD estimate of some points.
+    """The raw MCD estimate of some points: the best outcome of concentration steps from three robust starts.
 
-    ``floors`` are least standard deviations. They keep the scatter regular when most points agree in a coordinate,
-    and leave it as fitted where it is wider.
+    ``floors`` are least standard deviations. They keep the scatter regular when there are few points or most agree in
+    a coordinate, and leave it as fitted where it is wider.
     """
-    count, dimensions = points.shape
-    size = min(max(math.ceil(support * count), (count + dimensions + 1) // 2), count)
-
-    def estimate(subset: np.ndarray, share: float) -> Estimate:
-        """The moments of the innermost ``share`` of a normal sample, widened to those of all of it."""
-        widening = share / chi_square_share(chi_square_limit(round(share, 3), dimensions), dimensions + 2)
-        offsets = subset - (center := subset.mean(axis=0))
-        return Estimate(center, _floored(widening * offsets.T @ offsets / len(subset), floors))
-
-    def concentrate(distances: np.ndarray) -> tuple[float, Estimate]:
-        """Refit on the nearest points for as long as that shrinks the determinant."""
-        best = math.inf, None
+    count, size = len(points), support_size(len(points), support)
+    median = np.median(points, axis=0)
+
+    def concentrate(distances: np.ndarray) -> Estimate:
+        best = None
         while True:
-            fit = estimate(points[np.argsort(distances, kind="stable")[:size]], size / count)
-            volume = np.linalg.slogdet(fit.scatter).logabsdet
-            if volume > best[0] - 1e-9:
+            nearest = points[np.argsort(distances, kind="stable")[:size]]
+            fit = _estimate(_moments(nearest - median), median, size / count, floors)
+            if best and fit.volume > best.volume - 1e-9:
                 return best
-            best, distances = (volume, fit), fit.squared_distances(points)
+            best, distances = fit, fit.squared_distances(points)
 
-    offsets = np.abs(points - np.median(points, axis=0))
+    offsets = np.abs(points - median)
     scores = offsets / np.hypot(np.median(offsets, axis=0), floors)
-    starts = (np.square(scores).sum(axis=1), scores.max(axis=1), estimate(points, 1.0).squared_distances(points))
-    _, raw = min(map(concentrate, starts), key=lambda outcome: outcome[0])
-    inliers = raw.squared_distances(points) <= chi_square_limit(REWEIGHTING_LEVEL, dimensions)
-    return estimate(points[inliers], REWEIGHTING_LEVEL)
+    classical = _estimate(_moments(points - median), median, 1.0, floors)
+    starts = (np.square(scores).sum(axis=1), scores.max(axis=1), classical.squared_distances(points))
+    return min(map(concentrate, starts), key=lambda fit: fit.volume)
+
+
+def _moments(offsets: np.ndarray) -> np.ndarray:
+    """The count, the sums and the sums of products of some offsets, as one matrix. Such matrices add up."""
+    extended = np.column_stack([np.ones(len(offsets)), offsets])
+    return extended.T @ extended
+
+
+def _estimate(moments: np.ndarray, origin: np.ndarray, share: float, floors: np.ndarray) -> Estimate:
+    """From the moments of the innermost ``share`` of a normal sample, widened to those of all of it."""
+    widening = share / chi_square_share(chi_square_limit(round(share, 3), len(origin)), len(origin) + 2)
+    shift, products = moments[0, 1:] / moments[0, 0], moments[1:, 1:] / moments[0, 0]
+    return Estimate(origin + shift, _floored(widening * (products - np.outer(shift, shift)), floors))
 
 
 def _floored(scatter: np.ndarray, floors: np.ndarray) -> np.ndarray:
@@ -93,39 +131,110 @@ def _floored(scatter: np.ndarray, floors: np.ndarray) -> np.ndarray:
 
 
 def fit_groups(
-    points: DataFrame, floors: Sequence[float], min_rows: int, support: float = SUPPORT, block_rows: int = BLOCK_ROWS
+    points: DataFrame, floors: Sequence[float], support: float = SUPPORT, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """``(group, center, precision)`` for each group with ``min_rows`` of the rows ``(group, draw, point)``.
+    """``(group, row_count, fit)``: the packed, reweighted estimate of every group of the rows ``(group, draw, point)``.
 
     ``draw`` is a random number that decides a row's block; rows that agree in all three columns count once.
-    ``precision`` is the inverse of the scatter matrix, row by row. Blocks are combined by their weighted mean, which
-    Spark adds up in parts.
     """
     prepare_workers(points.sparkSession)
-    dimensions, least_deviations = len(floors), np.array(floors)
-
-    def fit(blocks: pa.Array) -> pa.Array:
-        matrices = (block.values.flatten().to_numpy().reshape(-1, dimensions) for block in blocks)
-        fits = (fit_block(matrix, least_deviations, support) for matrix in matrices)
-        return pa.array([np.append(*estimate) for estimate in fits], pa.list_(pa.float64()))
-
-    def invert(scatters: pa.Array) -> pa.Array:
-        inverses = np.linalg.inv(scatters.flatten().to_numpy().reshape(-1, dimensions, dimensions))
-        return pa.array(list(inverses.reshape(-1, dimensions**2)), pa.list_(pa.float64()))
-
+    floors = np.array(floors)
+    inlier_limit = chi_square_limit(REWEIGHTING_LEVEL, len(floors))
     points = materialize(points.select("group", "draw", "point").distinct())
-    sizes = materialize(points.groupBy("group").agg(F.count("*").alias("row_count")).filter(f"row_count >= {min_rows}"))
-    pooled = [f"sum(rows * fit[{index}]) / sum(rows)" for index in range(dimensions + dimensions**2)]
-    return (
+    sizes = materialize(points.groupBy("group").agg(F.count("*").alias("row_count")))
+    blocks = materialize(
         join_lookup(points, sizes, ["group"], "inner", lookup_bytes=measure_bytes(sizes), key_counts=sizes)
         .groupBy("group", F.pmod("draw", F.ceil(F.col("row_count") / block_rows)))
-        .agg(F.sort_array(F.collect_list("point")).alias("block"))
-        .select("group", F.size("block").alias("rows"), F.arrow_udf(fit, "array<double>")("block").alias("fit"))
+        .agg(F.flatten(F.sort_array(F.collect_list("point"))).alias("block"), F.count("*").alias("rows"))
+        .select("group", "block", "rows")
+    )
+
+    def concentrate(state: dict) -> dict:
+        fit, size = Estimate.unpack(state["fit"]), support_size(state["row_count"], support)
+        shells = np.array([shell["moments"] for shell in state["shells"]]).reshape(-1, len(floors) + 1, len(floors) + 1)
+        counts = shells[:, 0, 0]
+        taken = np.clip((size - counts.cumsum()) / counts + 1, 0, 1)
+        better = _estimate(np.tensordot(taken, shells, 1), fit.center, size / state["row_count"], floors)
+        # The shell that the cut falls into is taken in part, and is split finer by the next step.
+        last, shrank = state["shells"][np.flatnonzero(taken)[-1]], state["volume"] - better.volume > TOLERANCE
+        blurred = abs(last["shell"]) > 2 and last["edge"] > 0 and not state["stalled"]
+        progress = {"volume": better.volume, "stalled": not shrank, "settled": not (shrank or blurred)}
+        return progress | {"fit": better.packed, "cut": last["edge"] or state["cut"]}
+
+    def reweight(state: dict) -> np.ndarray:
+        inliers = np.sum([shell["moments"] for shell in state["shells"] if shell["shell"] <= 0], axis=0)
+        center = Estimate.unpack(state["fit"]).center
+        return _estimate(inliers.reshape(len(floors) + 1, -1), center, REWEIGHTING_LEVEL, floors).packed
+
+    states, finished = materialize(_starts(blocks, floors, support)), []
+    step = each_row(concentrate, "fit array<double>, cut double, volume double, stalled boolean, settled boolean")
+    while not (moving := states.filter("NOT settled")).isEmpty():
+        finished.append(states.filter("settled"))
+        stepped = _with_shells(moving, blocks, len(floors)).withColumn("next", step(F.struct("*")))
+        states = materialize(stepped.select("group", "row_count", "next.*"))
+    raw = union_all([states, *finished]).withColumn("cut", F.lit(inlier_limit))
+    final = each_row(reweight, "array<double>")(F.struct("fit", "shells"))
+    return _with_shells(raw, blocks, len(floors)).select("group", "row_count", final.alias("fit"))
+
+
+def each_row(function: Callable[[dict], object], returns: str) -> Callable[[Column], Column]:
+    """A column function for the matrix algebra on a table with one row per group."""
+    kind = to_arrow_type(DataType.fromDDL(returns))
+
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array([function(row.as_py()) for row in rows], kind)
+
+    return F.arrow_udf(apply, returns).asNondeterministic()
+
+
+def _starts(blocks: DataFrame, floors: np.ndarray, support: float) -> DataFrame:
+    """The mean of each group's block fits. For a group of one block, no further step can improve on that."""
+    dimensions = len(floors)
+
+    def fit(matrices: pa.Array) -> pa.Array:
+        fits = (fit_block(matrix.values.to_numpy().reshape(-1, dimensions), floors, support) for matrix in matrices)
+        return pa.array([estimate.packed for estimate in fits], pa.list_(pa.float64()))
+
+    cells = blocks.select("group", "rows", F.posexplode_outer(F.arrow_udf(fit, "array<double>")("block")))
+    figures = ("sum(rows * col) / sum(rows) AS mean", "sum(rows) AS row_count", "count(*) = 1 AS settled")
+    return (
+        cells.groupBy("group", "pos")
+        .agg(*map(F.expr, figures))
+        .groupBy("group", "row_count", "settled")
+        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS fit"))
+        .withColumn("cut", F.lit(chi_square_limit(support, dimensions)))
+        .selectExpr("*", "double('inf') AS volume", "false AS stalled")
+    )
+
+
+def _with_shells(states: DataFrame, blocks: DataFrame, dimensions: int) -> DataFrame:
+    """Add ``shells``: the ``moments`` and the outer ``edge`` of each group's rows by their distance from its ``fit``.
+
+    Shell 0 ends at the squared distance ``cut``, and shells widen away from it, so a group has a few dozen at most.
+    """
+
+    def sum_shells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            shells = []
+            for state, block in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
+                fit, points = Estimate.unpack(state["fit"]), block.values.to_numpy().reshape(-1, dimensions)
+                distances = fit.squared_distances(points)
+                excess = np.log(np.maximum(distances / state["cut"], 1e-9))
+                numbers = np.ceil(2 * np.arcsinh(excess / (2 * _THINNEST_SHELL))).astype(int)
+                for number in np.unique(numbers):
+                    inside = numbers == number
+                    edge, moments = distances[inside].max(), _moments(points[inside] - fit.center).ravel()
+                    shells.append({"group": state["group"], "shell": number, "edge": edge, "moments": moments})
+            yield pa.RecordBatch.from_pylist(shells)
+
+    fits = states.select("group", "fit", "cut")
+    sums = ", ".join(f"sum(moments[{cell}])" for cell in range((dimensions + 1) ** 2))
+    return states.join(
+        join_lookup(blocks.drop("rows"), fits, ["group"], "inner", lookup_bytes=measure_bytes(fits))
+        .mapInArrow(sum_shells, "group string, shell bigint, edge double, moments array<double>")
+        .groupBy("group", "shell")
+        .agg(F.max("edge").alias("edge"), F.expr(f"array({sums}) AS moments"))
         .groupBy("group")
-        .agg(F.expr(f"array({', '.join(pooled)})").alias("fit"))
-        .select(
-            "group",
-            F.slice("fit", 1, dimensions).alias("center"),
-            F.arrow_udf(invert, "array<double>")(F.slice("fit", dimensions + 1, dimensions**2)).alias("precision"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("shell", "edge", "moments"))).alias("shells")),
+        "group",
     )

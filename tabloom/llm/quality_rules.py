@@ -24,7 +24,8 @@ from tabloom.workspace import materialize
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 WINDOW_WORDS = 5
-MIN_GROUP_DOCUMENTS = 100
+# With this many documents, five to a coordinate, a group's own estimate and that of the next wider count equally.
+EVEN_DOCUMENTS = 40
 FALSE_ALARM_RATE = 1e-6
 # A group is named by the JSON list of its language and source, as far as it has them.
 CORPUS = "[]"
@@ -70,10 +71,12 @@ def add_statistics(docs: DataFrame) -> DataFrame:
     return disclose(flagged, *STATISTICS, "base_failed")
 
 
-def fit_norms(statistics: DataFrame, min_documents: int = MIN_GROUP_DOCUMENTS) -> DataFrame:
-    """Estimates of the corpus, each language and each of its sources, from all rows that pass the fixed rules.
+def fit_norms(statistics: DataFrame, even_documents: float = EVEN_DOCUMENTS) -> DataFrame:
+    """``(group, center, precision)`` of the corpus, each language and each of its sources, whatever their size.
 
-    A null language or source is a group like any other. Copies count once, so they cannot become the norm.
+    Every group gets an estimate from all its rows that pass the fixed rules. That is shrunk towards the rest of its
+    language and the corpus, by a weight that fades smoothly as the group grows. A null language or source is a group
+    like any other. Copies count once, so they cannot become the norm. No rows give no norms.
     """
     points = (
         enclose(statistics.filter("NOT base_failed"))
@@ -81,14 +84,38 @@ def fit_norms(statistics: DataFrame, min_documents: int = MIN_GROUP_DOCUMENTS) -
         .withColumn("draw", F.xxhash64("point"))
         .withColumn("group", F.explode(F.array(*_groups().values(), F.lit(CORPUS))))
     )
-    return materialize(mcd.fit_groups(points, list(COORDINATES.values()), min_documents))
+    fits = materialize(mcd.fit_groups(points, list(COORDINATES.values())))
+    corpus = fits.filter(F.col("group") == CORPUS).first()
+
+    def norm(group: dict) -> dict:
+        def widened(fit: list[float], count: int) -> mcd.Estimate:
+            """An estimate from few rows understates how far further rows may lie."""
+            center, scatter = mcd.Estimate.unpack(fit)
+            return mcd.Estimate(center, scatter * (1 + len(center) / count))
+
+        def weight(count: int) -> float:
+            return count**2 / (count**2 + even_documents**2)
+
+        own, in_language = group["row_count"], group["language_rows"]
+        shrunk = (
+            widened(corpus.fit, corpus.row_count)
+            .towards(widened(group["language_fit"], in_language), weight(in_language - own))
+            .towards(widened(group["fit"], own), weight(own))
+        )
+        return {"center": shrunk.center, "precision": np.linalg.inv(shrunk.scatter).ravel()}
+
+    language = F.expr("to_json(slice(from_json(group, 'array<string>'), 1, 1))")
+    languages = fits.filter(F.col("group") == language).toDF("language", "language_rows", "language_fit")
+    shrink = mcd.each_row(norm, "struct<center: array<double>, precision: array<double>>")
+    joined = join_lookup(fits.withColumn("language", language), languages, ["language"])
+    return materialize(joined.withColumn("norm", shrink(F.struct("*"))).select("group", "norm.*"))
 
 
 def judge(statistics: DataFrame, norms: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
     """Add or replace ``distance`` and ``kept`` on every row.
 
-    A source too small for an estimate is held against its language, or else the corpus. If even that has none, the
-    distance is null and only the fixed rules apply. A distance exactly at the limit is kept.
+    A source that the norms have never seen is held against its language, or else the corpus. Without any norm, as when
+    no text passes the fixed rules, the distance is null. A distance exactly at the limit is kept.
     """
     rows, norm_bytes = enclose(statistics), measure_bytes(norms)
     for level, group in _groups().items():

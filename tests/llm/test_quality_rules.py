@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tabloom.llm import mcd, queries
-from tabloom.llm.quality_rules import add_statistics, drop_outliers
+from tabloom.llm.quality_rules import add_statistics, drop_outliers, fit_norms, measure_corpus
 from tests.llm.samples import DOCS, ODD_TEXTS, junk, prose, stated
 from tests.support import assert_same_rows, column, rows_of, table_rows
 
@@ -45,9 +45,52 @@ def test_blocks_recover_the_bulk_of_a_group_despite_a_third_of_outliers(frame, l
     points = [*draw.multivariate_normal([5, 5], scatter, 4_000), *draw.normal([8, 2], 0.7, (2_000, 2))]
     rows = [("large", n * 7_919, point.tolist()) for n, point in enumerate(points)] + [("small", 0, [0.0, 0.0])]
     table = frame("group string, draw bigint, point array<double>", rows)
-    (fit,) = rows_of(mcd.fit_groups(table, floors=[0.01, 0.01], min_rows=10, block_rows=500))
-    assert fit["center"] == pytest.approx([5, 5], abs=0.1)
-    assert np.linalg.inv(np.reshape(fit["precision"], (2, 2))) == pytest.approx(scatter, abs=0.2)
+    fits = dict(mcd.fit_groups(table, floors=[0.01, 0.01], block_rows=500).select("group", "fit").collect())
+    center, fitted = mcd.Estimate.unpack(fits["large"])
+    assert center == pytest.approx([5, 5], abs=0.1)
+    assert fitted == pytest.approx(scatter, abs=0.2)
+    assert fits["small"] == pytest.approx([0, 0, 1e-4, 0, 0, 1e-4])
+
+
+def plain_mcd_distances(points):
+    """Concentration steps on all points at once, then reweighting, with the textbook factors for two dimensions."""
+
+    def distances(subset, share):
+        limit = -2 * np.log(1 - share)
+        scatter = np.cov(subset.T, bias=True) * share / (1 - (1 + limit / 2) * (1 - share))
+        offsets = points - subset.mean(axis=0)
+        return (offsets @ np.linalg.inv(scatter) * offsets).sum(axis=1)
+
+    current = np.square(points - np.median(points, axis=0)).sum(axis=1)
+    for _ in range(100):
+        current = distances(points[np.argsort(current)[: len(points) // 2 + 1]], 0.5)
+    return np.sqrt(distances(points[current <= -2 * np.log(0.025)], 0.975))
+
+
+def test_a_group_of_many_blocks_gets_the_distances_of_a_plain_fit(frame):
+    draw = np.random.default_rng(1)
+    points = np.concatenate([draw.multivariate_normal([0, 0], [[4, 1], [1, 1]], 2_400), draw.normal(9, 1, (600, 2))])
+    # A fifth of the blocks hold nothing but outliers, so the mean of the block fits is far off.
+    table = frame("group string, draw int, point array<double>", [("g", n // 100, p) for n, p in enumerate(points)])
+    fit = mcd.Estimate.unpack(mcd.fit_groups(table, floors=[0.01, 0.01], block_rows=100).first().fit)
+    assert np.sqrt(fit.squared_distances(points)) == pytest.approx(plain_mcd_distances(points), rel=0.02, abs=0.02)
+
+
+@pytest.mark.parametrize("size", [50, 99, 100])
+def test_junk_is_rejected_in_a_corpus_of_any_size(frame, size):
+    texts = [*map(prose, range(size - 2)), junk(0), junk(1)]
+    docs = frame(f"{DOCS}, lang string, source string", [(n, text, "en", f"s{n % 9}") for n, text in enumerate(texts)])
+    assert column(drop_outliers(docs), "doc_id", "doc_id") == list(range(size - 2))
+
+
+def test_a_source_moves_its_own_norm_the_more_the_larger_it_is(frame):
+    sizes = {"few": 4, "some": 30, "many": 120}
+    docs = [(n, prose(n), "en", "prose") for n in range(400)]
+    docs += [(n, junk(4 * n), "en", source) for source, size in sizes.items() for n in range(size)]
+    norms = fit_norms(measure_corpus(frame(f"{DOCS}, lang string, source string", docs)))
+    symbols = {row.group: row.center[1] for row in norms.collect()}
+    shares = [symbols['["en"]'], *(symbols[f'["en","{source}"]'] for source in sizes)]
+    assert all(lower + 0.001 < higher for lower, higher in zip(shares, shares[1:]))
 
 
 @pytest.mark.parametrize("count", [1, 2, 50])
@@ -91,7 +134,7 @@ def test_each_source_is_held_to_its_own_norm_and_a_small_one_to_the_next_wider(f
     assert column(drop_outliers(docs), "doc_id", "doc_id") == [n for n, case in enumerate(cases) if case[3]]
 
 
-def test_too_few_odd_rows_for_an_estimate_meet_only_the_fixed_rules(odd_docs, no_docs):
+def test_of_the_odd_rows_those_with_prose_stay(odd_docs, no_docs):
     assert_same_rows(drop_outliers(odd_docs), odd_docs.filter("doc_id IS NULL OR doc_id IN (5, 20, 21)"))
     assert not rows_of(drop_outliers(no_docs))
 
