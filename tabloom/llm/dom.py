@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -35,7 +36,11 @@ ASIDE_NAMES = frozenset(
     "newsletter notice pager pagination popup promo related replies reply search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-DEEPEST = 256
+# Words that only say what sort of box an element is. With any other, as in "share-price", a name is in doubt.
+BOX_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons container entry form global item items left links "
+    "list main page panel post posts primary right secondary section site slot top unit wrap wrapper".split()
+)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -44,18 +49,23 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in UNSHOWN}
-_OVERSIZED_REFERENCE = re.compile(r"&#\d{100,};?")
+# Without its leading zeros, a number of eight digits is as far beyond Unicode as any longer one.
+_DECIMAL_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``key`` names the path from the root, so that the same part of a template has it on every page."""
+    """``key`` names the path from the root, so that the same part of a template has it on every page.
+
+    ``hints`` are what declares the element an aside, and ``doubtful`` says that some name merely mentions one.
+    """
 
     tag: str
     label: str
     key: int
     parent: Element | None = None
     hints: frozenset[str] = frozenset()
+    doubtful: bool = False
     hidden: bool = False
     children: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
@@ -92,11 +102,12 @@ def parse(markup: str) -> list[Element]:
 
 
 class _TreeBuilder:
-    """Inline elements make no nodes. Below ``DEEPEST`` levels, as in browsers, elements become siblings."""
+    """Inline elements make no nodes. A tag takes constant time, however deep the nesting."""
 
     def __init__(self):
         self.elements = [Element("", "", 0)]
         self._open = self.elements[:]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._runs: list[str] = []
         self._blocks = self._linked = 0
         self._in_link = False
@@ -104,7 +115,7 @@ class _TreeBuilder:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._muted_by:
-            text = html.unescape(_OVERSIZED_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
+            text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._runs.append(text)
             self._linked += len(text) if self._in_link else 0
 
@@ -120,7 +131,7 @@ class _TreeBuilder:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in VOID and tag not in ("html", "head", "body"):
-            _, hints, hidden = _describe(tag, attributes)
+            _, hints, _, hidden = _describe(tag, attributes)
             # Syntax highlighters also call spans "comment".
             if hidden or hints and self._open[-1].tag != "pre":
                 self._muted_by = [tag]
@@ -142,40 +153,50 @@ class _TreeBuilder:
             self._runs, self._linked = [], 0
 
     def _close_from(self, depth: int) -> None:
+        for element in self._open[depth:]:
+            self._depths[element.tag].pop()
         del self._open[depth:]
         self._in_link, self._muted_by = False, []
 
     def _end_implied(self, tag: str) -> None:
-        if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS or len(self._open) > DEEPEST:
+        if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS:
             self._close_from(-1)
         if tag in ENDED_BY:
             self._end_nearest(*ENDED_BY[tag])
 
     def _end_nearest(self, tags: set[str], shields: set[str]) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return self._close_from(depth)
-            if self._open[depth].tag in shields:
-                return None
+        def innermost(names: set[str]) -> int:
+            return max((self._depths[name][-1] for name in names if self._depths[name]), default=0)
+
+        if self._open[-1].tag in tags:
+            self._close_from(-1)
+        elif (depth := innermost(tags)) > innermost(shields):
+            self._close_from(depth)
 
-    def _push(self, tag: str, label: str, hints: frozenset[str], hidden: bool) -> None:
+    def _push(self, tag: str, label: str, hints: frozenset[str], doubtful: bool, hidden: bool) -> None:
         """Sibling paragraphs share a key, however many a page has. Layout elements are told apart by their order."""
         parent = self._open[-1]
         turn = parent.labels_seen[label] = 0 if tag in PROSE else parent.labels_seen.get(label, 0) + 1
-        element = Element(tag, label, xxh64_intdigest(f"{label} {turn}", parent.key), parent, hints, hidden)
+        element = Element(tag, label, xxh64_intdigest(f"{label} {turn}", parent.key), parent, hints, doubtful, hidden)
         parent.children.append(element)
         self.elements.append(element)
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
 
 
 @lru_cache(4096)
-def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
-    """An element's label, what declares it an aside, and whether it is hidden. Digits in names are serial numbers."""
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool, bool]:
+    """An element's label, hints, and whether it is doubtful and hidden. Digits in names are serial numbers."""
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("id", "class", "role"))
-    # A name with letters after a digit is a generated one, whose letters mean nothing.
-    readable = " ".join(name for name in re.split(r"[\W_]+", names) if not re.search(r"\d\D", name))
-    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", readable)]
+    hints, doubtful = ASIDE_TAGS.intersection([tag]), False
+    for name in names.split():
+        # A part with letters after a digit is a generated one, whose letters mean nothing.
+        readable = " ".join(part for part in re.split(r"[\W_]+", name) if not re.search(r"\d\D", part))
+        words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", readable)} - BOX_NAMES
+        if words <= ASIDE_NAMES:
+            hints |= words
+        elif words & ASIDE_NAMES:
+            doubtful = True
     hidden = "hidden" in given or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", given.get("style", ""))
-    hints = ASIDE_NAMES.intersection(words) | ASIDE_TAGS.intersection([tag])
-    return " ".join([tag, *re.sub(r"\d+", "", names).split()]), hints, bool(hidden)
+    return " ".join([tag, *re.sub(r"\d+", "", names).split()]), hints, doubtful, bool(hidden)

@@ -4,28 +4,26 @@ The pages of a host are merged into one tree. A node's *presentation* importance
 pages lay out its children, and its *content* importance is one less the entropy with which its texts spread over
 pages. A template looks and reads the same everywhere, so both are low, and its branches are cut from every page.
 
-Entropy cannot see noise that differs on every page, such as reader comments, nor anything on a host's only page.
-So a branch that the markup itself declares an aside has no importance, and neither has the text of links.
-Copies of an article count as one page, or else the article would pass for a template.
+Entropy alone cannot see noise that differs on every page, such as a rotating advert. So the tree also records how much
+text each node usually holds, and a branch beside the article must carry a fair share of it; ``page_layout`` has the
+decisions on one page. Copies of an article count as one page, or else the article would pass for a template.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections import ChainMap, Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Iterator
 from functools import lru_cache, partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from tabloom.llm import dom
 from tabloom.llm.corpus import disclose, enclose, whole_text
+from tabloom.llm.page_layout import DOUBT_PAGES, MIN_ARTICLE_IMPORTANCE, SIZE, STYLE, Node, Page, Tree
 from tabloom.llm.tasks import prepare_workers, slices, text_function
 from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize
@@ -33,32 +31,7 @@ from tabloom.workspace import materialize
 MIN_IMPORTANCE = 0.5
 # A node on this share of its host's pages is sent to all of them, and a rarer one only to the pages that have it.
 COMMON_PAGE_SHARE = 0.001
-# A page has no article if it marks none, each of its blocks is repeated until it is this unimportant, and even its
-# best text is this unimportant beside the most original node of its host.
-MIN_ARTICLE_IMPORTANCE = 0.1
-ATTENUATION = 0.9
-# Entropies are scaled as if a node had this many more pages, so that two pages alike do not yet prove a template.
-DOUBT_PAGES = 2
 _MERGED_BYTES = 8 << 20
-_ARTICLE_LABEL = re.compile(r"^main\b|\b(?:article|entry|post|story)\b")
-_TIMESTAMP = re.compile(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}|\d\d?:\d\d(?::\d\d(?:\.\d+)?)?")
-
-
-class Node(NamedTuple):
-    """What a host's pages say about one element. The default is a node that no other page has.
-
-    ``stock`` holds the hashes of the few blocks that are on so many of the node's pages that they can be no article.
-    """
-
-    styles: int = 0
-    presentation: float = 1.0
-    content: float = 1.0
-    stock: Sequence[int] = ()
-
-
-class _Tree(NamedTuple):
-    nodes: Mapping[int, Node]
-    best_content: float
 
 
 def host_of(url: str = "url") -> Column:
@@ -68,11 +41,11 @@ def host_of(url: str = "url") -> Column:
 
 
 def site_style_trees(pages: DataFrame, use_hints: bool = True) -> DataFrame:
-    """Merge all pages by host: ``(host, node, pages, styles, stock, presentation, content)``.
+    """Merge all pages by host: ``(host, node, pages, styles, stock, usual_chars, presentation, content)``.
 
-    Every node that is on two pages or more belongs to its host's tree, except declared asides if ``use_hints``.
-    Copies of an article count once. ``content`` is null for a node without text of its own. Merging is a sum of
-    counts, so no task sees all pages of a host.
+    Every node that is on two pages or more belongs to its host's tree. Copies of an article count once, and
+    ``use_hints`` only helps to recognise them. ``content`` is null for a node without text of its own. Merging is a
+    sum of counts, so no task sees all pages of a host.
     """
     prepare_workers(pages.sparkSession)
     sightings = pages.select(host_of().alias("host"), whole_text("html").alias("html")).mapInArrow(
@@ -82,18 +55,23 @@ def site_style_trees(pages: DataFrame, use_hints: bool = True) -> DataFrame:
         sightings.distinct().groupBy("host", "node", "feature", "chars").agg(F.count("*").alias("seen"))
     )
     scale = f"ln(pages + {DOUBT_PAGES})"
-    sizes = features.filter("chars = 0").groupBy("host", "node").agg(F.sum("seen").alias("pages")).filter("pages > 1")
+    sizes = features.filter(f"chars = {STYLE}").groupBy("host", "node").agg(F.sum("seen").alias("pages"))
     stock = f"chars > 0 AND 1 - ln(seen) / {scale} <= {MIN_ARTICLE_IMPORTANCE}"
+
+    def mean(value: str, weight: str, rows: str) -> Column:
+        return F.expr(f"sum({weight} * {value}) FILTER (WHERE {rows}) / sum({weight}) FILTER (WHERE {rows})")
+
     return materialize(
-        join_lookup(features, sizes, ["host", "node"], "inner")
+        join_lookup(features, sizes.filter("pages > 1"), ["host", "node"], "inner")
         .groupBy("host", "node", "pages")
         .agg(
-            F.expr("count_if(chars = 0)").alias("styles"),
+            F.expr(f"count_if(chars = {STYLE})").alias("styles"),
             F.expr(f"collect_list(feature) FILTER (WHERE {stock})").alias("stock"),
-            F.expr("sum(seen * ln(seen)) FILTER (WHERE chars = 0)").alias("sameness"),
-            F.expr("try_divide(sum(chars * seen * ln(seen)), sum(chars * seen))").alias("spread"),
+            F.pow(2, mean("(feature - 0.5D)", "seen", f"chars = {SIZE}")).alias("usual_chars"),
+            mean("ln(seen)", "seen", f"chars = {STYLE}").alias("sameness"),
+            mean("ln(seen)", "chars * seen", "chars > 0").alias("spread"),
         )
-        .withColumn("presentation", F.expr(f"(ln(pages) - sameness / pages) / {scale}"))
+        .withColumn("presentation", F.expr(f"(ln(pages) - sameness) / {scale}"))
         .withColumn("content", F.expr(f"1 - spread / {scale}"))
         .drop("sameness", "spread")
     )
@@ -105,8 +83,9 @@ def extract_main_text(
     """Add or replace ``text``: the blocks of each page's article in page order, one on each line.
 
     A branch goes if its importance is below ``min_importance`` times that of the page's main text. ``trees`` default
-    to those of these very pages, and must be made with the same ``use_hints``; ``False`` ignores what the markup
-    declares. Null or empty HTML gives an empty text, a page without a host is judged alone, and every row stays.
+    to those of these very pages. Without ``use_hints``, tags and names that declare articles and asides are ignored.
+    Null or empty HTML gives an empty text, a page without a host is judged alone, and of two equally good bodies the
+    earlier wins. Every row stays, and no rows give none. A page takes time and memory in proportion to its length.
     """
     trees = site_style_trees(pages, use_hints) if trees is None else trees
     roots = trees.filter("node = 0").select("host", F.col("pages").alias("host_pages"))
@@ -142,167 +121,19 @@ def _nodes_by_page(rows: DataFrame, hosts: DataFrame, nodes: DataFrame) -> DataF
     )
 
 
-class _Page:
-    """One page laid over its host's tree."""
-
-    def __init__(self, markup: str, tree: _Tree, use_hints: bool):
-        elements = dom.parse(markup)
-        self._use_hints, self._least_article = use_hints, MIN_ARTICLE_IMPORTANCE * tree.best_content
-        self._elements = _without_asides(elements) if use_hints else elements
-        self._nodes = {element: tree.nodes.get(element.key, Node()) for element in self._elements}
-        self._chars, self._worth, self._importance, self._prose_worth = Counter(), Counter(), {}, Counter()
-        for element in reversed(self._elements):
-            self._weigh(element)
-
-    def _weigh(self, element: dom.Element) -> None:
-        """Composite importance: the more styles a node has, the more they count against what lies below it."""
-        node = self._nodes[element]
-        own_chars = sum(len(block.text) for block in element.blocks)
-        own_worth = node.content * sum(len(block.text) * (1 - block.link_share) for block in element.blocks)
-        chars = self._chars[element] = self._chars[element] + own_chars
-        below = (self._worth[element] + own_worth) / max(chars, 1)
-        trust = ATTENUATION ** max(node.styles - 1, 0)
-        self._importance[element] = (1 - trust) * node.presentation + trust * below
-        self._worth[element] = below * chars
-        self._prose_worth[element] += own_worth
-        if element.parent:
-            self._chars[element.parent] += chars
-            self._worth[element.parent] += self._worth[element]
-            if element.tag in dom.PROSE:
-                self._prose_worth[element.parent] += self._prose_worth.pop(element)
-
-    def main_text(self, min_importance: float) -> str:
-        body = max(reversed(self._prose_worth), key=self._prose_worth.get)
-        if not self._chars[body] or self._is_all_template(body):
-            return ""
-        least = min_importance * self._worth[body] / self._chars[body]
-        spine = _lineage(body)
-        kept, authored = {self._article(spine, least)}, {body}
-        for element in self._elements:
-            if element.parent in authored and (element.label in dom.PROSE or element.tag in ("tr", "td", "th")):
-                authored.add(element)
-            if element.parent in kept and (element in authored or element in spine or self._matters(element, least)):
-                kept.add(element)
-        speaking = (element for element in kept if element in authored or self._nodes[element].content >= least)
-        return "\n".join(block.text for block in sorted(block for element in speaking for block in element.blocks))
-
-    def _is_all_template(self, body: dom.Element) -> bool:
-        """A node's importance is pooled over the host, so it takes the page's own blocks to rule out an article."""
-        if self._worth[body] > self._least_article * self._chars[body]:
-            return False
-        if self._use_hints and any(element.tag in ("article", "main") for element in _lineage(body)):
-            return False
-        return all(
-            block.link_share == 1 or xxh64_intdigest(block.text) in (feature % 2**64 for feature in node.stock)
-            for element, node in self._nodes.items()
-            for block in element.blocks
-        )
-
-    def _matters(self, element: dom.Element, least: float) -> bool:
-        """A branch is noise only if both it and the text below it are unimportant."""
-        return max(self._importance[element], self._worth[element] / max(self._chars[element], 1)) >= least
-
-    def _article(self, spine: list[dom.Element], least: float) -> dom.Element:
-        """The smallest branch that holds the main text, its title and its fellow sections; else the whole page."""
-        if not self._use_hints:
-            return spine[-1]
-
-        def headings(tag: str) -> list[dom.Element]:
-            return [element for element in self._elements if element.tag == tag and self._matters(element, least)]
-
-        marked = [element for element in spine if element.tag in ("article", "main")]
-        titles = headings("h1") or ([] if marked else headings("h2"))
-        titled = {ancestor for title in titles for ancestor in _lineage(title)}
-        for element in spine[spine.index(marked[0]) if marked else 0 : -1]:
-            alone = element.parent.labels_seen[element.label] == 1
-            if alone and (element in titled or not titles and element in marked):
-                return element
-        return spine[-1]
-
-
-def _lineage(element: dom.Element | None) -> list[dom.Element]:
-    ancestors = []
-    while element:
-        ancestors.append(element)
-        element = element.parent
-    return ancestors
-
-
-def _without_asides(elements: list[dom.Element]) -> list[dom.Element]:
-    """The elements outside all hidden and declared asides.
-
-    A hint is overruled on a wrapper that holds the title and most of the text. An article's header keeps its headings.
-    """
-    chars, titled = Counter(), set()
-    for element in reversed(elements):
-        chars[element] += sum(len(block.text) for block in element.blocks)
-        chars[element.parent] += chars[element]
-        if element in titled or element.tag in ("h1", "main"):
-            titled.update((element, element.parent))
-
-    kept, in_article, in_header = {None: None}, set(), set()
-    for element in elements:
-        if element.parent not in kept or element.hidden:
-            continue
-        if element.parent in in_article or _ARTICLE_LABEL.search(element.label):
-            in_article.add(element)
-        wraps_page = element in titled and 2 * chars[element] > chars[None] and "header" not in element.hints
-        if element.parent in in_header or element.hints == {"header"} and element in in_article:
-            in_header.add(element)
-            element.blocks = element.blocks if element.tag in dom.HEADINGS else []
-        elif element.hints and not wraps_page:
-            continue
-        kept[element] = None
-    return list(kept)[1:]
-
-
 def _sight_batches(use_hints: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List with which articles each node has each style, which has no ``chars``, and each block of text."""
+    """List with which articles each node has each of its features."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["html"], _MERGED_BYTES)):
         merged: dict[str, set] = {}
         for host, markup in zip(part["host"].to_pylist(), part["html"].to_pylist()):
             if host:
-                elements = _without_asides(dom.parse(markup)) if use_hints else dom.parse(markup)
-                article = _article_digest(use_hints and _marked_article(elements) or elements)
-                merged.setdefault(host, set()).update((article, *feature) for feature in _features(elements))
+                merged.setdefault(host, set()).update(Page(markup, use_hints).sightings())
         hosts = pa.array([host for host, sightings in merged.items() for _ in sightings], pa.string())
         rows = [sighting for sightings in merged.values() for sighting in sightings]
         numbers = np.array(rows, np.uint64).reshape(-1, 4).view(np.int64)
         yield pa.record_batch([hosts, *numbers.T], names=["host", "article", "node", "feature", "chars"])
 
 
-def _marked_article(elements: list[dom.Element]) -> list[dom.Element]:
-    """The elements of the page's ``<article>``, or else ``<main>``, if that holds a title or most of the text.
-
-    Where running text makes up most of it, boxes set among the paragraphs are left out.
-    """
-
-    def chars(part: list[dom.Element]) -> int:
-        return sum(len(block.text) for element in part for block in element.blocks)
-
-    for tag in ("article", "main"):
-        inside = {}
-        for element in elements:
-            if element.tag == tag or element.parent in inside:
-                inside[element] = None
-        marked, titled = list(inside), any(element.tag == "h1" for element in inside)
-        if titled or 2 * chars(marked) > chars(elements):
-            prose = [element for element in marked if element.tag in dom.PROSE]
-            return prose if titled and 2 * chars(prose) > chars(marked) else marked
-    return []
-
-
-def _article_digest(elements: list[dom.Element]) -> int:
-    """What copies have in common: their text apart from dates and times."""
-    return xxh64_intdigest(_TIMESTAMP.sub("", "\n".join(block.text for part in elements for block in part.blocks)))
-
-
-def _features(elements: list[dom.Element]) -> set[tuple[int, int, int]]:
-    styles = {element.key: ">".join(child.label for child in element.children) for element in elements}
-    texts = {(element.key, xxh64_intdigest(text), len(text)) for element in elements for _, text, _ in element.blocks}
-    return texts | {(key, xxh64_intdigest(style), 0) for key, style in styles.items()}
-
-
 def _keys_batch(markups: pa.Array) -> pa.Array:
     keys = ({element.key for element in dom.parse(markup)} for markup in markups.to_pylist())
     return pa.array([np.fromiter(page, np.uint64).view(np.int64) for page in keys], pa.list_(pa.int64()))
@@ -313,12 +144,12 @@ def _by_key(nodes: list[dict]) -> dict[int, Node]:
 
 
 @lru_cache(256)
-def _read_tree(tree: str | None) -> _Tree:
+def _read_tree(tree: str | None) -> Tree:
     host = json.loads(tree or "{}")
-    return _Tree(_by_key(host.get("nodes", [])), host.get("best_content", 0.0))
+    return Tree(_by_key(host.get("nodes", [])), host.get("best_content", 0.0))
 
 
-def _page_tree(shared: str | None, rare: str | None) -> _Tree:
+def _page_tree(shared: str | None, rare: str | None) -> Tree:
     tree = _read_tree(shared)
     return tree._replace(nodes=ChainMap(_by_key(json.loads(rare)), tree.nodes)) if rare else tree
 
@@ -327,5 +158,5 @@ def _extract_batch(
     min_importance: float, use_hints: bool, markups: pa.Array, shared: pa.Array, rare: pa.Array
 ) -> pa.Array:
     trees = map(_page_tree, shared.to_pylist(), rare.to_pylist())
-    pages = (_Page(markup, tree, use_hints) for markup, tree in zip(markups.to_pylist(), trees))
-    return pa.array([page.main_text(min_importance) for page in pages], pa.string())
+    pages = (Page(markup, use_hints) for markup in markups.to_pylist())
+    return pa.array([page.main_text(tree, min_importance) for page, tree in zip(pages, trees)], pa.string())

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.llm import dom, queries
+from tabloom.llm.page_layout import Page, Tree
 from tabloom.llm.style_tree import extract_main_text, host_of, site_style_trees
 from tests.llm.samples import LONG_TEXT, prose
 from tests.support import assert_same_rows, column, rows_of, table_rows
@@ -43,8 +44,9 @@ def unlabelled_page(number):
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
         ('<p>a<span class="ad"><span>b</span>c</span>d<button>e</button><i hidden>f</i>', ["ad"]),
         ("<div>" * 5_000 + "deep&#" + "9" * 5_000, ["deep\ufffd"]),
+        ("&#" + "0" * 200 + "65;<i class=share-price>9</i>", ["A9"]),
     ],
-    ids=["inline", "unshown", "broken", "implied ends", "muted", "extreme"],
+    ids=["inline", "unshown", "broken", "implied ends", "muted", "extreme", "padded"],
 )
 def test_markup_is_read_as_blocks(markup, blocks):
     assert blocks_of(markup) == blocks
@@ -137,16 +139,57 @@ def test_a_page_with_text_of_its_own_keeps_its_article_among_unrecognised_copies
     assert all(text in found for text, found in zip(texts, extracted, strict=True))
 
 
+def test_names_that_mention_an_aside_cost_no_part_of_the_article(frame):
+    layouts = [
+        "<div class='page has-header'><main><article><h1>{0}</h1><p>{1}<p>{2}<p>{3}</article></main></div>",
+        "<div class='content has-sidebar'><h2>{0}</h2><p>{1}<p>{2}<p>{3}<div class=sidebar>See also {1}</div></div>",
+        "<div class=widget><h2>{0}</h2><p>{1}<p>{2}<p>{3}</div>",
+        "<article><header><h1>{0}</h1><p>{1}</header><h2 id=binary-search>{2}</h2><section id=related-work><p>{3}",
+        "<article><h1>{0}</h1><p>{1}<p>{2}<p>{3}<aside>" + "<div>" * 300 + "</div>" * 300 + "Beside {0}</aside>",
+    ]
+    rows, expected = [], []
+    for number, layout in enumerate(layouts):
+        for n, url in enumerate([None, *[f"http://host{number}/"] * 30]):
+            parts = [prose(f"{n} {place}", words).replace("\n", " ") for place, words in enumerate((4, 30, 3, 40))]
+            rows.append((len(rows), url, f"<nav><a href=/>Home</a></nav><footer>Ours</footer>{layout.format(*parts)}"))
+            expected.append("\n".join(parts))
+    assert column(extract_main_text(frame(PAGES, rows)), "text", "page_id") == expected
+
+
+def test_without_its_tree_a_page_keeps_the_template(frame):
+    pages = frame(PAGES, [(n, "https://news.example/", unlabelled_page(n)) for n in range(40)])
+    trees, template = site_style_trees(pages), prose(-1, 200).replace("\n", " ")
+    assert not any(template in text for text in column(extract_main_text(pages, trees), "text", "page_id"))
+    assert all(template in text for text in column(extract_main_text(pages, trees.limit(0)), "text", "page_id"))
+
+
+def test_of_two_equally_good_articles_the_earlier_wins():
+    markup = "<article class=a><p>first</article><article class=b><p>other</article>"
+    assert Page(markup, use_hints=True).main_text(Tree({}, 0.0), 0.5) == "first"
+
+
 def test_hosts_ignore_case_port_and_user(frame):
     urls = ["HTTPS://u:p@A.Example:80/x@y", "a.example/z", "//a.example?q", "http://[::1]:8/", "/path", None]
     hosts = frame("id int, url string", enumerate(urls)).withColumn("host", host_of())
     assert column(hosts, "host") == [*["a.example"] * 3, "[::1]", None, None]
 
 
-def test_the_query_returns_exactly_each_article(spark, data_dir):
+def marked_articles(data_dir):
     expected = []
     for page in table_rows(data_dir, "pages"):
         blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", page.pop("html"), re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", b)).split()) for b in blocks)))
         expected.append(page | {"text": text, "n_chars": len(text)})
-    assert_same_rows(queries.page_texts(spark, data_dir), expected)
+    return expected
+
+
+def test_the_query_returns_exactly_each_article(spark, data_dir, small_dir):
+    for folder in (data_dir, small_dir):
+        assert_same_rows(queries.page_texts(spark, folder), marked_articles(folder))
+
+
+def test_the_tree_alone_finds_nearly_every_article_exactly(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.1/pages.parquet")
+    found = dict(extract_main_text(pages, use_hints=False).select("page_id", "text").collect())
+    exact = [found[page["page_id"]] == page["text"] for page in marked_articles(f"{data_root}/sf0.1")]
+    assert sum(exact) >= 0.99 * len(exact)
