@@ -26,6 +26,38 @@ MONTHS = (
 # Dates are permuted among the 17 * 4297 days of the years 1900 to 2099.
 FIRST_DAY = "DATE'1900-01-01'"
 DAY_RADICES = (17, 4297)
+# The countries whose IBANs have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The calling codes of the countries whose phone numbers have from so many to so many digits after it.
+CALLING_CODES = {
+    (8, 8): "45 47 65 370 371 852 965 974",
+    (8, 9): "32 60 64 353 385 972",
+    (9, 9): "27 31 33 34 36 40 41 46 48 51 56 61 66 84 351 380 420 421 966 971",
+    (9, 10): "20 39 44 81 82 358",
+    (10, 10): "7 30 52 57 58 63 90 91 92 98 234 880",
+    (10, 11): "49 54 55 86",
+}
+# Four groups of four digits and any further ones, of which none opens a date or a number with hyphens.
+_GROUPS = r"\d{4}(?: \d{4}){3}(?!-\d\d-?\d\d)(?: \d{4}(?![-.]?\d))*+"
 
 
 @dataclass(frozen=True)
@@ -69,26 +101,46 @@ def _with_digits(digits: str) -> str:
 _NUMBER = "regexp_replace(v, '[^0-9]', '')"
 
 
-def _payment_card() -> Format:
-    """Keeps the first digit, which names the network, and passes the Luhn check again."""
+def _luhn_sum(number: str) -> str:
+    terms = f"transform(reverse({_digits(number)}), (d, i) -> if(i % 2 = 0, d, 2 * d - if(d > 4, 9, 0)))"
+    return f"aggregate({terms}, 0, (total, term) -> total + term)"
 
-    def luhn_sum(number: str) -> str:
-        terms = f"transform(reverse({_digits(number)}), (d, i) -> if(i % 2 = 0, d, 2 * d - if(d > 4, 9, 0)))"
-        return f"aggregate({terms}, 0, (total, term) -> total + term)"
 
-    check_digit = f"""pmod(-{luhn_sum("concat(body, '0')")}, 10)"""
+def _payment_card() -> Format:
+    """Keeps the first digit, which names the network, and passes the Luhn check again."""
+    check_digit = f"""pmod(-{_luhn_sum("concat(body, '0')")}, 10)"""
     return Format(
         "card",
-        r"\d{4}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
-        valid=f"{luhn_sum('v')} % 10 = 0",
+        rf"\d{{4}}(?:\d{{9,15}}|(?:-\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}})|{_GROUPS}",
+        valid=f"length(v) <= 19 AND {_luhn_sum('v')} % 10 = 0",
         symbols=f"slice({_digits()}, 2, length({_NUMBER}) - 2)",
         radices=f"array_repeat(10, length({_NUMBER}) - 2)",
         write=_bind("body", "concat(left(v, 1), array_join(p, ''))", _with_digits(f"concat(body, {check_digit})")),
     )
 
 
+def _cards_among_groups() -> str:
+    """Cut ``v``, if it is a longer run of four-digit groups, into its card numbers and single other groups.
+
+    Every four neighbours are tried from the left. A number of no card network gives way to an overlapping one of one,
+    so a year before a card stays a year even if the check passes by chance.
+    """
+    passes = _luhn_sum("array_join(slice(groups, k + 1, 4), '')")
+    ranks = f"transform(groups, (g, k) -> if(k + 4 > size(groups) OR {passes} % 10 > 0, 0, 1 + int(g RLIKE '^[3-6]')))"
+    opens = "ranks[k] > 0 AND ranks[k] = array_max(slice(ranks, k + 1, 4))"
+    flagged = f"array_join(transform(groups, (g, k) -> if({opens}, concat('*', g), g)), ' ')"
+    parts = _found(r"\*\d{4}(?: \*?\d{4}){3}|\d{4}| ", _bind("groups", "split(v, ' ')", _bind("ranks", ranks, flagged)))
+    is_run = literal(r"^(?:\d{4} ){4}")
+    return f"if(v RLIKE {is_run}, transform({parts}, part -> replace(part, '*')), array(v))"
+
+
 def _bank_account() -> Format:
-    """An IBAN keeps its letters and passes the modulo-97 check again."""
+    """An IBAN has the length of its country, keeps its letters and passes the modulo-97 check again."""
+
+    def layouts(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        spaced = f"(?: [A-Z0-9]{{4}}){{{groups}}}" + (f" [A-Z0-9]{{{rest}}}" if rest else "")
+        return rf"(?:{'|'.join(countries.split())})\d\d(?:[A-Z0-9]{{{length - 4}}}|{spaced})"
 
     def remainder(account: str) -> str:
         characters = _found("[A-Z0-9]", f"concat(substr({account}, 5), left({account}, 4))")
@@ -97,7 +149,7 @@ def _bank_account() -> Format:
     checked = f"overlay(draft PLACING lpad(string(98 - {remainder('draft')}), 2, '0') FROM 3)"
     return Format(
         "iban",
-        r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?![A-Z]{4})[A-Z0-9]{4}){1,6}(?: \d{1,3})?)(?![A-Z])",
+        rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(layouts(*entry) for entry in IBAN_COUNTRIES.items())})(?![A-Z])",
         valid=f"{remainder('v')} = 1 AND length({_NUMBER}) > 2",
         symbols=_digits("substr(v, 5)"),
         radices=f"array_repeat(10, length({_NUMBER}) - 2)",
@@ -130,10 +182,15 @@ def _north_american_phone() -> Format:
 
 
 def _international_phone() -> Format:
-    """A plus and 8 to 15 digits, of which the first three stay because they hold the country code."""
+    """A plus and 8 to 15 digits, of which the first three stay because they hold the country code.
+
+    Where the country's lengths are known and fit, a number that follows is not taken for a part of this one.
+    """
+    digit = r"(?:(?:[ .-]| ?\(|\)[ -]?)?\d)"
+    known = (f"(?:{'|'.join(codes.split())}){digit}{{{low},{high}}}" for (low, high), codes in CALLING_CODES.items())
     return Format(
         "phone",
-        r"\+[1-9](?:(?:[ .-]| ?\(|\)[ -]?)?\d){7,14}",
+        rf"\+(?:{'|'.join(known)}|[1-9]{digit}{{7,14}})",
         symbols=_digits(f"substr({_NUMBER}, 4)"),
         radices=f"array_repeat(10, length({_NUMBER}) - 3)",
         write=_with_digits(f"concat(left({_NUMBER}, 3), array_join(p, ''))"),
@@ -202,6 +259,10 @@ def standard_formats(day_first: bool = False) -> tuple[Format, ...]:
         _date(rf"{year}-\d\d-\d\d", "yyyy-MM-dd", "ymd"),
         _date(rf"\d\d\.\d\d\.{year}", "dd.MM.yyyy", "dmy"),
         _date(rf"\d\d/\d\d/{year}", *(("dd/MM/yyyy", "dmy") if day_first else ("MM/dd/yyyy", "mdy"))),
+        _date(rf"\d\d?\.\d\d?\.{year}", "d.M.yyyy", "dmy"),
+        _date(rf"\d\d?/\d\d?/{year}", *(("d/M/yyyy", "dmy") if day_first else ("M/d/yyyy", "mdy"))),
+        _date(rf"{month} 0\d, {year}", "MMMM dd, yyyy", "mdy"),
+        _date(rf"0\d {month} {year}", "dd MMMM yyyy", "dmy"),
         _date(rf"{month} [1-9]\d?, {year}", "MMMM d, yyyy", "mdy"),
         _date(rf"[1-9]\d? {month} {year}", "d MMMM yyyy", "dmy"),
     )
@@ -211,14 +272,17 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = standard
     """Replace the personal data in each whole ``text`` and add or replace ``n_pseudonyms``, the values replaced.
 
     A value that fails its format's check stays, as does all other text. A null text stays null and has no
-    pseudonyms. Every row stays, repeated or not. A digest of the key is part of the query plan, so plans and event
-    logs must be guarded like the key itself.
+    pseudonyms. Every row stays, repeated or not, no rows give none, and a text takes time in proportion to its length.
+    A digest of the key is part of the query plan, so plans and event logs must be guarded like the key itself.
     """
     return _rewrite(docs, key, formats, undo=False)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = standard_formats()) -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same key and formats."""
+    """Undo :func:`pseudonymize`, given the same key and formats.
+
+    A date comes back as the same day, but its leading zeros may differ where its pseudonym could not show them.
+    """
     return _rewrite(docs, key, formats, undo=True)
 
 
@@ -249,18 +313,23 @@ def _rewrite(docs: DataFrame, key: str, formats: Sequence[Format], undo: bool) -
         raise ValueError("Pseudonyms need a key")
     # A value neither starts inside a word nor is part of a longer dotted number.
     candidate = rf"(?<![A-Za-z0-9])(?!(?<=\d\.)\d)(?:{'|'.join(form.pattern for form in formats)})(?!\.?\d)"
-    pseudonyms = f"transform(candidates, v -> {_pseudonym(key, formats, undo)})"
-    replacements = "zip_with(pseudonyms, candidates, (pseudonym, candidate) -> nvl(pseudonym, candidate))"
+    pseudonyms = f"transform(candidates, parts -> transform(parts, v -> {_pseudonym(key, formats, undo)}))"
+    rejoined = "array_join(zip_with(new, old, (pseudonym, part) -> nvl(pseudonym, part)), '')"
+    replacements = f"zip_with(pseudonyms, candidates, (new, old) -> {rejoined})"
     rewritten = (
         enclose(docs, text=F.col("text").cast("string"))
         .withColumn("candidates", _candidates(candidate))
         .withColumn("pseudonyms", F.expr(pseudonyms))
-        .withColumn("n_pseudonyms", F.size(F.array_compact("pseudonyms")).cast("bigint"))
+        .withColumn("n_pseudonyms", F.size(F.array_compact(F.flatten("pseudonyms"))).cast("bigint"))
         .withColumn("text", F.expr(f"if(n_pseudonyms = 0, text, {_refill(candidate, replacements, 'text')})"))
     )
     return disclose(rewritten, "text", "n_pseudonyms")
 
 
 def _candidates(pattern: str) -> Column:
-    """Every format holds a digit or an at sign, and looking for those is far cheaper than matching the formats."""
-    return F.expr(f"if(text RLIKE '[0-9@]', {_found(pattern, 'text')}, array())")
+    """The matches of any format, each as a list of the parts that may be values.
+
+    Every format holds a digit or an at sign, and looking for those is far cheaper than matching the formats.
+    """
+    matches = f"if(text RLIKE '[0-9@]', {_found(pattern, 'text')}, array())"
+    return F.expr(f"transform({matches}, v -> {_cards_among_groups()})")

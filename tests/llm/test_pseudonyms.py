@@ -1,5 +1,6 @@
 """All personal data and keys in these tests are made up."""
 
+import hashlib
 import ipaddress
 import re
 from datetime import date, datetime, timedelta
@@ -64,6 +65,37 @@ def test_equal_values_stay_linked_across_layouts(hidden):
     assert len({datetime.strptime(day, layout) for day, layout in zip(days, layouts)} - {datetime(1984, 7, 23)}) == 1
 
 
+def test_a_value_among_other_numbers_gets_the_pseudonym_that_it_has_alone(hidden):
+    card = "4111 1111 1111 1111"
+    cases = [(f"in {year} {{}}", card) for year in range(2020, 2030)]
+    cases += [("{} 2031 1234", card), ("1999 {0} {0} 2000", card), ("AB12 {}", card)]
+    cases += [("{} 12 euros", "BE68 5390 0754 7034"), ("{} 24 hours", "+44 20 7946 0958")]
+    cases += [("{} 7 days a week", "+33 1 99 00 12 34")]
+    alone, amid = hidden([value for _, value in cases]), hidden([around.format(value) for around, value in cases])
+    assert amid == [around.format(pseudonym) for (around, _), pseudonym in zip(cases, alone)]
+    assert not any(value in text for (_, value), text in zip(cases, amid))
+
+
+def test_a_day_is_found_with_and_without_leading_zeros(hidden):
+    written = {"1990-03-05": "%Y-%m-%d", "March 05, 1990": "%B %d, %Y", "05 March 1990": "%d %B %Y"}
+    written |= {"3/5/1990": "%m/%d/%Y", "5.3.1990": "%d.%m.%Y"}
+    (day,) = {datetime.strptime(text, layout) for text, layout in zip(hidden(written), written.values())}
+    assert day != datetime(1990, 3, 5)
+
+
+def test_phone_pseudonyms_are_those_of_a_plain_feistel_network(hidden):
+    def permuted(symbols, radices=(800, 800, 10_000)):
+        for step in range(1, 11):
+            resting = ",".join(str(symbol * ((place + step) % 2)) for place, symbol in enumerate(symbols))
+            for place in range(step % 2, len(symbols), 2):
+                message = f"{hashlib.sha256(KEY.encode()).hexdigest()}|phone|800,800,10000|{step}|{place}|{resting}"
+                shift = int(hashlib.sha256(message.encode()).hexdigest()[:15], 16)
+                symbols[place] = (symbols[place] + shift) % radices[place]
+        return f"{symbols[0] + 200}-{symbols[1] + 200}-{symbols[2]:04d}"
+
+    assert hidden([f"212-555-01{n:02d}" for n in range(50)]) == [permuted([12, 355, 100 + n]) for n in range(50)]
+
+
 def test_a_whole_domain_is_permuted(hidden):
     addresses = [f"{first}{second}@a.example" for first in "0123456789" for second in "abcdefghijklmnopqrstuvwxyz"]
     days = [str(date(2000, 1, 1) + timedelta(n)) for n in range(1_500)]
