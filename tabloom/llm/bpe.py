@@ -13,11 +13,12 @@ a window around the seam and doubles it until everything outside is provably unc
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
-from itertools import chain, islice, pairwise
+from itertools import accumulate, chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,20 @@ from tabloom.llm.tasks import bounds_of, prepare_workers, slices, text_function,
 
 # The split pattern that the rank files were trained with.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The letters and numbers that Unicode assigned after version 16. The regex package knows them; tiktoken does not yet.
+LATER_CHARACTERS = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1\uAB6C-\uAB6D"
+    r"\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2\U0001B123-\U0001B128"
+    r"\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4"
+    r"\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+_LATER = regex.compile(f"[{LATER_CHARACTERS}]")
+_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xFF]")
 # A match depends on at most two characters after it, so appended text can change only the last two pieces.
 OPEN_PIECES = 2
 LEAF_CHARS = 1024
@@ -40,6 +55,14 @@ REMEMBERED_PIECES = 1 << 17
 BYTES_AT_ONCE = 1 << 18
 
 
+def split(text: str) -> list[str]:
+    """The pieces of a text, with ``LATER_CHARACTERS`` read as the unassigned code points that they are to tiktoken."""
+    if not (_BEYOND_LATIN_1.search(text) and _LATER.search(text)):
+        return SPLIT.findall(text, concurrent=False)
+    ends = accumulate(map(len, SPLIT.findall(_LATER.sub("\uffff", text))), initial=0)
+    return [text[start:end] for start, end in pairwise(ends)]
+
+
 class Encoded(NamedTuple):
     """A stretch of text encoded as if it stood alone: its pieces, and for each one its ids as 32-bit integers."""
 
@@ -66,13 +89,21 @@ class TreeCodec:
         known_before = len(self._known)
         trees = [list(self._leaves(text)) for text in texts]
         self._fill(islice(reversed(self._known.items()), len(self._known) - known_before))
-        return [self._reduce(leaves) for leaves in trees]
+        return [self._complete(self._reduce(leaves)) for leaves in trees]
 
     def join(self, left: Encoded, right: Encoded) -> Encoded:
         """The encoding of two texts put together. The encoding of the empty text is the identity."""
+        return self._complete(self._join_pieces(left, right))
+
+    def _complete(self, encoded: Encoded) -> Encoded:
+        if all(encoded.ids):
+            return encoded
+        return Encoded(encoded.pieces, [ids or self._encode_piece(piece.encode()) for piece, ids in zip(*encoded)])
+
+    def _join_pieces(self, left: Encoded, right: Encoded) -> Encoded:
         reach = 2 * OPEN_PIECES
         while True:
-            window = SPLIT.findall("".join(left.pieces[-OPEN_PIECES:] + right.pieces[:reach]), concurrent=False)
+            window = split("".join(left.pieces[-OPEN_PIECES:] + right.pieces[:reach]))
             if reach >= len(right.pieces) or window[-OPEN_PIECES:] == right.pieces[reach - OPEN_PIECES : reach]:
                 return Encoded(
                     left.pieces[:-OPEN_PIECES] + window + right.pieces[reach:],
@@ -89,7 +120,7 @@ class TreeCodec:
 
     def _leaves(self, text: str) -> Iterator[Encoded]:
         if len(text) <= self._leaf_chars:
-            pieces = SPLIT.findall(text, concurrent=False)
+            pieces = split(text)
             yield Encoded(pieces, list(map(self._known.__getitem__, pieces)))
         else:
             yield from self._leaves(text[: len(text) // 2])
@@ -97,7 +128,7 @@ class TreeCodec:
 
     def _reduce(self, leaves: list[Encoded]) -> Encoded:
         middle = len(leaves) // 2
-        return self.join(self._reduce(leaves[:middle]), self._reduce(leaves[middle:])) if middle else leaves[0]
+        return self._join_pieces(self._reduce(leaves[:middle]), self._reduce(leaves[middle:])) if middle else leaves[0]
 
     def _fill(self, buffers: Iterable[tuple[str, bytearray]]) -> None:
         short_pieces, short_buffers = [], []
@@ -111,6 +142,9 @@ class TreeCodec:
             buffer += ids
 
     def _piece_ids(self, piece: str) -> bytes:
+        """A piece longer than a leaf may grow at every level, so its own tree is reduced once, at the root."""
+        if len(piece) > self._leaf_chars:
+            return b""
         return self._known.get(piece) or self._encode_piece(piece.encode())
 
     def _encode_piece(self, data: bytes) -> bytes:
@@ -149,7 +183,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFr
     """Add ``ids``, the tokens of each whole text. There are no special tokens: their strings are ordinary text.
 
     A null or empty text has no ids. Every row stays, repeated or not, and a column already named ``ids`` is
-    replaced. Nothing is shuffled.
+    replaced. No rows give none, nothing is shuffled, and time is about linear in a text's length.
     """
     encode = text_function(docs.sparkSession, partial(_encode_batch, ranks_path), "array<int>")
     return docs.withColumn("ids", encode(whole_text(text)))

@@ -3,12 +3,13 @@ import random
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabloom.llm import queries
-from tabloom.llm.bpe import SPLIT, TreeCodec, decode_ids, encode_texts
+from tabloom.llm.bpe import LATER_CHARACTERS, SPLIT, TreeCodec, decode_ids, encode_texts
 from tabloom.llm.corpus import tokenizer_file
 from tabloom.llm.merges import read_ranks
 from tests.llm.samples import ODD_DOCS
@@ -56,6 +57,16 @@ def test_changes_ripple_through_long_pieces(file):
     assert list(map(ids_of, TreeCodec(ranks).encode(texts))) == list(map(library(ranks), texts))
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    characters = "".join(chr(code) for code in range(0x80, 0x110000) if not 0xD800 <= code < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("test", pat_str=r"[\p{L}\p{N}]+", mergeable_ranks=single_bytes, special_tokens={})
+    ours = regex.sub(rf"[^\p{{L}}\p{{N}}]+|[{LATER_CHARACTERS}]+", "", characters)
+    assert ours == probe.decode(probe.encode_ordinary(characters))
+    texts = [f"a{c}'s {c}1 ={c}{c}the" for c in "\u0558\u088f\u0c5c\ua7ce\U00011de0\U000323b0\u0559"]
+    assert list(map(ids_of, TINY_LEAVES.encode(texts))) == list(map(ENCODE, texts))
+
+
 def test_odd_rows_round_trip(odd_docs, no_docs):
     rows = rows_of(decode_ids(encode_texts(odd_docs, PATH), PATH))
     assert [(row["doc_id"], row["text"]) for row in rows] == ODD_DOCS
