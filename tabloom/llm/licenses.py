@@ -23,7 +23,8 @@ from tabloom.workspace import materialize
 _MARGIN = r"(?m)^[^\p{L}\p{N}©\n]*+"
 _COPYRIGHT = (
     r"(?:copyright(?!\W*+(?:notice|holder|owner|law|interest|licen[cs]e|statement|and|or)s?\b)\b|©|c\) *+\d{4})"
-    r".*+(?:\n\W*+all rights reserved\W*?$)?"
+    r".*?(?:\. ++(?=(?:this \w+ is )?(?:licen[cs]ed|released|distributed) under|spdx)|$)"
+    r"(?:\n\W*+all rights reserved\W*?$)?"
 )
 _LIST_MARKER = r"(?:\d{1,2}|[a-z])[.)][ \t]"
 
@@ -66,6 +67,7 @@ _VERSIONED_NAMES = {
     "MPL": ("Mozilla Public License", ("2.0",)),
 }
 _COMMONS_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_TAG_SUFFIXES = ("", "-only", "-or-later")
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 _END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 _OPENING_CHARS = 16
@@ -73,7 +75,7 @@ _OPENING_CHARS = 16
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``(license, text)`` for the licenses and standard headers that ship with the library, with and without their
-    titles and appendices, and for the usual one-line notices. Licenses are named by their SPDX identifiers.
+    titles and appendices, and for one-line notices and SPDX tags. Licenses are named by their SPDX identifiers.
     """
     shipped = files(__package__).joinpath("license_texts").iterdir()
     titled = [
@@ -89,7 +91,9 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         return spark.sql(f"VALUES {', '.join(f'({literals(row)})' for row in rows)}").toDF("license", "text")
 
     notices = table(list(_names())).selectExpr("license", f"explode(transform(array({openings}), o -> o || text))")
-    return table([*texts, (ALL_RIGHTS_RESERVED, "All rights reserved.")]).union(notices)
+    identifiers = sorted({name for name, _ in (*texts, *_names())})
+    tags = [(name, f"SPDX-License-Identifier: {name}{suffix}") for name, suffix in product(identifiers, _TAG_SUFFIXES)]
+    return table([*texts, *tags, (ALL_RIGHTS_RESERVED, "All rights reserved.")]).union(notices)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,11 +103,12 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
-    """Look up each entire text, and each of its lines, paragraphs and runs of paragraphs, among ``(license, text)`` rows.
+    """Look up each entire text, and its lines, paragraphs and runs of paragraphs, among ``(license, text)`` rows.
 
     Returns for every row ``doc_id``, ``canonical_sha256``, ``text_license`` (what the entire text is, or null) and
     ``licenses`` (all that were found, sorted). Other columns are ignored. A null text is empty and matches nothing,
     a null id stays null and a repeated row is repeated. Of licenses with one canonical form, the first name counts.
+    No rows give none, and time is about linear in a text's length.
     """
     licenses = known_licenses(docs.sparkSession) if licenses is None else licenses
     known = materialize(
@@ -186,25 +191,43 @@ def _runs(paragraphs: Column, outline: Column, lengths: dict[str, set[int]]) ->
     entries = (f"{literals([opening])}, array({', '.join(map(str, chars))})" for opening, chars in lengths.items())
     lengths_of = F.expr(f"map({', '.join(entries)})")
 
-    def wanted_from(_: Column, start: Column) -> Column:
-        opening = F.array_join(F.slice(outline, start + 1, width)["opening"], "")
+    def wanted_from(part: Column, start: Column) -> Column:
+        # No paragraph is empty, so an opening spans no more paragraphs than it has characters.
+        following = F.transform(F.sequence(start, start + width - 1), lambda place: F.get(outline, place)["opening"])
+        opening = F.when(part["chars"] >= width, part["opening"]).otherwise(F.array_join(following, ""))
         return F.try_element_at(lengths_of, F.substring(opening, 1, width))
 
-    def runs_from(wanted: Column, start: Column) -> Column:
-        def state(size: Column, chars: Column, sizes: Column) -> Column:
-            return F.struct(size.alias("size"), chars.alias("chars"), sizes.alias("sizes"))
+    def runs_given(borders: Column) -> Column:
+        def runs_from(wanted: Column, start: Column) -> Column:
+            def run_of(chars: Column) -> Column:
+                end = _last_at_most(borders, F.get(borders, start) + chars)
+                fits = (end > start + 1) & (F.get(borders, end) - F.get(borders, start) == chars)
+                return F.when(fits, F.array_join(F.slice(paragraphs, start + 1, end - start), ""))
 
-        def extend(run: Column, part: Column) -> Column:
-            size, chars = run["size"] + 1, run["chars"] + part["chars"]
-            fits = (size > 1) & F.array_contains(wanted, chars)
-            return state(size, chars, F.when(fits, F.array_append(run["sizes"], size)).otherwise(run["sizes"]))
+            return F.array_compact(F.transform(wanted, run_of))
 
-        # No paragraph is empty, so a run has no more paragraphs than characters.
-        following = F.slice(outline, start + 1, F.array_max(wanted))
-        sizes = F.aggregate(following, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), extend)["sizes"]
-        return F.transform(sizes, lambda size: F.array_join(F.slice(paragraphs, start + 1, size), ""))
+        return F.flatten(F.array_compact(F.transform(F.transform(outline, wanted_from), runs_from)))
 
-    return F.flatten(F.array_compact(F.transform(F.transform(outline, wanted_from), runs_from)))
+    return F.transform(F.array(_running_sums(F.array_prepend(outline["chars"], 0))), runs_given)[0]
+
+
+def _strides(values: Column) -> Column:
+    """1, 2, 4 and so on, up to the length of an array."""
+    return F.transform(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), lambda bit: F.pow(2, bit).cast("int"))
+
+
+def _running_sums(values: Column) -> Column:
+    def add_shifted(sums: Column, stride: Column) -> Column:
+        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - stride), F.lit(0)))
+
+    return F.aggregate(_strides(values), values, add_shifted)
+
+
+def _last_at_most(ascending: Column, value: Column) -> Column:
+    def advance(place: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, place + stride) <= value, place + stride).otherwise(place)
+
+    return F.aggregate(F.reverse(_strides(ascending)), F.lit(0), advance)
 
 
 def _names() -> Iterator[tuple[str, str]]:

@@ -23,6 +23,8 @@ def test_only_differences_that_do_not_matter_are_ignored(frame):
         (mit.replace(" copyright", "\ncopyright").replace("HOLDERS", "OWNERS").replace('"', "”"), "MIT", ["MIT"]),
         (bsd.replace("1.", "*").replace("2.", "(b)"), "BSD-3-Clause", ["BSD-3-Clause"]),
         (f"/*\n{commented}\n */\n\n{prose(1)}\nLICENCED UNDER GPLv2", None, ["GPL-2.0", "MIT"]),
+        ("// SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: GPL-2.0-or-later", None, ["GPL-2.0", "MIT"]),
+        ("Copyright 2020 Nobody Inc. Licensed under the MIT License.", "MIT", ["MIT"]),
         (mit.replace("is hereby", "is not hereby"), None, []),
         (f"{mit}It shall be used for good.", None, []),
         ("Never released under the MIT License.\nLicensed under CC BY 9.0", None, []),
@@ -59,6 +61,22 @@ def test_an_entire_license_is_found_amid_other_text(frame):
     assert column(scan_licenses(frame(DOCS, [(0, text)])), "licenses", "doc_id") == [["LGPL-3.0"]]
 
 
+def test_very_many_paragraphs_that_open_like_a_license_hide_no_real_one(frame):
+    text = "GNU GENERAL PUBLIC LICENSE, and so forth\n\n" * 8_000 + shipped("MIT")
+    assert column(scan_licenses(frame(DOCS, [(0, text)])), "licenses", "doc_id") == [["MIT"]]
+
+
+def test_the_digest_is_that_of_a_plain_canonical_form(frame):
+    def canonical(text):
+        lines = [line for line in text.lower().replace("&", "and").split("\n") if not line.startswith("copyright 2")]
+        letters = "".join(filter(str.isalnum, "".join(line.removeprefix("1. ") for line in lines)))
+        return letters.replace("licenc", "licens").replace("whilst", "while")
+
+    texts = [f"Copyright 2020 Nobody\n1. {prose(n, 30)} Whilst É & 7,\r\nsub-LICENCE {prose(-n, 9)}" for n in range(20)]
+    digests = column(scan_licenses(frame(DOCS, enumerate(texts))), "canonical_sha256", "doc_id")
+    assert digests == [hashlib.sha256(canonical(text).encode()).hexdigest() for text in texts]
+
+
 def test_odd_rows_against_a_folder_of_licenses(spark, odd_docs, no_docs, tmp_path):
     for name, text in {"Short": "ONE!", "Twin": "one", "Blank": "Copyright 2001 Nobody\n"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
