@@ -6,7 +6,8 @@ similarity of at least the threshold. Classes are the connected components of th
 Pairs are never listed. Each bucket of a band elects its most typical text as leader, and a leader with all the texts
 it leads is a *hub*. A hub is compared inside one task or, if it is large, in parts that each include the leader. That
 settles nearly every member of a family of copies. The *strays* that remain outside the leader's class are then
-compared with all other parts, so no link is lost however large a bucket is.
+compared with all other parts, so no link is lost however large a bucket is. Before that, an exact prefix filter
+sends home the texts that can link to no other class, such as all those that merely fill in one template.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tabloom.llm.corpus import disclose, enclose, whole_text
 from tabloom.llm.shingles import ShingleWeights
 from tabloom.llm.stored import Stored, join_narrow, store
 from tabloom.llm.weighted_minhash import NO_BAND, Banding, WeightedSet, merge_classes
+from tabloom.operators.joins import join_lookup
 from tabloom.workspace import materialize
 
 THRESHOLD = 0.8
@@ -46,7 +48,8 @@ class NearDuplicates:
         """For every row: ``doc_id``, ``class_id`` (the least id in its class) and ``class_size`` (its rows).
 
         Other columns are ignored. Null, empty and blank texts are copies of one another. A repeated row is another
-        member of its class. A null id stays null, and names a class only if it has no other.
+        member of its class. A null id stays null, and names a class only if it has no other. No rows give none. A very
+        long text is weighed whole, in a block of its own size.
         """
         rows = self._keyed_rows(docs)
         classes = self._classes(docs, rows)
@@ -104,7 +107,31 @@ class NearDuplicates:
         for text, root in (("key", "root"), ("leader", "leader_root")):
             split = join_narrow(split, roots.rows.toDF(text, root), text, roots.count)
             split = split.withColumn(root, F.coalesce(root, text))
-        return connected_components(roots.rows.union(self._compare(self._stray_meetings(split), sets.rows)))
+        unsettled = split.filter("root != leader_root").select("leader").distinct()
+        split = store(join_narrow(split, unsettled, "leader", hubs.count, "inner"))
+        meetings = self._stray_meetings(self._with_prospects(split, sets.rows))
+        return connected_components(roots.rows.union(self._compare(meetings, sets.rows)))
+
+    def _with_prospects(self, hubs: Stored, sets: DataFrame) -> DataFrame:
+        """The members that pass the prefix filter (Xiao et al., 2008) with some text of another class, in new parts.
+
+        Two texts at the threshold ``t`` overlap in ``t`` of either's weight, and in ``2t / (1 + t)`` of the lighter
+        one's. So the rarest shingle that they share is in a long prefix of both and in a short prefix of one.
+        """
+        long_share, short_share = self.threshold, 2 * self.threshold / (1 + self.threshold)
+
+        def list_prefixes(rows: pa.Array) -> pa.Array:
+            read = map(WeightedSet.read, rows.to_pylist())
+            prefixes = [(one.prefix(long_share).view(np.int32), len(one.prefix(short_share))) for one in read]
+            return pa.array(prefixes, pa.struct({"long": pa.list_(pa.int32()), "short": pa.int32()}))
+
+        prefixes_of = F.arrow_udf(list_prefixes, "long array<int>, short int")
+        members = hubs.rows.select("key", "root").distinct().join(sets, "key")
+        listed = members.select("key", "root", prefixes_of(F.struct("shingles", "weights", "total")).alias("prefix"))
+        entries = materialize(listed).selectExpr("key", "root", "prefix.short", "posexplode(prefix.long)")
+        promising = entries.groupBy("col").agg(F.expr("bool_or(pos < short) AND min(root) != max(root) AS promising"))
+        prospects = join_lookup(entries, promising.filter("promising"), ["col"], "inner").select("key").distinct()
+        return self._in_parts(join_narrow(hubs.rows.drop("part", "parts"), prospects, "key", hubs.count, "inner")).rows
 
     def _followers(self, sets: Stored) -> DataFrame:
         """``(leader, key, bytes)`` for each text and the leader of any bucket that it is in."""

@@ -24,6 +24,7 @@ from tabloom.llm.words import GOLDEN, Words, mix64
 
 BLOCK_BYTES = 3 << 20
 BLOCKS_PER_COUNTER = 2
+BLOCKS_PER_TASK = 64
 # A counter tells its million or so shingles apart by this many bytes of their hashes, besides its own range.
 _SENT = np.dtype("V5")
 
@@ -60,10 +61,11 @@ class ShingleWeights:
     ) -> DataFrame:
         """The weighted sets of the rows ``(key, text)``, given the number and size of the distinct texts.
 
-        ``shingles`` and ``weights`` are packed, and list what the text shares with any other. Its own shingles only
-        add to ``total``. ``commonness`` is highest for the text from which a family of copies derives. Texts that
-        share less than ``min_shared`` of their weight cannot be that similar to any, and are left out. ``sign`` adds
-        the ``bands`` while a block is at hand, which spares each task a second Python worker.
+        ``shingles`` and ``weights`` are packed, and list what the text shares with any other, in one order for all
+        texts: the rarest first. Its own shingles only add to ``total``. ``commonness`` is highest for the text from
+        which a family of copies derives. Texts that share less than ``min_shared`` of their weight cannot be that
+        similar to any, and are left out. ``sign`` adds the ``bands`` while a block is at hand, which spares each task a
+        second Python worker.
         """
         prepare_workers(texts.sparkSession)
         block_count = max(math.ceil(text_bytes / self.block_bytes), 1)
@@ -86,11 +88,13 @@ class ShingleWeights:
             sets = self._weighted_sets(block, frequencies, text_count, min_shared)
             return sets.append_column("bands", sign(sets))
 
+        tasks = math.ceil(block_count / BLOCKS_PER_TASK)
+        more_tasks = [tasks] * (tasks > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         blocks = (
             texts.select("key", "text")
             .mapInArrow(_first_copies, "key binary, text string")
             .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(block_count)))
-            .repartition("block")
+            .repartition(*more_tasks, "block")
             .dropDuplicates(["block", "key"])
             .groupBy("block")
         )
@@ -119,7 +123,8 @@ class ShingleWeights:
         weights = ((1 + np.log(times)) * (1 - np.log(frequency / text_count + self.rare_share))).astype(np.float32)
         total = np.bincount(owner, weights)
         eligible = np.bincount(owner, weights * (frequency > 1)) >= min_shared * total
-        listed = eligible[owner] & (frequency > 1)
+        listed = np.flatnonzero(eligible[owner] & (frequency > 1))
+        listed = listed[np.lexsort((frequency[listed], owner[listed]))]
         bounds = bounds_of(np.bincount(owner[listed], minlength=len(total))[eligible])
         return pa.table({
             "key": block["key"].filter(eligible),

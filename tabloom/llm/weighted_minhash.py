@@ -28,6 +28,11 @@ class WeightedSet(NamedTuple):
     def read(cls, row: dict) -> WeightedSet:
         return cls(np.frombuffer(row["shingles"], np.uint32), np.frombuffer(row["weights"], np.float32), row["total"])
 
+    def prefix(self, share: float) -> np.ndarray:
+        """The first shingles, without which the set cannot have this share of its weight in common with another."""
+        remaining = np.cumsum(self.weights[::-1], dtype=np.float64)[::-1]
+        return self.shingles[remaining >= share * self.total * (1 - 1e-6)]
+
 
 @dataclass(frozen=True)
 class Banding:

@@ -10,7 +10,7 @@ from tabloom.llm import queries
 from tabloom.llm.components import connected_components
 from tabloom.llm.near_duplicates import NearDuplicates
 from tabloom.llm.shingles import ShingleWeights
-from tabloom.llm.weighted_minhash import Banding
+from tabloom.llm.weighted_minhash import Banding, WeightedSet, merge_classes
 from tests.llm.samples import DOCS, LONG_TEXT, ODD_DOCS, ODD_SCHEMA, edited, prose, with_extras
 from tests.support import assert_same_rows, rows_of, table_rows
 
@@ -65,6 +65,22 @@ def test_a_passage_that_most_texts_share_does_not_make_them_copies(frame):
     assert class_ids(NearDuplicates().classify(frame(DOCS, enumerate(texts)))) == {n: n for n in range(30)}
 
 
+def test_a_template_family_just_below_the_threshold_is_not_compared_part_by_part(frame, monkeypatch):
+    texts = [f"{prose(-1, 300)} {' '.join(f'own{n}x{k}' for k in range(9))}" for n in range(300)]
+    texts.append(f"{texts[7]} and more")
+    seated, compare = [], NearDuplicates._compare
+    monkeypatch.setattr(NearDuplicates, "_compare", lambda *call: seated.append(call[1].count()) or compare(*call))
+    classes = class_ids(NearDuplicates(part_bytes=30_000).classify(frame(DOCS, enumerate(texts))))
+    assert classes == classes_from_all_pairs(dict(enumerate(texts))) and classes[300] == 7
+    assert seated[0] > len(texts) and seated[1] < len(texts)
+
+
+def test_a_similarity_exactly_at_the_threshold_is_a_link():
+    sets = [WeightedSet(np.arange(4, dtype=np.uint32), np.ones(4, np.float32), total) for total in (4.0, 5.0, 5.01)]
+    assert merge_classes(sets, np.ones((3, 1)), np.arange(3), range(3), 0.8).tolist() == [0, 0, 2]
+    assert [len(one.prefix(0.8)) for one in sets] == [1, 1, 0]
+
+
 def test_odd_rows_are_classified_and_one_row_of_each_class_stays(frame):
     copies = [(30, edited(LONG_TEXT, 50, 0)), (31, "  ONE\n"), (None, prose(-21))]
     docs = frame(ODD_SCHEMA, with_extras(ODD_DOCS + copies))
