@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.hashing import DEFAULT_SEED
@@ -119,7 +119,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
 
     Positions count code points from 0 and ends are exclusive. Each rule finds leftmost matches that do not overlap
     one another. The model adds the runs that no rule's span covers, as kind ``random``. A null or empty text has no
-    secrets. Every row stays, repeated or not, and nothing is shuffled.
+    secrets. Every row stays, repeated or not, and no rows give none. Time is linear in a text's length.
     """
     spark = docs.sparkSession
     kernel = partial(_scan_batch, spark.sparkContext.broadcast(model.log_ratios), min_log_ratio)
@@ -127,6 +127,18 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     return docs.withColumn("secrets", scan(whole_text()))
 
 
+def mask_rule_secrets(text: Column, mask: str = "[secret]") -> Column:
+    """The text with ``mask`` in place of what the three rules find, in Spark SQL alone. A null text stays null.
+
+    A run of nothing but decimal digits is left to :mod:`tabloom.llm.pseudonyms`, since it may be a card or an account.
+    """
+    replacement = re.sub(r"([\\$])", r"\\\1", mask)
+    assigned = r"""((?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?)[A-Za-z0-9+/_.=-]{12,}"""
+    text = F.regexp_replace(text, assigned, f"$1{replacement}")
+    text = F.regexp_replace(text, "AKIA[A-Z0-9]{14,}", replacement)
+    return F.regexp_replace(text, "(?=[0-9a-f]{16})(?<![0-9a-f])[0-9]*+[a-f][0-9a-f]*+", replacement)
+
+
 def _identifiers(vocabularies: DataFrame, seed: int) -> DataFrame:
     """From each ``(words, id)``, several names of two or three of its words in the usual naming styles."""
 
