@@ -11,11 +11,12 @@ from tabloom.llm.pseudonyms import pseudonymize
 from tabloom.llm.quality_rules import drop_outliers
 from tabloom.llm.queries import packed_pieces, pseudonym_key
 from tabloom.llm.resampling import select_by_quality
+from tabloom.llm.secret_scan import mask_rule_secrets
 from tabloom.workspace import output_folder, spread
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive, or outliers for their language and source."""
+    """Drop null, short and repetitive texts, and outliers for their language and source. Repeated rows fare alike."""
     return drop_outliers(spread(docs, "doc_id"))
 
 
@@ -25,20 +26,24 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each class of exact and near copies."""
+    """Keep one row, that with the least id, of each class of exact and near copies; repeated rows are copies."""
     return NearDuplicates().drop(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into every text and count its characters again. A null text stays null."""
-    rows = pseudonymize(enclose(docs, text=F.col("text")), pseudonym_key(spark))
+    """Mask the credentials in every text, put in pseudonyms and count the characters again.
+
+    A null text stays null, and repeated rows stay equal.
+    """
+    rows = pseudonymize(enclose(docs, text=mask_rule_secrets(F.col("text"))), pseudonym_key(spark))
     return disclose(rows.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of at most 2,048; a null text is just its end token.
 
-    Each piece comes with its token ``ids``, so ``assemble_sequences`` needs nothing but this result.
+    Each piece comes with its token ``ids``, so ``assemble_sequences`` needs nothing but this result. A repeated row
+    is packed again.
     """
     return packed_pieces(docs)
 
