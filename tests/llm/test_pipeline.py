@@ -58,5 +58,19 @@ def test_the_last_stage_holds_every_token_of_the_sequences(spark, frame, out):
     assert all(zlib.crc32(row["ids"]) == row["ids_crc32"] for row in rows_of(packed))
 
 
+def test_no_secret_reaches_the_sequences_and_cards_keep_their_pseudonyms(spark, frame):
+    # Credentials and a card number made up for the test.
+    secrets = ["correct.horse-battery", "AKIA" + "EXAMPLE7" * 2, "0123456789abcdef" * 2]
+    card = "4111111111111111"
+    texts = ["Password: '{}' or {}, id {}; card {}".format(*secrets, card), card, "token: short, 2024"]
+    private = corpus_pipeline.replace_personal_data(spark, frame(DOCS, enumerate(texts)), "")
+    masked, pseudonym, untouched = column(private, "text", "doc_id")
+    assert (masked, untouched) == (f"Password: '[secret]' or [secret], id [secret]; card {pseudonym}", texts[2])
+    (sequence,) = rows_of(assemble_sequences(corpus_pipeline.pack_sequences(spark, private, "")))
+    decoded = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).decode(np.frombuffer(sequence["ids"], "<u4").tolist())
+    joined = decoded.replace("</w>", "").replace(" ", "")
+    assert pseudonym in joined and not any(secret.lower() in joined for secret in (*secrets, card))
+
+
 def test_no_documents_give_no_sequences(spark, frame, tmp_path):
     assert not rows_of(corpus_pipeline.run(spark, landed(frame, tmp_path, [])))
