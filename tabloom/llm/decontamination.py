@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tabloom.llm.corpus import whole_text
 from tabloom.llm.postings import Phrases, PostingLists, invert, split_terms
 from tabloom.llm.tasks import bounds_of, places_in_runs, prepare_workers, slices, text_function
+from tabloom.operators import joins
 from tabloom.operators.joins import grid_join, join_lookup
 from tabloom.workspace import materialize, output_folder
 
@@ -102,8 +103,7 @@ class PositionalIndex:
         batches = math.ceil((asked.agg(F.sum(F.size("terms"))).first()[0] or 1) / BATCH_WORDS)
         asked = asked.withColumn("batch", F.pmod(F.xxhash64("item"), F.lit(batches)))
 
-        wanted = asked.selectExpr("batch", "explode(terms) AS term").distinct()
-        lists = join_lookup(self.postings, wanted, ["term"], "inner")
+        lists = self._lists_of(materialize(asked.selectExpr("batch", "explode(terms) AS term").distinct()))
         sizes = materialize(lists.drop("gaps"))
         # An item visits only the segments that hold the rarest term of one of its windows.
         visits = grid_join(sizes, _rarest_terms(asked, sizes, width), ["batch", "term"]).select("segment", "item")
@@ -143,6 +143,12 @@ class PositionalIndex:
             "n_hit IS NOT NULL AS contaminated",
         )
 
+    def _lists_of(self, wanted: DataFrame) -> DataFrame:
+        """A common term has a long list in every segment, so a shuffled join must spread it finely."""
+        if joins.measure_bytes(wanted) <= joins.BROADCAST_BYTES:
+            return self.postings.join(F.broadcast(wanted), "term")
+        return grid_join(self.postings, wanted, ["term"])
+
 
 def _segments(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held, filled = [], 0
