@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabloom.functions.sql import literal, literals, quote
 from tabloom.ml import leaves
+from tabloom.ml.trees import Condition, TreeEnsemble
 from tabloom.operators.joins import join_lookup
 from tabloom.operators.ordering import running_sums
+from tabloom.sources.tables import small_frame
 from tabloom.workspace import materialize
 
 # Executors need not have this library installed.
 cloudpickle.register_pickle_by_value(leaves)
 
+NODE_SCHEMA = (
+    "tree int, node bigint, left bigint, right bigint, feature string, threshold double, category string,"
+    " value double, row_count double"
+)
 BLOCK_BYTES = 32 << 20
 # What a leaf takes in a block: its value, and a start, a width and a share for each step.
 _LEAF_BYTES = "aggregate(steps, 8L, (bytes, step) -> bytes + 16 + coalesce(octet_length(step.category), 0))"
@@ -52,6 +58,14 @@ class NodeTable:
         linked = nodes.selectExpr("*", "2L * node AS left", "2L * node + 1 AS right")
         return cls(linked, model.select("base_value").first()[0])
 
+    @classmethod
+    def of_ensemble(cls, spark: SparkSession, model: TreeEnsemble) -> NodeTable:
+        rows = (
+            (tree, number, child, child + 1, *astuple(node.condition or Condition(None)), node.value, node.row_count)
+            for tree, number, child, node in model.rows()
+        )
+        return cls(small_frame(spark, rows, NODE_SCHEMA), model.base_value)
+
     @classmethod
     def of_saved_regressor(cls, spark: SparkSession, path: str, feature_names: Sequence[str]) -> NodeTable:
         """From the files of a tree, forest or boosted regressor over continuous features that MLlib has saved."""

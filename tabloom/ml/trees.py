@@ -84,6 +84,14 @@ class TreeEnsemble:
         """The prediction, as an expression over the feature columns."""
         return sum_sql([literal(self.base_value), *(tree.sql for tree in self.trees)])
 
+    def rows(self) -> Iterator[tuple[int, int, int, Node]]:
+        """Every node with its tree, a number of its own and that of its first child; the second child's follows."""
+        for tree, root in enumerate(self.trees):
+            nodes = [root]
+            for number, node in enumerate(nodes):
+                yield tree, number, len(nodes), node
+                nodes += node.children
+
     def leaves(self) -> Iterator[tuple[float, tuple[Step, ...]]]:
         """Every leaf's value with the steps that lead to it."""
         pending = [(tree, ()) for tree in self.trees]

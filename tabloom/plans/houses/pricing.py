@@ -12,7 +12,7 @@ from tabloom.functions.dates import year_category
 from tabloom.functions.numbers import format_currency, safe_ratio
 from tabloom.functions.sql import literal, literals
 from tabloom.ml.explain import NodeTable, explain
-from tabloom.ml.shapley import feature_importance, tree_shap
+from tabloom.ml.shapley import MAX_COMPILED_NODES, feature_importance, tree_shap
 from tabloom.ml.trees import TreeEnsemble, load_ensembles
 from tabloom.operators.selection import PRODUCTION
 from tabloom.plans.jobs import job
@@ -22,8 +22,6 @@ from tabloom.sources.tables import read_table, replace_table, write_once
 from tabloom.workspace import output_folder, spread
 
 DEFAULT_MODEL = "price_boosted"
-# Up to this size a model is explained faster by column expressions than by the array kernel. The values are the same.
-MAX_COMPILED_NODES = 1_000
 PRICE_REQUEST = RequestSchema(text=(*LISTING_CATEGORIES, "prev_sold_date"), numerals=LISTING_NUMBERS)
 # What users are shown for a feature whose name contains the fragment; the first match wins.
 FEATURE_LABELS = {

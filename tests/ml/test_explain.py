@@ -6,6 +6,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import Row
 
 from tabloom.ml import explain as kernel
+from tabloom.ml import shapley
 from tabloom.ml.explain import NodeTable, explain
 from tabloom.ml.forests import to_ensemble
 from tabloom.ml.shapley import tree_shap
@@ -13,7 +14,7 @@ from tabloom.ml.trees import TreeEnsemble
 from tabloom.schemas import TREE_NODE
 from tests.brute_force import shapley_values, tree_worth
 from tests.ml.test_shapley import random_nodes
-from tests.support import assert_same_rows, column, rows_of
+from tests.support import assert_same_rows, column, plan_of, rows_of
 
 
 @pytest.fixture
@@ -45,6 +46,17 @@ def test_odd_values_take_the_same_turns_as_in_the_compiled_model(frame, table_of
     assert_same_rows(explain(rows, table_of(nodes), ["x", "y", "c"]).drop("x", "y"), compiled.drop("x", "y"))
 
 
+def test_large_ensembles_get_the_values_and_the_ranking_of_the_compiled_form(frame, monkeypatch):
+    nodes = [node for tree in range(4) for node in random_nodes(random.Random(tree), tree, 4)]
+    model = TreeEnsemble.from_nodes(3.0, [Row(**node) for node in nodes])
+    rows = frame("x int, y int, c string", [(x, x * x % 5, c) for x in range(5) for c in ("a", "it's", None)])
+    values, ranking = rows_of(tree_shap(rows, model, rows.columns)), rows_of(shapley.feature_importance(rows, model))
+    monkeypatch.setattr(shapley, "MAX_COMPILED_NODES", 10)
+    assert "ArrowEvalPython" in plan_of(by_kernel := tree_shap(rows, model, rows.columns))
+    assert_same_rows(by_kernel, values)
+    assert_same_rows(shapley.feature_importance(rows, model), ranking)
+
+
 def test_a_model_without_trees_and_a_missing_column(spark, table_of):
     rows = spark.range(2).toDF("x")
     assert sorted(explain(rows, table_of([]), ["x"]).collect()) == [(0, 3.0, 3.0, 0.0), (1, 3.0, 3.0, 0.0)]
