@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabloom.llm import fingerprints
 from tabloom.llm.fingerprints import OrderMinHash, add_fingerprints, likeness
+from tabloom.llm.words import mix32
 from tests.llm.samples import ODD_DOCS, edited, prose
 from tests.support import column, rows_of
 
@@ -63,3 +64,20 @@ def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(odd_docs, no_d
 def test_likeness_is_the_share_of_equal_slots(frame):
     others = frame("id int, other string", enumerate(["a" * 16, "a" * 15 + "b", "b" * 16, None]))
     assert column(others.withColumn("near", likeness(F.lit("a" * 16), F.col("other"))), "near") == [1, 0.5, 0, None]
+
+
+@pytest.mark.parametrize("text", ["", "abababababababababab", TEXT])
+def test_a_signature_hashes_the_least_numbered_kmers_in_text_order(text):
+    def scrambled(number):
+        return int(mix32(np.array([number % 2**32], np.uint32))[0])
+
+    scheme, step, seen, elements = OrderMinHash(slots=8, picks=3), 0x9E3779B1, Counter(), []
+    kmers = scheme.kmers(text).tolist()
+    for kmer in kmers:
+        elements.append(scrambled(kmer + seen[kmer] * step))
+        seen[kmer] += 1
+    for multiplier, slot in zip(scheme.multipliers.tolist(), scheme.signature(text)):
+        least, digest = sorted(range(len(kmers)), key=lambda at: multiplier * elements[at] % 2**32)[:3], multiplier
+        for at in sorted(least):
+            digest = scrambled(digest * step + kmers[at])
+        assert slot == digest

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -39,6 +40,29 @@ def test_a_weight_is_the_ratio_of_the_two_smoothed_models(frame):
     assert column(ImportanceModel.fit(texts, buckets).weigh(texts), "log_weight", "doc_id") == pytest.approx(expected)
 
 
+def test_weights_and_draw_equal_those_of_unhashed_counts(frame):
+    def ngrams(text):
+        words = text.split()
+        repeats = [False, *(one == other for one, other in pairwise(words))]
+        return [*words, *pairwise(words), *pairwise(repeats)]
+
+    draw, buckets = np.random.default_rng(0), 1 << 16
+    texts = [" ".join(draw.choice(list("abcd" if n % 3 else "aab"), 400)) for n in range(60)]
+    raw, target = (Counter(gram for text in part for gram in ngrams(text)) for part in (texts, texts[::3]))
+
+    def log_ratio(gram):
+        in_raw = (raw[gram] + 1) / (raw.total() + buckets)
+        return math.log(0.01 + 0.99 * (target[gram] + buckets * in_raw) / (target.total() + buckets) / in_raw)
+
+    rows = [(n, text, True, n % 3 == 0) for n, text in enumerate(texts)]
+    docs = frame(f"{DOCS}, in_raw boolean, in_target boolean", rows)
+    drawn = gumbel_top_k(ImportanceModel.fit(docs, buckets).weigh(docs), 25)
+    weights = [256 * np.mean([log_ratio(gram) for gram in ngrams(text)]) for text in texts]
+    assert column(drawn, "log_weight", "doc_id") == pytest.approx(weights)
+    keys = column(drawn, "sampling_key", "doc_id")
+    assert column(drawn, "kept", "doc_id") == [key >= sorted(keys)[-25] for key in keys]
+
+
 @pytest.mark.parametrize("labels", [[], [(None, 1), (3, None), (5, 1), (5, 1), (0, 1), (0, 0), (99, 0)]])
 def test_without_evidence_every_odd_row_with_a_word_stays(frame, odd_docs, labels):
     selection = select_by_quality(odd_docs, frame(LABELS, labels))

@@ -2,8 +2,11 @@
 
 import base64
 import hashlib
+import math
 import random
+import re
 import string
+from collections import Counter
 
 import pyarrow as pa
 import pyspark.sql
@@ -13,7 +16,7 @@ from tabloom.llm import queries
 from tabloom.llm.secret_scan import MIN_LOG_RATIO, RandomnessModel, label_samples, scan_secrets
 from tabloom.sources.tables import small_frame
 from tests.llm.samples import DOCS, ODD_DOCS, prose, stated
-from tests.support import assert_same_rows, column, rows_of
+from tests.support import assert_same_rows, column, rows_of, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +86,42 @@ def test_the_query_counts_what_its_sql_states(spark, data_dir):
     for row in rows_of(result):
         of_rules = ",".join(span for span in row["spans"].split(",") if not span.startswith("random"))
         assert row["base_sha256"] == hashlib.sha256(of_rules.encode()).hexdigest()
+
+
+def test_the_base_digest_is_that_of_three_plain_searches(spark, data_dir):
+    def spans(text):
+        assignment = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+        rules = (("assign", assignment, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16))
+        for order, (kind, pattern, least) in enumerate(rules):
+            matches = (match for match in re.finditer(pattern, text) if len(match[1]) >= least)
+            yield from ((match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}") for match in matches)
+
+    docs = table_rows(data_dir, "documents")
+    listed = {doc["doc_id"]: ",".join(span[2] for span in sorted(spans(doc["text"]))) for doc in docs}
+    digests = dict(queries.secret_spans(spark, data_dir).select("doc_id", "base_sha256").collect())
+    assert any(listed.values())
+    assert digests == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in listed.items()}
+
+
+def test_scores_are_those_of_two_plain_markov_models(frame):
+    samples = {True: ["q7Zx0LrV", "Zx9q7"], False: ["user_name", "rename", "use"]}
+
+    def contexts(value):
+        return [(f"^^{value}"[place : place + 2], character) for place, character in enumerate(value)]
+
+    def log_likelihood(value, training):
+        seen = Counter((before[cut:], now) for one in training for before, now in contexts(one) for cut in range(3))
+        total = 0
+        for before, now in contexts(value):
+            chance = 1 / 67
+            for context in ("", before[1:], before):
+                followers = sum(count for (other, _), count in seen.items() if other == context)
+                chance = 0.3 * chance + 0.7 * (seen[context, now] + 20 * chance) / (followers + 20)
+            total += math.log(chance)
+        return total
+
+    rows = [(value, is_random) for is_random, values in samples.items() for value in values]
+    values = ["username", "x0Lq7Z", "-"]
+    expected = [(log_likelihood(one, samples[True]) - log_likelihood(one, samples[False])) / len(one) for one in values]
+    scores = RandomnessModel.fit(frame("value string, is_random boolean", rows)).score(pa.array(values))
+    assert list(scores) == pytest.approx(expected, abs=1e-5)
