@@ -38,7 +38,7 @@ class CoverDay:
         self.feed.clear()
 
     def load(self) -> None:
-        self.feed.ingest(read_table(self.spark, self.data_dir, "feed_batches"), load=0)
+        self.feed.ingest(read_table(self.spark, self.data_dir, "feed_batches"), delivery=0)
 
     def train(self) -> None:
         split = self._split()
