@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tabloom.llm.stored import store
 from tabloom.llm.tasks import prepare_workers
 from tabloom.operators.joins import join_lookup, measure_bytes
 from tabloom.sources.tables import union_all
@@ -32,6 +33,7 @@ REWEIGHTING_LEVEL = 0.975
 TOLERANCE = 1e-3
 # Rows are summed up in shells of distance, which are this thin, as a share of it, where the last step made its cut.
 _THINNEST_SHELL = 5e-4
+_STATE_BYTES_PER_TASK = 4 << 20
 
 
 class Estimate(NamedTuple):
@@ -140,14 +142,7 @@ def fit_groups(
     prepare_workers(points.sparkSession)
     floors = np.array(floors)
     inlier_limit = chi_square_limit(REWEIGHTING_LEVEL, len(floors))
-    points = materialize(points.select("group", "draw", "point").distinct())
-    sizes = materialize(points.groupBy("group").agg(F.count("*").alias("row_count")))
-    blocks = materialize(
-        join_lookup(points, sizes, ["group"], "inner", lookup_bytes=measure_bytes(sizes), key_counts=sizes)
-        .groupBy("group", F.pmod("draw", F.ceil(F.col("row_count") / block_rows)))
-        .agg(F.flatten(F.sort_array(F.collect_list("point"))).alias("block"), F.count("*").alias("rows"))
-        .select("group", "block", "rows")
-    )
+    blocks = _Blocks.deal(points, len(floors), block_rows)
 
     def concentrate(state: dict) -> dict:
         fit, size = Estimate.unpack(state["fit"]), support_size(state["row_count"], support)
@@ -158,23 +153,23 @@ def fit_groups(
         # The shell that the cut falls into is taken in part, and is split finer by the next step.
         last, shrank = state["shells"][np.flatnonzero(taken)[-1]], state["volume"] - better.volume > TOLERANCE
         blurred = abs(last["shell"]) > 2 and last["edge"] > 0 and not state["stalled"]
-        progress = {"volume": better.volume, "stalled": not shrank, "settled": not (shrank or blurred)}
-        return progress | {"fit": better.packed, "cut": last["edge"] or state["cut"]}
+        progress = {"stalled": not shrank, "settled": not (shrank or blurred), "cut": last["edge"] or state["cut"]}
+        return progress | {"fit": better.packed, "volume": min(better.volume, state["volume"])}
 
     def reweight(state: dict) -> np.ndarray:
         inliers = np.sum([shell["moments"] for shell in state["shells"] if shell["shell"] <= 0], axis=0)
         center = Estimate.unpack(state["fit"]).center
         return _estimate(inliers.reshape(len(floors) + 1, -1), center, REWEIGHTING_LEVEL, floors).packed
 
-    states, finished = materialize(_starts(blocks, floors, support)), []
+    states, finished = materialize(blocks.starts(floors, support)), []
     step = each_row(concentrate, "fit array<double>, cut double, volume double, stalled boolean, settled boolean")
     while not (moving := states.filter("NOT settled")).isEmpty():
         finished.append(states.filter("settled"))
-        stepped = _with_shells(moving, blocks, len(floors)).withColumn("next", step(F.struct("*")))
+        stepped = blocks.with_shells(moving).withColumn("next", step(F.struct("*")))
         states = materialize(stepped.select("group", "row_count", "next.*"))
     raw = union_all([states, *finished]).withColumn("cut", F.lit(inlier_limit))
     final = each_row(reweight, "array<double>")(F.struct("fit", "shells"))
-    return _with_shells(raw, blocks, len(floors)).select("group", "row_count", final.alias("fit"))
+    return blocks.with_shells(raw).select("group", "row_count", final.alias("fit"))
 
 
 def each_row(function: Callable[[dict], object], returns: str) -> Callable[[Column], Column]:
@@ -187,54 +182,81 @@ def each_row(function: Callable[[dict], object], returns: str) -> Callable[[Colu
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
-def _starts(blocks: DataFrame, floors: np.ndarray, support: float) -> DataFrame:
-    """The mean of each group's block fits. For a group of one block, no further step can improve on that."""
-    dimensions = len(floors)
+class _Blocks(NamedTuple):
+    """The rows ``(group, block)``, and the size and the number of tasks of a table with one state per group."""
 
-    def fit(matrices: pa.Array) -> pa.Array:
-        fits = (fit_block(matrix.values.to_numpy().reshape(-1, dimensions), floors, support) for matrix in matrices)
-        return pa.array([estimate.packed for estimate in fits], pa.list_(pa.float64()))
+    rows: DataFrame
+    dimensions: int
+    state_bytes: int
+    tasks: int
 
-    cells = blocks.select("group", "rows", F.posexplode_outer(F.arrow_udf(fit, "array<double>")("block")))
-    figures = ("sum(rows * col) / sum(rows) AS mean", "sum(rows) AS row_count", "count(*) = 1 AS settled")
-    return (
-        cells.groupBy("group", "pos")
-        .agg(*map(F.expr, figures))
-        .groupBy("group", "row_count", "settled")
-        .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS fit"))
-        .withColumn("cut", F.lit(chi_square_limit(support, dimensions)))
-        .selectExpr("*", "double('inf') AS volume", "false AS stalled")
-    )
-
-
-def _with_shells(states: DataFrame, blocks: DataFrame, dimensions: int) -> DataFrame:
-    """Add ``shells``: the ``moments`` and the outer ``edge`` of each group's rows by their distance from its ``fit``.
-
-    Shell 0 ends at the squared distance ``cut``, and shells widen away from it, so a group has a few dozen at most.
-    """
-
-    def sum_shells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            shells = []
-            for state, block in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
-                fit, points = Estimate.unpack(state["fit"]), block.values.to_numpy().reshape(-1, dimensions)
-                distances = fit.squared_distances(points)
-                excess = np.log(np.maximum(distances / state["cut"], 1e-9))
-                numbers = np.ceil(2 * np.arcsinh(excess / (2 * _THINNEST_SHELL))).astype(int)
-                for number in np.unique(numbers):
-                    inside = numbers == number
-                    edge, moments = distances[inside].max(), _moments(points[inside] - fit.center).ravel()
-                    shells.append({"group": state["group"], "shell": number, "edge": edge, "moments": moments})
-            yield pa.RecordBatch.from_pylist(shells)
-
-    fits = states.select("group", "fit", "cut")
-    sums = ", ".join(f"sum(moments[{cell}])" for cell in range((dimensions + 1) ** 2))
-    return states.join(
-        join_lookup(blocks.drop("rows"), fits, ["group"], "inner", lookup_bytes=measure_bytes(fits))
-        .mapInArrow(sum_shells, "group string, shell bigint, edge double, moments array<double>")
-        .groupBy("group", "shell")
-        .agg(F.max("edge").alias("edge"), F.expr(f"array({sums}) AS moments"))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("shell", "edge", "moments"))).alias("shells")),
-        "group",
-    )
+    @classmethod
+    def deal(cls, points: DataFrame, dimensions: int, block_rows: int) -> _Blocks:
+        points = store(points.select("group", "draw", "point").distinct(), 16 * dimensions).rows
+        sizes, groups = store(points.groupBy("group").agg(F.count("*").alias("row_count")))
+        name_bytes = measure_bytes(sizes)
+        blocks = (
+            join_lookup(points, sizes, ["group"], "inner", lookup_bytes=name_bytes, key_counts=sizes)
+            .groupBy("group", F.pmod("draw", F.ceil(F.col("row_count") / block_rows)))
+            .agg(F.flatten(F.sort_array(F.collect_list("point"))).alias("block"))
+        )
+        state_bytes = name_bytes + groups * 8 * (dimensions + 1) ** 2
+        tasks = max(math.ceil(state_bytes / _STATE_BYTES_PER_TASK), points.sparkSession.sparkContext.defaultParallelism)
+        rows = store(blocks.select("group", "block"), 8 * dimensions * block_rows).rows
+        return cls(rows, dimensions, state_bytes, tasks)
+
+    def starts(self, floors: np.ndarray, support: float) -> DataFrame:
+        """The mean of each group's block fits. For a group of one block, no further step can improve on that."""
+
+        def fit(blocks: pa.Array) -> pa.Array:
+            fits = (fit_block(block.values.to_numpy().reshape(-1, len(floors)), floors, support) for block in blocks)
+            return pa.array([estimate.packed for estimate in fits], pa.list_(pa.float64()))
+
+        rows, fitted = F.expr(f"size(block) DIV {self.dimensions} AS rows"), F.arrow_udf(fit, "array<double>")("block")
+        figures = ("sum(rows * col) / sum(rows) AS mean", "sum(rows) AS row_count", "count(*) = 1 AS settled")
+        return (
+            self.rows.select("group", rows, F.posexplode_outer(fitted))
+            .groupBy("group", "pos")
+            .agg(*map(F.expr, figures))
+            .coalesce(self.tasks)
+            .groupBy("group", "row_count", "settled")
+            .agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS fit"))
+            .coalesce(self.tasks)
+            .withColumn("cut", F.lit(chi_square_limit(support, self.dimensions)))
+            .selectExpr("*", "double('inf') AS volume", "false AS stalled")
+        )
+
+    def with_shells(self, states: DataFrame) -> DataFrame:
+        """Add ``shells``: the ``moments`` and the outer ``edge`` of each group's rows, by distance from its ``fit``.
+
+        Shell 0 ends at the squared distance ``cut``, and shells widen away from it, so a group has a few dozen at most.
+        """
+        fits = states.select("group", "fit", "cut")
+        placed = join_lookup(self.rows, fits, ["group"], "inner", lookup_bytes=self.state_bytes)
+        sums = ", ".join(f"sum(moments[{cell}])" for cell in range((self.dimensions + 1) ** 2))
+        shells = (
+            placed.mapInArrow(_sum_shells, "group string, shell bigint, edge double, moments array<double>")
+            .groupBy("group", "shell")
+            .agg(F.max("edge").alias("edge"), F.expr(f"array({sums}) AS moments"))
+            .coalesce(self.tasks)
+            .groupBy("group")
+            .agg(F.sort_array(F.collect_list(F.struct("shell", "edge", "moments"))).alias("shells"))
+            .coalesce(self.tasks)
+        )
+        return join_lookup(shells, states, ["group"], "inner", lookup_bytes=self.state_bytes)
+
+
+def _sum_shells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        shells = []
+        for state, block in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
+            fit = Estimate.unpack(state["fit"])
+            points = block.values.to_numpy().reshape(-1, len(fit.center))
+            distances = fit.squared_distances(points)
+            excess = np.log(np.maximum(distances / state["cut"], 1e-9))
+            numbers = np.ceil(2 * np.arcsinh(excess / (2 * _THINNEST_SHELL))).astype(int)
+            for number in np.unique(numbers):
+                inside = numbers == number
+                edge, moments = distances[inside].max(), _moments(points[inside] - fit.center).ravel()
+                shells.append({"group": state["group"], "shell": number, "edge": edge, "moments": moments})
+        yield pa.RecordBatch.from_pylist(shells)
