@@ -1,9 +1,7 @@
 """TF-IDF weights of word shingles, with exact document frequencies over the whole corpus.
 
 A row per shingle would shuffle many times the corpus. Instead the distinct texts are dealt into blocks. Each block
-counts its own shingles and sends them, packed, to the counters that own their ranges of hashes. A counter adds up
-what it received and answers each block with the totals in the order asked. A shingle that is in every text thus
-reaches its counter once per block.
+counts its own shingles and has them totalled, in packed rows, by a ``CountingNetwork``.
 """
 
 from __future__ import annotations
@@ -19,14 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.tasks import bounds_of, pack, places_in_runs, prepare_workers, unpack
+from tabloom.llm.counters import MAX_FAN_OUT, QUESTIONS, CountingNetwork
+from tabloom.llm.tasks import bounds_of, pack, places_in_runs, prepare_workers
 from tabloom.llm.words import GOLDEN, Words, mix64
 
 BLOCK_BYTES = 3 << 20
-BLOCKS_PER_COUNTER = 2
-BLOCKS_PER_TASK = 64
-# A counter tells its million or so shingles apart by this many bytes of their hashes, besides its own range.
-_SENT = np.dtype("V5")
 
 
 class _Postings(NamedTuple):
@@ -50,6 +45,7 @@ class ShingleWeights:
     width: int = 5
     rare_share: float = 0.01
     block_bytes: int = BLOCK_BYTES
+    max_fan_out: int = MAX_FAN_OUT
 
     def weigh(
         self,
@@ -69,38 +65,24 @@ class ShingleWeights:
         """
         prepare_workers(texts.sparkSession)
         block_count = max(math.ceil(text_bytes / self.block_bytes), 1)
-        counter_count = math.ceil(block_count / BLOCKS_PER_COUNTER)
+        network = CountingNetwork.for_senders(block_count, self.max_fan_out)
 
         def ask(block: pa.Table) -> pa.Table:
             postings = self._postings(block)
-            counters, sizes = np.unique((postings.hashes >> 32) * counter_count >> 32, return_counts=True)
-            bounds = bounds_of(sizes)
-            low_bytes = postings.hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : _SENT.itemsize]
-            return pa.table({
-                "counter": counters.astype(np.int64),
-                "block": pa.repeat(block["block"][0], len(counters)),
-                "hashes": pack(np.ascontiguousarray(low_bytes).view(_SENT), bounds),
-                "counts": pack(np.bincount(postings.shingle).astype(np.float32), bounds),
-            })
+            return network.ask(block["block"][0].as_py(), postings.hashes, np.bincount(postings.shingle))
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            frequencies, _ = unpack(answers.sort_by("counter")["counts"], np.float32)
-            sets = self._weighted_sets(block, frequencies, text_count, min_shared)
+            sets = self._weighted_sets(block, network.totals(answers), text_count, min_shared)
             return sets.append_column("bands", sign(sets))
 
-        tasks = math.ceil(block_count / BLOCKS_PER_TASK)
-        more_tasks = [tasks] * (tasks > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        blocks = (
+        numbered = (
             texts.select("key", "text")
             .mapInArrow(_first_copies, "key binary, text string")
             .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(block_count)))
-            .repartition(*more_tasks, "block")
-            .dropDuplicates(["block", "key"])
-            .groupBy("block")
         )
-        questions = blocks.applyInArrow(ask, "counter bigint, block bigint, hashes binary, counts binary")
-        answers = questions.groupBy("counter").applyInArrow(_answer, "counter bigint, block bigint, counts binary")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        blocks = network.deal(numbered, "block").dropDuplicates(["block", "key"]).groupBy("block")
+        answers = network.deal(network.answer(blocks.applyInArrow(ask, QUESTIONS)), "sender")
+        return blocks.cogroup(answers.groupBy("sender")).applyInArrow(
             finish, "key binary, shingles binary, weights binary, total double, commonness double, bands array<bigint>"
         )
 
@@ -142,12 +124,3 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         fresh = {key: row for row, key in enumerate(batch["key"].to_pylist()) if key not in seen}
         seen.update(fresh)
         yield batch.take(pa.array(fresh.values(), pa.int64()))
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    sent, bounds = unpack(questions["hashes"], _SENT)
-    counts, _ = unpack(questions["counts"], np.float32)
-    hashes = np.pad(sent.view(np.uint8).reshape(len(sent), -1), ((0, 0), (0, 8 - _SENT.itemsize))).view("<u8")
-    _, shingle = np.unique(hashes.ravel(), return_inverse=True)
-    totals = np.bincount(shingle, counts).astype(np.float32)[shingle]
-    return questions.select(["counter", "block"]).append_column("counts", pack(totals, bounds))

@@ -8,6 +8,7 @@ import pytest
 
 from tabloom.llm import queries
 from tabloom.llm.components import connected_components
+from tabloom.llm.counters import MAX_FAN_OUT
 from tabloom.llm.near_duplicates import NearDuplicates
 from tabloom.llm.shingles import ShingleWeights
 from tabloom.llm.weighted_minhash import Banding, WeightedSet, merge_classes
@@ -48,13 +49,15 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
     assert agreement == pytest.approx(np.minimum(ours, theirs).sum() / np.maximum(ours, theirs).sum(), abs=0.025)
 
 
-def test_a_family_split_over_many_blocks_and_parts_loses_no_link(frame):
+@pytest.mark.parametrize("max_fan_out", [MAX_FAN_OUT, 3])
+def test_a_family_split_over_many_blocks_and_parts_loses_no_link(frame, max_fan_out):
     base = prose(0, 150)
     children = [edited(base, 1 + n % 6, n) for n in range(90)]
     texts = [base] * 30 + children + [edited(child, 2, -n) for n, child in enumerate(children[:50])]
     texts += [prose(n, 80) + " " + prose(-1, 60) for n in range(1, 120)]
     random.Random(0).shuffle(texts)
-    in_small_pieces = NearDuplicates(weights=ShingleWeights(block_bytes=20_000), part_bytes=20_000)
+    weights = ShingleWeights(block_bytes=20_000, max_fan_out=max_fan_out)
+    in_small_pieces = NearDuplicates(weights=weights, part_bytes=20_000)
     expected = classes_from_all_pairs(dict(enumerate(texts)))
     assert 130 < len(set(expected.values())) < 250
     assert class_ids(in_small_pieces.classify(frame(DOCS, enumerate(texts)))) == expected
