@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -82,18 +82,27 @@ def gumbel_top_k(weighed: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Selection:
-    """A fitted model and its draw: ``doc_id``, ``log_weight``, ``sampling_key``, ``rank`` and ``kept`` per row."""
+    """A fitted model and a draw of ``k`` of its ``weighed`` rows; ``last_key`` is the least key drawn, if known."""
 
     model: ImportanceModel
-    draw: DataFrame
+    weighed: DataFrame
+    k: int
     seed: int
+    last_key: float | None = None
+
+    @cached_property
+    def draw(self) -> DataFrame:
+        """``doc_id``, ``log_weight``, ``sampling_key``, ``rank`` and ``kept`` for every row."""
+        return gumbel_top_k(self.weighed, self.k)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows whose key reaches the last one drawn, with all their columns. Repeated rows share their fate.
 
-        Weighing the texts a second time spares shuffling them.
+        Weighing the texts a second time spares shuffling them, and a known last key spares ranking them.
         """
-        last = self.draw.filter("kept").agg(F.min("sampling_key")).first()[0]
+        last = self.last_key
+        if last is None:
+            last = self.draw.filter("kept").agg(F.min("sampling_key")).first()[0]
         weighed = self.model.weigh(enclose(docs, doc_id=F.col("doc_id"), text=F.col("text")), self.seed)
         return disclose(weighed.filter(F.col("sampling_key") >= F.lit(last)))
 
@@ -110,12 +119,14 @@ def select_by_quality(
     texts = join_lookup(docs.select("doc_id", "text"), _sample_labels(labels, max_labels, seed), ["doc_id"])
     model = ImportanceModel.fit(texts.withColumn("in_raw", F.lit(True)))
     weighed = materialize(model.weigh(texts, seed).drop("text"))
-    if k is None:
-        held_out = weighed.filter(~F.col("in_target") & (F.col("sampling_key") > -np.inf))
-        judged = held_out.groupBy("doc_id", "good").agg(F.max("sampling_key").alias("key")).toArrow()
-        cut = _best_cut(judged["key"].to_numpy(), judged["good"].to_numpy())
-        k = weighed.filter(F.col("sampling_key") > cut).count()
-    return Selection(model, gumbel_top_k(weighed.drop("good", "in_target"), k), seed)
+    keys = weighed.drop("good", "in_target")
+    if k is not None:
+        return Selection(model, keys, k, seed)
+    held_out = weighed.filter(~F.col("in_target") & (F.col("sampling_key") > -np.inf))
+    judged = held_out.groupBy("doc_id", "good").agg(F.max("sampling_key").alias("key")).toArrow()
+    cut = _best_cut(judged["key"].to_numpy(), judged["good"].to_numpy())
+    k, last_key = keys.filter(F.col("sampling_key") > cut).agg(F.count("*"), F.min("sampling_key")).first()
+    return Selection(model, keys, k, seed, last_key)
 
 
 def _sample_labels(labels: DataFrame, max_labels: int, seed: int) -> DataFrame:
