@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.dates import year_category
 from tabloom.functions.numbers import format_currency, safe_ratio
-from tabloom.functions.sql import literal, literals
 from tabloom.ml.explain import NodeTable, explain
 from tabloom.ml.shapley import MAX_COMPILED_NODES, feature_importance, tree_shap
+from tabloom.ml.tree_scoring import TreeModel, load_tree_models, predict_with_all, predict_with_named
 from tabloom.ml.trees import TreeEnsemble, load_ensembles
 from tabloom.operators.selection import PRODUCTION
 from tabloom.plans.jobs import job
@@ -35,17 +35,16 @@ FEATURE_LABELS = {
 }
 
 
-def production_models(spark: SparkSession, data_dir: str) -> dict[str, TreeEnsemble]:
+def production_models(spark: SparkSession, data_dir: str) -> dict[str, TreeModel]:
     """The stored price models that may answer requests, by name."""
-    return load_ensembles(read_table(spark, data_dir, "price_models").filter(F.col("stage") == PRODUCTION))
+    return load_tree_models(read_table(spark, data_dir, "price_models").filter(F.col("stage") == PRODUCTION))
 
 
-def price_requests(requests: DataFrame, models: Mapping[str, TreeEnsemble]) -> DataFrame:
+def price_requests(requests: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
     """Add the typed fields, ``outcome``, ``model_used`` and ``prediction`` to a batch or stream of requests."""
     records = parse_records(requests, PRICE_REQUEST)
     routed = resolve_model(with_typed_fields(records, PRICE_REQUEST), models, DEFAULT_MODEL)
-    by_model = "".join(f" WHEN model_used = {literal(name)} THEN {model.sql}" for name, model in models.items())
-    return routed.withColumn("prediction", F.expr(f"CASE WHEN model_used IS NULL THEN double(NULL){by_model} END"))
+    return predict_with_named(routed, models, "model_used")
 
 
 class StoredPrices:
@@ -86,23 +85,11 @@ def house_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def house_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Price every listing with every stored model, in one scan and without a shuffle."""
+    """Price every listing with every stored model of any size, in one scan and without a shuffle."""
     out = output_folder(spark, out_dir)
-    models = load_ensembles(read_table(spark, data_dir, "price_models"))
-    prices = f"cast(array({', '.join(model.sql for model in models.values())}) AS array<double>) AS prices"
-    # A plain posexplode would add a filter on the array, and that filter would walk all trees again.
-    predictions = (
-        _model_inputs(spark, data_dir)
-        .selectExpr("id", "price", prices)
-        .selectExpr("id", "price", "posexplode_outer(prices) AS (model, prediction)")
-        .filter("model IS NOT NULL")
-        .selectExpr(
-            f"string(array({literals(models)})[model]) AS model_name",
-            "id",
-            "prediction",
-            "price - prediction AS residual",
-        )
-    )
+    models = load_tree_models(read_table(spark, data_dir, "price_models"))
+    priced = predict_with_all(_model_inputs(spark, data_dir), models, ["id", "price"])
+    predictions = priced.selectExpr("model_name", "id", "prediction", "price - prediction AS residual")
     return replace_table(predictions, f"{out}/listing_predictions")
 
 
