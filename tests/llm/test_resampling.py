@@ -70,6 +70,14 @@ def test_without_evidence_every_odd_row_with_a_word_stays(frame, odd_docs, label
     assert_same_rows(selection.apply(odd_docs), odd_docs.filter("doc_id IS NULL OR doc_id > 2"))
 
 
+def test_a_size_that_labels_chose_is_applied_without_ranking_and_keeps_the_rows_drawn(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    selection = select_by_quality(docs, labels)
+    kept = column(selection.apply(docs), "doc_id", "doc_id")
+    assert "draw" not in vars(selection) and 0 < len(kept) < docs.count()
+    assert kept == column(selection.draw.filter("kept"), "doc_id", "doc_id")
+
+
 def test_a_given_k_is_exact_even_among_repeated_rows(frame):
     draw = select_by_quality(frame(DOCS, [(1, "same")] * 10), frame(LABELS, []), k=4).draw
     assert column(draw, "kept", "rank") == [True] * 4 + [False] * 6
