@@ -9,10 +9,11 @@ from statistics import fmean
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabloom.functions.sql import quote
 from tabloom.ml.learners import Learner, logistic_regression
-from tabloom.ml.models import Model
+from tabloom.ml.models import Model, predict_each
 from tabloom.ml.training import Fold, TrainingSet
 from tabloom.session import map_concurrently
 
@@ -46,16 +47,22 @@ def accuracy(scored: DataFrame, label: str = "actual") -> float:
 def grid_search_cv(training: TrainingSet, learners: Sequence[Learner]) -> Search:
     """Fit every learner on every fold of the training set's ``fold`` column, side by side on the one cached set.
 
-    The features must not have been fitted on labels, or each fold's own would leak into them.
+    One scan of a fold scores all of its models. The features must not have been fitted on labels, or each fold's own
+    would leak into them.
     """
+    spark, folds = training.rows.sparkSession, training.folds()
 
-    def try_out(trial: tuple[Learner, Fold]) -> float:
+    def fit(trial: tuple[Learner, Fold]) -> Model:
         learner, fold = trial
-        return accuracy(fold.rest.fit(learner).predict_vectors(fold.held_out))
+        return fold.rest.fit(learner)
 
-    folds = training.folds()
-    accuracies = map_concurrently(training.rows.sparkSession, try_out, product(learners, folds))
-    scores = [fmean(accuracies[start : start + len(folds)]) for start in range(0, len(accuracies), len(folds))]
+    def score(place: int) -> dict[int, float]:
+        answers = predict_each(folds[place].held_out, dict(enumerate(models[place :: len(folds)])), ["actual"])
+        return dict(answers.groupBy("model").agg(F.expr("avg(int(prediction <=> actual))")).collect())
+
+    models = map_concurrently(spark, fit, product(learners, folds))
+    accuracies = map_concurrently(spark, score, range(len(folds)))
+    scores = [fmean(of_fold[number] for of_fold in accuracies) for number in range(len(learners))]
     best = first_best(dict(enumerate(scores)))
     return Search(scores, best, training.fit(learners[best]))
 

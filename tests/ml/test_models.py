@@ -113,3 +113,12 @@ def test_the_store_counts_versions_and_moves_production(spark, training, out):
     assert list(store.load("e", ["a"])) == ["a"]
     with pytest.raises(LookupError, match="no model named c"):
         store.load("e", ["a", "c"])
+
+
+def test_scoring_a_fold_in_one_scan_equals_scoring_each_model_alone(training):
+    grid = [learners.tree_classifier(1), learners.forest_classifier(2, 3)]
+    alone = [
+        [tuning.accuracy(fold.rest.fit(learner).predict_vectors(fold.held_out)) for fold in training.folds()]
+        for learner in grid
+    ]
+    assert tuning.grid_search_cv(training, grid).scores == pytest.approx(np.mean(alone, axis=1))
