@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -101,33 +101,51 @@ def explain(df: DataFrame, model: NodeTable, columns: Sequence[str]) -> DataFram
 
     ``columns`` must include all that the model tests. A row costs about ten nanoseconds per leaf.
     """
-    spark, (table, block_count) = df.sparkSession, _leaf_blocks(model, columns)
-    expected, totals, shared = model.base_value, None, None
-    for number in range(block_count):
-        if shared is not None:
-            df = materialize(df)
-            shared.destroy()
-        block = leaves.LeafBlock(table.filter(f"block = {number}").select(leaves.LEAVES.names).toArrow())
-        shared, expected = spark.sparkContext.broadcast(cloudpickle.dumps(block)), expected + block.expected_value
-        df = df.withColumn("_added", _explain_block(shared, df, columns))
-        df = df.withColumn("_totals", F.expr(totals or "_added")).drop("_added")
-        totals = "zip_with(_totals, _added, (total, added) -> total + added)"
+    df, expected = sum_over_leaves(df, leaf_table(model, columns), columns, leaves.LeafBlock)
     return df.selectExpr(
         "* EXCEPT (_totals)",
-        f"{literal(expected)} AS expected_value",
+        f"{literal(model.base_value + expected)} AS expected_value",
         f"{literal(model.base_value)} + _totals[{len(columns)}] AS prediction",
         *(f"_totals[{index}] AS {quote(f'shap_{name}')}" for index, name in enumerate(columns)),
     )
 
 
-def _leaf_blocks(model: NodeTable, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """The model's leaves, each with the number of its ``block``, and how many blocks there are."""
+def leaf_table(model: NodeTable, columns: Sequence[str]) -> DataFrame:
+    """The model's leaves, with the ``bytes`` that each takes in a block. A step names its column by position."""
     known = f"int(nullif(array_position(array({literals(columns)}), feature), 0)) - 1"
     column = f"nvl2(feature, coalesce({known}, raise_error(concat('The model also tests ', feature))), NULL)"
     nodes = model.nodes.withColumn("column", F.expr(column))
     by_tree = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "tree").groupBy("tree")
     found = by_tree.applyInArrow(leaves.leaves_of, from_arrow_schema(leaves.LEAVES))
-    table = materialize(found.withColumn("bytes", F.expr(_LEAF_BYTES)))
+    return materialize(found.withColumn("bytes", F.expr(_LEAF_BYTES)))
+
+
+def sum_over_leaves(
+    df: DataFrame, table: DataFrame, columns: Sequence[str], prepare: Callable[[pa.Table], leaves.LeafBlock]
+) -> tuple[DataFrame, float]:
+    """The rows with ``_totals``, the sum of what each prepared block explains, and the leaves' expected value."""
+    spark, (table, block_count) = df.sparkSession, _leaf_blocks(table)
+    expected, totals, shared = 0.0, None, None
+    for number in range(block_count):
+        if shared is not None:
+            df = materialize(df)
+            shared.destroy()
+        block = prepare(table.filter(f"block = {number}").select(leaves.LEAVES.names).toArrow())
+        shared, expected = spark.sparkContext.broadcast(cloudpickle.dumps(block)), expected + block.expected_value
+        df = df.withColumn("_added", _explain_block(shared, df, columns))
+        df = df.withColumn("_totals", F.expr(totals or "_added")).drop("_added")
+        totals = "zip_with(_totals, _added, (total, added) -> total + added)"
+    return df, expected
+
+
+def kernel_inputs(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The columns as a block reads them: text as it is, and all else as doubles."""
+    kinds = dict(df.dtypes)
+    return [F.col(quote(name)).cast("string" if kinds[name] == "string" else "double") for name in columns]
+
+
+def _leaf_blocks(table: DataFrame) -> tuple[DataFrame, int]:
+    """The leaves, each with the number of its ``block``, and how many blocks there are."""
     count = math.ceil((table.agg(F.sum("bytes")).first()[0] or 1) / BLOCK_BYTES)
     if count == 1:
         return table.withColumn("block", F.lit(0)), 1
@@ -140,7 +158,5 @@ def _explain_block(block: Broadcast, df: DataFrame, columns: Sequence[str]) -> C
         totals = pickle.loads(block.value).explain(cells)
         return pa.ListArray.from_arrays(np.arange(0, totals.size + 1, totals.shape[1], np.int32), totals.ravel())
 
-    kinds = dict(df.dtypes)
-    inputs = (F.col(quote(name)).cast("string" if kinds[name] == "string" else "double") for name in columns)
     # The mark only stops Catalyst from repeating the call for every column that is taken from its result.
-    return F.arrow_udf(kernel, "array<double>").asNondeterministic()(*inputs)
+    return F.arrow_udf(kernel, "array<double>").asNondeterministic()(*kernel_inputs(df, columns))

@@ -11,7 +11,7 @@ The integrand is a polynomial, so Gauss-Legendre quadrature is exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,6 +29,9 @@ LEAVES = pa.schema(
 # Small enough for the arrays of one pass to stay in the processor's cache.
 _STEPS_AT_ONCE = 512
 _ROWS_AT_ONCE = 256
+# Rows times players whose values are in memory together.
+_VALUES_AT_ONCE = 1 << 22
+_ORDER = [(name, "ascending") for name in ("shape", "tree", "node")]
 
 
 def leaves_of(tree: pa.Table) -> pa.Table:
@@ -71,7 +74,7 @@ class LeafBlock:
     """
 
     def __init__(self, leaves: pa.Table) -> None:
-        leaves = leaves.sort_by([(name, "ascending") for name in ("shape", "tree", "node")])
+        leaves = leaves.sort_by(_ORDER)
         column, category, low, high, share = leaves["steps"].combine_chunks().flatten().flatten()
         tests = 2 * column.to_numpy() + _is_valid(category)
         start, width = np.zeros((2, len(tests)), np.uint32)
@@ -100,6 +103,17 @@ class LeafBlock:
 
         Every row adds the leaves up in the same order, so equal rows get equal values, bit for bit.
         """
+        distinct, original = np.unique(self._codes(columns), axis=0, return_inverse=True)
+        totals = np.zeros((len(distinct), len(columns) + 1))
+        for group in self.groups:
+            sums = np.zeros((len(distinct), len(group.tests) + 1))
+            for _, rows, parts in _leaf_parts(group, distinct.T[group.tests]):
+                sums[rows] += parts.sum(axis=0)
+            for place, output in enumerate([*group.tests // 2, -1]):
+                totals[:, output] += sums[:, place]
+        return totals[original.ravel()]
+
+    def _codes(self, columns: Sequence[pa.Array]) -> np.ndarray:
         codes = np.zeros((len(columns[0]), 2 * len(columns)), np.uint32)
         for test, scale in self.scales.items():
             cells = columns[test // 2]
@@ -107,13 +121,44 @@ class LeafBlock:
                 codes[:, test] = pc.index_in(cells.cast(pa.string()), scale).fill_null(len(scale))
             else:
                 codes[:, test] = np.searchsorted(scale, cells.cast(pa.float64()).fill_null(-np.inf))
-        distinct, original = np.unique(codes, axis=0, return_inverse=True)
-        totals = np.zeros((len(distinct), len(columns) + 1))
-        for group in self.groups:
-            sums = _explain_group(group, distinct.T[group.tests])
-            for place, output in enumerate([*group.tests // 2, -1]):
-                totals[:, output] += sums[:, place]
-        return totals[original.ravel()]
+        return codes
+
+
+class PlayerBlock(LeafBlock):
+    """Leaves whose Shapley values are kept apart for each of some ``players``, rows of column and category."""
+
+    def __init__(self, leaves: pa.Table, players: pa.Table) -> None:
+        super().__init__(leaves)
+        self.players = players
+        column, category, *_ = leaves.sort_by(_ORDER)["steps"].combine_chunks().flatten().flatten()
+        numbers = {player: number for number, player in enumerate(zip(*players.to_pydict().values()))}
+        owners = [numbers.get(player, len(players)) for player in zip(column.to_pylist(), category.to_pylist())]
+        by_group = np.split(np.array(owners, np.int32), np.cumsum([group.start.size for group in self.groups]))
+        self.owners = [part.reshape(group.start.shape) for part, group in zip(by_group, self.groups)]
+
+    def explain(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """Per row, each player's Shapley value."""
+        distinct, original = np.unique(self._codes(columns), axis=0, return_inverse=True)
+        return self._values(distinct).T[original.ravel()]
+
+    def absolute_sums(self, columns: Sequence[pa.Array]) -> np.ndarray:
+        """Each player's absolute Shapley values, summed over the rows."""
+        distinct, copies = np.unique(self._codes(columns), axis=0, return_counts=True)
+        sums, stride = np.zeros(len(self.players)), _VALUES_AT_ONCE // len(self.players) + 1
+        for first in range(0, len(distinct), stride):
+            rows = slice(first, first + stride)
+            sums += (np.abs(self._values(distinct[rows])) * copies[rows]).sum(axis=1)
+        return sums
+
+    def _values(self, codes: np.ndarray) -> np.ndarray:
+        """By player and row. One more line takes the parts of all other players, and is left out."""
+        totals = np.zeros((len(self.players) + 1, len(codes)))
+        for group, owners in zip(self.groups, self.owners):
+            for some, rows, parts in _leaf_parts(group, codes.T[group.tests]):
+                leaf, place = np.unravel_index(np.argsort(owners[some], axis=None, kind="stable"), owners[some].shape)
+                present, firsts = np.unique(owners[some][leaf, place], return_index=True)
+                totals[present, rows] += np.add.reduceat(parts[leaf, :, place], firsts)
+        return totals[:-1]
 
 
 def _is_valid(array: pa.Array) -> np.ndarray:
@@ -133,13 +178,17 @@ def _category_ranges(category: pa.Array, low: pa.Array, high: pa.Array) -> tuple
     return encoded.dictionary, encoded.indices.to_numpy() + unequal, np.where(equal, ~unequal, (1 << 32) - 1)
 
 
-def _explain_group(group: _Group, codes: np.ndarray) -> np.ndarray:
-    """Where there are fewer patterns of following than rows, each is worked out once and looked up."""
+def _leaf_parts(group: _Group, codes: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Some leaves, some rows and their :func:`_parts`, until every leaf has met every row.
+
+    Where there are fewer patterns of following than rows, each is worked out once and looked up.
+    """
     players, row_count = codes.shape
-    sums, points = np.zeros((row_count, players + 1)), quadrature(players)
+    points = quadrature(players)
     tabulated, stride = 1 << players <= min(row_count, 4 * _ROWS_AT_ONCE), _STEPS_AT_ONCE // (players + 1) + 1
     for first in range(0, len(group.values), stride):
-        values, start, width, share = (array[first : first + stride].T[..., None] for array in group[1:])
+        some = slice(first, first + stride)
+        values, start, width, share = (array[some].T[..., None] for array in group[1:])
         if tabulated:
             every_pattern = np.arange(1 << players) >> np.arange(players)[:, None, None] & 1
             table = _parts(every_pattern, share, values, points).reshape(-1, players + 1)
@@ -151,10 +200,9 @@ def _explain_group(group: _Group, codes: np.ndarray) -> np.ndarray:
                 patterns = np.zeros(follows.shape[1:], np.uint16)
                 for passed in follows[::-1]:
                     patterns += patterns + passed
-                sums[rows] += table.take(origins + patterns, axis=0).sum(axis=0)
+                yield some, rows, table.take(origins + patterns, axis=0)
             else:
-                sums[rows] += _parts(follows, share, values, points).sum(axis=0)
-    return sums
+                yield some, rows, _parts(follows, share, values, points)
 
 
 def _parts(follows: np.ndarray, share: np.ndarray, values: np.ndarray, points: list[tuple[float, float]]) -> np.ndarray:

@@ -4,7 +4,7 @@ Shapley values add up over leaves, and what a leaf gives to a player depends onl
 the few tests on the leaf's path. So the values are worked out once per pattern of answers, and Spark
 explains a row by looking its patterns up in constant arrays: no shuffle and no Python per row.
 
-That suits small models. Larger ones are handed to the array kernel in ``explain``; ``leaves`` has the formula.
+That suits small models. Larger ones are handed to ``explain`` and ``importance``; ``leaves`` has the formula.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from itertools import islice
 from typing import NamedTuple
 
@@ -22,16 +21,17 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, literals, quote, sum_sql
 from tabloom.ml.explain import NodeTable, explain
+from tabloom.ml.importance import player_importance
 from tabloom.ml.leaves import quadrature
 from tabloom.ml.trees import Condition, Step, TreeEnsemble
 from tabloom.operators.ordering import head
-from tabloom.operators.statistics import per_column
 from tabloom.sources.tables import small_frame
 
 # A lookup array doubles with every test, so longer paths are evaluated by formula instead.
 MAX_TABULATED_DEPTH = 8
 # Up to this size a model is explained faster by column expressions than by the array kernel. The values are the same.
 MAX_COMPILED_NODES = 1_000
+_RANKED = "feature string, display_name string, importance double"
 
 
 class Player(NamedTuple):
@@ -54,8 +54,10 @@ def expected_value(model: TreeEnsemble) -> float:
     return model.base_value + sum(value * math.prod(step.share for step in path) for value, path in model.leaves())
 
 
-def tree_shap(df: DataFrame, model: TreeEnsemble, columns: Sequence[str]) -> DataFrame:
+def tree_shap(df: DataFrame, model: TreeEnsemble | NodeTable, columns: Sequence[str]) -> DataFrame:
     """Add ``expected_value``, ``prediction`` and ``shap_<column>``, the sum over each column's players."""
+    if isinstance(model, NodeTable):
+        return explain(df, model, columns)
     if _is_large(model):
         return explain(df, NodeTable.of_ensemble(df.sparkSession, model), columns)
     values = _shapley_sql(model, lambda player: player.column)
@@ -68,11 +70,13 @@ def tree_shap(df: DataFrame, model: TreeEnsemble, columns: Sequence[str]) -> Dat
 
 
 def feature_importance(
-    df: DataFrame, model: TreeEnsemble, k: int = 15, labels: Mapping[str, str] | None = None
+    df: DataFrame, model: TreeEnsemble | NodeTable, k: int = 15, labels: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The ``k`` players with the largest mean absolute Shapley value, named by :func:`readable_name`."""
-    if _is_large(model) and any(tree.children for tree in model.trees):
-        players = _importance_by_kernel(df, model, labels or {})
+    if isinstance(model, TreeEnsemble) and _is_large(model):
+        model = NodeTable.of_ensemble(df.sparkSession, model)
+    if isinstance(model, NodeTable):
+        players = _leaders_by_kernel(df, model, k, labels or {})
     elif values := _shapley_sql(model, lambda player: player):
         entries = ", ".join(
             f"struct({literal(player.name)} AS feature, avg(abs({value})) AS importance,"
@@ -81,7 +85,7 @@ def feature_importance(
         )
         players = df.selectExpr(f"array({entries}) AS players").selectExpr("inline(players)")
     else:
-        players = small_frame(df.sparkSession, [], "feature string, display_name string, importance double")
+        players = small_frame(df.sparkSession, [], _RANKED)
     ranked = head(players, k, [F.desc("importance"), "feature"], position="rank")
     return ranked.select("feature", "rank", "display_name", "importance")
 
@@ -100,26 +104,13 @@ def _is_large(model: TreeEnsemble) -> bool:
     return any(islice(model.rows(), MAX_COMPILED_NODES, None))
 
 
-def _importance_by_kernel(df: DataFrame, model: TreeEnsemble, labels: Mapping[str, str]) -> DataFrame:
-    """The kernel sums by column, so each player is given a column of its own."""
-    players = {(player := Player.of(node.condition)).name: player for *_, node in model.rows() if node.condition}
-    names = {name: f"player_{number}" for number, name in enumerate(players)}
-    rows = [(*player, names[name], name, readable_name(player, labels)) for name, player in players.items()]
-    schema = "tested string, equal_to string, column_name string, feature string, display_name string"
-    roster = small_frame(df.sparkSession, rows, schema)
-
-    table = NodeTable.of_ensemble(df.sparkSession, model)
-    nodes = table.nodes.join(roster.drop("feature"), F.expr("feature = tested AND category <=> equal_to"), "left")
-    as_numbers = {"feature": "column_name", "threshold": "nvl2(category, 0.5D, threshold)", "category": "string(NULL)"}
-    own_columns = replace(table, nodes=nodes.withColumns({name: F.expr(sql) for name, sql in as_numbers.items()}))
-    values = (
-        quote(column) if category is None else f"int({Condition(column, category=category).sql})"
-        for column, category in players.values()
-    )
-    columns = list(names.values())
-    explained = explain(df.selectExpr(*values).toDF(*columns), own_columns, columns)
-    parts = explained.selectExpr(*(f"shap_{name} AS {name}" for name in columns))
-    return roster.join(per_column(parts, columns, F.expr("avg(abs(value)) AS importance")), "column_name", "left")
+def _leaders_by_kernel(df: DataFrame, model: NodeTable, k: int, labels: Mapping[str, str]) -> DataFrame:
+    """The ``k`` most important players. Only these are fetched, to be named."""
+    name = "nvl2(category, concat('cat__', column, '__', category), concat('num__', column))"
+    leaders = player_importance(df, model).orderBy(F.desc("importance"), F.expr(name)).take(k)
+    players = ((Player(column, category), importance) for column, category, importance in leaders)
+    rows = [(player.name, readable_name(player, labels), importance) for player, importance in players]
+    return small_frame(df.sparkSession, rows, _RANKED)
 
 
 def _shapley_sql(model: TreeEnsemble, group: Callable[[Player], object]) -> dict:

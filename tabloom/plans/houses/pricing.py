@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.dates import year_category
 from tabloom.functions.numbers import format_currency, safe_ratio
-from tabloom.ml.explain import NodeTable, explain
+from tabloom.ml.explain import NodeTable
 from tabloom.ml.shapley import MAX_COMPILED_NODES, feature_importance, tree_shap
 from tabloom.ml.tree_scoring import TreeModel, load_tree_models, predict_with_all, predict_with_named
-from tabloom.ml.trees import TreeEnsemble, load_ensembles
+from tabloom.ml.trees import load_ensembles
 from tabloom.operators.selection import PRODUCTION
 from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS
@@ -96,20 +96,15 @@ def house_batch_score(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def house_shap_values(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Split each listing's predicted price into the exact contributions of its columns."""
-    columns, listings = (*LISTING_NUMBERS, *LISTING_CATEGORIES), _model_inputs(spark, data_dir)
-    stored = read_table(spark, data_dir, "price_models").filter(F.col("model_name") == model_name)
-    if stored.filter(F.size("nodes") > MAX_COMPILED_NODES).isEmpty():
-        explained = tree_shap(listings, _stored_model(spark, data_dir, model_name), columns)
-    else:
-        explained = explain(spread(listings, "id"), NodeTable.of_stored_row(stored), columns)
+    columns = (*LISTING_NUMBERS, *LISTING_CATEGORIES)
+    explained = tree_shap(*_listings_and_model(spark, data_dir, model_name), columns)
     return explained.drop("price", *columns).withColumnRenamed("expected_value", "expected_price")
 
 
 @job
 def house_feature_importance(spark: SparkSession, data_dir: str, model_name: str = DEFAULT_MODEL) -> DataFrame:
     """Rank the 15 features that move predicted prices most, with readable names."""
-    model = _stored_model(spark, data_dir, model_name)
-    return feature_importance(_model_inputs(spark, data_dir), model, labels=FEATURE_LABELS)
+    return feature_importance(*_listings_and_model(spark, data_dir, model_name), labels=FEATURE_LABELS)
 
 
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +112,13 @@ def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "houses").selectExpr("id", *numbers, *LISTING_CATEGORIES)
 
 
-def _stored_model(spark: SparkSession, data_dir: str, name: str) -> TreeEnsemble:
-    models = load_ensembles(read_table(spark, data_dir, "price_models").filter(F.col("model_name") == name))
-    if name not in models:
+def _listings_and_model(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, TreeModel]:
+    """A small model is fetched. A large one stays a table, and its costly rows are shared among all cores."""
+    listings = _model_inputs(spark, data_dir)
+    stored = read_table(spark, data_dir, "price_models").filter(F.col("model_name") == name)
+    size = stored.select(F.size("nodes")).first()
+    if size is None:
         raise LookupError(f"No stored price model is named {name}")
-    return models[name]
+    if size[0] > MAX_COMPILED_NODES:
+        return spread(listings, "id"), NodeTable.of_stored_row(stored)
+    return listings, load_ensembles(stored)[name]
