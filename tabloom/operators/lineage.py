@@ -63,7 +63,8 @@ def descendants(events: DataFrame, sources: DataFrame) -> DataFrame:
     place, path = ["node", "is_execution"], ["source_id", "node"]
 
     def follow(ends: DataFrame) -> DataFrame:
-        joined = ends.join(F.broadcast(edges), place) if are_few else join_lookup(edges, ends, place, "inner")
+        # A node may be reached from very many sources and lead on to very many others.
+        joined = ends.join(F.broadcast(edges), place) if are_few else grid_join(materialize(ends), edges, place)
         return joined.selectExpr("source_id", "next AS node", "next_is_execution AS is_execution").distinct()
 
     def hop(ends: DataFrame) -> DataFrame:
@@ -91,17 +92,23 @@ def _links(events: DataFrame, event_types: tuple[str, ...], name: str) -> DataFr
 
 
 def _edges(events: DataFrame) -> DataFrame:
-    """Steps from inputs to outputs, at most ``MAX_DIRECT_FAN`` times as many as there are events."""
+    """Steps from inputs to outputs, at most ``MAX_DIRECT_FAN`` times as many as there are events.
+
+    The steps of an execution that cuts one input into very many outputs, or merges as many, spread over tasks.
+    """
     kind = F.col("event_type")
     fans = events.groupBy("execution_id").agg(
         F.least(F.count_if(kind.isin(*READS)), F.count_if(kind.isin(*WRITES))).alias("fan")
     )
-    hubs = materialize(fans.filter(F.col("fan") > MAX_DIRECT_FAN).select("execution_id"))
-    inputs, outputs = _links(events, READS, "node"), _links(events, WRITES, "next")
+    hubs = materialize(fans.filter(F.col("fan") > MAX_DIRECT_FAN).select("execution_id", "fan"))
+    hub_bytes = measure_bytes(hubs)
+    inputs, outputs = (
+        materialize(join_lookup(links, hubs, ["execution_id"], lookup_bytes=hub_bytes))
+        for links in (_links(events, READS, "node"), _links(events, WRITES, "next"))
+    )
 
-    direct = inputs.join(hubs, "execution_id", "left_anti").join(outputs, "execution_id")
-    into_hub = inputs.join(hubs, "execution_id", "left_semi")
-    out_of_hub = outputs.join(hubs, "execution_id", "left_semi")
+    direct = grid_join(inputs.filter("fan IS NULL"), outputs.filter("fan IS NULL").drop("fan"), ["execution_id"])
+    into_hub, out_of_hub = inputs.filter("fan IS NOT NULL"), outputs.filter("fan IS NOT NULL")
     return (
         direct.selectExpr("node", "false AS is_execution", "next", "false AS next_is_execution")
         .union(into_hub.selectExpr("node", "false", "execution_id", "true"))

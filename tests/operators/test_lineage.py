@@ -1,9 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabloom.operators import joins, lineage
 from tabloom.operators.lineage import ancestors, descendants, lineage_parents
+from tabloom.session import scoped_settings
 
 EVENTS = "artifact_id bigint, execution_id bigint, event_type string"
 
@@ -52,6 +54,13 @@ def test_a_wide_execution_gives_each_pair_once(frame, monkeypatch):
     assert sorted(row[:2] for row in parents.collect()) == sorted(expected)
 
 
+def test_the_steps_of_an_execution_that_cuts_up_one_input_spread_over_tasks(spark, frame, many_partitions):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        edges = lineage._edges(frame(EVENTS, events_of([([0], range(1, 30_001))])))
+        by_task = [row["count"] for row in edges.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 30_000 and max(by_task) < 10_000
+
+
 def test_ancestors_are_found_against_the_flow(frame):
     events = frame(EVENTS, events_of([([1], [2]), ([2, 5], [3]), ([3], [4])]))
     found = ancestors(events, frame("id bigint", [(3,)]))
