@@ -286,6 +286,17 @@ def restore(docs: DataFrame, key: str, formats: Sequence[Format] = standard_form
     return _rewrite(docs, key, formats, undo=True)
 
 
+def corpus_key(docs: DataFrame) -> str:
+    """A key that takes all of the original texts to work out. Their order and partitioning do not matter.
+
+    Whoever has only the pseudonymous texts must guess every hidden value at once. That protects a corpus with many
+    such values, but not one with just a date or two. A null text is empty, and an empty table also has a key.
+    """
+    digests = docs.selectExpr("sha2(coalesce(text, ''), 256) AS digest")
+    quarters = (f"cast(conv(substr(digest, {start}, 16), 16, 10) AS decimal(28))" for start in (1, 17, 33, 49))
+    return ":".join(map(str, digests.selectExpr(*(f"sum({quarter})" for quarter in quarters)).first()))
+
+
 def _feistel(key: str, undo: bool) -> str:
     """Permute ``x.symbols``. Even and odd places take turns at being shifted by a keyed hash of the others."""
     steps, sign = (f"sequence({FEISTEL_STEPS}, 1)", "-") if undo else (f"sequence(1, {FEISTEL_STEPS})", "+")

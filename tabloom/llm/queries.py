@@ -15,7 +15,7 @@ from tabloom.llm.licenses import scan_licenses
 from tabloom.llm.near_duplicates import NearDuplicates
 from tabloom.llm.packing import cut_pieces, pack_pieces
 from tabloom.llm.prefix_trie import PrefixTrie
-from tabloom.llm.pseudonyms import pseudonymize
+from tabloom.llm.pseudonyms import corpus_key, pseudonymize
 from tabloom.llm.quality_rules import fit_norms, judge, measure_corpus
 from tabloom.llm.resampling import select_by_quality
 from tabloom.llm.secret_scan import RULES, RandomnessModel, label_samples, scan_secrets
@@ -29,15 +29,14 @@ log = logging.getLogger(__name__)
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PSEUDONYM_KEY_SETTING = "spark.tabloom.pseudonym.secret"
-TRIAL_KEY = "public key for trial runs"
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's pseudonym key. Without one, a public key stands in and a warning says so."""
-    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+def pseudonym_key(docs: DataFrame) -> str:
+    """The session's pseudonym key. Without one, a key is derived from all the texts and a warning says so."""
+    if key := docs.sparkSession.conf.get(PSEUDONYM_KEY_SETTING, None):
         return key
-    log.warning("%s is not set: anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
-    return TRIAL_KEY
+    log.warning("%s is not set: these pseudonyms will not match those of any other corpus", PSEUDONYM_KEY_SETTING)
+    return corpus_key(docs)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -111,7 +110,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms in place of its personal data, and how many there are."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pseudonymize(docs.select("doc_id", "text"), pseudonym_key(spark))
+    return pseudonymize(docs.select("doc_id", "text"), pseudonym_key(docs))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

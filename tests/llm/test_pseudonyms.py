@@ -124,6 +124,18 @@ def test_the_key_undoes_every_format(frame):
     assert_same_rows(restore(pseudonymize(docs, KEY), KEY).drop("n_pseudonyms"), docs)
 
 
+def test_without_a_session_key_the_key_depends_on_every_text_but_not_on_their_order(spark, frame, odd_docs, no_docs):
+    texts = [*VALUES, None]
+    docs = frame(DOCS, enumerate(texts))
+    key = queries.pseudonym_key(docs)
+    assert queries.pseudonym_key(frame(DOCS, enumerate(texts[::-1])).repartition(3)) == key
+    others = [frame(DOCS, enumerate(texts[1:])), docs.union(docs), pseudonymize(docs, key), odd_docs, no_docs]
+    assert len({key, *map(queries.pseudonym_key, others)} - {""}) == 6
+    assert_same_rows(restore(pseudonymize(docs, key), key).drop("n_pseudonyms"), docs)
+    with scoped_settings(spark, {queries.PSEUDONYM_KEY_SETTING: KEY}):
+        assert queries.pseudonym_key(docs) == KEY
+
+
 def test_the_query_hides_all_personal_data_under_the_session_key_without_python(spark, data_dir):
     with scoped_settings(spark, {queries.PSEUDONYM_KEY_SETTING: KEY}):
         result = queries.pseudonymous_documents(spark, data_dir)
