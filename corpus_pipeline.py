@@ -35,7 +35,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A null text stays null, and repeated rows stay equal.
     """
-    rows = pseudonymize(enclose(docs, text=mask_rule_secrets(F.col("text"))), pseudonym_key(spark))
+    rows = pseudonymize(enclose(docs, text=mask_rule_secrets(F.col("text"))), pseudonym_key(docs))
     return disclose(rows.withColumn("n_chars", F.length("text").cast("bigint")), "text", "n_chars")
 
 
