@@ -114,15 +114,19 @@ def label_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, see
     return ordinary.union(_random_keys(spark, GENERATED_SAMPLES, seed).withColumn("is_random", F.lit(True)))
 
 
-def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO, whole_matches: bool = False
+) -> DataFrame:
     """Add or replace ``secrets``: the ``(kind, start, end)`` of each find in the whole text, by start and kind.
 
     Positions count code points from 0 and ends are exclusive. Each rule finds leftmost matches that do not overlap
     one another. The model adds the runs that no rule's span covers, as kind ``random``. A null or empty text has no
     secrets. Every row stays, repeated or not, and no rows give none. Time is linear in a text's length.
+
+    An ``assign`` span is the assigned value or, with ``whole_matches``, all from the keyword to the value's end.
     """
     spark = docs.sparkSession
-    kernel = partial(_scan_batch, spark.sparkContext.broadcast(model.log_ratios), min_log_ratio)
+    kernel = partial(_scan_batch, spark.sparkContext.broadcast(model.log_ratios), min_log_ratio, whole_matches)
     scan = text_function(spark, kernel, "array<struct<kind: string, start: bigint, end: bigint>>")
     return docs.withColumn("secrets", scan(whole_text()))
 
@@ -192,16 +196,16 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log(estimate)
 
 
-def _rule_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _rule_spans(text: str, whole_matches: bool) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, group, least) in RULES.items():
         if kind != "assign" or "=" in text or ":" in text:
-            matches = re.finditer(pattern, text)
-            yield from ((kind, *match.span(group)) for match in matches if len(match[group]) >= least)
+            matches = (match for match in re.finditer(pattern, text) if len(match[group]) >= least)
+            yield from ((kind, *match.span(0 if whole_matches else group)) for match in matches)
 
 
-def _scan_batch(log_ratios: Broadcast, min_log_ratio: float, texts: pa.Array) -> pa.Array:
+def _scan_batch(log_ratios: Broadcast, min_log_ratio: float, whole_matches: bool, texts: pa.Array) -> pa.Array:
     strings = texts.to_pylist()
-    spans = [list(_rule_spans(text)) for text in strings]
+    spans = [list(_rule_spans(text, whole_matches)) for text in strings]
     runs = [(row, match) for row, text in enumerate(strings) for match in CANDIDATE.finditer(text)]
     scores = RandomnessModel(log_ratios.value).score(pa.array([match[1] for _, match in runs], pa.string()))
     for index in np.flatnonzero(scores > min_log_ratio):

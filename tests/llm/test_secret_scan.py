@@ -94,7 +94,7 @@ def test_the_base_digest_is_that_of_three_plain_searches(spark, data_dir):
         rules = (("assign", assignment, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16))
         for order, (kind, pattern, least) in enumerate(rules):
             matches = (match for match in re.finditer(pattern, text) if len(match[1]) >= least)
-            yield from ((match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}") for match in matches)
+            yield from ((match.start(), order, f"{kind}:{match.start()}:{match.end()}") for match in matches)
 
     docs = table_rows(data_dir, "documents")
     listed = {doc["doc_id"]: ",".join(span[2] for span in sorted(spans(doc["text"]))) for doc in docs}
@@ -103,6 +103,18 @@ def test_the_base_digest_is_that_of_three_plain_searches(spark, data_dir):
     assert digests == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in listed.items()}
 
 
+def test_the_query_spans_an_assignment_from_its_keyword(spark, frame, out):
+    expected = {
+        "😀 token=0123456789abcdef": "assign:2:24,hex:8:24",
+        '"Api_Key" : "AKIA' + "A" * 14 + '"': "assign:1:31,access:13:31",
+        "passwd=only-eleven": "",
+        None: "",
+    }
+    frame(DOCS, enumerate(expected)).write.parquet(f"{out}/documents.parquet")
+    digests = column(queries.secret_spans(spark, out), "base_sha256", "doc_id")
+    assert digests == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected.values()]
+
+
 def test_scores_are_those_of_two_plain_markov_models(frame):
     samples = {True: ["q7Zx0LrV", "Zx9q7"], False: ["user_name", "rename", "use"]}
 
