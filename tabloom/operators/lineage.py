@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.joins import BROADCAST_BYTES, grid_join, join_lookup, measure_bytes
 from tabloom.sources.tables import union_all
-from tabloom.workspace import materialize
+from tabloom.workspace import materialize, materialize_step
 
 READS = ("INPUT", "DECLARED_INPUT")
 WRITES = ("OUTPUT", "DECLARED_OUTPUT")
@@ -58,19 +60,15 @@ def descendants(events: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search without a depth limit. Each pass takes a few hops and stores only the artifacts that it
     reached for the first time, so cycles are harmless and no path is written twice.
     """
-    edges = materialize(_edges(events))
-    are_few, has_hubs = measure_bytes(edges) <= BROADCAST_BYTES, not edges.filter("is_execution").isEmpty()
-    place, path = ["node", "is_execution"], ["source_id", "node"]
-
-    def follow(ends: DataFrame) -> DataFrame:
-        # A node may be reached from very many sources and lead on to very many others.
-        joined = ends.join(F.broadcast(edges), place) if are_few else grid_join(materialize(ends), edges, place)
-        return joined.selectExpr("source_id", "next AS node", "next_is_execution AS is_execution").distinct()
+    edges, path = materialize_step(_edges(events)), ["source_id", "node"]
+    hub_edges = materialize(edges.filter("is_execution"))
+    leave_artifacts = _follower(edges.filter("NOT is_execution"))
+    leave_hubs = None if hub_edges.isEmpty() else _follower(hub_edges)
 
     def hop(ends: DataFrame) -> DataFrame:
-        reached = follow(ends.withColumn("is_execution", F.lit(False)))
-        if has_hubs:
-            reached = reached.filter("NOT is_execution").union(follow(reached.filter("is_execution")))
+        reached = leave_artifacts(ends)
+        if leave_hubs:
+            reached = reached.filter("NOT is_execution").union(leave_hubs(reached.filter("is_execution").select(path)))
         return reached.select(path)
 
     frontier = sources.selectExpr("id AS source_id", "id AS node")
@@ -81,11 +79,24 @@ def descendants(events: DataFrame, sources: DataFrame) -> DataFrame:
             frontier = hop(frontier)
             levels.append(frontier.withColumn("hops", F.lit(hops)))
         nearest = union_all(levels).groupBy(path).agg(F.min("hops").alias("hops"))
-        found.append(materialize(nearest.join(union_all(found), path, "left_anti")))
+        found.append(materialize_step(nearest.join(union_all(found), path, "left_anti")))
         frontier = found[-1].filter(F.col("hops") == hops).select(path)
     return union_all(found).filter("hops > 0").selectExpr("source_id", "node AS artifact_id", "hops")
 
 
+def _follower(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that takes rows of ``source_id`` and ``node`` one step along the edges."""
+    are_few, steps = measure_bytes(edges) <= BROADCAST_BYTES, edges.drop("is_execution")
+
+    def follow(ends: DataFrame) -> DataFrame:
+        # A node may be reached from very many sources and lead on to very many others.
+        joined = ends.join(F.broadcast(steps), "node") if are_few else grid_join(ends, steps, ["node"])
+        reached = joined.selectExpr("source_id", "next AS node", "next_is_execution AS is_execution").distinct()
+        return reached if are_few else materialize_step(reached)
+
+    return follow
+
+
 def _links(events: DataFrame, event_types: tuple[str, ...], name: str) -> DataFrame:
     matching = events.filter(F.col("event_type").isin(*event_types))
     return matching.select("execution_id", F.col("artifact_id").alias(name)).distinct()

@@ -44,6 +44,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_step(df: DataFrame) -> DataFrame:
+    """:func:`materialize` for a frame that a loop feeds back into its joins. It also drops the estimated size.
+
+    A checkpoint keeps Spark's estimate, and a join multiplies those of its sides. Where both derive from the step
+    before, that integer's length grows exponentially with the steps, until it fills the driver's memory.
+    """
+    spark = df.sparkSession
+    return materialize(DataFrame(spark._jsparkSession.createDataFrame(df._jdf.rdd(), df._jdf.schema()), spark))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for a block of actions. It keeps its lineage, so lost blocks are recomputed."""

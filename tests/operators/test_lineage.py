@@ -39,6 +39,19 @@ def test_hops_match_a_breadth_first_search_through_cycles_and_wide_executions(fr
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_size_estimates_do_not_compound_along_a_chain_of_busy_artifacts(frame, monkeypatch):
+    def watched_join(ends, edges, keys):
+        assert int(ends._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length() < 256
+        return joins.grid_join(ends, edges, keys)
+
+    monkeypatch.setattr(lineage, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lineage, "grid_join", watched_join)
+    monkeypatch.setattr(joins, "TILE_ROWS", 1)
+    events = frame(EVENTS, events_of([([step], [step + 1, step + 101]) for step in range(3)]))
+    found = descendants(events, frame("id bigint", [(0,)]))
+    assert sorted(found.collect()) == [(0, side + hops, hops) for side in (0, 100) for hops in (1, 2, 3)]
+
+
 def test_parents_are_one_hop_away_and_still_stored(frame):
     events = frame(EVENTS, events_of([([1, 8], [2, 9]), ([2], [3]), ([2, 3], [3])]))
     artifacts = frame("id bigint, type_name string, uri string", [(number, "Model", None) for number in (1, 2, 3)])
