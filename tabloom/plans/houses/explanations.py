@@ -57,7 +57,11 @@ def house_explain_any_model(
     models = trained_forest(store, read_clean_listings(spark, data_dir), n_trees, max_depth)
     models |= stored_models(spark, data_dir)
     records = with_typed_fields(parse_records(read_requests(spark, data_dir, "houses"), PRICE_REQUEST), PRICE_REQUEST)
-    requests = materialize(records.filter("valid").select("request_id", *FEATURES))
+    valid = materialize(records.filter("valid").select("request_id", *FEATURES))
+    # Requests that take the same turns are explained once per batch, so like ones are put side by side.
+    order = (*LISTING_NUMBERS, "request_id")
+    tasks = max(valid.rdd.getNumPartitions(), 2 * spark.sparkContext.defaultParallelism)
+    requests = materialize(valid.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
 
     def explain_under(name: str) -> DataFrame:
         explained = explain(requests, models[name], FEATURES).withColumnRenamed("expected_value", "expected_price")
