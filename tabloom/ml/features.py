@@ -55,6 +55,11 @@ class Features(ABC):
     def width(self) -> int:
         """The length of the vector."""
 
+    @property
+    def filled_slots(self) -> int:
+        """How many values one row's vector holds at most."""
+        return self.width
+
     @abstractmethod
     def _assemble(self, encoded: DataFrame) -> DataFrame: ...
 
@@ -102,6 +107,10 @@ class OneHotFeatures(Features):
     def width(self) -> int:
         return len(self.scalers.outputs) + sum(column.size for column in self.vocabulary.columns.values())
 
+    @property
+    def filled_slots(self) -> int:
+        return len(self.scalers.outputs) + len(self.categories)
+
     def transform(self, df: DataFrame) -> DataFrame:
         return self.scalers.transform(self.vocabulary.encode(df, self.fill_with_mode))
 

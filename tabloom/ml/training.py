@@ -23,7 +23,10 @@ from tabloom.workspace import cached, materialize, spread
 MAX_CLASSES = 1_000
 # Solvers run a job per step, so a partition should be worth a task and still fit in memory.
 MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_BYTES = 128 << 20
+# What a task reads of a cached row: each value with its bin or index, and the objects around them.
+_SLOT_BYTES = 12
+_ROW_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -134,11 +137,12 @@ def _vectors(
     if size == 0:
         raise ValueError("No rows to train on")
     cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(size / MIN_PARTITION_ROWS)), math.ceil(size / MAX_PARTITION_ROWS))
+    needed = math.ceil(size * (_ROW_BYTES + _SLOT_BYTES * features.filled_slots) / MAX_PARTITION_BYTES)
+    worthwhile = min(cores * math.ceil(needed / cores), math.ceil(size / MIN_PARTITION_ROWS))
     encoded = features.on_training_rows().vectorize(spread(train, key))
     vectors = encoded.selectExpr(quote(key), *keep, f"{quote(label)} AS actual", "features")
     # Bootstrap samples follow row positions, so a fixed layout makes a fit repeatable, also after a retry.
-    return vectors.repartition(partitions, key).sortWithinPartitions(key)
+    return vectors.repartition(max(needed, worthwhile), key).sortWithinPartitions(key)
 
 
 def _with_class_label(rows: DataFrame, index: Column, classes: int) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabloom.ml import learners, tuning
-from tabloom.ml.features import OneHotFeatures
+from tabloom.ml.features import OneHotFeatures, TargetMeanFeatures
 from tabloom.ml.models import batch_score
 from tabloom.ml.scaling import Scaling
 from tabloom.ml.store import ModelStore, Run, load_model
@@ -122,3 +122,14 @@ def test_scoring_a_fold_in_one_scan_equals_scoring_each_model_alone(training):
         for learner in grid
     ]
     assert tuning.grid_search_cv(training, grid).scores == pytest.approx(np.mean(alone, axis=1))
+
+
+def test_wider_rows_are_cut_into_more_partitions(spark, labelled, monkeypatch):
+    def partition_sizes(targets):
+        features = TargetMeanFeatures.fit(labelled, "id", {}, ["c"], [F.col("x")] * targets)
+        with classification_set(labelled, features, "id", "y") as encoded:
+            return [row["count"] for row in encoded.rows.groupBy(F.spark_partition_id()).count().collect()]
+
+    monkeypatch.setattr("tabloom.ml.training.MAX_PARTITION_BYTES", 64_000)
+    narrow, wide = partition_sizes(1), partition_sizes(6)
+    assert (len(narrow), len(wide)) == (2, 3) and sum(narrow) == sum(wide) == 600
