@@ -229,13 +229,17 @@ class TargetMeanFeatures(Features):
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Also add ``mean_<target>__<column>``, which is the overall mean for a null or unseen value."""
-        coded = super().transform(df).withColumn("_fold", _fold_of(self.key) if self.out_of_fold else F.lit(MEAN_FOLDS))
+        folded = df.withColumn("_fold", _fold_of(self.key) if self.out_of_fold else F.lit(MEAN_FOLDS))
+        coded = self.scalers.transform(self.vocabulary.encode(folded, part=self._of_own_fold))
         return coded.selectExpr("* EXCEPT (_fold)", *(f"{sql} AS {quote(name)}" for name, sql in self._means().items()))
 
+    def _of_own_fold(self, code: Column) -> Column:
+        targets = len(self.overall_means)
+        return F.slice(code, F.col("_fold") * targets + 1, targets)
+
     def _means(self) -> dict[str, str]:
-        start = f"_fold * {len(self.overall_means)}"
         return {
-            f"mean_{target}__{name}": f"coalesce({quote(code_column(name))}[{start} + {target}], {literal(overall)})"
+            f"mean_{target}__{name}": f"coalesce({quote(code_column(name))}[{target}], {literal(overall)})"
             for name, (target, overall) in product(self.categories, enumerate(self.overall_means))
         }
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,28 +54,33 @@ class Vocabulary:
         found = {name: ColumnVocabulary(*figures, codes.get(name)) for name, *figures in measured}
         return cls(table, {name: found.get(name, ColumnVocabulary()) for name in columns})
 
-    def encode(self, df: DataFrame, fill_with_mode: bool = False) -> DataFrame:
-        """Add ``code__<column>`` for every column; null where the value is not in the vocabulary."""
-        code_type = dict(self.table.dtypes)["code"]
+    def encode(
+        self, df: DataFrame, fill_with_mode: bool = False, part: Callable[[Column], Column] = lambda code: code
+    ) -> DataFrame:
+        """Add ``code__<column>`` for every column; null where the value is not in the vocabulary.
+
+        A row keeps only the ``part`` that it needs of each code, so the rest travels through no later join.
+        """
+        code_type, encoded = dict(self.table.dtypes)["code"], df
+        # The largest vocabulary comes first: if it needs a shuffle, rows do not carry the other codes yet.
+        for name, column in sorted(self.columns.items(), key=lambda entry: -entry[1].size_bytes):
+            if column.codes is None:
+                value = F.expr(self.value_sql(name, fill_with_mode)).alias("_value")
+                joined = self._look_up(encoded.select("*", value), name, df.select(value))
+                encoded = joined.withColumn(code_column(name), part(F.col("_code"))).drop("_value", "_code")
         inline = {
-            code_column(name): column.inline_code(self.value_sql(name, fill_with_mode), code_type)
+            code_column(name): part(column.inline_code(self.value_sql(name, fill_with_mode), code_type))
             for name, column in self.columns.items()
             if column.codes is not None
         }
-        encoded = df.withColumns(inline)
-        # The largest vocabulary comes last: if it needs a shuffle, rows by then carry codes instead of text.
-        for name, column in sorted(self.columns.items(), key=lambda entry: entry[1].size_bytes):
-            if column.codes is None:
-                entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", "_value")
-                value = F.expr(self.value_sql(name, fill_with_mode)).alias("_value")
-                encoded = join_lookup(
-                    encoded.select("*", value),
-                    entries.select("_value", F.col("code").alias(code_column(name))),
-                    ["_value"],
-                    lookup_bytes=column.size_bytes,
-                    key_counts=entries if df.isStreaming else df.groupBy(value).agg(F.count("*").alias("row_count")),
-                ).drop("_value")
-        return encoded
+        return encoded.withColumns(inline)
+
+    def _look_up(self, rows: DataFrame, name: str, values: DataFrame) -> DataFrame:
+        """Add the ``_code`` of each ``_value``. ``values`` is that column of the rows, without their earlier joins."""
+        entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", "_value")
+        codes, size = entries.selectExpr("_value", "code AS _code"), self.columns[name].size_bytes
+        counts = entries if rows.isStreaming else values.groupBy("_value").agg(F.count("*").alias("row_count"))
+        return join_lookup(rows, codes, ["_value"], lookup_bytes=size, key_counts=counts)
 
     def value_sql(self, name: str, fill_with_mode: bool) -> str:
         """The value that is looked up for a column: its own or, where that is null, optionally the commonest."""

@@ -72,3 +72,22 @@ def test_selection_ignores_shifting_and_ranks_constants_last(frame):
     ranking = select_k_best(rows, ["flat", "x", "moved"], "y", k=2)
     assert column(ranking, "f_score", "position") == [None, pytest.approx(13.5), pytest.approx(13.5)]
     assert column(ranking.filter("selected"), "feature", "rank") == ["x", "moved"]
+
+
+@pytest.fixture
+def addresses(spark, monkeypatch):
+    """Rows and their features, where only the vocabulary of ``street`` is too large to broadcast."""
+    monkeypatch.setattr(vocabulary, "MAX_INLINE_VALUES", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2_000)
+    sizes = {"kind": 2, "town": 7, "street": 150}
+    rows = spark.range(400).selectExpr("id", *(f"string(id % {size}) AS {name}" for name, size in sizes.items()))
+    return rows, TargetMeanFeatures.fit(rows, "id", {}, list(sizes), [F.col("id") % 11])
+
+
+def test_rows_are_shuffled_before_they_get_codes_and_keep_only_their_own_fold(addresses):
+    rows, features = addresses
+    encoded = features.on_training_rows().transform(rows)
+    plan = encoded._jdf.queryExecution().sparkPlan().toString()
+    assert "code__town" not in plan[plan.index("_salt") :] and "code__kind" not in plan[plan.index("_salt") :]
+    for row in encoded.collect():
+        assert [row[f"code__{name}"] for name in features.categories] == [[row[name]] for name in features.names]
