@@ -225,7 +225,7 @@ class TargetMeanFeatures(Features):
         return len(self.names)
 
     def on_training_rows(self) -> TargetMeanFeatures:
-        return replace(self, out_of_fold=True)
+        return replace(self, vocabulary=replace(self.vocabulary, on_counted_rows=True), out_of_fold=True)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Also add ``mean_<target>__<column>``, which is the overall mean for a null or unseen value."""

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, map_literal, quote
-from tabloom.operators.joins import join_lookup
+from tabloom.operators.joins import is_broadcast, join_lookup
 from tabloom.sources import files
 from tabloom.sources.tables import replace_table
+from tabloom.workspace import materialize
 
 # Spark searches a constant map entry by entry, so longer vocabularies are joined instead.
 MAX_INLINE_VALUES = 100
@@ -33,10 +35,14 @@ class ColumnVocabulary:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A distributed table of ``column_name``, ``value``, ``row_count`` and ``code``."""
+    """A distributed table of ``column_name``, ``value``, ``row_count`` and ``code``.
+
+    With ``on_counted_rows`` it encodes the very rows that ``row_count`` counts, which then need no counting again.
+    """
 
     table: DataFrame
     columns: Mapping[str, ColumnVocabulary]
+    on_counted_rows: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, columns: Sequence[str]) -> Vocabulary:
@@ -45,13 +51,15 @@ class Vocabulary:
         figures = (
             "count(*) AS size",
             f"sum(octet_length(value) + {code_bytes} + {_BYTES_PER_ENTRY}) AS size_bytes",
-            "min(struct(-row_count, value)).value AS commonest",
+            "max(row_count) AS most_rows",
         )
         measured = table.groupBy("column_name").agg(*map(F.expr, figures)).collect()
-        codes = {row.column_name: {} for row in measured if row.size <= MAX_INLINE_VALUES}
-        for entry in table.filter(F.col("column_name").isin(list(codes))).collect():
-            codes[entry.column_name][entry.value] = entry.code
-        found = {name: ColumnVocabulary(*figures, codes.get(name)) for name, *figures in measured}
+        codes, commonest = {row.column_name: {} for row in measured if row.size <= MAX_INLINE_VALUES}, {}
+        for entry in _leading_entries(table, list(codes), {row.column_name: row.most_rows for row in measured}):
+            commonest.setdefault(entry.column_name, entry.value)
+            if entry.column_name in codes:
+                codes[entry.column_name][entry.value] = entry.code
+        found = {name: ColumnVocabulary(*sizes, commonest[name], codes.get(name)) for name, *sizes, _ in measured}
         return cls(table, {name: found.get(name, ColumnVocabulary()) for name in columns})
 
     def encode(
@@ -77,11 +85,21 @@ class Vocabulary:
 
     def _look_up(self, rows: DataFrame, name: str, values: DataFrame) -> DataFrame:
         """Add the ``_code`` of each ``_value``. ``values`` is that column of the rows, without their earlier joins."""
-        entries = self.table.filter(F.col("column_name") == name).withColumnRenamed("value", "_value")
-        codes, size = entries.selectExpr("_value", "code AS _code"), self.columns[name].size_bytes
-        counts = entries if rows.isStreaming else values.groupBy("_value").agg(F.count("*").alias("row_count"))
+        size = self.columns[name].size_bytes
+        table = self._broadcast_entries if is_broadcast(size) else self.table
+        entries = table.filter(F.col("column_name") == name).withColumnRenamed("value", "_value")
+        codes = entries.selectExpr("_value", "code AS _code")
+        if is_broadcast(size) or self.on_counted_rows or rows.isStreaming:
+            return join_lookup(rows, codes, ["_value"], lookup_bytes=size, key_counts=entries)
+        counts = values.groupBy("_value").agg(F.count("*").alias("row_count"))
         return join_lookup(rows, codes, ["_value"], lookup_bytes=size, key_counts=counts)
 
+    @cached_property
+    def _broadcast_entries(self) -> DataFrame:
+        """The table without its huge vocabularies, which every broadcast of a small one would otherwise scan."""
+        huge = [name for name, column in self.columns.items() if not is_broadcast(column.size_bytes)]
+        return materialize(self.table.filter(~F.col("column_name").isin(huge))) if huge else self.table
+
     def value_sql(self, name: str, fill_with_mode: bool) -> str:
         """The value that is looked up for a column: its own or, where that is null, optionally the commonest."""
         return f"coalesce({quote(name)}, {literal(self.columns[name].commonest)})" if fill_with_mode else quote(name)
@@ -100,3 +118,16 @@ class Vocabulary:
 
 def code_column(name: str) -> str:
     return f"code__{name}"
+
+
+def _leading_entries(table: DataFrame, short: list[str], most_rows: Mapping[str, int]) -> list[Row]:
+    """All entries of the ``short`` columns and the first of every other, by falling count and then by value."""
+    if not most_rows:
+        return []
+    is_short = F.col("column_name").isin(short)
+    firsts = (
+        table.filter(is_short | F.expr(f"row_count = {map_literal(most_rows)}[column_name]"))
+        .groupBy("column_name", F.when(is_short, F.col("value")))
+        .agg(F.min(F.struct("value", "column_name", "row_count", "code")).alias("entry"))
+    )
+    return sorted((row.entry for row in firsts.collect()), key=lambda entry: (-entry.row_count, entry.value))

@@ -38,13 +38,18 @@ def join_lookup(
     if lookup_bytes is None:
         lookup = materialize(lookup)
         lookup_bytes = measure_bytes(lookup)
-    if lookup_bytes <= BROADCAST_BYTES:
+    if is_broadcast(lookup_bytes):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if key_counts is None:
         key_counts = facts.groupBy(*keys).agg(F.count("*").alias("row_count"))
     return _salted_join(facts, lookup, list(keys), how, key_counts)
 
 
+def is_broadcast(lookup_bytes: int) -> bool:
+    """Whether :func:`join_lookup` sends a lookup of this size to every executor instead of shuffling the rows."""
+    return lookup_bytes <= BROADCAST_BYTES
+
+
 def measure_bytes(df: DataFrame) -> int:
     """The memory that a frame needs, counting the actual length of its text and nested values."""
     lengths = [

@@ -91,3 +91,13 @@ def test_rows_are_shuffled_before_they_get_codes_and_keep_only_their_own_fold(ad
     assert "code__town" not in plan[plan.index("_salt") :] and "code__kind" not in plan[plan.index("_salt") :]
     for row in encoded.collect():
         assert [row[f"code__{name}"] for name in features.categories] == [[row[name]] for name in features.names]
+
+
+def test_encoding_training_rows_neither_counts_them_again_nor_rescans_a_huge_vocabulary(addresses):
+    rows, features = addresses
+    unreadable = rows.filter("id < 0 OR raise_error('The rows were read')")
+    plan = features.on_training_rows().transform(unreadable)._jdf.queryExecution().optimizedPlan()
+    leaves = (plan.collectLeaves().apply(index) for index in range(plan.collectLeaves().size()))
+    scanned = [leaf.rdd().count() for leaf in leaves if leaf.nodeName() == "LogicalRDD"]
+    assert scanned.count(2 + 7 + 150) == 1
+    assert [column.commonest for column in features.vocabulary.columns.values()] == ["0"] * 3
