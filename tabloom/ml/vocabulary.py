@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, map_literal, quote
-from tabloom.operators.joins import is_broadcast, join_lookup
+from tabloom.operators.joins import is_broadcast, join_lookup, measure_bytes
 from tabloom.sources import files
 from tabloom.sources.tables import replace_table
 from tabloom.workspace import materialize
@@ -91,7 +91,10 @@ class Vocabulary:
         codes = entries.selectExpr("_value", "code AS _code")
         if is_broadcast(size) or self.on_counted_rows or rows.isStreaming:
             return join_lookup(rows, codes, ["_value"], lookup_bytes=size, key_counts=entries)
-        counts = values.groupBy("_value").agg(F.count("*").alias("row_count"))
+        counts = materialize(values.groupBy("_value").agg(F.count("*").alias("row_count")))
+        if is_broadcast(measure_bytes(counts)):
+            # Few rows, such as a day's requests, pick out their entries instead of having all of them shuffled.
+            codes, size = codes.join(F.broadcast(counts), "_value", "left_semi"), None
         return join_lookup(rows, codes, ["_value"], lookup_bytes=size, key_counts=counts)
 
     @cached_property

@@ -6,7 +6,7 @@ from tabloom.ml.feature_selection import select_k_best
 from tabloom.ml.features import Features, OneHotFeatures, TargetMeanFeatures
 from tabloom.ml.scaling import Scalers, Scaling
 from tabloom.operators import joins
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, column, plan_of
 
 
 def vectors(features, df):
@@ -101,3 +101,11 @@ def test_encoding_training_rows_neither_counts_them_again_nor_rescans_a_huge_voc
     scanned = [leaf.rdd().count() for leaf in leaves if leaf.nodeName() == "LogicalRDD"]
     assert scanned.count(2 + 7 + 150) == 1
     assert [column.commonest for column in features.vocabulary.columns.values()] == ["0"] * 3
+
+
+def test_few_rows_get_the_same_codes_without_a_shuffle_of_a_huge_vocabulary(addresses):
+    rows, features = addresses
+    served = rows.withColumn("street", F.expr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'unseen' ELSE street END"))
+    few = served.filter("id < 9")
+    assert "_salt" in plan_of(features.transform(served)) and "_salt" not in plan_of(features.transform(few))
+    assert vectors(features, few) == vectors(features, served)[:9]
