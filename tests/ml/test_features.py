@@ -109,3 +109,12 @@ def test_few_rows_get_the_same_codes_without_a_shuffle_of_a_huge_vocabulary(addr
     few = served.filter("id < 9")
     assert "_salt" in plan_of(features.transform(served)) and "_salt" not in plan_of(features.transform(few))
     assert vectors(features, few) == vectors(features, served)[:9]
+
+
+def test_many_categories_are_assembled_without_a_vector_for_each(frame):
+    names = list("abcdef")
+    rows = frame("id int, x double, " + ", ".join(f"{name} string" for name in names), [(0, 2.0, *"uvuvu", None)])
+    train = rows.union(rows.selectExpr("1", "0D", *["'v'"] * 6))
+    features = OneHotFeatures.fit(train, {"x": Scaling.NONE}, names)
+    assert vectors(features, train) == [[2, 1, 0, 1, 1, 0, 1, 1, 0, 0], [0, 0, 1, 1, 0, 1, 1, 0, 1, 1]]
+    assert [kind for _, kind in features._assemble(features.transform(train)).dtypes].count("vector") == 2
