@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
+from threading import Semaphore
 
 from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,9 @@ MAX_PARTITION_BYTES = 128 << 20
 # What a task reads of a cached row: each value with its bin or index, and the objects around them.
 _SLOT_BYTES = 12
 _ROW_BYTES = 200
+# Every tree fit caches its own binned copy of the rows. Fits overlap only while the copies take this much per core.
+BINNED_BYTES_PER_CORE = 512 << 20
+_BIN_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class TrainingSet:
     size: int
     features: Features
     class_counts: Mapping[Scalar, int]
+    tree_turns: AbstractContextManager = nullcontext()
 
     @property
     def classes(self) -> list[Scalar]:
@@ -63,7 +68,8 @@ class TrainingSet:
             estimator = learner.estimator(self.size)
             if gains_by_pooling(estimator, self.size, self.features.width):
                 return fit_pooled(estimator, labelled, self.size, self.features.width)
-            return (estimator.setWeightCol("weight") if learner.balanced else estimator).fit(labelled)
+            with nullcontext() if learner.is_linear else self.tree_turns:
+                return (estimator.setWeightCol("weight") if learner.balanced else estimator).fit(labelled)
 
         if not learner.one_against_rest:
             return Model(self.features, [fit_stage(rows)], classes)
@@ -112,7 +118,7 @@ def classification_set(
     index = F.expr(f"array_position(array({literals(counts)}), actual) - 1")
     with cached(_with_class_label(_vectors(train, features, key, label, size, keep), index, len(counts))) as rows:
         rows.count()
-        yield TrainingSet(rows, size, features, counts)
+        yield TrainingSet(rows, size, features, counts, _tree_turns(rows, size, features))
 
 
 @contextmanager
@@ -120,7 +126,7 @@ def regression_set(train: DataFrame, features: Features, key: str, label: str, s
     """Encode and cache ``size`` rows with a numeric label for the length of a block."""
     with cached(_vectors(train, features, key, label, size).selectExpr("*", "double(actual) AS label")) as rows:
         rows.count()
-        yield TrainingSet(rows, size, features, {})
+        yield TrainingSet(rows, size, features, {}, _tree_turns(rows, size, features))
 
 
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
@@ -145,6 +151,11 @@ def _vectors(
     return vectors.repartition(max(needed, worthwhile), key).sortWithinPartitions(key)
 
 
+def _tree_turns(rows: DataFrame, size: int, features: Features) -> Semaphore:
+    room = BINNED_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    return Semaphore(max(room // (size * (_ROW_BYTES + _BIN_BYTES * features.width)), 1))
+
+
 def _with_class_label(rows: DataFrame, index: Column, classes: int) -> DataFrame:
     """Declaring the number of classes spares MLlib a pass over the data."""
     metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}

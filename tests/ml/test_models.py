@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from tabloom.ml import learners, tuning
@@ -133,3 +134,20 @@ def test_wider_rows_are_cut_into_more_partitions(spark, labelled, monkeypatch):
     monkeypatch.setattr("tabloom.ml.training.MAX_PARTITION_BYTES", 64_000)
     narrow, wide = partition_sizes(1), partition_sizes(6)
     assert (len(narrow), len(wide)) == (2, 3) and sum(narrow) == sum(wide) == 600
+
+
+def test_tree_fits_take_turns_when_their_binned_copies_would_not_fit_together(labelled, training, monkeypatch):
+    fit, running, overlaps = DecisionTreeClassifier._fit, set(), []
+
+    def record(estimator, rows):
+        running.add(estimator.uid)
+        model = fit(estimator, rows)
+        overlaps.append(len(running))
+        running.remove(estimator.uid)
+        return model
+
+    monkeypatch.setattr(DecisionTreeClassifier, "_fit", record)
+    monkeypatch.setattr("tabloom.ml.training.BINNED_BYTES_PER_CORE", 1)
+    with classification_set(labelled, training.features, "id", "y", keep=["fold"]) as large:
+        tuning.grid_search_cv(large, [learners.tree_classifier(1)])
+    assert overlaps == [1] * 6
