@@ -30,6 +30,22 @@ def test_three_way_sizes_do_not_depend_on_partitioning(spark, many_partitions):
     assert_same_rows(split, splits.three_way_split(spark.range(101).orderBy(F.desc("id")).repartition(3), "id"))
 
 
+@pytest.mark.parametrize("rows", [2_000, 8_000])
+def test_more_rows_are_split_three_ways_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch, rows):
+    monkeypatch.setattr(splits, "ROWS_PER_RANGE", 200)
+    split = splits.three_way_split(spark.range(rows), "id").withColumn("task", F.spark_partition_id())
+    assert max(Counter(column(split, "task")).values()) < 300
+    assert column(split, "position", "position") == list(range(1, rows + 1))
+    assert column(split, "id", "position") == [row["id"] for row in in_digest_order(rows_of(spark.range(rows)))]
+
+
+def test_null_and_repeated_keys_get_positions_of_their_own_that_a_filter_does_not_change(frame):
+    split = splits.three_way_split(frame("id int", zip([None, None, 1, 1, *range(2, 8)])), "id")
+    assert column(split, "position", "position") == list(range(1, 11))
+    assert column(split.filter("id IS NOT NULL"), "position", "position") == list(range(3, 11))
+    assert splits.three_way_split(frame("id int", []), "id").isEmpty()
+
+
 def test_samples_round_to_the_nearest_size_and_spare_small_tables(spark):
     assert [splits.sample_fraction(spark.range(rows), "id", 0.2).count() for rows in (2, 12, 13)] == [0, 2, 3]
     assert splits.sample_fraction(spark.range(50), "id", 0.1, min_rows=50).count() == 50
