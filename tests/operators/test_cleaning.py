@@ -1,8 +1,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from tabloom.operators import cleaning
+from tabloom.operators import cleaning, joins
 from tests.support import column, rows_of
 
 
@@ -23,6 +24,21 @@ def test_the_first_row_of_each_key_stays_and_null_is_one_key(frame):
     assert column(cleaning.dedup_by_key(rows, ["key"], ["id"]), "id") == [1, 2]
 
 
+def test_rows_whose_key_does_not_repeat_stay_in_their_task(spark):
+    rows = spark.range(100, numPartitions=5).selectExpr("id", "least(id, 90) AS key", "spark_partition_id() AS source")
+    kept = cleaning.dedup_by_key(rows, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
+    assert column(kept, "id") == list(range(91))
+    assert column(kept, "task")[:90] == column(kept, "source")[:90]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_few_and_many_repeated_keys_are_dropped_alike(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    cells = [(1, 7, None), (2, 7, None), (3, 7, "a"), (3, 7, "a"), (4, None, None), (5, None, "a")]
+    kept = cleaning.dedup_by_key(frame("id int, key int, part string", cells), ["key", "part"], [F.desc("id")])
+    assert column(kept, "id") == [2, 3, 4, 5]
+
+
 def test_the_median_is_interpolated_and_an_empty_column_stays_empty(frame):
     rows = frame("id int, x int, y int", [(i, x, None) for i, x in enumerate([1, 2, 3, 4, None])])
     filled = cleaning.impute_median(rows, cleaning.measure_spread(rows, ["x", "y"]))
