@@ -1,9 +1,12 @@
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tabloom.ml import vocabulary
 from tabloom.ml.feature_selection import select_k_best
 from tabloom.ml.features import Features, OneHotFeatures, TargetMeanFeatures
+from tabloom.ml.holdout import score_holdout
+from tabloom.ml.models import Model
 from tabloom.ml.scaling import Scalers, Scaling
 from tabloom.operators import joins
 from tests.support import assert_same_rows, column, plan_of
@@ -111,6 +114,16 @@ def test_few_rows_get_the_same_codes_without_a_shuffle_of_a_huge_vocabulary(addr
     assert vectors(features, few) == vectors(features, served)[:9]
 
 
+def test_held_out_rows_get_the_same_answers_without_having_their_values_counted(addresses, monkeypatch):
+    rows, features = addresses
+    labelled = rows.selectExpr("*", "double(id % 11) AS label")
+    model = Model(features, [DecisionTreeRegressor(maxDepth=2).fit(features.vectorize(labelled))])
+    held_out = labelled.withColumn("street", F.expr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'unseen' ELSE street END"))
+    expected = column(model.predict(held_out), "prediction")
+    monkeypatch.setattr(vocabulary, "measure_bytes", lambda _: pytest.fail("The values were counted"))
+    assert column(score_holdout(held_out, {"tree": model}, "id", "label"), "prediction") == expected
+
+
 def test_many_categories_are_assembled_without_a_vector_for_each(frame):
     names = list("abcdef")
     rows = frame("id int, x double, " + ", ".join(f"{name} string" for name in names), [(0, 2.0, *"uvuvu", None)])
