@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from tabloom.plans.jobs import job
 from tabloom.schemas import LISTING_CATEGORIES, LISTING_NUMBERS, ddl
 from tabloom.sources.loads import LoadedTable
 from tabloom.sources.tables import small_frame
-from tabloom.workspace import cached, output_folder, spread
+from tabloom.workspace import output_folder, spread
 
 EXPERIMENT = "house_prices"
 FOREST_EXPERIMENT = "house_price_forest"
@@ -60,12 +59,10 @@ def train_and_promote(
     """Fit the candidates, register them, promote the one with the lower held-out error, and return their answers."""
     inputs = listings.select("id", F.col("price").cast("double"), *LISTING_NUMBERS, *LISTING_CATEGORIES)
     split = train_test_split(inputs, "id")
-    with cached(spread(split.rows, "id")) as rows:
-        split = replace(split, rows=rows)
-        features = TargetMeanFeatures.fit(split.train, "id", _UNSCALED, LISTING_CATEGORIES, [F.col("price")])
-        with regression_set(split.train, features, "id", "price", split.train_rows) as training:
-            models = training.fit_all(CANDIDATES)
-        scored = score_holdout(split.test, models, "id", "price")
+    features = TargetMeanFeatures.fit(spread(split.train, "id"), "id", _UNSCALED, LISTING_CATEGORIES, [F.col("price")])
+    with regression_set(split.train, features, "id", "price", split.train_rows) as training:
+        models = training.fit_all(CANDIDATES)
+    scored = score_holdout(split.test, models, "id", "price")
     rmse = {row.model: row.rmse for row in regression_metrics(scored, ["model"]).collect()}
     winner = first_best({name: -rmse[name] for name in CANDIDATES})
     data = {"train_rows": split.train_rows} | ({"trained_on": trained_on.isoformat()} if trained_on else {})

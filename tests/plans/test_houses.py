@@ -215,3 +215,11 @@ def test_the_drawn_forest_explains_held_out_prices(spark, data_dir):
     r2 = 1 - fmean((row["price"] - row["prediction"]) ** 2 for row in rows) / np.var(list(held_out.values()))
     assert rows[0]["r2"] == pytest.approx(r2) and r2 > 0.1
     assert training.draw_forest().params.items() <= rows[0].items()
+
+
+def test_training_caches_the_encoded_rows_but_not_the_listings(spark, small_dir, out, monkeypatch):
+    frames = type(spark.range(0))
+    persist, held = frames.persist, []
+    monkeypatch.setattr(frames, "persist", lambda df: held.append(df.columns) or persist(df))
+    training.house_train_promote(spark, small_dir, out)
+    assert held == [["id", "actual", "features", "label"]]
